@@ -1,0 +1,97 @@
+"""Newton's method for a tariff with one dimension of any size and others that have few levels.
+
+Balancing marginal totals is the same as fitting a Poisson regression. Given the factors of the narrow dimensions, those
+of the wide one follow exactly, level by level, so they can be eliminated inside the tasks. What is left is a small
+system with one unknown per narrow level, which converges in a handful of passes even if the cells differ wildly in size.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filingmart.functions.text import decode
+from filingmart.runtime.scratch import materialize
+
+# No log factor moves by more than this in one step.
+_LONGEST_STEP = 3
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """How well some log factors do: the deviance, each narrow level's premium totals, and the Hessian."""
+
+    log_factors: np.ndarray
+    deviance: float
+    actual: np.ndarray
+    fitted: np.ndarray
+    curvature: np.ndarray
+
+    @property
+    def imbalance(self) -> float:
+        return float(np.abs(np.log(self.actual / self.fitted)).max())
+
+
+def solve_narrow_factors(
+    cells: DataFrame, wide: str, levels: Mapping[str, Sequence[str]], tolerance: float, most_passes: int
+) -> dict[str, dict[str, float]]:
+    """The factor of each of the ``levels`` of each narrow dimension, for cells with ``vehicles`` and ``premium``."""
+    unknowns = [(name, level) for name, labels in levels.items() for level in labels]
+    places = {name: {level: i for i, (owner, level) in enumerate(unknowns) if owner == name} for name in levels}
+    cell = F.struct(
+        F.array(*(decode(F.col(name), places[name], "int") for name in levels)).alias("places"),
+        F.expr("double(vehicles) AS vehicles"),
+        F.expr("double(premium) AS premium"),
+    )
+    # A wide level has at most one cell per combination of the few narrow levels.
+    blocks = materialize(cells.groupBy(wide).agg(F.collect_list(cell).alias("cells")).select("cells"))
+
+    best, damping = _evaluate(blocks, np.zeros(len(unknowns))), 1e-3
+    for _ in range(most_passes):
+        if best.imbalance <= tolerance:
+            break
+        if best.imbalance > 1:
+            best = _evaluate(blocks, best.log_factors + np.log(best.actual / best.fitted) / len(levels))
+            continue
+        trial = _evaluate(blocks, best.log_factors + _damped_step(best, damping))
+        improved = trial.deviance < best.deviance or trial.imbalance < best.imbalance
+        best, damping = (trial, max(damping / 10, 1e-10)) if improved else (best, damping * 30)
+    return {name: {level: float(np.exp(best.log_factors[i])) for level, i in places[name].items()} for name in levels}
+
+
+def _damped_step(fit: _Fit, damping: float) -> np.ndarray:
+    scale = 1 / np.sqrt(fit.fitted)
+    system = fit.curvature * np.outer(scale, scale) + damping * np.eye(len(scale))
+    step = scale * np.linalg.solve(system, scale * (fit.actual - fit.fitted))
+    return step / max(1, np.abs(step).max() / _LONGEST_STEP)
+
+
+def _evaluate(blocks: DataFrame, log_factors: np.ndarray) -> _Fit:
+    """One pass over the cells. Each batch gives partial sums as one flat vector, and Spark adds those up."""
+    size = len(log_factors)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, cells = batch["cells"].value_parent_indices().to_numpy(), batch["cells"].flatten()
+            places = cells.field("places").flatten().to_numpy().reshape(len(cells), -1)
+            premium = cells.field("premium").to_numpy()
+            weight = cells.field("vehicles").to_numpy() * np.exp(log_factors[places].sum(axis=1))
+            block_premium = np.bincount(block, premium)
+            fitted = weight * (block_premium / np.bincount(block, weight))[block]
+
+            actual, margins, curvature = np.zeros(size), np.zeros((len(batch), size)), np.zeros((size, size))
+            np.add.at(actual, places, premium[:, None])
+            np.add.at(margins, (block[:, None], places), fitted[:, None])
+            np.add.at(curvature, (places[:, :, None], places[:, None, :]), fitted[:, None, None])
+            curvature -= margins.T @ (margins / block_premium[:, None])
+            deviance = (premium * np.log(premium / fitted) - (premium - fitted)).sum()
+            sums = np.concatenate([[deviance], actual, margins.sum(axis=0), curvature.ravel()])
+            yield pa.record_batch({"position": np.arange(len(sums)), "part": sums})
+
+    totals = blocks.mapInArrow(partial_sums, "position bigint, part double").groupBy("position").sum("part")
+    flat = totals.toArrow().sort_by("position").column(1).to_numpy()
+    deviance, actual, fitted, curvature = np.split(flat, [1, 1 + size, 1 + 2 * size])
+    return _Fit(log_factors, deviance.item(), actual, fitted, curvature.reshape(size, size))

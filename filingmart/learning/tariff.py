@@ -1,15 +1,16 @@
 """A multiplicative motor tariff by the method of marginal totals (Bailey, 1963).
 
-Each sweep sets the factors of one rating dimension after the other so that its fitted premium totals equal the actual
-ones. The cells are only read; what changes from step to step is one small table of factors.
+The factors are such that, for every level of every rating dimension, the fitted premium adds up to the actual premium.
 """
 
 from collections.abc import Mapping, Sequence
-from math import sqrt
+from math import prod
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingmart.learning.newton import solve_narrow_factors
 from filingmart.model.feeds import AUTO_CONTRACT
 from filingmart.operators.joins import lookup, union_all
 from filingmart.runtime.scratch import materialize, materialize_measured
@@ -19,9 +20,9 @@ from filingmart.sources.warehouse import Warehouse
 TARIFF_FACTORS = "model_tariff_factors"
 RATING_DIMENSIONS = ("sex", "age_group", "car_type")
 
-# Ordinary portfolios balance within this many sweeps. Slower ones go on with over-relaxed steps.
-_PLAIN_SWEEPS = 10
-_MOST_RELAXATION = 1.9
+# Newton's method is used while all dimensions but the last have this few levels, and this few combinations of them.
+_MOST_NARROW_LEVELS = 400
+_MOST_NARROW_COMBINATIONS = 40_000
 
 
 class UnbalancedTariff(ArithmeticError):
@@ -41,17 +42,25 @@ def balance_tariff(
     cells: DataFrame,
     dimensions: Sequence[str] = RATING_DIMENSIONS,
     tolerance: float = 1e-6,
-    most_sweeps: int = 300,
+    most_passes: int = 200,
+    most_narrow_levels: int = _MOST_NARROW_LEVELS,
 ) -> DataFrame:
     """Add each cell's ``fitted_premium``, its vehicles times a factor per dimension, and save the factors.
 
-    Raises :class:`UnbalancedTariff` unless every level's fitted total is within the relative ``tolerance``.
+    The dimension with the most levels should come last. Raises :class:`UnbalancedTariff` unless every level's fitted
+    total is within the relative ``tolerance``.
     """
     cells = materialize(cells)
-    factors = _fit_factors(cells, dimensions, tolerance / 2, most_sweeps)
+    *narrow, wide = dimensions
+    levels = {name: [row[0] for row in cells.select(name).distinct().take(most_narrow_levels + 1)] for name in narrow}
+    counts = [len(labels) for labels in levels.values()]
+    if 0 < sum(counts) <= most_narrow_levels and prod(counts) <= _MOST_NARROW_COMBINATIONS:
+        factors = _fit_by_newton(cells, wide, levels, tolerance / 2, most_passes)
+    else:
+        factors = _fit_by_turns(cells, dimensions, tolerance / 2, most_passes)
     fitted = _with_fitted_premium(cells, factors)
     if not (imbalance := _imbalance(fitted, dimensions)) <= tolerance:
-        raise UnbalancedTariff(f"a premium total is still off by {imbalance:.2g} after {most_sweeps} sweeps")
+        raise UnbalancedTariff(f"a premium total is still off by {imbalance:.2g} after {most_passes} passes")
     warehouse.table(TARIFF_FACTORS).replace(
         union_all(
             table.selectExpr(f"'{name}' AS dimension", f"{name} AS level", f"{name}_factor AS factor")
@@ -66,36 +75,40 @@ def auto_rate_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_tariff(Warehouse.fresh(spark), rating_cells(read_table(spark, data_dir, AUTO_CONTRACT.table)))
 
 
-def _fit_factors(cells: DataFrame, dimensions: Sequence[str], tolerance: float, sweeps: int) -> dict[str, DataFrame]:
+def _fit_by_newton(
+    cells: DataFrame, wide: str, levels: Mapping[str, Sequence[str]], tolerance: float, most_passes: int
+) -> dict[str, DataFrame]:
+    factors = {
+        name: cells.sparkSession.createDataFrame(pa.table({name: list(found), f"{name}_factor": list(found.values())}))
+        for name, found in solve_narrow_factors(cells, wide, levels, tolerance, most_passes).items()
+    }
+    factors[wide], _ = _rebalance(cells, factors, wide)
+    return factors
+
+
+def _fit_by_turns(
+    cells: DataFrame, dimensions: Sequence[str], tolerance: float, most_passes: int
+) -> dict[str, DataFrame]:
+    """Balance one dimension after the other. This takes more passes, but every dimension may be of any size."""
     factors: dict[str, DataFrame] = {}
-    relaxation, movements = 1.0, []
-    for sweep in range(sweeps):
-        corrections = []
-        for name in reversed(dimensions):
-            factors[name], correction = _rebalance(cells, factors, name, relaxation)
-            corrections.append(correction)
-        # A plain step balances its dimension exactly, and only the steps after it can disturb that again.
-        movements.append(sum(corrections[1:]) if relaxation == 1 else relaxation * sum(corrections))
-        if movements[-1] <= tolerance:
+    corrections: dict[str, float] = {}
+    for _ in range(most_passes):
+        for name in dimensions:
+            factors[name], corrections[name] = _rebalance(cells, factors, name)
+        # A step balances its dimension exactly, and only the steps after it can disturb that again.
+        if sum(corrections[name] for name in dimensions[1:]) <= tolerance:
             break
-        if relaxation == 1 and sweep >= _PLAIN_SWEEPS and movements[-1] < min(movements[-2], 0.1):
-            relaxation = min(2 / (1 + sqrt(1 - movements[-1] / movements[-2])), _MOST_RELAXATION)
     return factors
 
 
-def _rebalance(
-    cells: DataFrame, factors: Mapping[str, DataFrame], name: str, relaxation: float
-) -> tuple[DataFrame, float]:
-    """New factors for one dimension, and the largest relative correction that any of its levels needed."""
+def _rebalance(cells: DataFrame, factors: Mapping[str, DataFrame], name: str) -> tuple[DataFrame, float]:
+    """The factors that balance one dimension, and the largest relative correction that any of its levels needed."""
     old_factor = f"max({name}_factor)" if name in factors else "1d"
     correction = "sum(double(premium)) / sum(fitted_premium)"
     levels = (
         _with_fitted_premium(cells, factors)
         .groupBy(name)
-        .agg(
-            F.expr(f"{old_factor} * pow({correction}, {relaxation}d) AS {name}_factor"),
-            F.expr(f"abs(ln({correction})) AS correction"),
-        )
+        .agg(F.expr(f"{old_factor} * {correction} AS {name}_factor"), F.expr(f"abs(ln({correction})) AS correction"))
     )
     levels, found = materialize_measured(levels, largest=F.max("correction"))
     return levels.drop("correction"), found["largest"] or 0.0

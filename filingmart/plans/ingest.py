@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart.functions.dates import is_calendar_month, month_index, month_label, timestamp
@@ -33,37 +33,39 @@ BAD_ITEMS = "quarantine_bad_items"
 _REPLAY_SETTINGS = ServiceSettings(endpoint="recorded://{source_id}", service_key="unused")
 
 
-def unsaved_feed_months(
-    saved: DataFrame, sources: DataFrame, feeds: Sequence[Feed], first_month: str, last_month: str
-) -> DataFrame:
-    """Each source's feeds and calendar months in the range for which ``saved`` pages hold no complete fetch."""
-    months = F.sequence(month_index(F.lit(first_month)), month_index(F.lit(last_month)), F.lit(1))
-    due = (
+def feed_months(sources: DataFrame, feeds: Sequence[Feed], first_month: Column, last_month: Column) -> DataFrame:
+    """Every feed and every calendar month of a range, for each ``source_id`` in ``sources``."""
+    first, last = month_index(first_month), month_index(last_month)
+    months = F.transform(F.when(first <= last, F.sequence(first, last)), month_label)
+    return (
         sources.select("source_id")
         .distinct()
         .withColumn("dataset", F.explode(F.lit([feed.name for feed in feeds])))
-        .withColumn("bas_ym", F.explode(F.transform(months, month_label)))
+        .withColumn("bas_ym", F.explode(months))
         .where(is_calendar_month(F.col("bas_ym")))
     )
-    in_range = saved.where(F.col("bas_ym").between(first_month, last_month))
-    traced = trace_fetches(outline_pages(in_range, feeds), sized_by=in_range)
+
+
+def unsaved(due: DataFrame, saved: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Those of the feed months ``due`` for which the ``saved`` pages hold no complete fetch."""
+    traced = trace_fetches(outline_pages(saved, feeds), sized_by=saved)
     return lacking_key(due, traced.where("state = 'complete'"), FEED_MONTH_KEY)
 
 
 def fetch_feed_months(
     warehouse: Warehouse,
-    feed_months: DataFrame,
+    due: DataFrame,
     settings: ServiceSettings,
     feeds: Sequence[Feed] = FEEDS,
     run_time: datetime | None = None,
     transport: Callable[[str, float], str] = http.get_text,
 ) -> DataFrame:
-    """Page through the service for each source, feed and month given, landing the responses in ``feed_pages``.
+    """Page through the service for each source, feed and month ``due``, landing the responses in ``feed_pages``.
 
     Returns this run's requests, which are also added to ``request_log``.
     """
     service = LiveService(settings, feeds, warehouse, transport)
-    requests = page_through(service, feed_months.withColumn("run_at", timestamp(run_time)))
+    requests = page_through(service, due.withColumn("run_at", timestamp(run_time)))
     warehouse.table(REQUEST_LOG).append(requests)
     return requests
 

@@ -23,6 +23,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at a path below this one."""
+        return self._system.exists(self._to_path(self._location, name))
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._system.mkdirs(self._location)

@@ -1,4 +1,8 @@
-"""The input tables, kept in a data folder as ``<table>.parquet`` and read against their declared schemas."""
+"""Input tables, read against their declared schemas.
+
+A *data folder* holds each table either as plain Parquet under ``<table>.parquet`` or as a warehouse table, so every
+report runs on exported files and on a live warehouse alike.
+"""
 
 from collections.abc import Iterable
 
@@ -6,30 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart.model.specs import TableSpec
-from filingmart.model.tables import FACTS, FEED_PAGES, SECTORS, company_fact
+from filingmart.model.tables import FACTS, FEED_PAGES, SECTORS, company_fact, sector_of
 from filingmart.operators.joins import union_all
+from filingmart.runtime.files import Folder
 from filingmart.runtime.parallel import spread
+from filingmart.sources.warehouse import Warehouse
 
 Facts = dict[TableSpec, DataFrame]
 
 
+def read_tables(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec] = FACTS) -> Facts:
+    """Scan several tables, by default the eleven facts. Only one declared without columns has its schema inferred."""
+    folder = Folder(spark, data_dir)
+
+    def scan(spec: TableSpec) -> DataFrame:
+        if folder.has(f"{spec.name}/versions"):
+            return Warehouse(spark, data_dir).read(spec)
+        reader = spark.read.schema(spec.ddl) if spec.columns else spark.read
+        return reader.parquet(f"{data_dir}/{spec.name}.parquet")
+
+    return {spec: scan(spec) for spec in specs}
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Scan one table. Only a table declared without columns has its schema inferred."""
-    reader = spark.read.schema(spec.ddl) if spec.columns else spark.read
-    return reader.parquet(f"{data_dir}/{spec.name}.parquet")
+    """Scan one table."""
+    return read_tables(spark, data_dir, [spec])[spec]
 
 
-def read_tables(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec] = FACTS) -> Facts:
-    """Scan several fact tables, by default all eleven."""
-    return {spec: read_table(spark, data_dir, spec) for spec in specs}
+def stack_sectors(facts: Facts) -> DataFrame:
+    """Stack life and non-life tables, with a ``sector`` column to tell them apart."""
+    return union_all(rows.withColumn("sector", F.lit(sector_of(spec))) for spec, rows in facts.items())
 
 
 def read_sectors(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
-    """Stack the life and non-life tables on one subject, with a ``sector`` column to tell them apart."""
-    return union_all(
-        read_table(spark, data_dir, company_fact(sector, subject)).withColumn("sector", F.lit(sector))
-        for sector in SECTORS
-    )
+    """Scan both sectors' tables on one subject: ``general``, ``finance``, ``business`` or ``kpi``."""
+    return stack_sectors(read_tables(spark, data_dir, (company_fact(sector, subject) for sector in SECTORS)))
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

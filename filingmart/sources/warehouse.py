@@ -56,6 +56,7 @@ class Version:
     number: int = 0
     schema: str | None = None
     parts: dict[str, list[str]] = field(default_factory=dict)
+    by_month: bool = False
     last_id: int = 0
     rows_written: int = 0
     mark: int | str | None = None
@@ -126,7 +127,7 @@ class Table:
             wanted = [month for month in provided if months is None or month in months]
             if wanted:
                 rows = reader.parquet(f"{self.path}/data/{folder}")
-                parts.append(rows.where(_filed_under(wanted)) if self.spec.month_column else rows)
+                parts.append(rows.where(_filed_under(wanted)) if self.version.by_month else rows)
         if not parts:
             return spark.range(0).limit(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
         return union_all(parts).selectExpr(*(f"`{name}`" for name in schema.names))
@@ -160,6 +161,7 @@ class Table:
             number=self.version.number + 1,
             schema=rows.schema.json(),
             parts={name: provided for name, provided in parts.items() if provided},
+            by_month=self.spec.month_column is not None,
             last_id=max(self.version.last_id, written["last_id"] or 0),
             rows_written=written["rows"],
             mark=self.version.mark if mark is None else mark,

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart.functions.dates import FIRST_DAY, LAST_DAY, resolve_month, timestamp
@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     try:
-        options.run(Warehouse(build_session(), options.warehouse), options)
+        options.run(Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse), options)
     except ValueError as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1

@@ -54,5 +54,5 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def hot_groups(spark):
     """Treat every group of more than three rows as hot, so that small inputs take the path meant for huge groups."""
-    with session_defaults(spark, {HOT_GROUP_ROWS_SETTING: "3"}):
+    with session_defaults(spark, {HOT_GROUP_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

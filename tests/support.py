@@ -3,15 +3,18 @@
 import json
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from filingmart.model.feeds import LIFE_KPI
 from filingmart.model.tables import FACTS, FEED_PAGES
+from filingmart.sources.warehouse import Table
 
 RUN_AT = datetime(2024, 3, 31, 17)
 
@@ -73,11 +76,28 @@ def bag(rows, *columns):
     return Counter(tuple(row) if len(columns) > 1 else row[0] for row in found)
 
 
+@contextmanager
+def stopping_at(table_name, after=False):
+    """Make the job in the block fail just before, or just ``after``, it publishes a table."""
+    publish = Table.publish
+
+    def publish_or_stop(table):
+        if table.spec.name != table_name:
+            return publish(table)
+        if after:
+            publish(table)
+        raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Table, "publish", publish_or_stop)
+        yield
+
+
 def query_duckdb(data_dir, sql):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(rows, data_dir, sql):

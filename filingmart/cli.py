@@ -7,17 +7,17 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart.functions.dates import FIRST_DAY, LAST_DAY, resolve_month, timestamp
+from filingmart.functions.dates import FIRST_DAY, LAST_DAY
 from filingmart.model.feeds import AUTO_FEEDS, FEEDS, LIFE_FEEDS, LIFE_FINANCE, NONLIFE_FEEDS, NONLIFE_FINANCE
 from filingmart.model.specs import TableSpec
 from filingmart.model.tables import COMPANY_FACTS, FACTS, FEED_PAGES, STAR_SCHEMA
 from filingmart.operators.browse import head, tail
 from filingmart.operators.rules import declared_checks
 from filingmart.plans.calendar import fill_calendar
-from filingmart.plans.daily import load_reporting_month
+from filingmart.plans.daily import month_to_load, replace_sources
 from filingmart.plans.dimensions import PRODUCT_SOURCES, merge_companies, merge_products
 from filingmart.plans.exports import HEADLINE_ACCOUNTS, export_accounts
 from filingmart.plans.ingest import feed_months, fetch_feed_months, unsaved
@@ -28,6 +28,7 @@ from filingmart.plans.setup import create_tables, migrate_facts
 from filingmart.quality.gate import gate_findings, raise_findings
 from filingmart.runtime.session import build_session
 from filingmart.sources.database import Database
+from filingmart.sources.fetches import read_fetches
 from filingmart.sources.service import ServiceSettings
 from filingmart.sources.stored import read_pages, read_tables, stack_sectors
 from filingmart.sources.warehouse import Table, Warehouse
@@ -86,7 +87,7 @@ def _fetch(warehouse: Warehouse, options: Options) -> None:
     overrides = {feed.name: os.environ.get(f"{ENDPOINT_VARIABLE}_{feed.name.upper()}") for feed in FEEDS}
     settings = ServiceSettings(options.endpoint, os.environ.get(SERVICE_KEY_VARIABLE), overrides)
     sources = warehouse.spark.createDataFrame(pa.table({"source_id": options.sources}))
-    month = resolve_month(timestamp(options.run_time), F.lit(options.month), F.lit(os.environ.get(MONTH_VARIABLE, "")))
+    month = _month(options)
     due = feed_months(sources, FEEDS, F.lit(options.since) if options.since else month, month)
     if options.since:
         due = unsaved(due, warehouse.read(FEED_PAGES).where(F.col("bas_ym") >= options.since), FEEDS)
@@ -96,9 +97,9 @@ def _fetch(warehouse: Warehouse, options: Options) -> None:
 
 def _daily_load(warehouse: Warehouse, options: Options) -> None:
     """Replace each source's facts by its fetch of the reporting month. Fails at the end if a fetch was rejected."""
-    feeds, configured = _FEED_GROUPS[options.group], os.environ.get(MONTH_VARIABLE)
-    pages = _pages(warehouse, options)
-    report = load_reporting_month(warehouse, pages, feeds, options.month, configured, options.run_time)
+    month = _month(options)
+    fetches = read_fetches(_pages(warehouse, options), _FEED_GROUPS[options.group], month)
+    report = replace_sources(warehouse, fetches, month)
     saved = warehouse.table(f"report_daily_{options.group}").replace(report).read()
     _show_totals(saved, ["table_name", "bas_ym", "outcome"], "rows_before", "rows_after")
     if failed := saved.where("outcome = 'failed'").count():
@@ -107,7 +108,7 @@ def _daily_load(warehouse: Warehouse, options: Options) -> None:
 
 def _refresh_months(warehouse: Warehouse, options: Options) -> None:
     """Merge new and restated months into the facts, keeping all others."""
-    report = refresh_facts(warehouse, _pages(warehouse, options))
+    report = refresh_facts(warehouse, read_fetches(_pages(warehouse, options), FEEDS))
     _show_totals(report, ["table_name", "action"], "rows_before", "rows_after")
 
 
@@ -145,7 +146,7 @@ def _inspect(warehouse: Warehouse, options: Options) -> None:
     order = options.order_by or rows.columns[:1]
     print(f"{options.table}: {rows.count()} rows")
     for end in (head, tail):
-        end(rows, order, options.rows).drop("depth").show(options.rows, truncate=False)
+        end(rows, order, options.rows).show(options.rows, truncate=False)
 
 
 def _extract(warehouse: Warehouse, options: Options) -> None:
@@ -210,6 +211,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _month(options: Options) -> Column:
+    return month_to_load(options.month, os.environ.get(MONTH_VARIABLE), options.run_time)
+
+
 def _pages(warehouse: Warehouse, options: Options) -> DataFrame:
     return read_pages(warehouse.spark, options.data or warehouse.root)
 

@@ -15,6 +15,9 @@ LAST_DAY = date(2030, 12, 31)
 REPORTING_LAG_MONTHS = 2
 SEOUL_OFFSET_HOURS = 9
 
+# The days that every year has: up to the 28th of any month, the 29th and 30th outside February, and seven 31sts.
+_COMMON_DAY = r"^\d{4}(?:(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31)\z"
+
 
 def day_key(day: date) -> str:
     """The date key of a day."""
@@ -29,14 +32,21 @@ def timestamp(moment: datetime | None = None) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def is_day(date_key: Column) -> Column:
+    """Whether a key is a real day written as exactly eight digits. Only leap days need the slow date parser."""
+    leap_day = date_key.rlike(r"^\d{4}0229\z") & F.try_to_date(date_key, "yyyyMMdd").isNotNull()
+    return date_key.rlike(_COMMON_DAY) | leap_day
+
+
 def to_day(date_key: Column) -> Column:
-    """The day that a key names, null unless it is a real day written as exactly eight digits."""
-    return F.when(date_key.rlike(r"^\d{8}\z"), F.try_to_date(date_key, "yyyyMMdd"))
+    """The day that a key names, null if it names none."""
+    parts = (F.substring(date_key, start, length).try_cast("int") for start, length in ((1, 4), (5, 2), (7, 2)))
+    return F.when(is_day(date_key), F.make_date(*parts))
 
 
-def is_dated(date_key: Column, first: date = FIRST_DAY, last: date = LAST_DAY) -> Column:
-    """Whether a key names a real day from ``first`` through ``last``. The range reaches Parquet scans as a filter."""
-    return date_key.between(day_key(first), day_key(last)) & to_day(date_key).isNotNull()
+def is_dated(date_key: Column) -> Column:
+    """Whether a key names a day of the calendar. The calendar's range reaches Parquet scans as a filter."""
+    return date_key.between(day_key(FIRST_DAY), day_key(LAST_DAY)) & is_day(date_key)
 
 
 def dated(rows: DataFrame) -> DataFrame:

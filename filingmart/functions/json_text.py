@@ -15,11 +15,14 @@ BARE_MARK = chr(0xFDD0)
 # that the look-behind rules out, so nothing inside a string can match.
 _END_OF_KEY = r'"(?=\s*+:\s*+[-\dtf])(?<![\\\s:,{\[]")\s*+:\s*+'
 _BARE_VALUE = r"true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Integers other than zero come through as written, and most payloads have no other bare values.
+_NEEDS_MARKS = r':(?!")\s*+(?:[tf0]|-0|-?\d++[.eE])'
 
 
 def mark_bare_values(payload: Column) -> Column:
-    """Quote and mark the numbers and booleans that are values of an object."""
-    return F.regexp_replace(payload, f"{_END_OF_KEY}({_BARE_VALUE})", f'":"{BARE_MARK}$1"')
+    """Quote and mark the numbers and booleans that are values of an object, if any of them needs it."""
+    marked = F.regexp_replace(payload, f"{_END_OF_KEY}({_BARE_VALUE})", f'":"{BARE_MARK}$1"')
+    return F.when(payload.rlike(_NEEDS_MARKS), marked).otherwise(payload)
 
 
 def as_written(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,15 +25,10 @@ def select_rows(
 
 
 def head(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first rows in ascending ``order``, nulls last. ``depth`` counts them from 1 at the start."""
-    return _top(rows, [F.asc_nulls_last(name) for name in order], count)
+    """The first rows in ascending ``order``, nulls last. Each task keeps a heap, so the table is never sorted."""
+    return rows.orderBy(*map(F.asc_nulls_last, order)).limit(count)
 
 
 def tail(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The last rows, still in ascending ``order``. ``depth`` counts them from 1 at the end."""
-    return _top(rows, [F.desc_nulls_first(name) for name in order], count).orderBy(F.desc("depth"))
-
-
-def _top(rows: DataFrame, order: list, count: int) -> DataFrame:
-    """Each task keeps its best ``count`` rows in a heap, so the table is never sorted."""
-    return rows.orderBy(*order).limit(count).withColumn("depth", F.row_number().over(Window.orderBy(*order)))
+    """The last rows of that same order, still ascending."""
+    return rows.orderBy(*map(F.desc_nulls_first, order)).limit(count).orderBy(*map(F.asc_nulls_last, order))

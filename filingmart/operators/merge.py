@@ -30,15 +30,16 @@ def replace_keys(
 ) -> Table:
     """Delete the stored rows whose ``key`` is in ``replaced`` and insert ``rows``.
 
-    By default the key is the table's own and ``rows`` replace their own keys. A separate ``replaced`` can also name
-    keys that are to end up without rows.
+    By default the key is the table's own and ``rows`` replace their own keys. A separate ``replaced``, with one
+    row per key, is for keys that are to end up with several rows or none.
     """
     if table.is_empty:
         return table.append(rows)
     key = key or table.spec.key
     replaced = rows if replaced is None else replaced
     months = _touched(table, replaced, key, months)
-    return table.replace(union_all([lacking_key(table.read(months), replaced, key), table.stamp(rows)]), months)
+    kept = lookup(table.read(months), replaced.select(*key), key, "left_anti")
+    return table.replace(union_all([kept, table.stamp(rows)]), months)
 
 
 def upsert(table: Table, rows: DataFrame, values: Sequence[str]) -> tuple[Table, DataFrame]:

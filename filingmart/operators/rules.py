@@ -1,6 +1,7 @@
 """Not-null, unique-key, width and foreign-key checks for any tables. Parquet enforces none of them by itself."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +22,39 @@ def declared_checks(tables: Mapping[TableSpec, DataFrame]) -> Checks:
 
 
 def null_counts(checks: Checks) -> DataFrame:
-    """``table_name``, ``column_name`` and ``null_count`` for every required column, in one scan per table."""
+    """``table_name``, ``column_name`` and ``null_count`` for every required column.
+
+    Only rows with a null are asked for, so Parquet's own null counts let the scan skip every clean row group.
+    """
     _refuse_unknown_columns(checks)
-    return union_all(
-        rows.selectExpr(*(f"count_if(`{name}` IS NULL) AS `{name}`" for name in rule.required))
-        .unpivot([], None, "column_name", "null_count")
-        .select(F.lit(rule.table_name).alias("table_name"), "*")
+    columns = [(rule.table_name, name) for rule in checks for name in rule.required]
+    findings = union_all(
+        rows.where(lacks_required(rule)).selectExpr(
+            f"'{rule.table_name}' AS table_name", f"explode({null_column_names(rule)}) AS column_name"
+        )
         for rule, rows in checks.items()
         if rule.required
     )
+    return _counted(findings, columns, "null_count")
 
 
 def duplicate_counts(checks: Checks) -> DataFrame:
     """``table_name``, ``column_names`` and ``duplicate_groups``, the number of keys that several rows hold."""
     _refuse_unknown_columns(checks)
-    return union_all(
-        repeated_keys(rows, rule.key).select(
-            F.lit(rule.table_name).alias("table_name"),
-            F.lit(",".join(rule.key)).alias("column_names"),
-            F.expr("count(*) AS duplicate_groups"),
-        )
-        for rule, rows in checks.items()
-        if rule.key
+    labels = {rule: (rule.table_name, ",".join(rule.key)) for rule in checks if rule.key}
+    keys = union_all(
+        checks[rule].selectExpr(f"{number} AS rule_no", *key_slots(checks[rule], rule.key))
+        for number, rule in enumerate(labels)
     )
+    label = f"{_literal_rows(labels.values())}[rule_no]"
+    findings = repeated_keys(keys, keys.columns).selectExpr(f"{label}[0] AS table_name", f"{label}[1] AS column_names")
+    return _counted(findings, labels.values(), "duplicate_groups")
+
+
+def key_slots(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """A key's columns named by position and type, so that the keys of many tables stack and share one shuffle."""
+    types = dict(rows.dtypes)
+    return [f"`{name}` AS key_{place}_{re.sub(r'[^a-z0-9]', '_', types[name])}" for place, name in enumerate(key)]
 
 
 def rule_violations(checks: Checks) -> DataFrame:
@@ -88,6 +99,12 @@ def lacks_required(rule: QualityRule) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in rule.required) or "false")
 
 
+def null_column_names(rule: QualityRule) -> str:
+    """An SQL expression that lists the required columns that are null in a row."""
+    names = ", ".join(f"if(`{name}` IS NULL, '{name}', NULL)" for name in rule.required)
+    return f"array_compact(array({names}))"
+
+
 def too_wide(spec: TableSpec) -> Column:
     """Whether any text of a row has more code points than its column's width."""
     excesses = (f"length(`{column.name}`) > {column.width}" for column in spec.columns if column.width)
@@ -100,20 +117,19 @@ def flag_dangling(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return found.selectExpr(*rows.columns, f"`{key}` IS NOT NULL AND _known IS NULL AS dangling")
 
 
-def quarantine_records(
-    table_name: str, rows: DataFrame, reason: Column, columns: Sequence[str], *extra: Column | str
-) -> DataFrame:
-    """Put refused rows into the form that all quarantines share, with ``columns`` whole in a JSON ``record``."""
-    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return rows.select(
-        F.lit(table_name).alias("table_name"),
-        "id" if "id" in rows.columns else F.expr("bigint(NULL) AS id"),
-        "source_id",
-        "date_key",
-        reason.alias("reason"),
-        F.to_json(F.expr(f"struct({', '.join(columns)})"), exact).alias("record"),
-        *extra,
-    )
+def quarantined(spec: TableSpec, rows: DataFrame, reason: str) -> DataFrame:
+    """Label refused rows with their table and the SQL expression ``reason``, ready to be stacked in a quarantine."""
+    return rows.selectExpr(f"'{spec.name}' AS table_name", f"{reason} AS reason", "*")
+
+
+def _literal_rows(rows: Iterable[tuple[str, str]]) -> str:
+    return f"array({', '.join(f'array{row!r}' for row in rows)})"
+
+
+def _counted(findings: DataFrame, subjects: Iterable[tuple[str, str]], name: str) -> DataFrame:
+    """Count findings by their two columns, with a zero for each of the ``subjects`` that has none."""
+    listed = findings.sparkSession.sql(f"SELECT subject[0], subject[1], 0 FROM explode({_literal_rows(subjects)}) t(subject)")
+    return findings.selectExpr("*", "1 AS found").union(listed).groupBy(findings.columns).agg(F.sum("found").alias(name))
 
 
 def _refuse_unknown_columns(checks: Checks) -> None:

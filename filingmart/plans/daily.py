@@ -6,7 +6,7 @@ To keep earlier months, use :mod:`filingmart.plans.refresh` instead.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart.functions.dates import resolve_month, timestamp
@@ -14,31 +14,25 @@ from filingmart.model.feeds import AUTO_FEEDS, LIFE_FEEDS, NONLIFE_FEEDS
 from filingmart.model.specs import Feed
 from filingmart.operators.merge import replace_keys
 from filingmart.plans.counts import change_counts
-from filingmart.plans.loads import log_fetches
-from filingmart.plans.setup import copy_facts
-from filingmart.runtime.parallel import for_each, together
-from filingmart.sources.fetches import read_fetches
-from filingmart.sources.stored import read_tables, read_pages
+from filingmart.plans.loads import while_logging
+from filingmart.plans.setup import trial_warehouse
+from filingmart.runtime.parallel import for_each
+from filingmart.sources.fetches import Fetches
 from filingmart.sources.warehouse import Warehouse
 
 
-def load_reporting_month(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    feeds: Sequence[Feed],
-    month: str | None = None,
-    configured_month: str | None = None,
-    run_time: datetime | None = None,
-) -> DataFrame:
-    """Replace each source's rows by its current fetch of the reporting month, and report per table and source.
+def month_to_load(month: str | None = None, configured_month: str | None = None, run_time: datetime | None = None) -> Column:
+    """The explicit month, else the configured one, else the latest published at ``run_time``, by default now."""
+    return resolve_month(timestamp(run_time), F.lit(month or ""), F.lit(configured_month or ""))
+
+
+def replace_sources(warehouse: Warehouse, fetches: Fetches, month: Column) -> DataFrame:
+    """Replace each source's rows by its current fetch among the ``fetches`` of one ``month``.
 
-    The reporting month is ``month``, else ``configured_month``, else the latest one published at ``run_time``. A
-    source without an accepted fetch keeps its rows; its ``outcome`` is ``failed`` or ``not_fetched`` rather than
-    ``replaced``. The feeds load independently: an error in one is raised only after the others have been published.
+    Returns a row per table and source. A source without an accepted fetch keeps its rows; its ``outcome`` is ``failed``
+    or ``not_fetched`` rather than ``replaced``. The feeds load independently: an error in one is raised only after the
+    others have been published.
     """
-    settings = (F.lit(setting or "") for setting in (month, configured_month))
-    reporting_month = resolve_month(timestamp(run_time), *settings)
-    fetches = read_fetches(pages.where(F.col("bas_ym") == reporting_month), feeds)
     before, after = {}, {}
 
     def load(feed: Feed) -> None:
@@ -46,12 +40,12 @@ def load_reporting_month(
         before[feed.table] = table.read()
         after[feed.table] = replace_keys(table, fetches.rows(feed), ["source_id"], fetches.keys(feed=feed)).read()
 
-    together(warehouse.spark, lambda: for_each(warehouse.spark, feeds, load), lambda: log_fetches(warehouse, fetches))
+    while_logging(warehouse, fetches, lambda: for_each(warehouse.spark, fetches.feeds, load))
     attempts = fetches.pages.withColumn("applied", F.expr("status = 'current'"))
     return change_counts(before, after, attempts, ["source_id"]).select(
         "table_name",
         "source_id",
-        reporting_month.alias("bas_ym"),
+        month.alias("bas_ym"),
         F.expr("CASE applied WHEN true THEN 'replaced' WHEN false THEN 'failed' ELSE 'not_fetched' END AS outcome"),
         "rows_before",
         "rows_after",
@@ -59,25 +53,23 @@ def load_reporting_month(
     )
 
 
-def load_into_copy(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], **month_settings) -> DataFrame:
-    """Try :func:`load_reporting_month` on a copy of the stored facts in a new warehouse."""
-    warehouse = Warehouse.fresh(spark)
-    copy_facts(warehouse, read_tables(spark, data_dir, [feed.table for feed in feeds]))
-    return load_reporting_month(warehouse, read_pages(spark, data_dir), feeds, **month_settings)
+def load_into_copy(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], month: Column) -> DataFrame:
+    """Run the daily load of some feeds on a copy of their stored facts in a new warehouse."""
+    return replace_sources(*trial_warehouse(spark, data_dir, feeds, month), month)
 
 
 def daily_load_auto(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2024, 3, 31, 17)) -> DataFrame:
     """The three motor loads as a scheduled run, which takes its month from the clock."""
-    return load_into_copy(spark, data_dir, AUTO_FEEDS, run_time=run_time)
+    return load_into_copy(spark, data_dir, AUTO_FEEDS, month_to_load(run_time=run_time))
 
 
 def daily_load_life(spark: SparkSession, data_dir: str, configured_month: str = "202403") -> DataFrame:
     """The four life loads for a configured month, with the explicit month left empty."""
-    return load_into_copy(spark, data_dir, LIFE_FEEDS, month="", configured_month=configured_month)
+    return load_into_copy(spark, data_dir, LIFE_FEEDS, month_to_load("", configured_month))
 
 
 def daily_load_nonlife(
     spark: SparkSession, data_dir: str, month: str = "202312", configured_month: str = "202403"
 ) -> DataFrame:
     """The four non-life loads as a backfill, whose explicit month overrides the configured one."""
-    return load_into_copy(spark, data_dir, NONLIFE_FEEDS, month=month, configured_month=configured_month)
+    return load_into_copy(spark, data_dir, NONLIFE_FEEDS, month_to_load(month, configured_month))

@@ -17,7 +17,7 @@ from filingmart.runtime.parallel import for_each, together
 from filingmart.runtime.scratch import new_folder
 from filingmart.sources import http
 from filingmart.sources.fetches import Standing, read_fetches, read_raw_fetches
-from filingmart.sources.items import all_fields, feed_columns, field_in_slot, slots_in_use
+from filingmart.sources.items import all_fields, feed_columns, field_in_slot
 from filingmart.sources.page_files import read_page_files, write_page_files
 from filingmart.sources.pages import outline_pages, trace_fetches
 from filingmart.sources.service import LiveService, RecordedService, ServiceSettings, page_through
@@ -95,10 +95,9 @@ def load_leniently(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed]
     spark = warehouse.spark
     fetches = read_fetches(pages, feeds)
     items, item_key = fetches.items(Standing.COMPLETE), (*FETCH_KEY, "item_no")
-    findings = ", ".join(f"struct('{slot}' AS slot, {slot}_fault AS reason)" for slot in slots_in_use(feeds))
     faults = F.transform(
-        F.expr(f"filter(array({findings}), finding -> finding.reason IS NOT NULL)"),
-        lambda finding: F.struct(field_in_slot(feeds, finding.slot).alias("field"), finding.reason.alias("reason")),
+        F.expr("filter(map_entries(faults), fault -> fault.value IS NOT NULL)"),
+        lambda fault: F.struct(field_in_slot(feeds, fault.key).alias("field"), fault.value.alias("reason")),
     )
 
     def draft_good(feed: Feed) -> Table:

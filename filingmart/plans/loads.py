@@ -1,6 +1,7 @@
 """Full loads: rebuild fact tables from the current fetches of every source and month."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from filingmart.model import feeds
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FETCH_LOG
 from filingmart.operators.merge import replace_keys
-from filingmart.runtime.parallel import for_each, together
+from filingmart.runtime.parallel import Result, for_each, together
 from filingmart.sources.fetches import Fetches, read_fetches
 from filingmart.sources.stored import read_pages
 from filingmart.sources.warehouse import Table, Warehouse
@@ -19,6 +20,11 @@ def log_fetches(warehouse: Warehouse, fetches: Fetches) -> Table:
     return replace_keys(warehouse.table(FETCH_LOG), fetches.verdicts())
 
 
+def while_logging(warehouse: Warehouse, fetches: Fetches, load: Callable[[], Result]) -> Result:
+    """Run ``load`` while the verdicts on its fetches are logged."""
+    return together(warehouse.spark, load, lambda: log_fetches(warehouse, fetches))[0]
+
+
 def rebuild_fact(warehouse: Warehouse, fetches: Fetches, feed: Feed) -> Table:
     """Replace a feed's whole table by the items of its current fetches, each with a new id and the load time."""
     return warehouse.table(feed.table).replace(fetches.rows(feed))
@@ -27,12 +33,8 @@ def rebuild_fact(warehouse: Warehouse, fetches: Fetches, feed: Feed) -> Table:
 def load_feeds(warehouse: Warehouse, pages: DataFrame, wanted: Sequence[Feed]) -> dict[Feed, Table]:
     """Validate the fetches in ``pages``, log their verdicts and rebuild the table of each wanted feed."""
     fetches = read_fetches(pages, wanted)
-    tables, _ = together(
-        warehouse.spark,
-        lambda: for_each(warehouse.spark, wanted, lambda feed: rebuild_fact(warehouse, fetches, feed)),
-        lambda: log_fetches(warehouse, fetches),
-    )
-    return tables
+    rebuild = partial(rebuild_fact, warehouse, fetches)
+    return while_logging(warehouse, fetches, lambda: for_each(warehouse.spark, wanted, rebuild))
 
 
 def load_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

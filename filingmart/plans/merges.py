@@ -7,12 +7,11 @@ from filingmart.model.feeds import AUTO_VICTIM, LIFE_FINANCE
 from filingmart.model.specs import Feed
 from filingmart.operators.groups import first_per_key, last_per_key
 from filingmart.operators.merge import insert_absent, upsert
-from filingmart.operators.rules import lacks_required, quarantine_records
-from filingmart.plans.setup import copy_facts
+from filingmart.operators.rules import lacks_required, quarantined
+from filingmart.plans.setup import trial_warehouse
 from filingmart.runtime.parallel import together
 from filingmart.runtime.scratch import materialize
-from filingmart.sources.fetches import Fetches, Standing, read_fetches
-from filingmart.sources.stored import read_tables, read_pages
+from filingmart.sources.fetches import Fetches, Standing
 from filingmart.sources.warehouse import Table, Warehouse
 
 
@@ -35,7 +34,7 @@ def upsert_restated(warehouse: Warehouse, fetches: Fetches, feed: Feed) -> DataF
     """
     spec = feed.table
     before, incoming, keyless = warehouse.table(spec), fetches.rows(feed), lacks_required(spec.rule)
-    refused = quarantine_records(spec.name, incoming.where(keyless), F.lit("null_key"), incoming.columns)
+    refused = quarantined(spec, incoming.where(keyless), "'null_key'")
     latest, _ = together(
         warehouse.spark,
         lambda: materialize(last_per_key(incoming.where(~keyless), spec.key, ["run_at", "source_id", "item_no"])),
@@ -53,26 +52,16 @@ def upsert_restated(warehouse: Warehouse, fetches: Fetches, feed: Feed) -> DataF
 
 def insert_absent_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append victim figures as first reported to a copy of the stored table."""
-    rows = append_first_reported(*_copy_and_fetch(spark, data_dir, AUTO_VICTIM), AUTO_VICTIM)
+    rows = append_first_reported(*trial_warehouse(spark, data_dir, [AUTO_VICTIM]), AUTO_VICTIM)
     return rows.select("stored_id", "source_id", *AUTO_VICTIM.table.key, "person_cnt")
 
 
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert restated balance-sheet lines into a copy of the stored life finance table."""
-    rows = upsert_restated(*_copy_and_fetch(spark, data_dir, LIFE_FINANCE), LIFE_FINANCE)
+    rows = upsert_restated(*trial_warehouse(spark, data_dir, [LIFE_FINANCE]), LIFE_FINANCE)
     return rows.select("stored_id", *LIFE_FINANCE.table.key, "account_name", "amount", "ratio", "action")
 
 
 def _with_stored_id(after: Table, before: Table) -> DataFrame:
     """New ids are higher than all that the table had before."""
     return after.read().withColumn("stored_id", F.expr(f"if(id <= {before.version.last_id}, id, NULL)"))
-
-
-def _copy_and_fetch(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[Warehouse, Fetches]:
-    warehouse = Warehouse.fresh(spark)
-    _, fetches = together(
-        spark,
-        lambda: copy_facts(warehouse, read_tables(spark, data_dir, [feed.table])),
-        lambda: read_fetches(read_pages(spark, data_dir), [feed]),
-    )
-    return warehouse, fetches

@@ -1,7 +1,5 @@
 """Refreshes that keep history: a fetch replaces only its own source's snapshot of its own month."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +8,15 @@ from filingmart.model.specs import Feed
 from filingmart.model.tables import MART, SNAPSHOT_KEY
 from filingmart.operators.merge import replace_keys
 from filingmart.plans.counts import change_counts
-from filingmart.plans.loads import log_fetches
+from filingmart.plans.loads import while_logging
 from filingmart.plans.mart import MART_FACTS, MART_FEEDS, mart_figures, monthly_summary, rebuild_mart
-from filingmart.plans.setup import copy_facts
-from filingmart.runtime.parallel import for_each, together
-from filingmart.sources.fetches import Fetches, read_fetches
-from filingmart.sources.stored import read_tables, read_pages
+from filingmart.plans.setup import trial_warehouse
+from filingmart.runtime.parallel import for_each
+from filingmart.sources.fetches import Fetches
 from filingmart.sources.warehouse import Warehouse
 
 
-def apply_snapshots(warehouse: Warehouse, fetches: Fetches, feeds: Sequence[Feed]) -> set[str]:
+def apply_snapshots(warehouse: Warehouse, fetches: Fetches) -> set[str]:
     """Let each current fetch replace its snapshot, or delete it if it is empty, and return the date keys touched.
 
     Only those months are rewritten, in one step per table. Their other rows keep their ids and load times.
@@ -31,18 +28,18 @@ def apply_snapshots(warehouse: Warehouse, fetches: Fetches, feeds: Sequence[Feed
         months = {date_key[:6] for date_key in touched[feed.name]}
         replace_keys(warehouse.table(feed.table), fetches.rows(feed), SNAPSHOT_KEY, fetches.keys(feed=feed), months)
 
-    for_each(warehouse.spark, (feed for feed in feeds if feed.name in touched), apply)
+    for_each(warehouse.spark, (feed for feed in fetches.feeds if feed.name in touched), apply)
     return set().union(*touched.values())
 
 
-def refresh_facts(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Merge the new and restated months in ``pages`` into the fact tables.
+def refresh_facts(warehouse: Warehouse, fetches: Fetches) -> DataFrame:
+    """Merge new and restated months into the fact tables.
 
     Returns each snapshot's ``action`` (``kept``, ``replaced`` or ``added``), row counts and measure total.
     """
-    tables = [feed.table for feed in feeds]
+    tables = [feed.table for feed in fetches.feeds]
     before = warehouse.read_all(tables)
-    fetches, _ = _apply_pages(warehouse, pages, feeds)
+    while_logging(warehouse, fetches, lambda: apply_snapshots(warehouse, fetches))
     applied = fetches.keys().withColumn("applied", F.lit(True))
     return change_counts(before, warehouse.read_all(tables), applied, SNAPSHOT_KEY).selectExpr(
         "table_name",
@@ -54,12 +51,12 @@ def refresh_facts(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed]
     )
 
 
-def refresh_mart(warehouse: Warehouse, pages: DataFrame) -> set[str]:
-    """Apply ``pages`` to the mart's six inputs, rebuild the mart's months that they touch and return their date keys.
+def refresh_mart(warehouse: Warehouse, fetches: Fetches) -> set[str]:
+    """Apply the fetches to the facts, rebuild the mart's months that they touch, and return their date keys.
 
     A run that stops between the facts and the mart is mended by running it again.
     """
-    _, date_keys = _apply_pages(warehouse, pages, MART_FEEDS)
+    date_keys = while_logging(warehouse, fetches, lambda: apply_snapshots(warehouse, fetches))
     months = {date_key[:6] for date_key in date_keys}
     warehouse.table(MART).replace(monthly_summary(warehouse.read_all(MART_FACTS, months)), months)
     return date_keys
@@ -67,23 +64,13 @@ def refresh_mart(warehouse: Warehouse, pages: DataFrame) -> set[str]:
 
 def refresh_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the saved pages into a copy of the stored facts and report on every snapshot."""
-    warehouse = Warehouse.fresh(spark)
-    copy_facts(warehouse, read_tables(spark, data_dir))
-    return refresh_facts(warehouse, read_pages(spark, data_dir))
+    return refresh_facts(*trial_warehouse(spark, data_dir, FEEDS))
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of the stored facts, bring it up to date with the saved pages, and mark the refreshed rows."""
-    warehouse, facts = Warehouse.fresh(spark), read_tables(spark, data_dir, MART_FACTS)
-    together(spark, lambda: copy_facts(warehouse, facts), lambda: rebuild_mart(warehouse, facts))
-    date_keys = refresh_mart(warehouse, read_pages(spark, data_dir))
+    warehouse, fetches = trial_warehouse(spark, data_dir, MART_FEEDS)
+    rebuild_mart(warehouse, warehouse.read_all(MART_FACTS))
+    date_keys = refresh_mart(warehouse, fetches)
     refreshed = F.coalesce(F.col("date_key").isin(sorted(date_keys)), F.lit(False))
     return mart_figures(warehouse.table(MART)).withColumn("refreshed", refreshed)
-
-
-def _apply_pages(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed]) -> tuple[Fetches, set[str]]:
-    fetches = read_fetches(pages, feeds)
-    date_keys, _ = together(
-        warehouse.spark, lambda: apply_snapshots(warehouse, fetches, feeds), lambda: log_fetches(warehouse, fetches)
-    )
-    return fetches, date_keys

@@ -1,18 +1,20 @@
 """Setting up a warehouse and bringing existing facts into it."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart.model.specs import TableSpec
+from filingmart.model.specs import Feed, TableSpec
 from filingmart.model.tables import STAR_SCHEMA
 from filingmart.operators.joins import union_all
-from filingmart.operators.rules import enforce, flag_dangling, primary_key, quarantine_records, too_wide
+from filingmart.operators.rules import enforce, flag_dangling, primary_key, quarantined, too_wide
 from filingmart.plans.calendar import fill_calendar
 from filingmart.plans.counts import fact_rows
 from filingmart.runtime.parallel import for_each, together
-from filingmart.sources.stored import Facts, read_tables
+from filingmart.sources.fetches import Fetches, read_fetches
+from filingmart.sources.stored import Facts, read_pages, read_tables
 from filingmart.sources.warehouse import Table, Warehouse
 
 REFUSED_ROWS = "quarantine_refused_rows"
@@ -29,6 +31,19 @@ def copy_facts(warehouse: Warehouse, facts: Facts) -> dict[TableSpec, Table]:
     return for_each(warehouse.spark, facts, lambda spec: warehouse.table(spec).replace(facts[spec]))
 
 
+def trial_warehouse(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], month: Column | None = None
+) -> tuple[Warehouse, Fetches]:
+    """Copy the feeds' stored facts into a new warehouse while their saved pages, or those of one month, are read."""
+    warehouse, pages = Warehouse.fresh(spark), read_pages(spark, data_dir)
+    _, fetches = together(
+        spark,
+        lambda: copy_facts(warehouse, read_tables(spark, data_dir, [feed.table for feed in feeds])),
+        lambda: read_fetches(pages, feeds, month),
+    )
+    return warehouse, fetches
+
+
 def migrate_facts(warehouse: Warehouse, facts: Facts) -> DataFrame:
     """Create the star schema and move ``facts`` in under its constraints. A rerun changes nothing.
 
@@ -51,10 +66,9 @@ def migrate_facts(warehouse: Warehouse, facts: Facts) -> DataFrame:
 
     def quarantine() -> DataFrame:
         records = union_all(
-            quarantine_records(spec.name, rows.where("refusal IS NOT NULL"), F.col("refusal"), facts[spec].columns)
-            for spec, rows in judged.items()
+            quarantined(spec, rows.where("refusal IS NOT NULL"), "refusal") for spec, rows in judged.items()
         )
-        return warehouse.table(REFUSED_ROWS).replace(records).read()
+        return warehouse.table(REFUSED_ROWS).replace(records.drop("dangling", "refusal")).read()
 
     loaded, refused = together(spark, partial(for_each, spark, facts, load), quarantine)
     outcomes = union_all([fact_rows(loaded), refused.select("table_name", "source_id", "reason")])

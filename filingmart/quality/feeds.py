@@ -61,8 +61,8 @@ def number_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         f"""struct(
             '{slot}' AS slot,
             count(*) AS item_count,
-            count(*) - count({slot}) - count({slot}_fault) AS missing_count,
-            count({slot}_fault) AS bad_count,
+            count(*) - count({slot}) - count(faults['{slot}']) AS missing_count,
+            count(faults['{slot}']) AS bad_count,
             count_if({slot} = 0) AS zero_count,
             CAST(min({slot}) AS decimal(38,4)) AS min_value,
             CAST(max({slot}) AS decimal(38,4)) AS max_value,

@@ -7,6 +7,7 @@ from filingmart.functions.dates import dated
 from filingmart.functions.text import decode
 from filingmart.operators.browse import head, tail
 from filingmart.operators.joins import union_all
+from filingmart.operators.sampling import sample_per_stratum
 from filingmart.plans.counts import fact_rows
 from filingmart.sources.stored import Facts, read_tables
 
@@ -69,28 +70,17 @@ def table_head_tail(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
         for side, end in (("head", head), ("tail", tail))
     )
     sizes = fact_rows(facts).groupBy("table_name").agg(F.count("*").alias("table_rows"))
-    return ends.join(F.broadcast(sizes), "table_name").selectExpr(
-        "table_name",
-        "side",
-        "if(side = 'head', depth, table_rows + 1 - depth) AS row_no",
-        "id",
-        "date_key",
-        "table_rows",
+    place = F.row_number().over(Window.partitionBy("table_name", "side").orderBy(*map(F.asc_nulls_last, order)))
+    skipped = F.expr(f"if(side = 'head', 0, greatest(table_rows - {count}, 0))")
+    return ends.join(F.broadcast(sizes), "table_name").select(
+        "table_name", "side", (skipped + place).alias("row_no"), "id", "date_key", "table_rows"
     )
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
-    """Draw ``size`` rows at random from each table and month, with the weight that scales them up to the whole.
-
-    The rows with the smallest hash of their id are drawn, so the sample does not depend on row order and each task
-    passes on only its own best few.
-    """
+    """Draw ``size`` rows at random from each table and month, with the weight that scales them up to the whole."""
     stratum = ["table_name", "ym"]
     rows = dated(fact_rows(read_tables(spark, data_dir))).select(*stratum, "id")
-    lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "table_name", "id"), "id")
-    drawn = rows.withColumn("draw_no", F.row_number().over(lottery)).where(F.col("draw_no") <= size)
-    # One row per table and calendar month.
-    strata = F.broadcast(rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows")))
-    return drawn.join(strata, stratum).selectExpr(
+    return sample_per_stratum(rows, stratum, "id", size, seed).selectExpr(
         *stratum, "draw_no", "id", "stratum_rows", f"stratum_rows / least(stratum_rows, {size}) AS weight"
     )

@@ -9,7 +9,7 @@ from filingmart.functions.dates import is_dated
 from filingmart.model.specs import QualityRule, TableSpec
 from filingmart.model.tables import SNAPSHOT_KEY
 from filingmart.operators.joins import lookup, union_all
-from filingmart.operators.rules import enforce, lacks_required, quarantine_records, repeated_keys
+from filingmart.operators.rules import enforce, key_slots, lacks_required, null_column_names, quarantined, repeated_keys
 from filingmart.runtime.parallel import for_each, together
 from filingmart.runtime.scratch import materialize
 from filingmart.sources.stored import Facts, read_tables
@@ -23,14 +23,12 @@ SNAPSHOT_VERDICTS = "snapshot_verdicts"
 
 def quarantine_null_rows(warehouse: Warehouse, facts: Facts) -> DataFrame:
     """Copy the rows that lack a required value to ``quarantine_null_rows``, and list them with those columns."""
-
-    def offenders(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in spec.required)
-        reason = F.expr(f"concat_ws(',', {names})")
-        return quarantine_records(spec.name, rows.where(lacks_required(spec.rule)), reason, rows.columns)
-
-    quarantine = warehouse.table(NULL_ROWS).replace(union_all(offenders(*table) for table in facts.items()))
-    return quarantine.read().drop("record").withColumnRenamed("reason", "null_columns")
+    offenders = union_all(
+        quarantined(spec, rows.where(lacks_required(spec.rule)), f"array_join({null_column_names(spec.rule)}, ',')")
+        for spec, rows in facts.items()
+    )
+    quarantine = warehouse.table(NULL_ROWS).replace(offenders)
+    return quarantine.read().selectExpr("table_name", "id", *SNAPSHOT_KEY, "reason AS null_columns")
 
 
 def publish_without_repeats(warehouse: Warehouse, facts: Facts) -> DataFrame:
@@ -48,30 +46,27 @@ def publish_without_repeats(warehouse: Warehouse, facts: Facts) -> DataFrame:
         return warehouse.table(spec).draft(facts[spec].join(dropped_ids, "id", "left_anti"))
 
     drafts, quarantine = together(
-        spark,
-        partial(for_each, spark, facts, draft),
-        lambda: warehouse.table(DROPPED_REPEATS).draft(dropped.drop("reported")),
+        spark, partial(for_each, spark, facts, draft), lambda: warehouse.table(DROPPED_REPEATS).draft(dropped)
     )
     enforce({QualityRule(spec.name, key=spec.key): table.read() for spec, table in drafts.items()})
     for table in (quarantine, *drafts.values()):
         table.publish()
-    return repeats.groupBy("table_name", "kept_id", "date_key").agg(
-        F.min("id").alias("first_id"),
-        F.count("*").alias("row_count"),
-        (F.min("reported") != F.max("reported")).alias("conflicting"),
-    )
+    group = ("table_name", "kept_id", "date_key", "first_id", "row_count")
+    values = sorted({column.name for spec in facts for column in spec.content if column.name not in spec.key})
+    return repeats.select(*group, *values).distinct().groupBy(*group).agg(F.expr("count(*) > 1 AS conflicting"))
 
 
 def snapshot_verdicts(facts: Facts) -> DataFrame:
     """Check each source's rows of each date key. The verdict is the first fault found, or else ``published``."""
-    per_key = union_all(
-        rows.groupBy("source_id", *spec.key).agg(
-            F.expr(f"'{spec.name}' AS table_name"),
-            F.expr("count(*) AS row_count"),
-            F.count_if(lacks_required(spec.rule)).alias("null_rows"),
-        )[["table_name", *SNAPSHOT_KEY, "row_count", "null_rows"]]
+    keys = union_all(
+        rows.withColumn("lacking", lacks_required(spec.rule)).selectExpr(
+            f"'{spec.name}' AS table_name", *SNAPSHOT_KEY, "lacking", *key_slots(rows, spec.key)
+        )
         for spec, rows in facts.items()
     )
+    per_key = keys.groupBy(keys.drop("lacking").columns).agg(
+        F.expr("count(*) AS row_count"), F.expr("count_if(lacking) AS null_rows")
+    )
     counts = per_key.groupBy("table_name", *SNAPSHOT_KEY).agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("sum(null_rows) AS null_rows"),
@@ -100,12 +95,10 @@ def publish_passing_snapshots(warehouse: Warehouse, facts: Facts) -> DataFrame:
         return warehouse.table(spec).draft(lookup(facts[spec], held[spec], SNAPSHOT_KEY, "left_anti"))
 
     def draft_held() -> Table:
-        reason = F.col("verdict")
         records = union_all(
-            quarantine_records(spec.name, lookup(rows, held[spec], SNAPSHOT_KEY, "inner"), reason, rows.columns)
-            for spec, rows in facts.items()
+            quarantined(spec, lookup(rows, held[spec], SNAPSHOT_KEY, "inner"), "verdict") for spec, rows in facts.items()
         )
-        return warehouse.table(HELD_SNAPSHOTS).draft(records)
+        return warehouse.table(HELD_SNAPSHOTS).draft(records.drop("verdict"))
 
     drafts, quarantine = together(spark, partial(for_each, spark, facts, draft_passing), draft_held)
     for table in (quarantine, *drafts.values(), verdicts):
@@ -129,14 +122,5 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows_of_repeated_keys(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Quarantine records with their key's ``kept_id`` and, as one comparable text, the values they ``reported``."""
-    repeated = repeated_keys(rows, spec.key, F.expr("max(id) AS kept_id"))
-    values = ", ".join(column.name for column in spec.content if column.name not in spec.key)
-    return quarantine_records(
-        spec.name,
-        lookup(rows, repeated, spec.key, "inner"),
-        F.lit("repeated_key"),
-        rows.columns,
-        "kept_id",
-        F.expr(f"to_json(struct({values})) AS reported"),
-    )
+    repeated = repeated_keys(rows, spec.key, F.expr("min(id) AS first_id"), F.expr("max(id) AS kept_id"))
+    return quarantined(spec, lookup(rows, repeated, spec.key, "inner"), "'repeated_key'")

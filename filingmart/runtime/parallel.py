@@ -1,4 +1,4 @@
-"""Keeping the cluster busy: concurrent actions and enough tasks for small inputs."""
+"""Keeping the cluster busy: concurrent actions, and neither too few nor too many tasks."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Subject = TypeVar("Subject")
 Result = TypeVar("Result")
 
+_FEWEST_ROWS_PER_TASK = 100_000
+
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
@@ -36,6 +38,11 @@ def for_each(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan with fewer splits than cores out over all cores. A larger scan is returned unshuffled."""
+    """Deal a scan of costly rows out evenly if it has too few splits to balance itself. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+
+
+def compact(scan: DataFrame, row_count: int) -> DataFrame:
+    """Merge the splits of a scan of cheap rows until each is worth a task and an output file. Full ones stay apart."""
+    return scan.coalesce(row_count // _FEWEST_ROWS_PER_TASK + 1)

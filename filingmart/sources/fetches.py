@@ -6,8 +6,8 @@ A *fetch* is one pass through the pages of one feed, source and month. It is
 * *accepted* if it is complete, its month is in the calendar and none of its items has a bad value, and
 * *current* if it is the latest accepted one of its feed, source and month, even if it has no items.
 
-Payloads are parsed once, where they are read, and are never shuffled. The items are staged as flat Parquet rows, and
-every verdict is reached on one narrow row per page. Items then join their page by an id that is unique per saved
+Payloads are parsed once, in the task that reads them. The items are staged as flat Parquet rows, and every
+verdict is reached on one narrow row per page. Items then join their page by an id that is unique per saved
 copy, so no source, fetch or often-repeated page makes a hot join key.
 """
 
@@ -15,13 +15,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingmart.functions.dates import is_calendar_month, month_end_key
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FEED_MONTH_KEY, FETCH_KEY, PAGE_KEY
 from filingmart.operators.groups import Groups, per_group
+from filingmart.runtime.parallel import compact
 from filingmart.runtime.scratch import materialize, materialize_measured
 from filingmart.sources.items import clean_items, feed_columns
 from filingmart.sources.pages import TEXT_ITEM, parse_pages, trace_fetches
@@ -39,6 +40,7 @@ class Standing(Enum):
 class Fetches:
     """The outcome of :func:`read_fetches`: staged items, and one row per distinct page with its fetch's verdict."""
 
+    feeds: Sequence[Feed]
     staged: DataFrame
     pages: DataFrame
 
@@ -64,10 +66,9 @@ class Fetches:
         wanted = self.pages.where(f"needed AND item_count > 0 AND {standing.value}").selectExpr(
             "dataset", "copy_id", "date_key", "running_count - item_count AS items_before"
         )
-        return (
-            self.staged.join(wanted, ["dataset", "copy_id"])
-            .withColumn("item_no", F.expr("items_before + position + 1"))
-            .drop("copy_id", "items_before", "position", "item_count", "total_count")
+        return self.staged.join(wanted, ["dataset", "copy_id"]).selectExpr(
+            "* EXCEPT (copy_id, items_before, position, item_count, total_count)",
+            "items_before + position + 1 AS item_no",
         )
 
     def rows(self, feed: Feed, standing: Standing = Standing.CURRENT) -> DataFrame:
@@ -75,9 +76,10 @@ class Fetches:
         return feed_columns(self.items(standing), feed, "source_id", "bas_ym", "run_at", "item_no", "date_key")
 
 
-def read_fetches(pages: DataFrame, feeds: Sequence[Feed]) -> Fetches:
-    """Parse, clean and validate all fetches of ``feeds`` in one scan of ``pages``."""
-    return _stage(parse_pages(pages, feeds), lambda items: clean_items(items, feeds))
+def read_fetches(pages: DataFrame, feeds: Sequence[Feed], month: Column | str | None = None) -> Fetches:
+    """Parse, clean and validate the fetches of ``feeds``, for all months or one, in a single scan of ``pages``."""
+    wanted = pages if month is None else pages.where(F.col("bas_ym") == month)
+    return _stage(feeds, parse_pages(wanted, feeds), lambda items: clean_items(items, feeds))
 
 
 def read_raw_fetches(
@@ -85,18 +87,21 @@ def read_raw_fetches(
 ) -> Fetches:
     """Like :func:`read_fetches`, but values are not judged. ``describe`` adds the columns to keep of each ``item``."""
     parsed = parse_pages(pages, feeds, item_type)
-    return _stage(parsed, lambda items: describe(items).drop("item").withColumn("is_bad", F.lit(False)))
+    return _stage(feeds, parsed, lambda items: describe(items).drop("item").withColumn("is_bad", F.lit(False)))
 
 
-def _stage(parsed: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> Fetches:
+def _stage(feeds: Sequence[Feed], parsed: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> Fetches:
     # No shuffle lies between drawing the ids and writing them, so they stay consistent when a task is retried.
     items = parsed.withColumn("copy_id", F.monotonically_increasing_id()).selectExpr(
         *PAGE_KEY, "copy_id", "item_count", "total_count", "posexplode_outer(items) AS (position, item)"
     )
     opens_page = "(position IS NULL OR position = 0)"
-    staged, counted = materialize_measured(describe(items), ["dataset"], pages=F.expr(f"count_if{opens_page}"))
+    tells_of_page = F.expr(f"{opens_page} OR is_bad")
+    staged, counts = materialize_measured(
+        describe(items), ["dataset"], items=F.count("*"), telling=F.count_if(tells_of_page)
+    )
     outlines = (
-        staged.where(f"{opens_page} OR is_bad")
+        compact(staged.where(tells_of_page), counts["telling"])
         .groupBy(*PAGE_KEY)
         .agg(
             F.expr("min(copy_id) AS copy_id"),
@@ -104,12 +109,12 @@ def _stage(parsed: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> Fet
             *(F.expr(f"max({name}) AS {name}") for name in ("item_count", "total_count", "is_bad")),
         )
     )
-    return Fetches(staged, materialize(_judge(outlines, counted["pages"])))
+    return Fetches(feeds, compact(staged, counts["items"]), materialize(_judge(outlines, counts["telling"])))
 
 
-def _judge(outlines: DataFrame, page_count: int) -> DataFrame:
+def _judge(outlines: DataFrame, most_pages: int) -> DataFrame:
     """Put the ``status`` and ``date_key`` of its fetch on every page."""
-    traced = trace_fetches(outlines, page_count, first_bad_no=F.expr("min(if(is_bad AND page_no > 0, page_no, NULL))"))
+    traced = trace_fetches(outlines, most_pages, first_bad_no=F.expr("min(if(is_bad AND page_no > 0, page_no, NULL))"))
     rejection = (
         F.when(~is_calendar_month(F.col("bas_ym")), "bad_month")
         .when(F.expr("state = 'waiting'"), "missing_page")
@@ -120,7 +125,7 @@ def _judge(outlines: DataFrame, page_count: int) -> DataFrame:
     def with_latest_run(pages: DataFrame, feed_month: Groups) -> DataFrame:
         return feed_month.overall(pages, latest_run=F.expr("max(if(rejection IS NULL, run_at, NULL))"))
 
-    judged = per_group(traced.withColumn("rejection", rejection), FEED_MONTH_KEY, with_latest_run, page_count)
+    judged = per_group(traced.withColumn("rejection", rejection), FEED_MONTH_KEY, with_latest_run, most_pages)
     return judged.withColumns(
         {
             "status": F.expr("coalesce(rejection, if(run_at = latest_run, 'current', 'superseded'))"),

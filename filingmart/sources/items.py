@@ -2,7 +2,7 @@
 
 Feeds have different fields, but only a few kinds of them. Each feed's fields are assigned to shared *slots*
 (``text_0``, ``text_1``, ``integer_0``, ...), so one projection cleans the items of every feed and its size does not
-grow with the number of feeds. Each slot has a companion ``<slot>_fault`` that says why its value cannot be loaded.
+grow with the number of feeds.
 """
 
 from collections import Counter
@@ -50,9 +50,9 @@ def all_fields(item: Column) -> Column:
 
 
 def clean_items(items: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Replace ``item`` by its slots and their faults, ``is_bad`` and, for bad items only, the whole ``raw_item``.
+    """Replace ``item`` by its slots and ``is_bad``. A missing number stays null, to tell it from a true zero.
 
-    A missing number stays null here, so that it can still be told from a true zero.
+    Only a bad item also has ``faults``, the reason by slot, and is kept whole as ``raw_item``.
     """
     slots = slots_in_use(feeds)
     layouts = {
@@ -67,18 +67,21 @@ def clean_items(items: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             raw = f"_raw_{slot}"
             raws[raw] = as_written(field)
             values[slot] = _NUMBER_PARSERS[cleaning](raw)
-            faults[f"{slot}_fault"] = number_fault(raw, slot)
+            faults[slot] = number_fault(raw, slot)
         else:
             values[slot] = as_free_text(field) if cleaning is Cleaning.FREE_TEXT else as_written(field)
-            faults[f"{slot}_fault"] = F.expr(f"if(length({slot}) > _layout.{slot}.width, 'too_long', NULL)")
+            faults[slot] = F.expr(f"if(length({slot}) > _layout.{slot}.width, 'too_long', NULL)")
+    is_bad = F.col("is_bad")
     return (
         items.withColumn("_layout", decode(F.col("dataset"), layouts, layout_type))
         .withColumns(raws)
         .withColumns(values)
-        .withColumns(faults)
-        .withColumn("is_bad", F.coalesce(*faults).isNotNull())
-        .withColumn("raw_item", F.when(F.col("is_bad"), all_fields(F.col("item"))))
-        .drop("item", "_layout", *raws)
+        .withColumn("is_bad", F.coalesce(*faults.values()).isNotNull())
+        .select(
+            F.expr(f"* EXCEPT ({', '.join(['item', '_layout', *raws])})"),
+            F.when(is_bad, F.map_from_arrays(F.lit(list(faults)), F.array(*faults.values()))).alias("faults"),
+            F.when(is_bad, all_fields(F.col("item"))).alias("raw_item"),
+        )
     )
 
 

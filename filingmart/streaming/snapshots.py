@@ -48,7 +48,7 @@ def apply_arriving_pages(warehouse: Warehouse, arrived: DataFrame, feeds: Sequen
         untouched = lacking_key(waiting, arrived, FETCH_KEY)
         return held.draft(untouched.unionByName(incomplete.dropDuplicates(list(PAGE_KEY))), months)
 
-    _, *drafts = together(warehouse.spark, lambda: apply_snapshots(warehouse, fetches, feeds), draft_log, draft_held)
+    _, *drafts = together(warehouse.spark, lambda: apply_snapshots(warehouse, fetches), draft_log, draft_held)
     for draft in drafts:
         draft.publish()
 

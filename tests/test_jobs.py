@@ -1,6 +1,5 @@
 """What the warehouse jobs leave behind, and how they behave when rerun, stopped or given bad input."""
 
-import json
 from datetime import datetime
 
 import pytest
@@ -9,7 +8,7 @@ from filingmart.model import feeds
 from filingmart.model.tables import DIM_COMPANY, FACTS, FEED_PAGES, FETCH_LOG, MART, STAR_SCHEMA
 from filingmart.operators.rules import ConstraintViolation, declared_checks
 from filingmart.plans import rebuild
-from filingmart.plans.daily import load_reporting_month
+from filingmart.plans.daily import month_to_load, replace_sources
 from filingmart.plans.dimensions import OVERLONG_PRODUCTS, merge_companies, merge_products
 from filingmart.plans.history import merge_kpi_history
 from filingmart.plans.ingest import BAD_ITEMS, BROKEN_PAGES, keep_raw_items, load_leniently
@@ -66,8 +65,8 @@ def test_migration_creates_the_schema_quarantines_refusals_and_can_be_rerun(spar
     assert sum(warehouse.table(spec).exists for spec in STAR_SCHEMA) == 15
     assert everything(migrate_facts(warehouse, facts)) == report
     assert everything(warehouse.read(KPI)) == everything(facts[KPI].where("id <= 2"))
-    refused = {row.reason: json.loads(row.record) for row in warehouse.read(REFUSED_ROWS).collect()}
-    assert refused["too_long"] == facts[KPI].where("id = 3").first().asDict()
+    too_long = warehouse.read(REFUSED_ROWS).where("reason = 'too_long'").select(facts[KPI].columns)
+    assert everything(too_long) == everything(facts[KPI].where("id = 3"))
 
 
 @pytest.mark.parametrize("ids", [(1, 1), (1, None)])
@@ -81,15 +80,17 @@ def test_the_daily_load_replaces_every_month_of_a_source_and_survives_a_failing_
     stored = [figure("old", "20230131", source_id=source_id) for source_id in (1, 2, 3, 4)]
     copy_facts(warehouse, {KPI: frame(spark, KPI, stored), GENERAL: frame(spark, GENERAL, stored[:1])})
     saved = [page([kpi("new", "5")]), page([], source_id=2), page([kpi("bad", "?")], source_id=3), staff_page("9")]
-    arguments = warehouse, frame(spark, FEED_PAGES, saved), [feeds.LIFE_GENERAL, feeds.LIFE_KPI], "202401"
+    saved.append(page([kpi("other month", "1")], source_id=4, bas_ym="202402"))
+    month = month_to_load("202401")
+    fetches = read_fetches(frame(spark, FEED_PAGES, saved), [feeds.LIFE_GENERAL, feeds.LIFE_KPI], month)
     loaded = {(1, "new"): 1, (3, "old"): 1, (4, "old"): 1}
 
     with stopping_at(GENERAL.name):
-        load_reporting_month(*arguments)
+        replace_sources(warehouse, fetches, month)
     assert bag(warehouse.read(GENERAL), "company_name") == {"old": 1}
     assert bag(warehouse.read(KPI), "source_id", "company_name") == loaded
 
-    report = load_reporting_month(*arguments).where(f"table_name = '{KPI.name}'").orderBy("source_id")
+    report = replace_sources(warehouse, fetches, month).where(f"table_name = '{KPI.name}'").orderBy("source_id")
     assert [row.outcome for row in report.collect()] == ["replaced", "replaced", "failed", "not_fetched"]
     assert bag(warehouse.read(KPI), "source_id", "company_name") == loaded
     assert bag(warehouse.read(FETCH_LOG), "status") == {"current": 3, "bad_value": 1}
@@ -100,7 +101,7 @@ def test_a_refresh_touches_only_the_fetched_snapshots_and_can_be_rerun(spark, wa
     copy_facts(warehouse, {KPI: frame(spark, KPI, stored)})
     pages = frame(spark, FEED_PAGES, [page([kpi("new", "5")]), page([kpi("bad", "?")], bas_ym="202312")])
     for _ in range(2):
-        refresh_facts(warehouse, pages, [feeds.LIFE_KPI])
+        refresh_facts(warehouse, read_fetches(pages, [feeds.LIFE_KPI]))
         rows = warehouse.read(KPI)
         assert everything(rows.where("company_name = 'a'")) == everything(frame(spark, KPI, stored).where("id > 1"))
         assert bag(rows.where("company_name != 'a'"), "company_name") == {"new": 1}
@@ -112,7 +113,8 @@ def test_the_incremental_mart_leaves_other_months_as_they_were(spark, warehouse)
     copy_facts(warehouse, {GENERAL: frame(spark, GENERAL, staff)})
     before = rebuild_mart(warehouse, warehouse.read_all(MART_FACTS)).read()
     saved = [staff_page("9"), page([], feed=feeds.LIFE_GENERAL, bas_ym="202312")]
-    assert refresh_mart(warehouse, frame(spark, FEED_PAGES, saved)) == {"20231231", "20240131"}
+    fetches = read_fetches(frame(spark, FEED_PAGES, saved), [feeds.LIFE_GENERAL])
+    assert refresh_mart(warehouse, fetches) == {"20231231", "20240131"}
     untouched, refreshed = warehouse.read(MART).orderBy("date_key").collect()
     assert untouched == before.where("date_key = '20231130'").first()
     assert (refreshed.date_key, refreshed.total_employee_cnt) == ("20240131", 9)
@@ -213,4 +215,4 @@ def test_lenient_and_raw_loads_keep_everything_somewhere(spark, warehouse):
 def test_an_upsert_quarantines_rows_without_a_key(spark, warehouse):
     fetches = read_fetches(frame(spark, FEED_PAGES, [page([kpi("a", "1"), kpi(None, "2")])]), [feeds.LIFE_KPI])
     assert bag(upsert_restated(warehouse, fetches, feeds.LIFE_KPI), "kpi_amount", "action") == {(1, "inserted"): 1}
-    assert json.loads(warehouse.read("quarantine_life_kpi").first().record)["kpi_amount"] == 2
+    assert bag(warehouse.read("quarantine_life_kpi"), "reason", "kpi_amount") == {("null_key", 2): 1}

@@ -12,6 +12,7 @@ from filingmart.operators.browse import head, select_rows, tail
 from filingmart.operators.components import component_roots
 from filingmart.operators.groups import SlicedGroups, WholeGroups, number_rows, per_group
 from filingmart.operators.rules import ConstraintViolation, enforce, rule_violations
+from filingmart.operators.sampling import sample_per_stratum
 from filingmart.operators.temporal import sum_within
 from tests.support import bag
 
@@ -87,6 +88,13 @@ def test_sums_within_a_reach_include_both_ends(spark):
     }
 
 
+def test_the_sampling_margin_never_changes_the_sample(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id < 2, NULL, id % 3) AS stratum")
+    wide, too_narrow = (sorted(sample_per_stratum(rows, ["stratum"], "id", 9, margin=m).collect()) for m in (5, 0.3))
+    assert wide == too_narrow
+    assert len(wide) == 3 * 9 + 2
+
+
 def test_browsing(spark):
     rows = rows_of(spark, "n bigint, tag string", [(3, "a"), (None, "a"), (1, "b"), (2, "c"), (4, "a")])
     assert [row.n for row in head(rows, ["n"], 2).collect()] == [1, 2]

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from filingmart.model.feeds import FEEDS, LIFE_FINANCE
 from filingmart.model.tables import FEED_PAGES
 from filingmart.operators.joins import lookup
+from filingmart.operators.sampling import sample_per_stratum
 from filingmart.plans.mart import MART_FACTS, monthly_summary
 from filingmart.quality.gate import quality_duplicates, quality_nulls
-from filingmart.quality.profile import audit_sample, column_profile
+from filingmart.quality.profile import column_profile
 from filingmart.reports.balance_sheets import account_tree_check, figure_outliers
 from filingmart.reports.companies import company_growth, market_concentration
 from filingmart.reports.solvency import solvency_as_of
@@ -61,9 +62,10 @@ def test_reading_a_month_prunes_folders_and_row_groups(spark, tiny_dir, warehous
     assert "EqualTo(_month,202203)" in plan
 
 
-@pytest.mark.parametrize("job", [market_concentration, audit_sample])
-def test_top_rows_are_chosen_before_the_shuffle(spark, tiny_dir, job):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(job(spark, tiny_dir)))
+def test_top_rows_are_chosen_before_the_shuffle(spark, tiny_dir):
+    unfiltered_sample = sample_per_stratum(spark.range(99).selectExpr("id", "id % 2 AS half"), ["half"], "id", 3, margin=0)
+    for rows in (market_concentration(spark, tiny_dir), unfiltered_sample):
+        assert re.search("WindowGroupLimit.*Partial", plan_of(rows))
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):

@@ -93,7 +93,7 @@ def predict_losses(warehouse: Warehouse, losses: DataFrame) -> DataFrame:
 
 
 def claim_frequency_model(spark: SparkSession, data_dir: str, first_predicted: str = "202307") -> DataFrame:
-    """Learn claim frequency from the months before ``first_predicted``, and set predicted against actual claims after."""
+    """Learn claim frequency from the months before ``first_predicted`` and predict the claims from then on."""
     warehouse = Warehouse.fresh(spark)
     cells = materialize(exposure_cells(read_tables(spark, data_dir, MOTOR_FACTS)))
     train_frequency(warehouse, cells.where(F.col("ym") < first_predicted))
@@ -101,7 +101,7 @@ def claim_frequency_model(spark: SparkSession, data_dir: str, first_predicted: s
 
 
 def claim_severity_model(spark: SparkSession, data_dir: str, first_predicted: str = "202307") -> DataFrame:
-    """Learn claim costs from the months before ``first_predicted``, and set predicted against actual losses after."""
+    """Learn claim costs from the months before ``first_predicted`` and predict the losses from then on."""
     warehouse = Warehouse.fresh(spark)
     losses = settled_losses(read_table(spark, data_dir, AUTO_LOSS.table))
     train_severity(warehouse, losses.where(F.col("date_key") < first_predicted))
@@ -114,7 +114,7 @@ def _with_season(cells: DataFrame) -> DataFrame:
 
 
 def _claim_costs(moments: Mapping[str, float], typical: float) -> dict[str, float]:
-    """Weighted least squares for the two costs. One imagined claim of each kind at the typical cost keeps it solvable."""
+    """Weighted least squares for the two costs. One imagined typical claim of each kind keeps it solvable."""
     kinds = ("injuries", "deaths")
     gram = np.array([[moments[f"{left} {right}"] for right in kinds] for left in kinds]) + np.eye(2)
     target = np.array([moments[f"{kind} actual"] for kind in kinds]) + typical

@@ -2,7 +2,7 @@
 
 Balancing marginal totals is the same as fitting a Poisson regression. Given the factors of the narrow dimensions, those
 of the wide one follow exactly, level by level, so they can be eliminated inside the tasks. What is left is a small
-system with one unknown per narrow level, which converges in a handful of passes even if the cells differ wildly in size.
+system with one unknown per narrow level, which usually converges in a handful of passes.
 """
 
 from collections.abc import Iterator, Mapping, Sequence

@@ -128,8 +128,9 @@ def _literal_rows(rows: Iterable[tuple[str, str]]) -> str:
 
 def _counted(findings: DataFrame, subjects: Iterable[tuple[str, str]], name: str) -> DataFrame:
     """Count findings by their two columns, with a zero for each of the ``subjects`` that has none."""
-    listed = findings.sparkSession.sql(f"SELECT subject[0], subject[1], 0 FROM explode({_literal_rows(subjects)}) t(subject)")
-    return findings.selectExpr("*", "1 AS found").union(listed).groupBy(findings.columns).agg(F.sum("found").alias(name))
+    zeros = findings.sparkSession.sql(f"SELECT col[0], col[1], 0 FROM explode({_literal_rows(subjects)})")
+    tallies = findings.selectExpr("*", "1 AS found").union(zeros)
+    return tallies.groupBy(findings.columns).agg(F.sum("found").alias(name))
 
 
 def _refuse_unknown_columns(checks: Checks) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from filingmart.functions.numbers import widened
 from filingmart.operators.groups import Groups, per_group
 from filingmart.operators.joins import union_all
+from filingmart.runtime.scratch import materialize_measured
 
 
 def as_of_month(wanted: DataFrame, readings: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -26,10 +27,10 @@ def as_of_month(wanted: DataFrame, readings: DataFrame, keys: Sequence[str], val
 def sum_within(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, reach: timedelta, values: Sequence[str]
 ) -> DataFrame:
-    """Sum the integer ``values`` of the events with a probe's key that are at most ``reach`` away from it in ``time``.
+    """Add to each probe the sums of the integer ``values`` of its key's events at most ``reach`` away in ``time``.
 
-    Returns one row per distinct key and time of ``probes``, with 0 where there is no such event. Each sum is the
-    running total at the end of the probe's span less the one before its start. Times must not be null.
+    Each sum is the running total at the end of the probe's span less the one before its start, and 0 for a probe
+    without a time. No two probes may be alike in all columns, and every event must have a time.
     """
     moment, span = F.col(time), F.lit(reach)
     # At equal times a span opens before the events and closes after them, which makes both ends inclusive.
@@ -37,16 +38,18 @@ def sum_within(
         F.struct((moment - span).alias("_at"), F.lit(-1).alias("_edge")),
         F.struct((moment + span).alias("_at"), F.lit(1).alias("_edge")),
     )
-    spans = probes.select(*keys, time).distinct().select("*", F.inline(edges))
     amounts = events.groupBy(*keys, moment.alias("_at")).agg(*(F.sum(widened(name)).alias(name) for name in values))
-    timeline = union_all([spans, amounts.withColumn("_edge", F.lit(0))])
+    timeline, found = materialize_measured(
+        union_all([probes.select("*", F.inline(edges)), amounts.withColumn("_edge", F.lit(0))]), size=F.count("*")
+    )
 
     def accumulate(rows: DataFrame, group: Groups) -> DataFrame:
-        return group.running(rows, ["_at", "_edge"], **{f"_total_{name}": F.col(name) for name in values})
+        order = ["_at", "_edge", *(name for name in probes.columns if name not in keys)]
+        return group.running(rows, order, **{f"_total_{name}": F.col(name) for name in values})
 
-    totals = per_group(timeline, keys, accumulate, sized_by=probes.select(*keys).union(events.select(*keys)))
     return (
-        totals.where("_edge != 0")
-        .groupBy(*keys, time)
+        per_group(timeline, keys, accumulate, at_most=found["size"])
+        .where("_edge != 0")
+        .groupBy(probes.columns)
         .agg(*(F.expr(f"bigint(coalesce(sum(_total_{name} * _edge), 0)) AS {name}") for name in values))
     )

@@ -21,7 +21,9 @@ from filingmart.sources.fetches import Fetches
 from filingmart.sources.warehouse import Warehouse
 
 
-def month_to_load(month: str | None = None, configured_month: str | None = None, run_time: datetime | None = None) -> Column:
+def month_to_load(
+    month: str | None = None, configured_month: str | None = None, run_time: datetime | None = None
+) -> Column:
     """The explicit month, else the configured one, else the latest published at ``run_time``, by default now."""
     return resolve_month(timestamp(run_time), F.lit(month or ""), F.lit(configured_month or ""))
 

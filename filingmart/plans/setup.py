@@ -71,12 +71,18 @@ def migrate_facts(warehouse: Warehouse, facts: Facts) -> DataFrame:
         return warehouse.table(REFUSED_ROWS).replace(records.drop("dangling", "refusal")).read()
 
     loaded, refused = together(spark, partial(for_each, spark, facts, load), quarantine)
-    outcomes = union_all([fact_rows(loaded), refused.select("table_name", "source_id", "reason")])
+    outcomes = union_all(
+        [
+            fact_rows(facts).selectExpr("table_name", "source_id", "'read' AS outcome"),
+            fact_rows(loaded).selectExpr("table_name", "source_id", "'loaded' AS outcome"),
+            refused.selectExpr("table_name", "source_id", "reason AS outcome"),
+        ]
+    )
     return outcomes.groupBy("table_name", "source_id").agg(
-        F.expr("count(*) AS rows_read"),
-        F.expr("count_if(reason IS NULL) AS rows_loaded"),
-        F.expr("count_if(reason = 'bad_date') AS bad_date"),
-        F.expr("count_if(reason = 'too_long') AS too_long"),
+        F.expr("count_if(outcome = 'read') AS rows_read"),
+        F.expr("count_if(outcome = 'loaded') AS rows_loaded"),
+        F.expr("count_if(outcome = 'bad_date') AS bad_date"),
+        F.expr("count_if(outcome = 'too_long') AS too_long"),
     )
 
 

@@ -17,7 +17,9 @@ _MART_LAYOUTS = [layout for layout in LAYOUTS if layout.feed.endswith(("general"
 
 
 def _too_long(layout: Layout) -> str:
-    widths = {name: width for name, (_, width) in layout.texts.items()} | ({"title": 200} if "title" in layout.key else {})
+    widths = {name: width for name, (_, width) in layout.texts.items()}
+    if "title" in layout.text_columns:
+        widths["title"] = 200
     return " OR ".join(f"length({name}) > {width}" for name, width in widths.items())
 
 
@@ -96,6 +98,19 @@ LEFT JOIN {grouped("business", "sum(quarter_cnt)", "sum(amount)")} b USING ({joi
 MART_MONTHLY_SUMMARY_SQL = _mart("fact")
 MART_BY_SECTOR_SQL = _mart("fact", "date_key, company_name, company_type")
 
+MART_INPUT_FIGURES_SQL = f"""
+SELECT sector, date_key, company_name, sum(staff)::BIGINT AS total_employee_cnt, max(assets) AS total_asset,
+       sum(sold)::BIGINT AS new_contract_cnt
+FROM (
+    SELECT sector, date_key, company_name, employee_cnt AS staff FROM {both_sectors("general")}
+    UNION ALL BY NAME
+    SELECT sector, date_key, company_name, if(account_name = '총자산', amount, NULL) AS assets
+    FROM {both_sectors("finance")}
+    UNION ALL BY NAME
+    SELECT sector, date_key, company_name, coalesce(quarter_cnt, amount) AS sold FROM {both_sectors("business")}
+) GROUP BY ALL
+"""
+
 MART_COVERAGE_GAPS_SQL = f"""
 WITH filed AS (
     SELECT sector, date_key, company_name, 'general' AS what FROM {both_sectors("general")}

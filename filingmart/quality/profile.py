@@ -32,7 +32,7 @@ def profile_columns(spark: SparkSession, facts: Facts) -> DataFrame:
     melted = union_all(facts[spec].selectExpr(f"inline(array({', '.join(cells[spec])}))") for spec in facts)
     counted = melted.groupBy("column_no", *_VALUE_COLUMNS.values()).agg(F.count("*").alias("occurrences"))
     # A row without occurrences keeps the columns of an empty table in the report.
-    every_column = spark.range(0, len(profiled), numPartitions=1).selectExpr("int(id) AS column_no", "0L AS occurrences")
+    every_column = spark.range(len(profiled), numPartitions=1).selectExpr("int(id) AS column_no", "0L AS occurrences")
 
     has_value = "(text IS NOT NULL OR whole IS NOT NULL OR fraction IS NOT NULL)"
     statistics = (

@@ -96,7 +96,8 @@ def publish_passing_snapshots(warehouse: Warehouse, facts: Facts) -> DataFrame:
 
     def draft_held() -> Table:
         records = union_all(
-            quarantined(spec, lookup(rows, held[spec], SNAPSHOT_KEY, "inner"), "verdict") for spec, rows in facts.items()
+            quarantined(spec, lookup(rows, held[spec], SNAPSHOT_KEY, "inner"), "verdict")
+            for spec, rows in facts.items()
         )
         return warehouse.table(HELD_SNAPSHOTS).draft(records.drop("verdict"))
 

@@ -153,7 +153,8 @@ LEFT JOIN loads b ON a.table_name = b.table_name AND a.source_id = b.source_id A
 """
 
 FETCH_AUDIT_SQL = f"""{fetch_tables(LAYOUTS)}
-SELECT {FETCH}, coalesce(verdicts.status, 'unknown_feed') AS status, pages_saved, page_rows - pages_saved AS page_copies,
+SELECT {FETCH}, coalesce(verdicts.status, 'unknown_feed') AS status,
+       pages_saved, page_rows - pages_saved AS page_copies,
        CASE WHEN verdicts.status IN ('bad_value', 'superseded', 'current') THEN fetch_items END AS item_count
 FROM (SELECT {FETCH}, count(DISTINCT page_no) AS pages_saved, count(*) AS page_rows FROM feed_pages GROUP BY ALL)
 LEFT JOIN verdicts USING ({FETCH})
@@ -194,3 +195,54 @@ SELECT dataset, field,
        min(run_at) AS first_run_at, max(run_at) AS last_run_at
 FROM fields GROUP BY ALL
 """
+
+
+def _reconciled(layout: Layout) -> str:
+    columns = ", ".join(["source_id", *layout.text_columns, *layout.number_columns])
+    fetched = f"SELECT {columns} FROM rows_{layout.feed} WHERE status = 'current'"
+    stored = f"SELECT {columns} FROM {layout.table}"
+    sides = {
+        "fetched": fetched,
+        "stored": stored,
+        "missing": f"{fetched} EXCEPT ALL {stored}",
+        "surplus": f"{stored} EXCEPT ALL {fetched}",
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{layout.table}' AS table_name, source_id, date_key, '{side}' AS side FROM ({rows})"
+        for side, rows in sides.items()
+    )
+
+
+LOAD_RECONCILIATION_SQL = f"""{fetch_tables(LAYOUTS)}
+SELECT table_name, source_id, date_key, run_at,
+       count(*) FILTER (side = 'fetched') AS fetched_rows, count(*) FILTER (side = 'stored') AS stored_rows,
+       count(*) FILTER (side = 'missing') AS missing_rows, count(*) FILTER (side = 'surplus') AS surplus_rows,
+       if(missing_rows = 0 AND surplus_rows = 0, 'in_step', if(stored_rows = 0, 'not_loaded', 'differs')) AS verdict
+FROM verdicts LEFT JOIN ({each_table(_reconciled)}) USING (table_name, source_id, date_key)
+WHERE status = 'current' GROUP BY table_name, source_id, date_key, run_at
+"""
+
+
+def _fetch_faults(layout: Layout) -> str:
+    return f"""SELECT source_id, '{layout.feed}' AS dataset, bas_ym, run_at, count(*) AS item_count,
+        count(*) FILTER ({_any_null(layout)}) AS null_rows, count(*) FILTER (nth = 2) AS duplicate_groups,
+        count(*) FILTER (nth = 2 AND page_count > 1) AS across_pages
+        FROM (
+            SELECT *, row_number() OVER same AS nth, count(DISTINCT page_no) OVER same AS page_count
+            FROM rows_{layout.feed} JOIN items USING (source_id, bas_ym, run_at, item_no)
+            WHERE status = 'current' AND dataset = '{layout.feed}'
+            WINDOW same AS (PARTITION BY source_id, {_key(layout)})
+        ) GROUP BY source_id, bas_ym, run_at HAVING null_rows > 0 OR duplicate_groups > 0"""
+
+
+PRELOAD_QUALITY_SQL = f"{fetch_tables(LAYOUTS)} {each_table(_fetch_faults)}"
+
+SOURCE_SCORECARD_SQL = f"""{fetch_tables(LAYOUTS)}
+SELECT source_id, dataset, count(*) AS fetch_count, count(*) FILTER (status = 'bad_month') AS bad_month,
+       count(*) FILTER (status = 'missing_page') AS missing_page,
+       count(*) FILTER (status = 'broken_page') AS broken_page,
+       count(*) FILTER (status = 'bad_value') AS bad_value, count(*) FILTER (status = 'current') AS months_loaded,
+       count(DISTINCT bas_ym) FILTER (status != 'bad_month') - months_loaded AS months_lacking,
+       max(run_at) FILTER (status = 'current') AS last_accepted_at
+FROM verdicts GROUP BY source_id, dataset
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filingmart.functions.dates import dated
 from filingmart.model.feeds import AUTO_LOSS
 from filingmart.model.specs import TableSpec
+from filingmart.operators.groups import per_group
 from filingmart.operators.joins import lookup
 from filingmart.operators.merge import replace_keys
 from filingmart.runtime.scratch import materialize_measured, pin
@@ -61,24 +62,24 @@ def approx_account_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     group = ("sector", "year", "account_group")
     lines = dated(read_sectors(spark, data_dir, "finance")).dropna(subset=["account_code", "amount"])
-    lines = lines.withColumn("account_group", F.substring_index("account_code", ".", 2)).select(*group, "amount")
+    lines = lines.withColumn("account_group", F.substring_index("account_code", ".", 2))
+    extent = F.count("*").alias("value_count"), F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount")
     estimates = F.percentile_approx("amount", list(QUANTILES.values()), _RANK_ACCURACY)
+    # The sketch works on doubles, which blur huge amounts. A group with such an estimate is ranked exactly instead.
+    blurred = F.expr(f"p25 <= -{_EXACT_AS_DOUBLE} OR p99 >= {_EXACT_AS_DOUBLE}")
     summary, found = materialize_measured(
-        lines.groupBy(*group).agg(
-            F.count("*").alias("value_count"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-            *(estimates[position].alias(name) for position, name in enumerate(QUANTILES)),
-        ),
-        blurred=F.expr(f"bool_or(p25 <= -{_EXACT_AS_DOUBLE} OR p99 >= {_EXACT_AS_DOUBLE})"),
+        lines.groupBy(*group).agg(*extent, *(estimates[place].alias(name) for place, name in enumerate(QUANTILES))),
+        any_blurred=F.bool_or(blurred),
     )
-    if not found["blurred"]:
+    if not found["any_blurred"]:
         return summary
-    # The sketch works on doubles, which blur huge amounts. Swap each such estimate for an amount that it stands for.
-    huge = lines.where(f"amount <= -{_EXACT_AS_DOUBLE} OR amount >= {_EXACT_AS_DOUBLE}")
-    originals = (F.expr(f"min(if(double(amount) = double({name}), amount, NULL)) AS real_{name}") for name in QUANTILES)
-    restored = lookup(summary, lookup(huge, summary, group).groupBy(*group).agg(*originals), group)
-    return restored.withColumns({name: F.coalesce(f"real_{name}", name) for name in QUANTILES}).select(summary.columns)
+    ranked = per_group(
+        lookup(lines, summary.where(blurred).select(*group, "value_count"), group, "inner"),
+        group,
+        lambda rows, amounts: amounts.running(rows, ["amount", "id"], position=F.lit(1)),
+    )
+    exact = (F.expr(f"min(if(position >= {p} * value_count, amount, NULL)) AS {name}") for name, p in QUANTILES.items())
+    return summary.where(~blurred).unionByName(ranked.groupBy(*group).agg(*extent, *exact))
 
 
 def approx_top_claim_models(spark: SparkSession, data_dir: str, least_percent: int = 1) -> DataFrame:

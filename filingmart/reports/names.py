@@ -9,15 +9,17 @@ from filingmart.model.feeds import COMPANY_FEEDS
 from filingmart.model.tables import COMPANY_FACTS
 from filingmart.operators.components import component_roots
 from filingmart.operators.joins import lookup, union_all
+from filingmart.plans.mart import MART_FACTS, sector_summary
 from filingmart.runtime.scratch import materialize
 from filingmart.sources.fetches import Standing, read_raw_fetches
-from filingmart.sources.stored import read_tables, read_pages
+from filingmart.sources.stored import read_pages, read_tables
 
 
 def canonical_names(mentions: DataFrame) -> DataFrame:
     """Map each distinct ``company_name`` to the most used spelling with its name key; the smallest one on a tie."""
     counted = mentions.where("company_name IS NOT NULL").groupBy("company_name").agg(F.count("*").alias("row_count"))
-    spellings = materialize(counted.select("company_name", name_key(F.col("company_name")).alias("name_key"), "row_count"))
+    key = name_key(F.col("company_name")).alias("name_key")
+    spellings = materialize(counted.select("company_name", key, "row_count"))
     usual = spellings.groupBy("name_key").agg(
         F.count("*").alias("variant_count"),
         F.expr("min(struct(-row_count, company_name)).company_name AS canonical_name"),
@@ -28,7 +30,7 @@ def canonical_names(mentions: DataFrame) -> DataFrame:
 def insurer_identities(mentions: DataFrame) -> DataFrame:
     """Give one identity to all names that shared a code, directly or through a chain of any length.
 
-    ``mentions`` has a ``company_name``, a ``company_code`` that may be null, and the ``run_at`` at which they were seen.
+    ``mentions`` has a ``company_name``, a ``company_code`` that may be null, and the ``run_at`` of their fetch.
     An insurer is named after its smallest name, and its ``latest_name`` is the one seen last.
     """
     pairs = materialize(mentions.groupBy("company_name", "company_code").agg(F.max("run_at").alias("last_seen")))
@@ -54,6 +56,18 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_names(union_all(rows.select("company_name") for rows in facts.values()))
 
 
+def mart_unified_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary by sector under canonical names, which reunites the figures that a variant spelling had split."""
+    names = materialize(company_name_variants(spark, data_dir).where("company_name != canonical_name"))
+    renamed = {
+        spec: lookup(rows, names.select("company_name", "canonical_name"), ["company_name"]).withColumn(
+            "company_name", F.coalesce("canonical_name", "company_name")
+        )
+        for spec, rows in read_tables(spark, data_dir, MART_FACTS).items()
+    }
+    return sector_summary(renamed)
+
+
 def company_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow insurers through renamings by the codes in the saved pages, which the fact tables do not keep."""
 

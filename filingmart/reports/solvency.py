@@ -33,7 +33,7 @@ def solvency_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solvency_breach_spells(spark: SparkSession, data_dir: str, threshold: float = ADEQUATE_RATIO) -> DataFrame:
-    """The runs of successive readings below ``threshold``, and the month of recovery. A month without one is no break."""
+    """The runs of successive readings below ``threshold``, across gaps, and the month of recovery."""
     history = Window.partitionBy(*COMPANY).orderBy("ym")
     adequate = F.col("solvency_ratio") >= threshold
     return (

@@ -13,8 +13,10 @@ _ASSETS = f"""assets AS (
 COMPANY_GROWTH_SQL = f"""
 WITH {_ASSETS}
 SELECT sector, company_name, a.ym, a.total_asset,
-       a.total_asset / max(b.total_asset) FILTER (b.month_no = a.month_no - 1 AND b.total_asset > 0) - 1 AS month_growth,
-       a.total_asset / max(b.total_asset) FILTER (b.month_no = a.month_no - 12 AND b.total_asset > 0) - 1 AS year_growth,
+       a.total_asset / max(b.total_asset) FILTER (b.month_no = a.month_no - 1 AND b.total_asset > 0) - 1
+           AS month_growth,
+       a.total_asset / max(b.total_asset) FILTER (b.month_no = a.month_no - 12 AND b.total_asset > 0) - 1
+           AS year_growth,
        max(b.total_asset) AS peak_asset
 FROM assets a JOIN assets b USING (sector, company_name)
 WHERE b.ym <= a.ym GROUP BY sector, company_name, a.ym, a.total_asset

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 Subject = TypeVar("Subject")
 Result = TypeVar("Result")
 
-_FEWEST_ROWS_PER_TASK = 100_000
-
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
@@ -43,6 +41,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
-def compact(scan: DataFrame, row_count: int) -> DataFrame:
-    """Merge the splits of a scan of cheap rows until each is worth a task and an output file. Full ones stay apart."""
-    return scan.coalesce(row_count // _FEWEST_ROWS_PER_TASK + 1)
+def compact(scan: DataFrame, row_count: int, rows_per_task: int = 100_000) -> DataFrame:
+    """Merge the splits of a scan until each is worth a task and an output file. Full ones stay apart."""
+    return scan.coalesce(row_count // rows_per_task + 1)

@@ -36,9 +36,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them read back from the shared folder, by ``spark`` if given."""
-    spark = spark or rows.sparkSession
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once and return them read back from the shared folder."""
+    spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_root(spark))
     if (scope := _staged_in_scope.get()) is not None:
         scope.append(folder)
@@ -47,12 +47,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkS
 
 
 def materialize_measured(
-    rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None, **measures: Column
+    rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates that are taken during the write and cost no further pass."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, partition_by, spark), observation.get
+    return materialize(observed, partition_by), observation.get
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ class Fetches:
         )
 
     def rows(self, feed: Feed, standing: Standing = Standing.CURRENT) -> DataFrame:
-        """A feed's items as rows of its fact table, along with ``bas_ym``, ``run_at`` and ``item_no``."""
-        return feed_columns(self.items(standing), feed, "source_id", "bas_ym", "run_at", "item_no", "date_key")
+        """A feed's items as rows of its fact table, along with the key of their page and their ``item_no``."""
+        return feed_columns(self.items(standing), feed, *PAGE_KEY, "item_no", "date_key")
 
 
 def read_fetches(pages: DataFrame, feeds: Sequence[Feed], month: Column | str | None = None) -> Fetches:

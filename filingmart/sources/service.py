@@ -21,6 +21,7 @@ from filingmart.model.specs import Feed
 from filingmart.model.tables import FEED_PAGES, FETCH_KEY, PAGE_KEY
 from filingmart.operators.joins import lookup, union_all
 from filingmart.operators.merge import insert_absent
+from filingmart.runtime.parallel import compact
 from filingmart.runtime.scratch import materialize, materialize_measured
 from filingmart.sources import http
 from filingmart.sources.pages import outline_pages, trace_fetches
@@ -31,6 +32,7 @@ PAGE_SIZE = 500
 # How far the second wave may go; each later one may go ten times as far. An absurd totalCount thus wastes few requests.
 _FIRST_REACH = 100
 _LAST_PAGE_NO = 2**31 - 1
+_PAGES_PER_TASK = 1000
 _ANSWER_COLUMNS = (*PAGE_KEY, "answered", "item_count", "total_count")
 
 
@@ -92,7 +94,9 @@ class LiveService:
                     now = pd.Timestamp.now("UTC").tz_localize(None)
                     yield batch.iloc[[index]][list(PAGE_KEY)].assign(received_at=now, payload=payload)
 
-        responses = materialize(requests.repartition(settings.connections, *PAGE_KEY).mapInPandas(send, FEED_PAGES.ddl))
+        sent = requests.repartition(settings.connections, *PAGE_KEY).mapInPandas(send, FEED_PAGES.ddl)
+        received, found = materialize_measured(sent, pages=F.count("*"))
+        responses = compact(received, found["pages"], _PAGES_PER_TASK)
         insert_absent(self.warehouse.table(FEED_PAGES), responses)
         return outline_pages(responses, self.feeds).withColumn("answered", F.lit(True))
 

@@ -11,20 +11,22 @@ Each table is meant to have one writer at a time; one that finds itself overtake
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from itertools import count, starmap
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from filingmart.functions.dates import is_calendar_month, timestamp
 from filingmart.model.specs import TableSpec
-from filingmart.operators.joins import union_all
 from filingmart.runtime.files import Folder
-from filingmart.runtime.parallel import for_each
+from filingmart.runtime.parallel import compact, for_each
 from filingmart.runtime.scratch import materialize_measured, new_folder
 
 UNDATED = "none"
@@ -41,12 +43,11 @@ def storage_months(rows: DataFrame, column: str) -> list[str]:
     return sorted(month for (month,) in rows.select(storage_month(F.col(column))).distinct().collect())
 
 
-def materialize_with_months(
-    rows: DataFrame, column: str, spark: SparkSession | None = None
-) -> tuple[DataFrame, list[str]]:
+def materialize_with_months(rows: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
     """Materialise ``rows`` and find their :func:`storage_months` in the same pass."""
-    staged, found = materialize_measured(rows, spark=spark, months=F.collect_set(storage_month(F.col(column))))
-    return staged, found["months"]
+    months = F.collect_set(storage_month(F.col(column)))
+    staged, found = materialize_measured(rows, months=months, size=F.count("*"))
+    return compact(staged, found["size"]), found["months"]
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,8 @@ class Warehouse:
         """Open the latest version of a table, given by its declaration or just its name."""
         spec = TableSpec(spec) if isinstance(spec, str) else spec
         versions = Folder(self.spark, f"{self.root}/{spec.name}/versions")
-        published = versions.names()
-        return Table(self, spec, Version(**versions.read_json(published[-1])) if published else Version())
+        latest = _latest_number(versions)
+        return Table(self, spec, Version(**versions.read_json(_version_file(latest))) if latest else Version())
 
     def read(self, spec: TableSpec | str, months: Collection[str] | None = None) -> DataFrame:
         """The present rows of a table."""
@@ -121,16 +122,18 @@ class Table:
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows of this version, or only those filed under ``months``."""
         spark, schema = self.warehouse.spark, self._schema()
-        reader = spark.read.schema(StructType(list(schema)).add("_month", "string").add("part_year", "string"))
-        parts = []
+        folders_by_months = defaultdict(list)
         for folder, provided in self.version.parts.items():
-            wanted = [month for month in provided if months is None or month in months]
-            if wanted:
-                rows = reader.parquet(f"{self.path}/data/{folder}")
-                parts.append(rows.where(_filed_under(wanted)) if self.version.by_month else rows)
-        if not parts:
-            return spark.range(0).limit(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
-        return union_all(parts).selectExpr(*(f"`{name}`" for name in schema.names))
+            if wanted := tuple(month for month in provided if months is None or month in months):
+                folders_by_months[wanted].append(folder)
+        if not folders_by_months:
+            return no_rows(spark, schema)
+        layout = StructType([*schema, *(StructField(name, StringType()) for name in ("_month", "part", "part_year"))])
+        paths = (self._data_path(folder) for folders in folders_by_months.values() for folder in folders)
+        rows = spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*paths)
+        if self.version.by_month:
+            rows = rows.where(" OR ".join(starmap(_filed_under, folders_by_months.items())))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Give new rows the load time. Needed only to mix them with stored rows, whose own time may be null."""
@@ -153,7 +156,7 @@ class Table:
         """Write what :meth:`replace` would, but keep it unpublished so that it can be read and checked first."""
         rows = self._conformed(rows)
         folder = uuid.uuid4().hex
-        written = self._write(rows, f"{self.path}/data/{folder}")
+        written = self._write(rows, self._data_path(folder))
         earlier = {} if months is None else self.version.parts
         parts = {name: [month for month in provided if month not in months] for name, provided in earlier.items()}
         parts[folder] = sorted(written["months"])
@@ -171,13 +174,16 @@ class Table:
     def publish(self) -> Self:
         """Make a draft the table's latest version. Raises ``FileExistsError`` if another writer came first."""
         versions = Folder(self.warehouse.spark, f"{self.path}/versions")
-        versions.add_json(f"{self.version.number:012d}.json", asdict(self.version))
+        versions.add_json(_version_file(self.version.number), asdict(self.version))
         return self
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version does not read, for a retention policy to expire."""
         data = Folder(self.warehouse.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if name not in self.version.parts]
+        return sorted({f"{data.path}/{name}" for name in data.names()} - set(map(self._data_path, self.version.parts)))
+
+    def _data_path(self, folder: str) -> str:
+        return f"{self.path}/data/part={folder}"
 
     def _schema(self) -> StructType:
         if self.version.schema:
@@ -216,6 +222,26 @@ class Table:
         return observation.get
 
 
-def _filed_under(months: Collection[str]) -> str:
-    years = sorted({month[:4] for month in months})
-    return f"part_year IN ({', '.join(map(repr, years))}) AND _month IN ({', '.join(map(repr, months))})"
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty, so that joins and unions with it vanish from a plan."""
+    nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+    return spark.sql(f"SELECT {nulls} WHERE false")
+
+
+def _filed_under(months: Collection[str], folders: Collection[str]) -> str:
+    allowed = {"part": folders, "part_year": sorted({month[:4] for month in months}), "_month": months}
+    return " AND ".join(f"{column} IN ({', '.join(map(repr, values))})" for column, values in allowed.items())
+
+
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _latest_number(versions: Folder) -> int:
+    """Versions are numbered from 1 without gaps, so a few probes find the last one without listing them all."""
+
+    def is_absent(number: int) -> bool:
+        return not versions.has(_version_file(number))
+
+    bound = next(filter(is_absent, (2**power for power in count())))
+    return bisect_left(range(1, bound), True, lo=bound // 2, key=is_absent)

@@ -15,7 +15,6 @@ from filingmart.operators.temporal import sum_within
 from filingmart.plans.mart import MART_FACTS, SECTOR_MART, mart_figures, sector_summary
 from filingmart.reports.motor import MOTOR_FACTS, SEGMENT
 from filingmart.runtime.parallel import together
-from filingmart.runtime.scratch import materialize
 from filingmart.sources.stored import read_tables
 from filingmart.sources.warehouse import Warehouse, materialize_with_months
 from filingmart.streaming.runner import arrivals, drain, replay
@@ -44,7 +43,6 @@ LOSS_MATCHES = TableSpec(
         *(ColumnSpec(name, "bigint") for name in ("loss_id", "loss_amount", "contract_rows", "elapsed_premium")),
         *_MATCH_COLUMNS,
     ),
-    key=("date_key", "loss_id"),
     month_column="date_key",
 )
 
@@ -78,7 +76,7 @@ def monitor_quality(warehouse: Warehouse, inbox: str, spec: TableSpec = AUTO_CON
     )
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        changed, months = materialize_with_months(batch, "date_key", warehouse.spark)
+        changed, months = materialize_with_months(batch, "date_key")
         repeated = changed.where("is_key").select(*spec.key, "row_count")
 
         def raise_alerts() -> None:
@@ -103,7 +101,7 @@ def maintain_mart(warehouse: Warehouse, inbox: str) -> None:
     """Upsert the company-months that each batch changes into ``mart_by_sector``. Rows may come in any order."""
 
     def update(batch: DataFrame, _: int) -> None:
-        changed, months = materialize_with_months(batch, "date_key", warehouse.spark)
+        changed, months = materialize_with_months(batch, "date_key")
         replace_keys(warehouse.table(SECTOR_MART), changed, months=months)
 
     streams = {spec: arrivals(warehouse.spark, inbox, spec) for spec in MART_FACTS}
@@ -122,31 +120,24 @@ def match_losses(warehouse: Warehouse, inbox: str, reach: timedelta = MATCH_REAC
     losses = arrivals(spark, inbox, AUTO_LOSS.table).withColumnRenamed("id", "loss_id").select(*_LOSS)
 
     def match(batch: DataFrame, batch_no: int) -> None:
+        premiums, matches = warehouse.table(PREMIUM_ARRIVALS), warehouse.table(LOSS_MATCHES)
+        if matches.version.mark == batch_no:
+            return
         sums = batch.groupBy(*_LOSS).agg(
             F.count("*").alias("contract_rows"),
             F.count("elapsed_premium").alias("premium_values"),
             total("elapsed_premium").alias("elapsed_premium"),
         )
         new, months = materialize_with_months(sums, "date_key")
-        premiums, matches = warehouse.table(PREMIUM_ARRIVALS), warehouse.table(LOSS_MATCHES)
-        new_losses = new.where("loss_id IS NOT NULL").select(*_LOSS)
-        earlier_losses = lacking_key(having_key(matches.read(months), new, _MATCH_KEY), new_losses, ["loss_id"])
-
-        def record_premiums() -> DataFrame:
-            recorded = premiums.version.mark == batch_no
-            return (premiums if recorded else premiums.append(new.where("loss_id IS NULL"), batch_no)).read(months)
-
-        known, affected = together(
-            spark, record_premiums, lambda: materialize(earlier_losses.select(*_LOSS).union(new_losses))
-        )
-        nearby = having_key(known, affected, _MATCH_KEY)
-        found = sum_within(affected.dropna(subset=placed), nearby, _MATCH_KEY, "created_at", reach, _PREMIUM_SUMS)
-        matched = lookup(affected, found, placed).selectExpr(
-            *_LOSS,
-            "coalesce(contract_rows, 0) AS contract_rows",
-            "if(premium_values > 0, elapsed_premium, NULL) AS elapsed_premium",
+        if premiums.version.mark != batch_no:
+            premiums = premiums.append(new.where("loss_id IS NULL"), mark=batch_no)
+        earlier = matches.read(months)
+        affected = union_all([having_key(earlier, new, _MATCH_KEY), new.where("loss_id IS NOT NULL")]).select(*_LOSS)
+        nearby = having_key(premiums.read(months), new, _MATCH_KEY)
+        matched = sum_within(affected, nearby, _MATCH_KEY, "created_at", reach, _PREMIUM_SUMS).selectExpr(
+            *_LOSS, "contract_rows", "if(premium_values > 0, elapsed_premium, NULL) AS elapsed_premium"
         )
-        replace_keys(matches, matched, replaced=affected, months=months)
+        matches.replace(lacking_key(earlier, new, _MATCH_KEY).unionByName(matched), months, mark=batch_no)
 
     drain(warehouse, "match_losses", union_all([contracts, losses]), match)
 
@@ -159,7 +150,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the mart's six stored inputs through :func:`maintain_mart` and read the mart back."""
-    return mart_figures(replay(maintain_mart, read_tables(spark, data_dir, MART_FACTS), "created_at").table(SECTOR_MART))
+    warehouse = replay(maintain_mart, read_tables(spark, data_dir, MART_FACTS), "created_at")
+    return mart_figures(warehouse.table(SECTOR_MART))
 
 
 def stream_premium_loss_match(spark: SparkSession, data_dir: str) -> DataFrame:

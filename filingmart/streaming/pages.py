@@ -53,15 +53,16 @@ def track_fetches(warehouse: Warehouse, inbox: str) -> None:
     def track(batch: DataFrame, _: int) -> None:
         new, months = materialize_with_months(outline_pages(spread(batch), FEEDS), "bas_ym")
         outlines = insert_absent(warehouse.table(PAGE_OUTLINES), new, months).read(months)
+        touched = new.select(*FETCH_KEY).distinct()
         progress = (
-            trace_fetches(having_key(outlines, new, FETCH_KEY), sized_by=outlines)
+            trace_fetches(having_key(outlines, touched, FETCH_KEY), sized_by=outlines)
             .groupBy(*FETCH_KEY, "last_page_no", "state")
             .agg(
                 total(F.expr("if(needed, item_count, NULL)")).alias("items_so_far"),
                 F.expr("max(if(needed AND state != 'waiting', received_at, NULL)) AS settled_at"),
             )
         )
-        replace_keys(warehouse.table(FETCH_PROGRESS), progress, replaced=new, months=months)
+        replace_keys(warehouse.table(FETCH_PROGRESS), progress, replaced=touched, months=months)
 
     drain(warehouse, "track_fetches", arrivals(warehouse.spark, inbox, FEED_PAGES), track)
 
@@ -77,7 +78,8 @@ def hourly_traffic(pages: DataFrame) -> DataFrame:
 
 def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the saved pages through :func:`land_pages` and report hourly traffic from the landing table."""
-    return hourly_traffic(replay(land_pages, read_tables(spark, data_dir, [FEED_PAGES]), "received_at").read(FEED_PAGES))
+    warehouse = replay(land_pages, read_tables(spark, data_dir, [FEED_PAGES]), "received_at")
+    return hourly_traffic(warehouse.read(FEED_PAGES))
 
 
 def stream_fetch_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from filingmart.runtime.files import Folder, TemporaryFolder
 from filingmart.runtime.parallel import for_each
 from filingmart.runtime.scratch import scratch_scope, shared_root
 from filingmart.runtime.session import session_defaults
-from filingmart.sources.warehouse import Warehouse
+from filingmart.sources.warehouse import Warehouse, no_rows
 
 # A batch is limited to this much Parquet per core, so that a long backlog is worked off in steps.
 _BATCH_BYTES_PER_CORE = 1 << 30
@@ -41,7 +41,8 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[
 
     def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
-            handle(batch, batch_no)
+            # The union moves the batch from the stream's own session, which lacks adaptive execution, to ours.
+            handle(no_rows(spark, batch.schema).union(batch), batch_no)
 
     defaults = {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),

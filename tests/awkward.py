@@ -12,7 +12,8 @@ from filingmart.plans.complaints import COMPLAINTS
 from tests.support import envelope, raw_page
 
 _MONTH_ENDS = ["20220131", "20220228", "20220430", "20221231", "20230131", "20230228", "20230630", "20231231"]
-_ODD_DATES = [None, "", "20230215", "20230229", "20240229", "2023013", "20230131\n", " 20230131", "20191231", "18991231"]
+_NO_DATES = [None, "", "20230229", "2023013", "20230131\n", " 20230131"]
+_ODD_DATES = [*_NO_DATES, "20230215", "20240229", "20191231", "18991231"]
 _NAMES = ["가생명"] * 6 + ["나화재"] * 3 + ["ABC", "(주)가 생명", unicodedata.normalize("NFD", "가생명"), "ａｂｃ", "㈜", ""]
 
 _LABELS = {

@@ -18,12 +18,11 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
-        # Tiny inputs finish long before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture
@@ -54,5 +53,6 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def hot_groups(spark):
     """Treat every group of more than three rows as hot, so that small inputs take the path meant for huge groups."""
-    with session_defaults(spark, {HOT_GROUP_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    settings = {HOT_GROUP_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_defaults(spark, settings):
         yield

@@ -99,7 +99,11 @@ def test_name_variants_match_brute_force(spark, data_dir):
     )
 
 
-@pytest.mark.parametrize(("job", "sql"), [(dim_company_merge, COMPANY_MEMBERS_SQL), (dim_type_merge, PRODUCT_MEMBERS_SQL)], ids=["company", "product"])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(dim_company_merge, COMPANY_MEMBERS_SQL), (dim_type_merge, PRODUCT_MEMBERS_SQL)],
+    ids=["company", "product"],
+)
 def test_dimensions_have_the_right_members_with_rising_ids(spark, data_dir, job, sql):
     dimension = job(spark, data_dir)
     assert_matches_sql(dimension.drop(dimension.columns[0]), data_dir, sql)

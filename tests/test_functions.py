@@ -51,8 +51,9 @@ def test_integers_are_truncated_exactly(spark):
 
 
 def test_decimals_take_halves_away_from_zero(spark):
-    cases = {"1,234.5": "1234.5", "1.23445": "1.2345", "-1.23445": "-1.2345", "5e-5": "0.0001", "999999.99994": "999999.9999"}
-    assert evaluate(spark, [*cases, "999999.99995"], numbers.parse_decimal("raw")) == [*map(Decimal, cases.values()), None]
+    cases = {"1,234.5": "1234.5", "1.23445": "1.2345", "-1.23445": "-1.2345", "5e-5": "0.0001"}
+    parsed = evaluate(spark, [*cases, "999999.99994", "999999.99995"], numbers.parse_decimal("raw"))
+    assert parsed == [*map(Decimal, cases.values()), Decimal("999999.9999"), None]
 
 
 def test_missing_markers_match_exactly_and_junk_is_told_from_overflow(spark):

@@ -18,9 +18,15 @@ from filingmart.plans.refresh import refresh_facts, refresh_mart
 from filingmart.plans.setup import REFUSED_ROWS, copy_facts, migrate_facts
 from filingmart.plans.star import verify_foreign_keys
 from filingmart.quality.gate import QualityGateFailed, gate_findings, raise_findings
-from filingmart.quality.repair import DROPPED_REPEATS, HELD_SNAPSHOTS, publish_passing_snapshots, publish_without_repeats
+from filingmart.quality.repair import (
+    DROPPED_REPEATS,
+    HELD_SNAPSHOTS,
+    publish_passing_snapshots,
+    publish_without_repeats,
+)
+from filingmart.reports.names import mart_unified_names
 from filingmart.sources.fetches import Standing, read_fetches
-from tests.support import bag, frame, kpi, page, raw_page, stopping_at
+from tests.support import bag, frame, kpi, page, raw_page, stopping_at, write_tables
 
 KPI, GENERAL, LOSS = feeds.LIFE_KPI.table, feeds.LIFE_GENERAL.table, feeds.AUTO_LOSS.table
 
@@ -38,9 +44,10 @@ def everything(rows):
 
 
 def test_the_mart_multiplies_a_name_in_both_sectors_unless_they_are_kept_apart(spark):
+    other_accounts = [("A", 5000, "기타"), ("B", 10, "기타")]
     filed = {
         "fact_life_general": [("A", 100), ("A", 20), ("B", 7), (None, 3), ("X", 1)],
-        "fact_life_finance": [("A", 1000), ("A", 900), ("A", 5000, "기타"), ("B", 10, "기타"), (None, 77), ("Z", 9), ("X", 10)],
+        "fact_life_finance": [("A", 1000), ("A", 900), (None, 77), ("Z", 9), ("X", 10), *other_accounts],
         "fact_life_business": [("A", 5), ("A", 6), ("X", 100)],
         "fact_nonlife_general": [("N", None), ("X", 2)],
         "fact_nonlife_finance": [("N", 400), ("X", 20)],
@@ -52,11 +59,23 @@ def test_the_mart_multiplies_a_name_in_both_sectors_unless_they_are_kept_apart(s
 
     facts = {spec: frame(spark, spec, [row(spec, *one) for one in filed[spec.name]]) for spec in MART_FACTS}
     single = [("A", "생명", 120, 1000, 11), ("B", "생명", 7, 0, 0), ("N", "손해", None, 400, 100), (None, "생명", 3, 0, 0)]
-    mixed = [("X", *staff, assets, sold) for staff in (("생명", 1), ("손해", 2)) for assets in (10, 20) for sold in (100, 200)]
+    headcounts = ("생명", 1), ("손해", 2)
+    mixed = [("X", *staff, assets, sold) for staff in headcounts for assets in (10, 20) for sold in (100, 200)]
     assert everything(monthly_summary(facts).drop("date_key")) == dict.fromkeys(single + mixed, 1)
     assert everything(sector_summary(facts).drop("date_key")) == dict.fromkeys([*single, mixed[0], mixed[-1]], 1)
 
 
+def test_canonical_names_reunite_a_companys_figures(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        fact_life_general=[figure("가생명", employee_cnt=3), figure("가생명", employee_cnt=4), figure(None, employee_cnt=1)],
+        fact_life_finance=[figure("㈜가 생명", account_name="총자산", amount=50)],
+        fact_life_business=[figure("가생명 ", quarter_cnt=6), figure("나생명", quarter_cnt=9)],
+    )
+    unified = mart_unified_names(spark, data_dir).drop("date_key", "company_type")
+    assert everything(unified) == {("가생명", 7, 50, 6): 1, (None, 1, 0, 0): 1}
+
+
 def test_migration_creates_the_schema_quarantines_refusals_and_can_be_rerun(spark, warehouse):
     stored = [figure(), figure(date_key=None), figure("x" * 101), figure("x" * 101, "20310131")]
     facts = {KPI: frame(spark, KPI, stored)}
@@ -144,7 +163,7 @@ def test_the_gate_reports_nulls_first_and_duplicates_only_without_them(spark):
     raise_findings(findings([clean], []))
     with pytest.raises(QualityGateFailed, match=r": fact_auto_loss.coverage null=1, fact_life_kpi.date_key null=2$"):
         raise_findings(findings([clean, clean, {**clean, "coverage": None}], [figure(date_key=None)] * 2))
-    assert [tuple(row) for row in findings([clean] * 3, [figure(), figure("b")] * 2).orderBy("finding_no").collect()] == [
+    assert sorted(map(tuple, findings([clean] * 3, [figure(), figure("b")] * 2).collect())) == [
         (1, "duplicates", LOSS.name, None, 1, "fact_auto_loss duplicate_groups=1"),
         (2, "duplicates", KPI.name, None, 2, "fact_life_kpi duplicate_groups=2"),
     ]

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,7 +100,7 @@ def test_insurers_that_go_on_to_breach_get_the_higher_risk(spark, data_dir):
 
 
 def test_peer_groups_explain_most_of_the_spread(spark, data_dir):
-    shares = ", ".join(f"coalesce(sum(amount) FILTER (account_code = '{code}'), 0) / total" for code in INVESTMENT_CODES)
+    shares = ", ".join(f"sum(if(account_code = '{code}', amount, 0)) / total" for code in INVESTMENT_CODES)
     sql = f"""SELECT sector, company_name, ym, sum(amount)::BIGINT AS total, [{shares}] AS mix
         FROM {dated(both_sectors("finance"))}
         WHERE company_name IS NOT NULL AND amount > 0 AND account_code IN {INVESTMENT_CODES} GROUP BY 1, 2, 3"""
@@ -117,7 +118,7 @@ def test_the_tariff_is_multiplicative_and_reproduces_every_total(spark, request,
     for name in RATING_DIMENSIONS:
         totals = cells.groupby(name)[["premium", "fitted_premium"]].sum()
         assert totals.fitted_premium.to_numpy() == pytest.approx(totals.premium.to_numpy(), rel=1e-6)
-    design = np.hstack([np.equal.outer(cells[name].to_numpy(), cells[name].unique()) for name in RATING_DIMENSIONS]) * 1.0
+    design = pd.get_dummies(cells[list(RATING_DIMENSIONS)]).to_numpy(float)
     log_rates = np.log(cells.fitted_premium / cells.vehicles).to_numpy()
     assert design @ np.linalg.lstsq(design, log_rates)[0] == pytest.approx(log_rates, abs=1e-8)
 
@@ -153,7 +154,8 @@ def test_odd_rows_get_positive_predictions_that_later_outcomes_do_not_influence(
     for row in tables[table]:
         if (row["date_key"] or "") >= "202307" and (row[changed] or 0) > 0:
             row[changed] *= 3
-    original, altered = (sorted(row[-1] for row in job(spark, folder).collect()) for folder in (awkward_dir, write_tables(tmp_path, **tables)))
+    folders = awkward_dir, write_tables(tmp_path, **tables)
+    original, altered = (sorted(row[-1] for row in job(spark, folder).collect()) for folder in folders)
     assert 0 < original[0] <= original[-1] < np.inf
     assert altered == pytest.approx(original)
 
@@ -190,7 +192,8 @@ def test_the_forecast_continues_a_season_despite_misfiled_months(spark, tmp_path
 
 def test_a_figure_in_the_wrong_unit_is_ranked_first_for_review(spark, tmp_path):
     draw = random.Random(5)
-    filings = [{"company_name": f"c{size}", "date_key": f"2023{month:02d}01"} for size in range(3, 9) for month in range(1, 13)]
+    days = [f"2023{month:02d}01" for month in range(1, 13)]
+    filings = [{"company_name": f"c{size}", "date_key": day} for size in range(3, 9) for day in days]
     filings.append({"company_name": "newcomer5", "date_key": "20230101"})
 
     def usual(filing):

@@ -62,7 +62,8 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
         merged = members.get(left, {left}) | members.get(right, {right})
         members.update(dict.fromkeys(merged, merged))
     roots = component_roots(rows_of(spark, "a bigint, b bigint", links))
-    assert bag(roots, "node", "root") == {(node, min(group)): 1 for node, group in members.items() if node != min(group)}
+    expected = {(node, min(group)): 1 for node, group in members.items() if node != min(group)}
+    assert bag(roots, "node", "root") == expected
 
 
 @pytest.mark.usefixtures("hot_groups")
@@ -73,7 +74,7 @@ def test_sums_within_a_reach_include_both_ends(spark):
         for _ in range(count):
             yield draw.choice("aaab"), start + timedelta(hours=12 * draw.randrange(9), microseconds=draw.randrange(2))
 
-    probes, events = [*moments(40), ("lonely", start)], [(*moment, draw.randrange(-5, 9)) for moment in moments(80)]
+    probes, events = {*moments(40), ("lonely", start)}, [(*moment, draw.randrange(-5, 9)) for moment in moments(80)]
     found = sum_within(
         rows_of(spark, "key string, at timestamp_ntz", probes),
         rows_of(spark, "key string, at timestamp_ntz, value bigint", events),

@@ -125,8 +125,8 @@ def test_free_text_keeps_what_was_written_and_blanks_what_says_nothing(spark, as
 
 
 def test_a_feed_of_the_callers_own_is_read_beside_a_built_in_one(spark):
-    columns = (text("branch", "nm", 3), integer("desks", "n"), decimal("rent", "r"), derived("big", "boolean", "desks > 9"))
-    branches = Feed("branches", columns, title="지점")
+    columns = (text("branch", "nm", 3), integer("desks", "n"), decimal("rent", "r"))
+    branches = Feed("branches", (*columns, derived("big", "boolean", "desks > 9")), title="지점")
     saved = [page([{"nm": "부산", "n": "1,0", "r": 0.12345}], feed=branches), page([kpi("a", "5")])]
     fetches = read_fetches(frame(spark, FEED_PAGES, saved), [branches, LIFE_KPI])
     assert bag(fetches.rows(branches), "branch", "desks", "rent", "big") == {("부산", 10, Decimal("0.1235"), True): 1}

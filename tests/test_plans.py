@@ -19,11 +19,7 @@ from filingmart.runtime.session import session_defaults
 from filingmart.sources.items import clean_items
 from filingmart.sources.pages import parse_pages
 from filingmart.sources.stored import read_table, read_tables
-
-
-def plan_of(rows):
-    with session_defaults(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize(
@@ -34,9 +30,9 @@ def test_no_python_and_no_joins(spark, tiny_dir, job):
 
 
 def test_all_feeds_are_parsed_and_cleaned_in_one_scan_without_a_shuffle(spark, tiny_dir):
-    items = parse_pages(read_table(spark, tiny_dir, FEED_PAGES), FEEDS).selectExpr("dataset", "explode_outer(items) item")
-    plan = plan_of(clean_items(items, FEEDS))
-    assert (plan.count("FileScan"), plan.count("from_json"), plan.count("Exchange"), plan.count("Python")) == (1, 1, 0, 0)
+    pages = parse_pages(read_table(spark, tiny_dir, FEED_PAGES), FEEDS)
+    plan = plan_of(clean_items(pages.selectExpr("dataset", "explode_outer(items) AS item"), FEEDS))
+    assert [plan.count(step) for step in ("FileScan", "from_json", "Exchange", "Python")] == [1, 1, 0, 0]
 
 
 def test_the_mart_takes_one_shuffle_and_reads_only_its_columns(spark, tiny_dir):
@@ -63,13 +59,14 @@ def test_reading_a_month_prunes_folders_and_row_groups(spark, tiny_dir, warehous
 
 
 def test_top_rows_are_chosen_before_the_shuffle(spark, tiny_dir):
-    unfiltered_sample = sample_per_stratum(spark.range(99).selectExpr("id", "id % 2 AS half"), ["half"], "id", 3, margin=0)
+    halves = spark.range(99).selectExpr("id", "id % 2 AS half")
+    unfiltered_sample = sample_per_stratum(halves, ["half"], "id", 3, margin=0)
     for rows in (market_concentration(spark, tiny_dir), unfiltered_sample):
         assert re.search("WindowGroupLimit.*Partial", plan_of(rows))
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
-    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "md5(string(id)) AS text")
+    rows = spark.range(40_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "md5(string(id)) AS text")
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

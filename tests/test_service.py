@@ -18,7 +18,9 @@ KEY = "made-up+key=="
 SETTINGS = ServiceSettings("https://host-{source_id}.invalid/api/", KEY, retry_pauses=(0,), connections=2)
 
 
-@pytest.mark.parametrize(("endpoint", "key", "lacking"), [("", KEY, "endpoint"), ("https://a.invalid", None, "service_key")])
+@pytest.mark.parametrize(
+    ("endpoint", "key", "lacking"), [("", KEY, "endpoint"), ("https://a.invalid", None, "service_key")]
+)
 def test_endpoint_and_key_are_required(endpoint, key, lacking):
     with pytest.raises(ValueError, match=lacking):
         ServiceSettings(endpoint, key)

@@ -11,7 +11,7 @@ from filingmart.operators.merge import insert_absent, replace_keys, upsert
 from filingmart.plans.calendar import fill_calendar
 from filingmart.runtime.parallel import together
 from filingmart.runtime.scratch import materialize, scratch_scope, shared_root
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 KPI = LIFE_KPI.table
 
@@ -67,6 +67,15 @@ def test_replacing_months_writes_only_those_and_can_empty_one(spark, warehouse):
     assert len(content(table)) == 5
 
 
+def test_a_table_of_many_appends_opens_at_its_last_version_and_is_read_in_one_scan(spark, warehouse):
+    for number in range(1, 7):
+        warehouse.table(KPI).append(figures(spark, (f"2024{number % 3 + 1:02d}15", "a", number)))
+        assert warehouse.table(KPI).version.number == number
+    rows = warehouse.read(KPI, ["202401", "202402"])
+    assert bag(rows, "kpi_amount") == {1: 1, 3: 1, 4: 1, 6: 1}
+    assert plan_of(rows).count("FileScan") == 1
+
+
 def test_replacing_with_nothing_empties_the_table_but_removes_no_file(spark, warehouse):
     emptied = warehouse.table(KPI).replace(figures(spark, ("20240131", "a", 1))).replace(figures(spark))
     assert emptied.read().count() == 0

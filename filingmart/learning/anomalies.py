@@ -23,6 +23,8 @@ USUAL_FILINGS = "model_usual_filings"
 _FEWEST_MONTHS = 5
 # The least spread, about two percent, so that a figure that hardly ever moves does not make every move an alarm.
 _LEAST_SPREAD = 0.02
+# A log scale that also takes zero and negated figures.
+_LEVEL = "signum(value) * log1p(abs(value))"
 
 
 def filing_figures(facts: Facts) -> DataFrame:
@@ -50,7 +52,7 @@ def learn_usual_filings(warehouse: Warehouse, figures: DataFrame) -> None:
     """Save the ``usual`` level and ``spread`` of each figure per company and, under a null name, per sector."""
     own_history = Window.partitionBy(*COMPANY, "figure")
     levels = materialize(
-        figures.withColumn("level", F.asinh("value")).withColumn(
+        figures.withColumn("level", F.expr(_LEVEL)).withColumn(
             "usual", F.when(F.count("*").over(own_history) >= _FEWEST_MONTHS, F.median("level").over(own_history))
         )
     )
@@ -77,11 +79,11 @@ def rank_for_review(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
     compared = lookup(lookup(figures, by_company, [*COMPANY, "figure"]), by_sector, ["sector", "figure"])
     scored = (
         compared.withColumn("norm", F.coalesce("own", "common"))
-        .withColumn("surprise", F.expr("abs(asinh(value) - norm.usual) / norm.spread"))
+        .withColumn("surprise", F.expr(f"abs({_LEVEL} - norm.usual) / norm.spread"))
         .groupBy(*COMPANY, "ym")
         .agg(
             F.expr("coalesce(sqrt(sum(surprise * surprise)), 0d) AS anomaly_score"),
-            F.expr("max(struct(surprise, figure, value, sinh(norm.usual) AS usual)) AS oddest"),
+            F.expr("max(struct(surprise, figure, value, norm.usual)) AS oddest"),
         )
     )
     return number_rows(materialize(scored), [F.desc("anomaly_score"), *COMPANY, "ym"], "review_rank").selectExpr(
@@ -91,7 +93,7 @@ def rank_for_review(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
         "anomaly_score",
         "oddest.figure AS oddest_figure",
         "oddest.value AS filed_value",
-        "oddest.usual AS usual_value",
+        "signum(oddest.usual) * expm1(abs(oddest.usual)) AS usual_value",
     )
 
 

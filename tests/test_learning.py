@@ -190,7 +190,8 @@ def test_the_forecast_continues_a_season_despite_misfiled_months(spark, tmp_path
     assert [row.forecast_premium for row in forecast.collect()] == pytest.approx(expected, rel=0.02)
 
 
-def test_a_figure_in_the_wrong_unit_is_ranked_first_for_review(spark, tmp_path):
+@pytest.mark.parametrize("slip", [1000, -(10**9)])
+def test_a_misfiled_figure_is_ranked_first_for_review(spark, tmp_path, slip):
     draw = random.Random(5)
     days = [f"2023{month:02d}01" for month in range(1, 13)]
     filings = [{"company_name": f"c{size}", "date_key": day} for size in range(3, 9) for day in days]
@@ -200,10 +201,10 @@ def test_a_figure_in_the_wrong_unit_is_ranked_first_for_review(spark, tmp_path):
         return int(10 ** int(filing["company_name"][-1]) * draw.uniform(0.9, 1.1))
 
     assets = [{**filing, "account_name": "총자산", "amount": usual(filing)} for filing in filings]
-    assets[4]["amount"] *= 1000
+    assets[4]["amount"] *= slip
     staff = [{**filing, "employee_cnt": usual(filing)} for filing in filings]
     ranked = filing_anomaly_model(spark, write_tables(tmp_path, fact_life_finance=assets, fact_life_general=staff))
     first, second, *others = ranked.orderBy(F.desc("anomaly_score"), "review_rank").collect()
     assert (first.company_name, first.ym, first.oddest_figure) == ("c3", "202305", "assets")
-    assert first.anomaly_score > 10 * second.anomaly_score
+    assert np.inf > first.anomaly_score > 10 * second.anomaly_score
     assert [row.review_rank for row in (first, second, *others)] == list(range(1, len(filings) + 1))

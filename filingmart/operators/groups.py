@@ -53,36 +53,39 @@ class SlicedGroups:
 
     def running(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
         """Sum within each slice, then add what the group's earlier slices carry in."""
-        sliced, slices = self._slice(rows, order)
+        within = materialize(self._slices.running(self._sliced(rows, order), order, **values))
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carries = {name: F.sum(F.sum(value)).over(earlier) for name, value in values.items()}
-        within = self._with_carry(slices.running(sliced, order, **values), sliced, carries)
         totals = {name: F.expr(f"coalesce({name} + _carry.{name}, {name}, _carry.{name})") for name in values}
-        return within.withColumns(totals).drop("_carry")
+        return self._with_carry(within, carries).withColumns(totals).drop("_carry")
 
     def previous(self, rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
         """Look back within each slice, and from its first row to the last row of the slice before."""
-        sliced, slices = self._slice(rows, order)
+        within = materialize(self._slices.previous(self._sliced(rows, order), order, **values))
         in_order = Window.partitionBy(*self.keys).orderBy("_slice")
         carries = {name: F.lag(F.max_by(value, F.struct(*order))).over(in_order) for name, value in values.items()}
-        within = self._with_carry(slices.previous(sliced, order, **values), sliced, carries)
-        return within.withColumns({name: F.coalesce(name, f"_carry.{name}") for name in values}).drop("_carry")
+        filled = {name: F.coalesce(name, f"_carry.{name}") for name in values}
+        return self._with_carry(within, carries).withColumns(filled).drop("_carry")
 
     def overall(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Aggregate in parts and hand the one row per group back to all tasks."""
         summary = rows.groupBy(*self.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return lookup(rows, F.broadcast(materialize(summary)), self.keys)
+        return lookup(rows, F.broadcast(pin(summary)), self.keys)
 
-    def _slice(self, rows: DataFrame, order: Order) -> tuple[DataFrame, WholeGroups]:
-        """Cut the ordered rows into even slices. The cuts come from a sample, so a write fixes them for all readers."""
-        ranged = rows.repartitionByRange(*self.keys, *order)
-        return materialize(ranged.withColumn("_slice", F.spark_partition_id())), WholeGroups([*self.keys, "_slice"])
+    @property
+    def _slices(self) -> WholeGroups:
+        return WholeGroups([*self.keys, "_slice"])
 
-    def _with_carry(self, rows: DataFrame, sliced: DataFrame, carries: dict[str, Column]) -> DataFrame:
+    def _sliced(self, rows: DataFrame, order: Order) -> DataFrame:
+        """Cut the ordered rows into even slices. The cuts come from a sample, so write them before a second use."""
+        return rows.repartitionByRange(*self.keys, *order).withColumn("_slice", F.spark_partition_id())
+
+    def _with_carry(self, sliced: DataFrame, carries: dict[str, Column]) -> DataFrame:
         """Groups lie next to each other, so the carries are at most one row per slice plus one per group."""
-        keys = [*self.keys, "_slice"]
-        carry = sliced.groupBy(*keys).agg(*(value.alias(name) for name, value in carries.items()))
-        return lookup(rows, F.broadcast(carry.select(*keys, F.struct(*carries).alias("_carry"))), keys).drop("_slice")
+        keys = self._slices.keys
+        per_slice = sliced.groupBy(*keys).agg(*(value.alias(name) for name, value in carries.items()))
+        carry = pin(per_slice).select(*keys, F.struct(*carries).alias("_carry"))
+        return lookup(sliced, F.broadcast(carry), keys).drop("_slice")
 
 
 Groups = WholeGroups | SlicedGroups

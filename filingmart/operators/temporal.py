@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingmart.functions.numbers import widened
 from filingmart.operators.groups import Groups, per_group
 from filingmart.operators.joins import union_all
 from filingmart.runtime.scratch import materialize_measured
@@ -27,10 +26,11 @@ def as_of_month(wanted: DataFrame, readings: DataFrame, keys: Sequence[str], val
 def sum_within(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, reach: timedelta, values: Sequence[str]
 ) -> DataFrame:
-    """Add to each probe the sums of the integer ``values`` of its key's events at most ``reach`` away in ``time``.
+    """Add to each probe the sums of the ``values`` of its key's events that are at most ``reach`` away in ``time``.
 
     Each sum is the running total at the end of the probe's span less the one before its start, and 0 for a probe
-    without a time. No two probes may be alike in all columns, and every event must have a time.
+    without a time. No two probes may be alike in all columns. Events must have a time, and those of one key and time
+    should already be summed into a few rows.
     """
     moment, span = F.col(time), F.lit(reach)
     # At equal times a span opens before the events and closes after them, which makes both ends inclusive.
@@ -38,18 +38,13 @@ def sum_within(
         F.struct((moment - span).alias("_at"), F.lit(-1).alias("_edge")),
         F.struct((moment + span).alias("_at"), F.lit(1).alias("_edge")),
     )
-    amounts = events.groupBy(*keys, moment.alias("_at")).agg(*(F.sum(widened(name)).alias(name) for name in values))
-    timeline, found = materialize_measured(
-        union_all([probes.select("*", F.inline(edges)), amounts.withColumn("_edge", F.lit(0))]), size=F.count("*")
-    )
+    amounts = events.select(*keys, *values, moment.alias("_at"), F.lit(0).alias("_edge"))
+    timeline, found = materialize_measured(union_all([probes.select("*", F.inline(edges)), amounts]), size=F.count("*"))
 
     def accumulate(rows: DataFrame, group: Groups) -> DataFrame:
         order = ["_at", "_edge", *(name for name in probes.columns if name not in keys)]
         return group.running(rows, order, **{f"_total_{name}": F.col(name) for name in values})
 
-    return (
-        per_group(timeline, keys, accumulate, at_most=found["size"])
-        .where("_edge != 0")
-        .groupBy(probes.columns)
-        .agg(*(F.expr(f"bigint(coalesce(sum(_total_{name} * _edge), 0)) AS {name}") for name in values))
-    )
+    ends = per_group(timeline, keys, accumulate, at_most=found["size"]).where("_edge != 0")
+    sums = (F.expr(f"coalesce(sum(if(_edge > 0, _total_{name}, -_total_{name})), 0) AS {name}") for name in values)
+    return ends.groupBy(probes.columns).agg(*sums)

@@ -52,7 +52,8 @@ def findings_in(rules: Sequence[QualityRule], nulls: DataFrame, count_duplicates
         )
     subjects = [f"{rule.table_name}.{column}" for rule in rules for column in ("", *rule.required)]
     subject = F.expr("concat(table_name, '.', coalesce(column_name, ''))")
-    rule_order = Window.orderBy(decode(subject, {name: place for place, name in enumerate(subjects)}, "int"))
+    places = {name: place for place, name in enumerate(subjects)}
+    rule_order = Window.partitionBy("stage").orderBy(decode(subject, places, "int"))
     return findings.select(F.row_number().over(rule_order).alias("finding_no"), "*")
 
 

@@ -38,7 +38,7 @@ def publish_without_repeats(warehouse: Warehouse, facts: Facts) -> DataFrame:
     its rows reported different values.
     """
     spark = warehouse.spark
-    repeats = materialize(union_all(_rows_of_repeated_keys(*table) for table in facts.items()))
+    repeats = materialize(union_all(_rows_of_repeated_keys(*table) for table in facts.items()), ["table_name"])
     dropped = repeats.where("id != kept_id")
 
     def draft(spec: TableSpec) -> Table:

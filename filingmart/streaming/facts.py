@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart.functions.numbers import total
+from filingmart.functions.numbers import total, widened
 from filingmart.model.feeds import AUTO_CONTRACT, AUTO_LOSS
 from filingmart.model.specs import ColumnSpec, TableSpec
 from filingmart.operators.joins import having_key, lacking_key, lookup, union_all
@@ -133,9 +133,10 @@ def match_losses(warehouse: Warehouse, inbox: str, reach: timedelta = MATCH_REAC
             premiums = premiums.append(new.where("loss_id IS NULL"), mark=batch_no)
         earlier = matches.read(months)
         affected = union_all([having_key(earlier, new, _MATCH_KEY), new.where("loss_id IS NOT NULL")]).select(*_LOSS)
-        nearby = having_key(premiums.read(months), new, _MATCH_KEY)
+        known = premiums.read(months).withColumn("elapsed_premium", widened("elapsed_premium"))
+        nearby = having_key(known, new, _MATCH_KEY)
         matched = sum_within(affected, nearby, _MATCH_KEY, "created_at", reach, _PREMIUM_SUMS).selectExpr(
-            *_LOSS, "contract_rows", "if(premium_values > 0, elapsed_premium, NULL) AS elapsed_premium"
+            *_LOSS, "contract_rows", "if(premium_values > 0, bigint(elapsed_premium), NULL) AS elapsed_premium"
         )
         matches.replace(lacking_key(earlier, new, _MATCH_KEY).unionByName(matched), months, mark=batch_no)
 

@@ -3,10 +3,11 @@
 import argparse
 import os
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from filingmart.runtime.session import build_session
 from filingmart.sources.database import Database
 from filingmart.sources.fetches import read_fetches
 from filingmart.sources.service import ServiceSettings
-from filingmart.sources.stored import read_pages, read_tables, stack_sectors
+from filingmart.sources.stored import Facts, read_pages, read_tables, stack_sectors
 from filingmart.sources.warehouse import Table, Warehouse
 from filingmart.streaming.facts import maintain_mart, match_losses, monitor_quality
 from filingmart.streaming.pages import land_pages, track_fetches
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.run(Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse), options)
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -93,6 +94,8 @@ def _fetch(warehouse: Warehouse, options: Options) -> None:
         due = unsaved(due, warehouse.read(FEED_PAGES).where(F.col("bas_ym") >= options.since), FEEDS)
     requests = fetch_feed_months(warehouse, due, settings, run_time=options.run_time)
     _show_totals(requests.withColumn("pages", F.lit(1)), ["dataset", "outcome"], "pages", "item_count")
+    if failed := requests.where("outcome = 'broken'").count():
+        raise ValueError(f"{failed} fetches ended on a page that did not come or could not be read; see request_log")
 
 
 def _daily_load(warehouse: Warehouse, options: Options) -> None:
@@ -120,19 +123,19 @@ def _refresh_all(warehouse: Warehouse, options: Options) -> None:
 
 def _quality_gate(warehouse: Warehouse, _: Options) -> None:
     """Fail if a required column has nulls or a business key repeats."""
-    raise_findings(gate_findings(declared_checks(warehouse.read_all(FACTS))))
+    raise_findings(gate_findings(declared_checks(_stored(warehouse, FACTS))))
     print("all quality checks passed")
 
 
 def _build_mart(warehouse: Warehouse, options: Options) -> None:
     """Rebuild the monthly mart from the facts."""
-    _say_written(rebuild_mart(warehouse, warehouse.read_all(MART_FACTS), options.by_sector))
+    _say_written(rebuild_mart(warehouse, _stored(warehouse, MART_FACTS), options.by_sector))
 
 
 def _merge_dimensions(warehouse: Warehouse, _: Options) -> None:
     """Add new insurers and products to their dimensions."""
-    _say_written(merge_companies(warehouse, warehouse.read_all(COMPANY_FACTS)))
-    _say_written(merge_products(warehouse, warehouse.read_all(PRODUCT_SOURCES)))
+    _say_written(merge_companies(warehouse, _stored(warehouse, COMPANY_FACTS)))
+    _say_written(merge_products(warehouse, _stored(warehouse, PRODUCT_SOURCES)))
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
@@ -151,7 +154,7 @@ def _inspect(warehouse: Warehouse, options: Options) -> None:
 
 def _extract(warehouse: Warehouse, options: Options) -> None:
     """Export balance-sheet accounts as CSV files."""
-    finance = stack_sectors(warehouse.read_all([LIFE_FINANCE.table, NONLIFE_FINANCE.table]))
+    finance = stack_sectors(_stored(warehouse, [LIFE_FINANCE.table, NONLIFE_FINANCE.table]))
     exported = export_accounts(finance, options.output, options.first, options.last, options.accounts)
     print(f"{options.output}: {exported.count()} rows written")
 
@@ -160,7 +163,7 @@ def _publish(warehouse: Warehouse, options: Options) -> None:
     """Replace a table in a relational database by the warehouse's."""
     properties = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
     spec = _TABLES[options.table]
-    count = Database(warehouse.spark, options.url, properties).replace_table(spec, warehouse.read(spec))
+    count = Database(warehouse.spark, options.url, properties).replace_table(spec, _stored(warehouse, [spec])[spec])
     print(f"{spec.name}: {count} rows written")
 
 
@@ -219,6 +222,13 @@ def _pages(warehouse: Warehouse, options: Options) -> DataFrame:
     return read_pages(warehouse.spark, options.data or warehouse.root)
 
 
+def _stored(warehouse: Warehouse, specs: Collection[TableSpec]) -> Facts:
+    """Absent tables read as empty, so a mistyped folder would otherwise pass the gate or empty a published table."""
+    if not any(warehouse.table(spec).exists for spec in specs):
+        raise FileNotFoundError(f"{warehouse.root} has none of the tables {', '.join(spec.name for spec in specs)}")
+    return warehouse.read_all(specs)
+
+
 def _say_written(table: Table) -> None:
     print(f"{table.spec.name}: {table.version.rows_written} rows written")
 

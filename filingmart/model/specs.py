@@ -118,7 +118,8 @@ class Feed:
 
     ``title`` picks the feed's table among those of a response; without one the first table counts. ``required`` and
     ``key`` need not name ``date_key``, which always belongs to both. ``operation`` is the feed's path below the
-    service's endpoint and ``month_param`` the request parameter that carries the month.
+    service's endpoint and ``month_param`` the request parameter that carries the month. ``extra_params`` are further
+    pairs of name and value to send, in which ``{bas_ym}`` stands for the month.
     """
 
     name: str
@@ -129,6 +130,7 @@ class Feed:
     measure: str | None = None
     operation: str | None = None
     month_param: str = "basYm"
+    extra_params: tuple[tuple[str, str], ...] = ()
 
     @property
     def mapped(self) -> tuple[MappedColumn, ...]:

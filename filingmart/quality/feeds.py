@@ -10,7 +10,7 @@ from filingmart.model.feeds import FEEDS
 from filingmart.model.specs import Cleaning
 from filingmart.model.tables import FEED_PAGES, FETCH_KEY
 from filingmart.operators.joins import union_all
-from filingmart.sources.fetches import Standing, read_fetches, read_raw_fetches
+from filingmart.sources.fetches import Standing, read_fetches, read_raw_fetches, read_verdicts
 from filingmart.sources.items import field_in_slot, slots_in_use
 from filingmart.sources.pages import TYPED_ITEM
 from filingmart.sources.stored import read_pages, read_table
@@ -28,7 +28,7 @@ def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(*) - count(DISTINCT page_no) AS page_copies"),
         )
     )
-    return union_all([read_fetches(read_pages(spark, data_dir), FEEDS).verdicts(), unknown])
+    return union_all([read_verdicts(read_pages(spark, data_dir), FEEDS), unknown])
 
 
 def reporting_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from filingmart.model.tables import FEED_MONTH_KEY, FETCH_KEY, SNAPSHOT_KEY
 from filingmart.operators.joins import lookup, union_all
 from filingmart.operators.rules import key_slots, lacks_required
 from filingmart.plans.counts import loaded_table_name
-from filingmart.sources.fetches import Fetches, Standing, read_fetches
+from filingmart.sources.fetches import Fetches, Standing, read_fetches, read_verdicts
 from filingmart.sources.stored import Facts, read_pages, read_tables
 
 
@@ -86,8 +86,7 @@ def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliable each source is for each feed: fetches by outcome, and the months that never got a usable one."""
     reasons = ("bad_month", "missing_page", "broken_page", "bad_value")
     return (
-        read_fetches(read_pages(spark, data_dir), FEEDS)
-        .verdicts()
+        read_verdicts(read_pages(spark, data_dir), FEEDS)
         .groupBy(*FEED_MONTH_KEY)
         .agg(
             F.expr("count(*) AS fetch_count"),

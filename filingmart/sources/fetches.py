@@ -82,6 +82,15 @@ def read_fetches(pages: DataFrame, feeds: Sequence[Feed], month: Column | str |
     return _stage(feeds, parse_pages(wanted, feeds), lambda items: clean_items(items, feeds))
 
 
+def read_verdicts(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Just the :meth:`Fetches.verdicts`, without the cost of staging the items' values."""
+
+    def judged(items: DataFrame) -> DataFrame:
+        return clean_items(items, feeds).select(*items.drop("item").columns, "is_bad")
+
+    return _stage(feeds, parse_pages(pages, feeds), judged).verdicts()
+
+
 def read_raw_fetches(
     pages: DataFrame, feeds: Sequence[Feed], describe: Callable[[DataFrame], DataFrame], item_type: str = TEXT_ITEM
 ) -> Fetches:

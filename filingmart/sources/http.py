@@ -1,5 +1,6 @@
 """One request to the statistics service, as sent from inside a task."""
 
+import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -26,13 +27,15 @@ class Client:
     transport: Callable[[str, float], str] = get_text
 
     def get(self, address: str, parameters: Mapping[str, str]) -> str | None:
-        """Return the response, or None if every attempt fails. Errors are not passed on, as they may quote the URL."""
+        """Return the response, or None if every attempt fails. Only the kind of error is logged, never the URL."""
         url = f"{address}?{urlencode({'serviceKey': self.service_key, **parameters})}"
         for pause in (0, *self.retry_pauses):
             time.sleep(pause)
             try:
                 body = self.transport(url, self.timeout_seconds)
-            except (OSError, HTTPException, ValueError):
+            except (OSError, HTTPException, ValueError) as error:
+                kind = getattr(error, "code", type(error).__name__)
+                logging.getLogger(__name__).warning("a request to %s failed: %s", address, kind)
                 continue
             return body.replace(self.service_key, REDACTED).replace(quote_plus(self.service_key), REDACTED)
         return None

@@ -124,21 +124,22 @@ class RecordedService:
 
 def page_requests(wanted: DataFrame, feeds: Sequence[Feed], settings: ServiceSettings) -> DataFrame:
     """Add each wanted page's ``address`` and ``parameters``, and the ``month_param`` and ``title_param`` among them."""
-    forms = {
-        feed.name: {"address": settings.address(feed), "month_param": feed.month_param, "title": feed.title_param}
-        for feed in feeds
-    }
-    parameters = f"""map(
-        'pageNo', string(page_no), 'numOfRows', '{PAGE_SIZE}', 'resultType', 'json',
-        _form.month_param, bas_ym, 'title', _form.title
-    )"""
-    form = decode(F.col("dataset"), forms, "struct<address:string,month_param:string,title:string>")
+
+    def form_of(feed: Feed) -> dict:
+        fixed = {"numOfRows": str(PAGE_SIZE), "resultType": "json", feed.month_param: "{bas_ym}"}
+        titled = {"title": feed.title_param} if feed.title_param else {}
+        template = fixed | titled | dict(feed.extra_params)
+        return {"address": settings.address(feed), "month_param": feed.month_param, "template": template}
+
+    form_type = "struct<address:string,month_param:string,template:map<string,string>>"
+    form = decode(F.col("dataset"), {feed.name: form_of(feed) for feed in feeds}, form_type)
+    filled_in = "transform_values(_form.template, (name, value) -> replace(value, '{bas_ym}', bas_ym))"
     return wanted.withColumn("_form", form).selectExpr(
         *wanted.columns,
         "replace(_form.address, '{source_id}', string(source_id)) AS address",
-        f"map_filter({parameters}, (name, value) -> value IS NOT NULL) AS parameters",
+        f"map_concat(map('pageNo', string(page_no)), {filled_in}) AS parameters",
         "_form.month_param AS month_param",
-        "_form.title AS title_param",
+        "_form.template['title'] AS title_param",
     )
 
 

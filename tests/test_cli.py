@@ -1,5 +1,8 @@
+from functools import partial
+
 import pytest
 
+from filingmart import cli
 from filingmart.cli import MONTH_VARIABLE, SERVICE_KEY_VARIABLE, main
 from filingmart.model.feeds import LIFE_FINANCE, LIFE_GENERAL
 from filingmart.model.tables import MART
@@ -47,3 +50,15 @@ def test_a_nights_commands_lead_from_pages_to_mart(spark, warehouse, run, tmp_pa
 def test_fetching_without_a_key_fails_clearly(run, monkeypatch):
     monkeypatch.delenv(SERVICE_KEY_VARIABLE, raising=False)
     assert "service_key" in run("fetch", "--endpoint", "https://statistics.invalid", status=1)
+
+
+def test_a_fetch_that_gets_no_answer_fails(run, tmp_path, monkeypatch):
+    # The key is made up for this test.
+    monkeypatch.setenv(SERVICE_KEY_VARIABLE, "made-up-key")
+    monkeypatch.setattr(cli, "ServiceSettings", partial(cli.ServiceSettings, retry_pauses=(), connections=1))
+    assert "11 fetches ended" in run("fetch", "--endpoint", tmp_path.as_uri(), "--month", "202401", status=1)
+
+
+@pytest.mark.parametrize("command", [["quality-gate"], ["build-mart"], ["refresh-months"], ["inspect", "fetch_log"]])
+def test_a_mistyped_warehouse_is_refused(run, command):
+    assert "error: " in run(*command, status=1)

@@ -33,19 +33,17 @@ def grouped(data_dir, sql):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
-    lines = grouped(
+    exact = query_duckdb(
         data_dir,
-        f"""SELECT scope, period, [company_name, account_code] FROM {dated(both_sectors("finance"))},
-            unnest([sector, 'all']) AS scopes(scope), unnest([ym, ym[1:4], 'all']) AS periods(period)
-            WHERE company_name IS NOT NULL AND account_code IS NOT NULL""",
+        f"""SELECT scope, period, count(*) AS size, count(DISTINCT company_name) AS companies,
+                   count(DISTINCT (company_name, account_code)) AS lines
+            FROM {dated(both_sectors("finance"))},
+                 unnest([sector, 'all']) AS scopes(scope), unnest([ym, ym[1:4], 'all']) AS periods(period)
+            WHERE company_name IS NOT NULL AND account_code IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )
-    estimates = approx_distinct_rollup(spark, data_dir).collect()
-    assert sorted(row[:2] for row in estimates) == sorted(lines)
-    for row in estimates:
-        pairs = lines[row[:2]]
-        assert row.row_count == len(pairs)
-        assert row.company_estimate == pytest.approx(len({name for name, _ in pairs}), rel=0.05, abs=2)
-        assert row.line_estimate == pytest.approx(len(set(map(tuple, pairs))), rel=0.05, abs=2)
+    for row, true in zip(sorted(approx_distinct_rollup(spark, data_dir).collect()), exact.to_pylist(), strict=True):
+        assert row[:3] == (true["scope"], true["period"], true["size"])
+        assert row[3:] == pytest.approx((true["companies"], true["lines"]), rel=0.05, abs=2)
 
 
 def test_quantiles_are_real_amounts_close_to_their_rank(spark, data_dir):

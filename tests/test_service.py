@@ -1,6 +1,7 @@
 """The statistics service, reached through stand-in transports. Its address and key are made up for these tests."""
 
 import json
+from dataclasses import replace
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -29,15 +30,16 @@ def test_endpoint_and_key_are_required(endpoint, key, lacking):
 def test_requests_carry_the_month_under_each_feeds_own_parameter(spark):
     settings = ServiceSettings(SETTINGS.endpoint, KEY, {"auto_victim": "https://other.invalid/victims"})
     wanted = frame(spark, FEED_PAGES, [raw_page(None, AUTO_VICTIM), raw_page(None, page_no=2, source_id=7)])
-    motor, life = page_requests(wanted, [AUTO_VICTIM, LIFE_KPI], settings).orderBy("dataset").collect()
+    victims = replace(AUTO_VICTIM, extra_params=(("until", "{bas_ym}31"),))
+    motor, life = page_requests(wanted, [victims, LIFE_KPI], settings).orderBy("dataset").collect()
     common = {"numOfRows": "500", "resultType": "json"}
-    assert motor.parameters == {**common, "pageNo": "1", "likeAtmbAcdnCnlsYm": "202401"}
+    assert motor.parameters == {**common, "pageNo": "1", "likeAtmbAcdnCnlsYm": "202401", "until": "20240131"}
     assert life.parameters == {**common, "pageNo": "2", "basYm": "202401", "title": LIFE_KPI.title}
     assert motor.address == "https://other.invalid/victims"
     assert life.address == f"https://host-7.invalid/api/{LIFE_KPI.operation}"
 
 
-def test_the_client_retries_and_gives_up_without_quoting_the_key():
+def test_the_client_retries_and_gives_up_without_quoting_the_key(caplog):
     outcomes = [TimeoutError(), f"echo {KEY}", OSError(KEY), ValueError(KEY)]
 
     def transport(_url, _timeout):
@@ -48,7 +50,8 @@ def test_the_client_retries_and_gives_up_without_quoting_the_key():
 
     client = http.Client(KEY, 1, (0,), transport)
     assert [client.get("https://a.invalid", {}) for _ in range(2)] == [f"echo {http.REDACTED}", None]
-    assert KEY not in repr(client) + repr(SETTINGS)
+    assert "TimeoutError" in caplog.text
+    assert KEY not in caplog.text + repr(client) + repr(SETTINGS)
 
 
 def test_the_default_transport_reads_utf8(tmp_path):

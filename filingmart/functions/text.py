@@ -23,6 +23,6 @@ def name_key(name: Column) -> Column:
     return F.translate(F.replace(compact, F.lit(LEGAL_FORM)), _UPPER_CASE, _UPPER_CASE.lower())
 
 
-def decode(key: Column, values: Mapping[str, Any], value_type: str = "string") -> Column:
-    """Look ``key`` up in a small mapping that becomes one constant of the plan. Unknown keys give null."""
+def decode(key: Column, values: Mapping[Any, Any], value_type: str = "string") -> Column:
+    """Look a text ``key`` up in a small mapping that becomes one constant of the plan. Unknown keys give null."""
     return F.try_element_at(F.from_json(F.lit(json.dumps(values)), f"map<string,{value_type}>"), key)

@@ -18,7 +18,7 @@ def insert_absent(table: Table, rows: DataFrame, months: Collection[str] | None
     if table.is_empty:
         return table.append(rows)
     key = table.spec.key
-    return table.append(lacking_key(rows, table.read(_touched(table, rows, key, months)), key))
+    return table.append(_not_stored(rows, table.read(_touched(table, rows, key, months)), key))
 
 
 def replace_keys(
@@ -39,7 +39,7 @@ def replace_keys(
     replaced = rows if replaced is None else replaced
     months = _touched(table, replaced, key, months)
     kept = lookup(table.read(months), replaced.select(*key), key, "left_anti")
-    return table.replace(union_all([kept, table.stamp(rows)]), months)
+    return table.replace(union_all([table.stamp(rows), kept]), months)
 
 
 def upsert(table: Table, rows: DataFrame, values: Sequence[str]) -> tuple[Table, DataFrame]:
@@ -53,11 +53,16 @@ def upsert(table: Table, rows: DataFrame, values: Sequence[str]) -> tuple[Table,
     stored = table.read(months)
     paired = lookup(stored, rows.select(*key, F.struct(*values).alias("_new")), key)
     updated = paired.withColumns({name: F.expr(f"if(_new IS NULL, `{name}`, _new.`{name}`)") for name in values})
-    inserted = table.stamp(lacking_key(rows, stored, key))
+    inserted = table.stamp(_not_stored(rows, stored, key))
     matches = paired.where("_new IS NOT NULL").select(
         table.spec.id_column, (F.col("_new") != F.struct(*values)).alias("changed")
     )
-    return table.replace(union_all([updated.drop("_new"), inserted]), months), matches
+    return table.replace(union_all([inserted, updated.drop("_new")]), months), matches
+
+
+def _not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Narrow the stored keys to the incoming ones first, so that a small change never shuffles a large table."""
+    return lacking_key(rows, lookup(stored, rows.select(*key), key, "left_semi"), key)
 
 
 def _touched(

@@ -1,11 +1,12 @@
 """Not-null, unique-key, width and foreign-key checks for any tables. Parquet enforces none of them by itself."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingmart.functions.text import decode
 from filingmart.model.specs import QualityRule, TableSpec
 from filingmart.operators.joins import lookup, union_all
 
@@ -27,28 +28,28 @@ def null_counts(checks: Checks) -> DataFrame:
     Only rows with a null are asked for, so Parquet's own null counts let the scan skip every clean row group.
     """
     _refuse_unknown_columns(checks)
-    columns = [(rule.table_name, name) for rule in checks for name in rule.required]
-    findings = union_all(
-        rows.where(lacks_required(rule)).selectExpr(
-            f"'{rule.table_name}' AS table_name", f"explode({null_column_names(rule)}) AS column_name"
-        )
-        for rule, rows in checks.items()
-        if rule.required
-    )
-    return _counted(findings, columns, "null_count")
+    subjects: list[tuple[str, str]] = []
+    findings = []
+    for rule, rows in checks.items():
+        nulls = []
+        for name in rule.required:
+            if (rule.table_name, name) not in subjects:
+                nulls.append(f"if(`{name}` IS NULL, {len(subjects)}, NULL)")
+                subjects.append((rule.table_name, name))
+        if nulls:
+            findings.append(rows.where(lacks_required(rule)).selectExpr(f"explode(array({', '.join(nulls)})) subject"))
+    return _counted(union_all(findings).dropna(), subjects).toDF("table_name", "column_name", "null_count")
 
 
 def duplicate_counts(checks: Checks) -> DataFrame:
     """``table_name``, ``column_names`` and ``duplicate_groups``, the number of keys that several rows hold."""
     _refuse_unknown_columns(checks)
-    labels = {rule: (rule.table_name, ",".join(rule.key)) for rule in checks if rule.key}
+    subjects = {(rule.table_name, ",".join(rule.key)): rule for rule in checks if rule.key}
     keys = union_all(
-        checks[rule].selectExpr(f"{number} AS rule_no", *key_slots(checks[rule], rule.key))
-        for number, rule in enumerate(labels)
+        checks[rule].selectExpr(f"{number} AS subject", *key_slots(checks[rule], rule.key))
+        for number, rule in enumerate(subjects.values())
     )
-    label = f"{_literal_rows(labels.values())}[rule_no]"
-    findings = repeated_keys(keys, keys.columns).selectExpr(f"{label}[0] AS table_name", f"{label}[1] AS column_names")
-    return _counted(findings, labels.values(), "duplicate_groups")
+    return _counted(repeated_keys(keys, keys.columns), subjects).toDF("table_name", "column_names", "duplicate_groups")
 
 
 def key_slots(rows: DataFrame, key: Sequence[str]) -> list[str]:
@@ -122,15 +123,12 @@ def quarantined(spec: TableSpec, rows: DataFrame, reason: str) -> DataFrame:
     return rows.selectExpr(f"'{spec.name}' AS table_name", f"{reason} AS reason", "*")
 
 
-def _literal_rows(rows: Iterable[tuple[str, str]]) -> str:
-    return f"array({', '.join(f'array{row!r}' for row in rows)})"
-
-
-def _counted(findings: DataFrame, subjects: Iterable[tuple[str, str]], name: str) -> DataFrame:
-    """Count findings by their two columns, with a zero for each of the ``subjects`` that has none."""
-    zeros = findings.sparkSession.sql(f"SELECT col[0], col[1], 0 FROM explode({_literal_rows(subjects)})")
-    tallies = findings.selectExpr("*", "1 AS found").union(zeros)
-    return tallies.groupBy(findings.columns).agg(F.sum("found").alias(name))
+def _counted(findings: DataFrame, subjects: Collection[tuple[str, str]]) -> DataFrame:
+    """Each of the ``subjects`` with the number of findings, zero included, whose ``subject`` is its position."""
+    zeros = findings.sparkSession.range(len(subjects), numPartitions=1).selectExpr("int(id)", "0")
+    counts = findings.selectExpr("subject", "1 AS found").union(zeros).groupBy("subject").agg(F.sum("found").alias("n"))
+    label = decode(F.expr("string(subject)"), dict(enumerate(subjects)), "array<string>")
+    return counts.select(label[0], label[1], "n")
 
 
 def _refuse_unknown_columns(checks: Checks) -> None:

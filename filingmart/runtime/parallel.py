@@ -37,8 +37,8 @@ def for_each(
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of costly rows out evenly if it has too few splits to balance itself. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(cores) if splits < 2 * cores else scan
 
 
 def compact(scan: DataFrame, row_count: int, rows_per_task: int = 100_000) -> DataFrame:

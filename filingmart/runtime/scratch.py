@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from filingmart.runtime.files import TemporaryFolder
+from filingmart.runtime.session import is_local
 
 _staged_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -25,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="filingmart-"))
     return context.getCheckpointDir()

@@ -16,17 +16,17 @@ from filingmart.operators.joins import union_all
 from filingmart.runtime.files import Folder, TemporaryFolder
 from filingmart.runtime.parallel import for_each
 from filingmart.runtime.scratch import scratch_scope, shared_root
-from filingmart.runtime.session import session_defaults
+from filingmart.runtime.session import is_local, session_defaults
 from filingmart.sources.warehouse import Warehouse, no_rows
 
-# A batch is limited to this much Parquet per core, so that a long backlog is worked off in steps.
-_BATCH_BYTES_PER_CORE = 1 << 30
+# A batch is limited to this much Parquet per shuffle partition, so that a long backlog is worked off in steps.
+_BATCH_BYTES_PER_PARTITION = 256 << 20
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arrivals(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     """The stream of a table's rows in an inbox, read against the table's declared schema."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = _BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     reader = spark.readStream.schema(spec.ddl).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     # By default, a file would be skipped if it were a week older than the newest one seen.
     return reader.option("maxFileAge", "36500d").parquet(f"{inbox}/{spec.name}")
@@ -45,10 +45,12 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[
             handle(no_rows(spark, batch.schema).union(batch), batch_no)
 
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if is_local(spark):
+        # Each partition is a state store of its own, and one machine gains nothing from two hundred of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy).trigger(availableNow=True)
     with session_defaults(spark, defaults):
         query = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()

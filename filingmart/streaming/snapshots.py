@@ -89,6 +89,6 @@ def _merged_log(logged: DataFrame, fetches: Fetches) -> DataFrame:
 
 
 def _superseded_by(rows: DataFrame, current: DataFrame) -> DataFrame:
-    rivals = lookup(rows, current.selectExpr(*FEED_MONTH_KEY, "run_at AS rival_run"), FEED_MONTH_KEY)
+    rivals = lookup(rows, current.groupBy(*FEED_MONTH_KEY).agg(F.max("run_at").alias("rival_run")), FEED_MONTH_KEY)
     status = F.expr("if(status = 'current' AND rival_run > run_at, 'superseded', status)")
     return rivals.withColumn("status", status).drop("rival_run")

@@ -112,6 +112,16 @@ def test_a_key_held_three_times_is_one_violation_and_empty_text_is_not_null(spar
         enforce(checks)
 
 
+def test_rules_that_overlap_count_each_violation_once(spark):
+    rows = rows_of(spark, "a string, b string", [(None, "x"), ("y", "x")])
+    rules = [QualityRule("t", ("a",), ("b",)), QualityRule("t", ("a", "b"), ("b",))]
+    assert bag(rule_violations(dict.fromkeys(rules, rows)), "check_name", "column_names", "violations") == {
+        ("not_null", "a", 1): 1,
+        ("not_null", "b", 0): 1,
+        ("unique", "b", 1): 1,
+    }
+
+
 def test_a_rule_with_an_unknown_column_is_refused(spark):
     with pytest.raises(ValueError, match="unknown columns: ID, name"):
         rule_violations({QualityRule("t", required=("name",), key=("ID",)): spark.range(1)})

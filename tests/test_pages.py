@@ -1,14 +1,17 @@
 """Envelopes, paging and acceptance. The damaged payloads are made up for these tests."""
 
+import json
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from filingmart.model.feeds import AUTO_VICTIM, LIFE_KPI, NONLIFE_KPI
 from filingmart.model.specs import Feed, decimal, derived, integer, text
 from filingmart.model.tables import FEED_PAGES
 from filingmart.sources.fetches import Standing, read_fetches
+from filingmart.sources.items import all_fields
 from filingmart.sources.page_files import read_page_files, write_page_files
 from filingmart.sources.pages import COUNTED_ITEM, TEXT_ITEM, TYPED_ITEM, parse_pages
 from tests.support import RUN_AT, bag, envelope, frame, kpi, page, raw_page
@@ -56,6 +59,37 @@ def test_irregular_pages_are_read_and_malformed_ones_are_broken(spark, item_type
     assert [(payload, counts[no]) for no, (payload, _) in enumerate(ITEM_COUNTS)] == ITEM_COUNTS
 
 
+def items_by_plain_reading(payload):
+    """The items of a page as Python's JSON parser sees them, numbers and booleans as written."""
+    try:
+        tables = json.loads(payload, parse_int=str, parse_float=str)["response"]["body"]["tableList"]
+        chosen = next(one for one in tables if isinstance(one, dict) and one.get("title") == LIFE_KPI.title)
+        items = chosen.get("items", {}).get("item", [])
+        int(chosen.get("totalCount", "0"), 10)
+    except (ValueError, KeyError, TypeError, AttributeError, StopIteration):
+        return BROKEN
+    items = [items] if isinstance(items, dict) else items
+    if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+        return BROKEN
+    return [{key: "true" if value is True else value for key, value in item.items()} for item in items]
+
+
+def test_every_small_corruption_of_a_page_is_read_like_plain_json(spark):
+    items = [{"aa": ':0,"', "bb": 10.5}, {"cc": True}]
+    listed = envelope({"title": "other"}, table(totalCount=12, items={"item": items}))
+    lone = envelope(table(totalCount=1, items={"item": {"aa": 0, "bb": None}}))
+    payloads = [
+        text[:at] + inserted + text[at + removed :]
+        for text in (listed, lone)
+        for at in range(len(text) + 1)
+        for inserted in ["", *'{}[]",:\\0-.e \n']
+        for removed in (0, 1)
+    ]
+    pages = frame(spark, FEED_PAGES, [raw_page(payload, page_no=no) for no, payload in enumerate(payloads)])
+    read = dict(parse_pages(pages, [LIFE_KPI]).select("page_no", F.transform("items", all_fields)).collect())
+    assert [payload for no, payload in enumerate(payloads) if read[no] != items_by_plain_reading(payload)] == []
+
+
 def test_a_fetch_ends_at_its_total_or_at_the_first_page_that_fails(spark):
     def pages(source_id, total, sizes):
         for page_no, size in sizes.items():

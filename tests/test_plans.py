@@ -1,14 +1,19 @@
 """The properties of the query plans that the jobs depend on at scale."""
 
 import re
+from pathlib import Path
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from filingmart.functions.dates import FIRST_DAY, LAST_DAY
 from filingmart.model.feeds import FEEDS, LIFE_FINANCE
 from filingmart.model.tables import FEED_PAGES
 from filingmart.operators.joins import lookup
 from filingmart.operators.sampling import sample_per_stratum
+from filingmart.plans.exports import export_accounts
 from filingmart.plans.mart import MART_FACTS, monthly_summary
 from filingmart.quality.gate import quality_duplicates, quality_nulls
 from filingmart.quality.profile import column_profile
@@ -18,7 +23,7 @@ from filingmart.reports.solvency import solvency_as_of
 from filingmart.runtime.session import session_defaults
 from filingmart.sources.items import clean_items
 from filingmart.sources.pages import parse_pages
-from filingmart.sources.stored import read_table, read_tables
+from filingmart.sources.stored import read_sectors, read_table, read_tables
 from tests.support import plan_of
 
 
@@ -76,3 +81,13 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
         joined = lookup(rows, rows.groupBy("key").agg(F.count("*").alias("size")), ["key"])
         assert len(joined.collect()) == 40_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_table_files_are_in_month_order_and_extract_files_in_row_order(spark, awkward_dir, warehouse, tmp_path):
+    table = warehouse.table(LIFE_FINANCE.table).replace(read_table(spark, awkward_dir, LIFE_FINANCE.table))
+    export_accounts(read_sectors(spark, awkward_dir, "finance"), str(tmp_path / "csv"), FIRST_DAY, LAST_DAY, ["총자산"])
+    months = [pq.ParquetFile(path).read(["_month"])[0].to_pylist() for path in Path(table.path).rglob("*.parquet")]
+    row_numbers = [list(pd.read_csv(path).row_no) for path in tmp_path.glob("csv/year=*/*.csv")]
+    for files in (months, row_numbers):
+        assert len(files) > 1
+        assert all(values == sorted(values) for values in files)

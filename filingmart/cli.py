@@ -152,6 +152,12 @@ def _inspect(warehouse: Warehouse, options: Options) -> None:
         end(rows, order, options.rows).show(options.rows, truncate=False)
 
 
+def _sql(warehouse: Warehouse, options: Options) -> None:
+    """Run a Spark SQL query over the warehouse's tables."""
+    warehouse.create_views()
+    warehouse.spark.sql(options.query).show(options.rows, truncate=False)
+
+
 def _extract(warehouse: Warehouse, options: Options) -> None:
     """Export balance-sheet accounts as CSV files."""
     finance = stack_sectors(_stored(warehouse, [LIFE_FINANCE.table, NONLIFE_FINANCE.table]))
@@ -205,6 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     inspect.add_argument("table")
     inspect.add_argument("--order-by", nargs="+", help="by default the first column")
     inspect.add_argument("--rows", type=int, default=5, help="how many rows to show at each end")
+    sql = command("sql", _sql)
+    sql.add_argument("query")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
     extract = command("extract", _extract, days)
     extract.add_argument("--output", required=True, help="a folder that does not exist yet")
     extract.add_argument("--accounts", nargs="+", default=HEADLINE_ACCOUNTS, help="account names")

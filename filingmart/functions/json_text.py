@@ -26,8 +26,9 @@ def mark_bare_values(payload: Column) -> Column:
 
 
 def as_written(value: Column) -> Column:
-    """The text of a value read from a marked payload."""
-    return F.ltrim(value, F.lit(BARE_MARK))
+    """The text of a value read from a marked payload. An array or object comes back as compact JSON."""
+    unmarked = F.regexp_replace(value, f'^{BARE_MARK}|"{BARE_MARK}([^"]*)"', "$1")
+    return F.when(value.contains(BARE_MARK), unmarked).otherwise(value)
 
 
 def as_free_text(value: Column) -> Column:

@@ -91,6 +91,14 @@ class Warehouse:
         """The present rows of several tables."""
         return for_each(self.spark, specs, lambda spec: self.read(spec, months))
 
+    def create_views(self) -> list[str]:
+        """Offer the present version of every table to ``spark.sql`` under its own name, and return the names."""
+        root = Folder(self.spark, self.root)
+        names = [name for name in root.names() if root.has(f"{name}/versions/{_version_file(1)}")]
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
+
 
 @dataclass(frozen=True)
 class Table:

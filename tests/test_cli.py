@@ -39,6 +39,7 @@ def test_a_nights_commands_lead_from_pages_to_mart(spark, warehouse, run, tmp_pa
     assert bag(company_growth(spark, warehouse.root), "total_asset") == {7: 1}
     assert "dim_insurance_company: 1 rows" in run("merge-dimensions")
     assert "20310101" in run("inspect", "dim_date")
+    assert "2024-01-31" in run("sql", "SELECT full_date FROM mart_monthly_summary JOIN dim_date USING (date_key)")
     assert "1 rows written" in run("extract", "--output", str(tmp_path / "csv"))
     assert next((tmp_path / "csv" / "year=2024").glob("*.csv")).read_text("utf-8").startswith("row_no,sector,id,")
 

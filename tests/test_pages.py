@@ -151,6 +151,7 @@ def test_widths_count_code_points(spark):
 def test_free_text_keeps_what_was_written_and_blanks_what_says_nothing(spark, as_lone_objects):
     cases = {"null": "", "0": "", "-0.00": "", "0e5": "", "false": "", '""': "", "true": "True"}
     cases |= {'"0"': "0", '"-"': "-", '"false"': "false", "100.0": "100.0", "1.50": "1.50", "1e3": "1e3"}
+    cases |= {nested: nested for nested in ('{"a":1.50,"b":true}', '[1,"x"]')}
     item = {"cpaqItemValCtt": "VALUE"}
     template = page(item if as_lone_objects else [item], 1, NONLIFE_KPI)["payload"]
     saved = [raw_page(template.replace('"VALUE"', value), NONLIFE_KPI, source_id=no) for no, value in enumerate(cases)]

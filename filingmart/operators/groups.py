@@ -15,7 +15,8 @@ from filingmart.operators.joins import lookup
 from filingmart.runtime.scratch import materialize, pin
 
 HOT_GROUP_ROWS_SETTING = "spark.filingmart.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 200_000
+# Below about this size, the extra shuffle and write of slicing take longer than the one slow task that they avoid.
+DEFAULT_HOT_GROUP_ROWS = 1_000_000
 
 # Every group outside the largest 10,000 has less than a ten-thousandth of the rows and is safe in a window.
 MOST_HOT_GROUPS = 10_000

@@ -4,25 +4,44 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingmart.functions.dates import month_index
-from filingmart.functions.numbers import parse_percentage
+from filingmart.functions.numbers import parse_percentage, share
 from filingmart.operators.temporal import as_of_month
 from filingmart.reports.companies import COMPANY, named_and_dated
 from filingmart.sources.stored import read_sectors
 
+AVAILABLE_CAPITAL_CODE = "K1"
+REQUIRED_CAPITAL_CODE = "K2"
 SOLVENCY_CODE = "K3"
 ADEQUATE_RATIO = 150
 
 
-def solvency_readings(kpis: DataFrame) -> DataFrame:
-    """Each company's ``solvency_ratio`` per month, from the last loaded row that holds a number."""
-    ratio = F.coalesce(F.col("kpi_amount").cast("double"), parse_percentage("kpi_value"))
+def kpi_readings(kpis: DataFrame, **codes: str) -> DataFrame:
+    """Per company and month, a column for each of the KPI ``codes``, from the last loaded row that holds a number."""
+    value = F.coalesce(F.col("kpi_amount").cast("double"), parse_percentage("kpi_value"))
     return (
-        named_and_dated(kpis.where(F.col("kpi_code") == SOLVENCY_CODE))
-        .withColumn("solvency_ratio", ratio)
-        .where("solvency_ratio IS NOT NULL")
+        named_and_dated(kpis.where(F.col("kpi_code").isin(*codes.values())))
+        .withColumn("value", value)
+        .where("value IS NOT NULL")
         .groupBy(*COMPANY, "ym")
-        .agg(F.max_by("solvency_ratio", "id").alias("solvency_ratio"))
+        .agg(*(F.expr(f"max_by(value, if(kpi_code = '{code}', id, NULL)) AS {name}") for name, code in codes.items()))
+    )
+
+
+def solvency_readings(kpis: DataFrame) -> DataFrame:
+    """Each company's ``solvency_ratio`` in each month for which it filed one."""
+    return kpi_readings(kpis, solvency_ratio=SOLVENCY_CODE)
+
+
+def solvency_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filed ratios that disagree with the filed capital. Life ratios are whole numbers, so a point is allowed."""
+    filed = kpi_readings(
+        read_sectors(spark, data_dir, "kpi"),
+        available_capital=AVAILABLE_CAPITAL_CODE,
+        required_capital=REQUIRED_CAPITAL_CODE,
+        solvency_ratio=SOLVENCY_CODE,
     )
+    expected = share(F.col("available_capital") * 100, "required_capital")
+    return filed.withColumn("expected_ratio", expected).where("abs(solvency_ratio - expected_ratio) > 1")
 
 
 def solvency_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,13 +105,26 @@ SELECT sector, id, date_key, company_name, account_code, amount, middle::DOUBLE
 FROM spread WHERE size >= 6 AND usual > 0 AND abs(amount - middle) > 10 * usual
 """
 
-SOLVENCY_READINGS_SQL = rf"""
-SELECT sector, company_name, ym, arg_max(ratio, id) AS solvency_ratio
+
+def _readings(code: str, name: str) -> str:
+    return rf"""
+SELECT sector, company_name, ym, arg_max(value, id) AS {name}
 FROM (
     SELECT *, regexp_replace(kpi_value, '[, %]', '', 'g') AS numeral,
-           CASE WHEN regexp_full_match(numeral, '-?[0-9]+(\.[0-9]+)?') THEN numeral::DOUBLE ELSE kpi_amount END AS ratio
-    FROM {dated(both_sectors("kpi"))} WHERE kpi_code = 'K3' AND company_name IS NOT NULL
-) WHERE ratio IS NOT NULL GROUP BY ALL
+           CASE WHEN regexp_full_match(numeral, '-?[0-9]+(\.[0-9]+)?') THEN numeral::DOUBLE ELSE kpi_amount END AS value
+    FROM {dated(both_sectors("kpi"))} WHERE kpi_code = '{code}' AND company_name IS NOT NULL
+) WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+
+SOLVENCY_READINGS_SQL = _readings("K3", "solvency_ratio")
+
+SOLVENCY_RATIO_CHECK_SQL = f"""
+SELECT *, 100 * available_capital / required_capital AS expected_ratio
+FROM ({_readings("K1", "available_capital")})
+JOIN ({_readings("K2", "required_capital")}) USING (sector, company_name, ym)
+JOIN ({SOLVENCY_READINGS_SQL}) USING (sector, company_name, ym)
+WHERE required_capital > 0 AND abs(solvency_ratio - expected_ratio) > 1
 """
 
 SOLVENCY_AS_OF_SQL = f"""

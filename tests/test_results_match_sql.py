@@ -95,6 +95,7 @@ SQL = {
     names.company_identity: reports_sql.COMPANY_IDENTITY_SQL,
     products.life_product_mix: reports_sql.LIFE_PRODUCT_MIX_SQL,
     products.nonlife_peer_ranking: reports_sql.NONLIFE_PEER_RANKING_SQL,
+    solvency.solvency_ratio_check: reports_sql.SOLVENCY_RATIO_CHECK_SQL,
     solvency.solvency_as_of: reports_sql.SOLVENCY_AS_OF_SQL,
     solvency.solvency_breach_spells: reports_sql.SOLVENCY_BREACH_SPELLS_SQL,
     pages.stream_page_landing: streaming_sql.STREAM_PAGE_LANDING_SQL,

@@ -108,9 +108,10 @@ def per_group(
     if at_most is not None and at_most <= limit:
         return calculate(rows, WholeGroups(keys))
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot = F.broadcast(pin(sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).limit(MOST_HOT_GROUPS)))
-    if hot.isEmpty():
+    largest = pin(sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).limit(MOST_HOT_GROUPS))
+    if largest.isEmpty():
         return calculate(rows, WholeGroups(keys))
+    hot = F.broadcast(largest)
     ordinary = calculate(lookup(rows, hot, keys, "left_anti"), WholeGroups(keys))
     return ordinary.unionByName(calculate(lookup(rows, hot, keys, "left_semi"), SlicedGroups(keys)))
 

@@ -77,6 +77,25 @@ def variant_keys(characters: np.ndarray, gaps: int, start: int = 0) -> Iterator[
                 yield head + tails
 
 
+def bounded_distance(left: np.ndarray, right: np.ndarray, bound: int) -> int:
+    """The Levenshtein distance, or ``bound`` + 1 if it is larger.
+
+    This is linear in the lines, whereas Spark's own function takes quadratic time even with a threshold.
+    """
+    shared = min(len(left), len(right))
+    differing = np.flatnonzero(left[:shared] != right[:shared])
+    if not len(differing):
+        return min(abs(len(left) - len(right)), bound + 1)
+    if not bound:
+        return 1
+    left, right = left[differing[0] :], right[differing[0] :]
+    return 1 + min(bounded_distance(left[i:], right[j:], bound - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
+
+
+def _code_points(line: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(line.as_py().encode("utf-32-le"), np.uint32)
+
+
 def _repeats(docs: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each repeat, the ``first`` place that it repeats, and their ``distance``."""
     if max_edits < 1:
@@ -126,7 +145,7 @@ def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = materialize(places.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("numbers")))
     picked = "transform(array(split(text, '\\n')), lines -> transform(numbers, n -> struct(n, lines[n])))[0]"
     found = lookup(texts, wanted, _DOCUMENT, "inner").select(*_DOCUMENT, F.inline(F.expr(picked)).alias("line_no", "line"))
-    return materialize(found.select(F.struct(*_DOCUMENT, "line_no").alias("place"), "line"))
+    return materialize(found.select(F.struct(*_DOCUMENT, "line_no").alias("place"), F.make_valid_utf8("line").alias("line")))
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -134,12 +153,17 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 
     The holders of a key differ only in its gaps, so the alphabet, not the corpus, bounds the size of a window.
     """
+
+    def distances(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([bounded_distance(*map(_code_points, pair), max_edits) for pair in zip(left, right)], pa.int32())
+
+    distance = F.arrow_udf(distances, "int").asNondeterministic()
     earliest = F.min("place").over(Window.partitionBy("key"))
     pairs = _variants(lines, max_edits).select("place", earliest.alias("first")).where("place != first").distinct()
     both = lookup(lookup(pairs, lines, ["place"], "inner"), lines.toDF("first", "first_line"), ["first"], "inner")
-    measured = both.select("place", "first", F.levenshtein("line", "first_line", max_edits).alias("distance"))
+    measured = both.select("place", "first", distance("line", "first_line").alias("distance"))
     match = F.min(F.struct("first", "distance")).alias("match")
-    return measured.where("distance >= 0").groupBy("place").agg(match).select("place", "match.*")
+    return measured.where(F.col("distance") <= max_edits).groupBy("place").agg(match).select("place", "match.*")
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -152,15 +176,14 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
                 yield pa.record_batch({"place": batch["place"].take(rows), "keys": keys})
 
     schema = StructType([lines.schema["place"], StructField("keys", ArrayType(LongType()))])
-    valid = lines.withColumn("line", F.make_valid_utf8("line"))
-    return valid.mapInArrow(emit, schema).select("place", F.explode("keys").alias("key"))
+    return lines.mapInArrow(emit, schema).select("place", F.explode("keys").alias("key"))
 
 
 def _key_batches(lines: pa.Array, max_edits: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
     """Gather portions of keys, and the row of each, until they are worth sending."""
     rows, portions, size = [], [], 0
     for row, line in enumerate(lines):
-        for keys in variant_keys(np.frombuffer(line.as_py().encode("utf-32-le"), np.uint32), max_edits):
+        for keys in variant_keys(_code_points(line), max_edits):
             rows.append(row)
             portions.append(keys)
             size += len(keys)

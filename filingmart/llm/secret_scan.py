@@ -78,19 +78,19 @@ def scan_secrets(
 
     A ledger row is complete in itself and may occur twice, so a run that is stopped at any point can be repeated.
     """
-    current = F.array(*(F.lit(rule.version) for rule in rules))
+    spark, current = versions.sparkSession, F.array(*(F.lit(rule.version) for rule in rules))
     text = F.coalesce("text", F.lit(""))
     contents = versions.select(F.struct(*keys).alias("key"), F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
     addresses = materialize(contents.drop("text"))
 
     blobs = addresses.groupBy("blob").agg(F.min("key").alias("key"))
-    seen = lookup(blobs, _gathered(read_ledger(versions.sparkSession, ledger_dir), "rules"), ["blob"])
+    seen = lookup(blobs, _gathered(read_ledger(spark, ledger_dir), "rules"), ["blob"])
     unseen = seen.withColumn("rules", F.coalesce(F.array_except(current, "rules"), current)).where("size(rules) > 0")
     pending, measured = materialize_measured(unseen, pairs=F.sum(F.size("rules")))
     if measured["pairs"]:
         _ledger_rows(lookup(contents, pending, ["key", "blob"], "inner"), rules).write.parquet(ledger_dir, "append")
 
-    known = _gathered(read_ledger(versions.sparkSession, ledger_dir).where("size(findings) > 0"), "findings")
+    known = _gathered(read_ledger(spark, ledger_dir), "findings")
     spans = _as_spans(F.coalesce("findings", F.array()), current, F.array(*(F.lit(rule.kind) for rule in rules)))
     found = lookup(addresses, known, ["blob"]).select("key.*", F.lower(F.hex("blob")).alias("blob"), spans.alias("spans"))
     return SecretScan(found, measured["pairs"] or 0)
@@ -104,7 +104,8 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 def _gathered(ledger: DataFrame, column: str) -> DataFrame:
     """Unite a list over the few scans of each blob."""
-    return ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list(column))).alias(column))
+    entries = ledger.select("blob", F.explode(column).alias("entry"))
+    return entries.groupBy("blob").agg(F.collect_set("entry").alias(column))
 
 
 def _ledger_rows(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:

@@ -24,7 +24,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives and read them back: each page's payload size and digest, and what it revisits."""
     files = write_archives(read_corpus_table(spark, data_dir, "pages"), new_folder(spark, "archives"))
     captures = read_archives(files, payloads=False).captures()
-    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms3g",
+        # Jobs this small end before the optimising compiler would pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

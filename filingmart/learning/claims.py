@@ -16,6 +16,7 @@ from filingmart.sources.warehouse import Warehouse
 
 FREQUENCY_MODEL = "model_claim_frequency"
 SEVERITY_MODEL = "model_claim_severity"
+COST_CAP = 20.0
 
 _FREQUENCY_TERMS = (("coverage",), ("ins_type", "coverage"), ("car_type",), ("season",))
 _SEVERITY_TERMS = (("coverage",), ("car_type",))
@@ -23,8 +24,6 @@ _SEVERITY_TERMS = (("coverage",), ("car_type",))
 # The number of claims at which a label's own experience counts half. Costs scatter more than counts.
 _FREQUENCY_CREDIBILITY = 10
 _SEVERITY_CREDIBILITY = 30
-# For training, a row's cost per claim is capped at this multiple of the median, which disarms figures in wrong units.
-_SEVERITY_CAP = 20
 # Costs drift with inflation, so a month counts half as much as the one this many months later.
 _HALF_LIFE_MONTHS = 12
 
@@ -63,15 +62,19 @@ def settled_losses(losses: DataFrame) -> DataFrame:
     return counted.withColumn("claims", F.expr("injury_cnt + death_cnt")).where("claims > 0")
 
 
-def train_severity(warehouse: Warehouse, losses: DataFrame) -> None:
-    """Fit and save the cost of an injury or repair claim and of a death or write-off, by coverage and vehicle model."""
+def train_severity(warehouse: Warehouse, losses: DataFrame, cost_cap: float = COST_CAP) -> None:
+    """Fit and save the cost of an injury or repair claim and of a death or write-off, by coverage and vehicle model.
+
+    For training, a row's cost per claim counts as at most ``cost_cap`` times the median, which disarms figures in wrong
+    units, and neither fitted cost falls below the median divided by it. Infinity turns both limits off.
+    """
     month = month_index(F.col("ym"))
     typical, latest = losses.select(F.expr("percentile_approx(loss_amount / claims, 0.5)"), F.max(month)).first()
     typical = typical or 1.0
     weight = F.pow(0.5, ((latest or 0) - month) / _HALF_LIFE_MONTHS)
     cells, moments = materialize_measured(
         losses.groupBy("coverage", "car_type", "ym", F.expr("death_cnt > 0 AS with_deaths")).agg(
-            F.sum(weight * F.least("loss_amount", F.col("claims") * (typical * _SEVERITY_CAP))).alias("actual"),
+            F.sum(weight * F.least("loss_amount", F.col("claims") * (typical * cost_cap))).alias("actual"),
             F.sum(weight * F.col("injury_cnt")).alias("injuries"),
             F.sum(weight * F.col("death_cnt")).alias("deaths"),
         ),
@@ -81,7 +84,7 @@ def train_severity(warehouse: Warehouse, losses: DataFrame) -> None:
             for right in ("injuries", "deaths", "actual")
         },
     )
-    costs = _claim_costs(moments, typical)
+    costs = _claim_costs(moments, typical, cost_cap)
     experience = cells.withColumn("expected", _baseline_cost("injuries", "deaths", costs))
     FactorModel.fit(experience, _SEVERITY_TERMS, _SEVERITY_CREDIBILITY * typical, costs).save(warehouse, SEVERITY_MODEL)
 
@@ -100,11 +103,13 @@ def claim_frequency_model(spark: SparkSession, data_dir: str, first_predicted: s
     return predict_claims(warehouse, cells.where(F.col("ym") >= first_predicted))
 
 
-def claim_severity_model(spark: SparkSession, data_dir: str, first_predicted: str = "202307") -> DataFrame:
+def claim_severity_model(
+    spark: SparkSession, data_dir: str, first_predicted: str = "202307", cost_cap: float = COST_CAP
+) -> DataFrame:
     """Learn claim costs from the months before ``first_predicted`` and predict the losses from then on."""
     warehouse = Warehouse.fresh(spark)
     losses = settled_losses(read_table(spark, data_dir, AUTO_LOSS.table))
-    train_severity(warehouse, losses.where(F.col("date_key") < first_predicted))
+    train_severity(warehouse, losses.where(F.col("date_key") < first_predicted), cost_cap)
     predicted = predict_losses(warehouse, losses.where(F.col("date_key") >= first_predicted))
     return predicted.select("id", "ym", "claims", "loss_amount", "predicted_loss")
 
@@ -113,12 +118,12 @@ def _with_season(cells: DataFrame) -> DataFrame:
     return cells.withColumn("season", F.substring("ym", 5, 2))
 
 
-def _claim_costs(moments: Mapping[str, float], typical: float) -> dict[str, float]:
+def _claim_costs(moments: Mapping[str, float], typical: float, cost_cap: float) -> dict[str, float]:
     """Weighted least squares for the two costs. One imagined typical claim of each kind keeps it solvable."""
     kinds = ("injuries", "deaths")
     gram = np.array([[moments[f"{left} {right}"] for right in kinds] for left in kinds]) + np.eye(2)
     target = np.array([moments[f"{kind} actual"] for kind in kinds]) + typical
-    injury_cost, death_cost = np.maximum(np.linalg.lstsq(gram, target)[0], typical / _SEVERITY_CAP)
+    injury_cost, death_cost = np.maximum(np.linalg.lstsq(gram, target)[0], typical / cost_cap)
     return {"injury_cost": float(injury_cost), "death_cost": float(death_cost)}
 
 

@@ -17,12 +17,6 @@ from filingmart.reports.motor import SEGMENT
 from filingmart.runtime.scratch import materialize
 from filingmart.sources.stored import read_table
 
-# A level is the median of this many known months.
-_LEVEL_MONTHS = 7
-# The part of last year's own drift that is expected to go on, and the most that a segment may drift in a year.
-_DRIFT_PERSISTENCE = 0.8
-_LARGEST_DRIFT = 1.5
-
 
 def monthly_premium(contracts: DataFrame) -> DataFrame:
     """Each segment's ``premium`` in each ``month`` (an index) for which it is known."""
@@ -32,8 +26,20 @@ def monthly_premium(contracts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_premium(premiums: DataFrame, first_ym: str, horizon: int = 6, fewest_months: int = 24) -> DataFrame:
-    """``forecast_premium`` for ``horizon`` months from ``first_ym``, for the segments with enough earlier months."""
+def forecast_premium(
+    premiums: DataFrame,
+    first_ym: str,
+    horizon: int = 6,
+    fewest_months: int = 24,
+    level_months: int = 7,
+    drift_persistence: float = 0.8,
+    largest_drift: float = 1.5,
+) -> DataFrame:
+    """``forecast_premium`` for ``horizon`` months from ``first_ym``, for segments with ``fewest_months`` before that.
+
+    A segment's level is the median of its last ``level_months`` known months. Its own drift over the last year counts
+    as at most the factor ``largest_drift`` either way, and the part ``drift_persistence`` of it is expected to go on.
+    """
     first = int(first_ym[:4]) * 12 + int(first_ym[4:]) - 1
     segment = Window.partitionBy(*SEGMENT)
     history = (
@@ -50,7 +56,7 @@ def forecast_premium(premiums: DataFrame, first_ym: str, horizon: int = 6, fewes
     index = _market_index(history, first + horizon)
     market = F.coalesce(decode(F.expr("string(month)"), index, "double"), F.lit(1.0))
 
-    lately, year_before = f"recency <= {_LEVEL_MONTHS}", f"recency - 12 BETWEEN 1 AND {_LEVEL_MONTHS}"
+    lately, year_before = f"recency <= {level_months}", f"recency - 12 BETWEEN 1 AND {level_months}"
     levels = (
         history.withColumn("adjusted", F.col("premium") / market)
         .groupBy(*SEGMENT)
@@ -60,8 +66,9 @@ def forecast_premium(premiums: DataFrame, first_ym: str, horizon: int = 6, fewes
             F.expr(f"median(if({year_before}, adjusted, NULL)) AS old_level"),
         )
     )
-    drift = f"greatest(least(if(old_level > 0, level / old_level, 1d), {_LARGEST_DRIFT}d), 1 / {_LARGEST_DRIFT}d)"
-    own_path = F.expr(f"level * pow({drift}, {_DRIFT_PERSISTENCE}d * (month - level_month) / 12)")
+    measured = F.expr("if(old_level > 0, level / old_level, 1d)")
+    drift = F.greatest(F.least(measured, F.lit(largest_drift)), F.lit(1 / largest_drift))
+    own_path = F.col("level") * F.pow(drift, drift_persistence * F.expr("(month - level_month) / 12"))
     future = levels.withColumn("month", F.explode(F.lit(list(range(first, first + horizon)))))
     return future.select(*SEGMENT, "month", (own_path * market).alias("forecast_premium"))
 

@@ -1,5 +1,8 @@
 """Early warning that an adequately capitalised insurer is about to fall short."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,21 +17,20 @@ from filingmart.sources.stored import read_sectors
 HORIZON_MONTHS = 3
 
 # Two imagined cases, a breach on the threshold and none far above it, keep the fit defined with few or one-sided cases.
-_PRIOR_CASES = """inline(array(
-    struct(array(0d, 0d, 0d) AS signals, true AS breached),
-    struct(array(1d, 1d, 0d) AS signals, false AS breached)
-))"""
+PRIOR_CASES = (((0.0, 0.0, 0.0), True), ((1.0, 1.0, 0.0), False))
 
 
-def warning_cases(readings: DataFrame) -> DataFrame:
+def warning_cases(readings: DataFrame, headroom_range: tuple[float, float] = (0.5, math.e)) -> DataFrame:
     """The adequate readings, with ``signals`` from their past and whether they were ``breached`` three months later.
 
-    The signals are the headroom above the threshold now, and its mean and spread over the last year. Headroom is
-    capped, so that a ratio filed in the wrong unit does not dominate. ``breached`` is null while it is unknown.
+    The signals are the log of the headroom now, and its mean and spread over the last year. Headroom is the ratio as a
+    multiple of the threshold, held within ``headroom_range`` so that one filed in the wrong unit does not dominate.
+    ``breached`` is null while it is unknown.
     """
+    lowest, highest = map(F.lit, headroom_range)
     history = Window.partitionBy(*COMPANY).orderBy("month")
     past_year, horizon = history.rangeBetween(-11, 0), history.rangeBetween(HORIZON_MONTHS, HORIZON_MONTHS)
-    headroom = F.expr(f"least(ln(greatest(solvency_ratio / {ADEQUATE_RATIO}, 0.5d)), 1d)")
+    headroom = F.ln(F.least(F.greatest(F.col("solvency_ratio") / ADEQUATE_RATIO, lowest), highest))
     signals = F.array("headroom", F.avg("headroom").over(past_year), F.stddev_pop("headroom").over(past_year))
     return (
         readings.withColumns({"month": month_index(F.col("ym")), "headroom": headroom})
@@ -41,10 +43,16 @@ def warning_cases(readings: DataFrame) -> DataFrame:
     )
 
 
-def train_warning_model(cases: DataFrame, model_dir: str) -> None:
-    """Fit a logistic regression to cases with a known outcome and save it to the new folder ``model_dir``."""
-    prior = cases.sparkSession.range(0, 1, numPartitions=1).selectExpr(_PRIOR_CASES)
-    examples = cases.select("signals", "breached").union(prior)
+def train_warning_model(
+    cases: DataFrame, model_dir: str, prior_cases: Sequence[tuple[Sequence[float], bool]] = PRIOR_CASES
+) -> None:
+    """Fit a logistic regression to cases with a known outcome and save it to the new folder ``model_dir``.
+
+    ``prior_cases`` are pairs of signals and outcome that are added to them.
+    """
+    examples = cases.select("signals", "breached")
+    for signals, breached in prior_cases:
+        examples = examples.union(cases.sparkSession.range(0, 1, 1, 1).select(F.lit(list(signals)), F.lit(breached)))
     labelled = examples.select(array_to_vector("signals").alias("features"), F.expr("double(breached) AS label"))
     LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled).save(model_dir)
 

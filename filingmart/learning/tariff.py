@@ -1,34 +1,49 @@
 """A multiplicative motor tariff by the method of marginal totals (Bailey, 1963).
 
 The factors are such that, for every level of every rating dimension, the fitted premium adds up to the actual premium.
+They minimise the Poisson deviance, which is done by L-BFGS in the vector-free form of Chen et al., "Large-scale L-BFGS
+using MapReduce" (2014): factors and their recent steps stay in a table with a row per level, and only a small matrix of
+inner products is fetched. Any dimension may therefore have any number of levels.
 """
 
-from collections.abc import Mapping, Sequence
-from math import prod
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart.learning.newton import solve_narrow_factors
 from filingmart.model.feeds import AUTO_CONTRACT
-from filingmart.operators.joins import lookup, union_all
-from filingmart.runtime.scratch import materialize, materialize_measured
+from filingmart.operators.joins import lookup
+from filingmart.runtime.scratch import Passes, materialize, materialize_measured
 from filingmart.sources.stored import read_table
 from filingmart.sources.warehouse import Warehouse
 
 TARIFF_FACTORS = "model_tariff_factors"
 RATING_DIMENSIONS = ("sex", "age_group", "car_type")
 
-# Newton's method is used while all dimensions but the last have this few levels, and this few combinations of them.
-_MOST_NARROW_LEVELS = 400
-_MOST_NARROW_COMBINATIONS = 40_000
+_LEVEL = ("dimension", "level")
+_REMEMBERED_STEPS = 20
+# No log factor moves further than this in a step, and a step that fails is shortened until it moves less than that.
+_LONGEST_STEP = 4
+_SHORTEST_STEP = 1e-12
 
 
 class UnbalancedTariff(ArithmeticError):
     """The fitted premium does not reproduce the actual totals."""
 
 
+@dataclass(frozen=True)
+class _Point:
+    """The ``levels`` with their log factors, gaps and last steps, and how well those factors do."""
+
+    levels: DataFrame
+    deviance: float
+    imbalance: float
+    slope: float
+
+
 def rating_cells(contracts: DataFrame, dimensions: Sequence[str] = RATING_DIMENSIONS) -> DataFrame:
     """``vehicles`` and ``premium`` per combination of the dimensions, from the rows where both are positive."""
     rated = contracts.dropna(subset=list(dimensions)).where("join_cnt > 0 AND elapsed_premium > 0")
@@ -42,32 +57,34 @@ def balance_tariff(
     cells: DataFrame,
     dimensions: Sequence[str] = RATING_DIMENSIONS,
     tolerance: float = 1e-6,
-    most_passes: int = 200,
-    most_narrow_levels: int = _MOST_NARROW_LEVELS,
+    patience: int = 50,
 ) -> DataFrame:
     """Add each cell's ``fitted_premium``, its vehicles times a factor per dimension, and save the factors.
 
-    The dimension with the most levels should come last. Raises :class:`UnbalancedTariff` unless every level's fitted
-    total is within the relative ``tolerance``.
+    The dimension with the most levels should come last, since it is balanced exactly in every pass. The fit goes on
+    until every level's total is within the relative ``tolerance``. It raises :class:`UnbalancedTariff` if no step
+    helps any more, or if ``patience`` steps in a row improve on neither the deviance nor the largest gap.
     """
-    cells = materialize(cells)
-    *narrow, wide = dimensions
-    levels = {name: [row[0] for row in cells.select(name).distinct().take(most_narrow_levels + 1)] for name in narrow}
-    counts = [len(labels) for labels in levels.values()]
-    if 0 < sum(counts) <= most_narrow_levels and prod(counts) <= _MOST_NARROW_COMBINATIONS:
-        factors = _fit_by_newton(cells, wide, levels, tolerance / 2, most_passes)
-    else:
-        factors = _fit_by_turns(cells, dimensions, tolerance / 2, most_passes)
-    fitted = _with_fitted_premium(cells, factors)
-    if not (imbalance := _imbalance(fitted, dimensions)) <= tolerance:
-        raise UnbalancedTariff(f"a premium total is still off by {imbalance:.2g} after {most_passes} passes")
-    warehouse.table(TARIFF_FACTORS).replace(
-        union_all(
-            table.selectExpr(f"'{name}' AS dimension", f"{name} AS level", f"{name}_factor AS factor")
-            for name, table in factors.items()
-        )
-    )
-    return fitted.select(*cells.columns, "fitted_premium")
+    cells, passes = materialize(cells), Passes()
+    start = _by_level(cells, dimensions).select(*_LEVEL).distinct()
+    at_rest = start.selectExpr("*", "0d AS log_factor", "0d AS gap", "0d AS move", "array() AS steps", "array() AS changes")
+    point = _evaluate(cells, dimensions, at_rest, remembered=0)
+    for name in dimensions[:-1]:
+        alone = F.when(F.col("dimension") == name, -F.col("log_ratio")).otherwise(0.0)
+        if tolerance / 2 < point.imbalance < math.inf:
+            point = _evaluate(cells, dimensions, point.levels.withColumn("move", alone), remembered=0)
+
+    best_deviance, best_imbalance, idle = math.inf, math.inf, 0
+    while point.imbalance > tolerance / 2:
+        idle = 0 if point.deviance < best_deviance or point.imbalance < best_imbalance else idle + 1
+        best_deviance, best_imbalance = min(best_deviance, point.deviance), min(best_imbalance, point.imbalance)
+        with passes.next():
+            moved = _step(cells, dimensions, point) if idle < patience and point.imbalance < math.inf else None
+        if moved is None:
+            raise UnbalancedTariff(f"the fit has stalled with a premium total off by {point.imbalance:.2g}")
+        point = moved
+    warehouse.table(TARIFF_FACTORS).replace(point.levels.selectExpr(*_LEVEL, "exp(log_factor) AS factor"))
+    return _with_fitted_premium(cells, dimensions, point.levels)
 
 
 def auto_rate_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,53 +92,92 @@ def auto_rate_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_tariff(Warehouse.fresh(spark), rating_cells(read_table(spark, data_dir, AUTO_CONTRACT.table)))
 
 
-def _fit_by_newton(
-    cells: DataFrame, wide: str, levels: Mapping[str, Sequence[str]], tolerance: float, most_passes: int
-) -> dict[str, DataFrame]:
-    factors = {
-        name: cells.sparkSession.createDataFrame(pa.table({name: list(found), f"{name}_factor": list(found.values())}))
-        for name, found in solve_narrow_factors(cells, wide, levels, tolerance, most_passes).items()
-    }
-    factors[wide], _ = _rebalance(cells, factors, wide)
-    return factors
-
-
-def _fit_by_turns(
-    cells: DataFrame, dimensions: Sequence[str], tolerance: float, most_passes: int
-) -> dict[str, DataFrame]:
-    """Balance one dimension after the other. This takes more passes, but every dimension may be of any size."""
-    factors: dict[str, DataFrame] = {}
-    corrections: dict[str, float] = {}
-    for _ in range(most_passes):
-        for name in dimensions:
-            factors[name], corrections[name] = _rebalance(cells, factors, name)
-        # A step balances its dimension exactly, and only the steps after it can disturb that again.
-        if sum(corrections[name] for name in dimensions[1:]) <= tolerance:
-            break
-    return factors
-
-
-def _rebalance(cells: DataFrame, factors: Mapping[str, DataFrame], name: str) -> tuple[DataFrame, float]:
-    """The factors that balance one dimension, and the largest relative correction that any of its levels needed."""
-    old_factor = f"max({name}_factor)" if name in factors else "1d"
-    correction = "sum(double(premium)) / sum(fitted_premium)"
-    levels = (
-        _with_fitted_premium(cells, factors)
-        .groupBy(name)
-        .agg(F.expr(f"{old_factor} * {correction} AS {name}_factor"), F.expr(f"abs(ln({correction})) AS correction"))
+def _step(cells: DataFrame, dimensions: Sequence[str], point: _Point) -> _Point | None:
+    """Move along the quasi-Newton direction, as far as it helps; None if no move does."""
+    directed = point.levels.withColumn("direction", _direction(point.levels))
+    longest, slope = directed.selectExpr("max(abs(direction))", "sum(gap * direction)").first()
+    length = _LONGEST_STEP / max(longest, _LONGEST_STEP)
+    while length * longest > _SHORTEST_STEP:
+        trial = _evaluate(cells, dimensions, directed.withColumn("move", F.col("direction") * length))
+        # Near the minimum the deviance is lost in rounding, while the slope still shows whether a move went too far.
+        level_ground = trial.deviance <= point.deviance * (1 + 1e-12) and trial.slope <= -slope * length / 2
+        if trial.deviance < point.deviance or level_ground:
+            return trial
+        length /= 4
+    return None
+
+
+def _direction(levels: DataFrame) -> Column:
+    """The two-loop recursion, on coefficients instead of vectors.
+
+    It starts from the ``scale`` that turns a level's gap into the move which would close it if nothing else moved.
+    """
+    left, right = "concat(steps, transform(changes, y -> y * scale))", "array_append(changes, gap)"
+    products = levels.selectExpr(f"posexplode({left}) AS (row, a)", f"{right} AS right")
+    sums = products.selectExpr("row", "a", "posexplode(right) AS (column, b)").groupBy("row", "column").agg(F.expr("sum(a * b)"))
+    values = [total for *_, total in sorted(sums.collect())]
+    size = math.isqrt(len(values) // 2)
+    with_steps, with_changes = np.reshape(values, (2, size, size + 1))
+
+    curved = [past for past in range(size) if with_steps[past, past] > 0]
+    of_steps, of_changes = np.zeros(size), np.append(np.zeros(size), 1)
+    for past in reversed(curved):
+        of_changes[past] = -(with_steps[past] @ of_changes) / with_steps[past, past]
+    for past in curved:
+        overlap = with_changes[past] @ of_changes + of_steps @ with_steps[:, past]
+        of_steps[past] = -of_changes[past] - overlap / with_steps[past, past]
+
+    def combined(vectors: str, coefficients: np.ndarray) -> Column:
+        terms = F.zip_with(F.expr(vectors), F.lit(coefficients), lambda value, weight: value * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    return -(combined("steps", of_steps) + F.col("scale") * combined(right, of_changes))
+
+
+def _evaluate(
+    cells: DataFrame, dimensions: Sequence[str], levels: DataFrame, remembered: int = _REMEMBERED_STEPS
+) -> _Point:
+    """One pass over the cells: make each level's ``move``, balance the last dimension exactly, and measure the gaps."""
+    last = dimensions[-1]
+    fitted = _with_fitted_premium(cells, dimensions, levels.withColumn("log_factor", F.expr("log_factor + move")))
+    corrections = fitted.groupBy(last).agg(F.expr("try_divide(sum(double(premium)), sum(fitted_premium)) AS correction"))
+    balanced = lookup(fitted, corrections, [last]).withColumn("fitted", F.expr("fitted_premium * correction"))
+    totals = _by_level(balanced, dimensions).groupBy(*_LEVEL).agg(
+        F.expr("sum(double(premium)) AS actual"),
+        F.expr("sum(fitted) - sum(double(premium)) AS new_gap"),
+        F.expr("ln(try_divide(sum(fitted), sum(double(premium)))) AS new_log_ratio"),
+        F.expr("sum(coalesce(premium * ln(try_divide(premium, fitted)), 0) - premium + fitted) AS new_deviance"),
+        F.expr(f"if(dimension = '{last}', ln(max(correction)), 0) AS correction"),
+    )
+    moved = lookup(levels, totals, _LEVEL).selectExpr(
+        *_LEVEL,
+        f"slice(array_append(steps, move + correction), greatest(size(steps) + 2 - {remembered}, 1), {remembered}) steps",
+        f"slice(array_append(changes, new_gap - gap), greatest(size(changes) + 2 - {remembered}, 1), {remembered}) changes",
+        "log_factor + move + correction AS log_factor",
+        "if(abs(new_log_ratio) > 1e-9, try_divide(new_log_ratio, new_gap), try_divide(1, actual)) AS scale",
+        "new_gap * move AS slope",
+        *(f"new_{name} AS {name}" for name in ("gap", "log_ratio", "deviance")),
+    )
+    stored, measured = materialize_measured(
+        moved,
+        deviance=F.expr("sum(coalesce(deviance, double('inf')))"),
+        imbalance=F.expr("coalesce(max(coalesce(abs(log_ratio), double('inf'))), 0d)"),
+        slope=F.expr("coalesce(sum(slope), 0d)"),
     )
-    levels, found = materialize_measured(levels, largest=F.max("correction"))
-    return levels.drop("correction"), found["largest"] or 0.0
+    return _Point(stored, **measured)
 
 
-def _with_fitted_premium(cells: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
-    for name, table in factors.items():
-        cells = lookup(cells, table, [name])
-    product = " * ".join(["double(vehicles)", *(f"{name}_factor" for name in factors)])
-    return cells.withColumn("fitted_premium", F.expr(product))
+def _by_level(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each cell once for every ``dimension``, with its ``level`` there."""
+    levels = ", ".join(f"struct('{name}' AS dimension, string(`{name}`) AS level)" for name in dimensions)
+    return cells.selectExpr("*", f"inline(array({levels}))")
 
 
-def _imbalance(fitted: DataFrame, dimensions: Sequence[str]) -> float:
-    levels = fitted.groupingSets([[name] for name in dimensions], *dimensions)
-    gaps = levels.agg(F.expr("abs(sum(fitted_premium) / sum(double(premium)) - 1) AS gap"))
-    return gaps.select(F.max("gap")).first()[0] or 0.0
+def _with_fitted_premium(cells: DataFrame, dimensions: Sequence[str], levels: DataFrame) -> DataFrame:
+    """The dimensions all look their factors up in the same table, so Spark distributes it only once."""
+    factors = levels.selectExpr("array(dimension, level) AS _level", "log_factor")
+    rated = cells.withColumn("_log_rate", F.lit(0.0))
+    for name in dimensions:
+        found = lookup(rated.withColumn("_level", F.expr(f"array('{name}', string(`{name}`))")), factors, ["_level"])
+        rated = found.selectExpr(*cells.columns, "_log_rate + log_factor AS _log_rate")
+    return rated.selectExpr(*cells.columns, "vehicles * exp(_log_rate) AS fitted_premium")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filingmart.operators.joins import having_key, lookup
 from filingmart.operators.rules import repeated_keys
-from filingmart.runtime.scratch import materialize
+from filingmart.runtime.scratch import Passes, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,9 +19,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type, without nulls.
     """
     downward = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = materialize(downward.where("node != root").distinct())
+    passes = Passes()
+    with passes.next():
+        edges = materialize(downward.where("node != root").distinct())
     while not _only_stars(edges):
-        edges = _small_star(_large_star(edges))
+        with passes.next():
+            edges = _small_star(_large_star(edges))
     return edges
 
 

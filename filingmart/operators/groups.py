@@ -12,15 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingmart.operators.joins import lookup
-from filingmart.runtime.scratch import materialize, pin
+from filingmart.runtime.scratch import materialize, materialize_measured
 
 HOT_GROUP_ROWS_SETTING = "spark.filingmart.hotGroupRows"
 # Below about this size, the extra shuffle and write of slicing take longer than the one slow task that they avoid.
 DEFAULT_HOT_GROUP_ROWS = 1_000_000
 
-# Every group outside the largest 10,000 has less than a ten-thousandth of the rows and is safe in a window.
-MOST_HOT_GROUPS = 10_000
-
 Order = Sequence[Column | str]
 
 
@@ -48,7 +45,7 @@ class WholeGroups:
 
 @dataclass(frozen=True)
 class SlicedGroups:
-    """The calculations of :class:`WholeGroups` for at most ``MOST_HOT_GROUPS`` groups of any size."""
+    """The calculations of :class:`WholeGroups` for groups of any size."""
 
     keys: Sequence[str]
 
@@ -69,9 +66,9 @@ class SlicedGroups:
         return self._with_carry(within, carries).withColumns(filled).drop("_carry")
 
     def overall(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Aggregate in parts and hand the one row per group back to all tasks."""
+        """Aggregate in parts and join the one row per group back."""
         summary = rows.groupBy(*self.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return lookup(rows, F.broadcast(pin(summary)), self.keys)
+        return lookup(rows, materialize(summary), self.keys)
 
     @property
     def _slices(self) -> WholeGroups:
@@ -85,8 +82,8 @@ class SlicedGroups:
         """Groups lie next to each other, so the carries are at most one row per slice plus one per group."""
         keys = self._slices.keys
         per_slice = sliced.groupBy(*keys).agg(*(value.alias(name) for name, value in carries.items()))
-        carry = pin(per_slice).select(*keys, F.struct(*carries).alias("_carry"))
-        return lookup(sliced, F.broadcast(carry), keys).drop("_slice")
+        carry = materialize(per_slice.select(*keys, F.struct(*carries).alias("_carry")))
+        return lookup(sliced, carry, keys).drop("_slice")
 
 
 Groups = WholeGroups | SlicedGroups
@@ -108,10 +105,9 @@ def per_group(
     if at_most is not None and at_most <= limit:
         return calculate(rows, WholeGroups(keys))
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_size"))
-    largest = pin(sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).limit(MOST_HOT_GROUPS))
-    if largest.isEmpty():
+    hot, found = materialize_measured(sizes.where(f"_size > {limit}"), groups=F.count("*"))
+    if not found["groups"]:
         return calculate(rows, WholeGroups(keys))
-    hot = F.broadcast(largest)
     ordinary = calculate(lookup(rows, hot, keys, "left_anti"), WholeGroups(keys))
     return ordinary.unionByName(calculate(lookup(rows, hot, keys, "left_semi"), SlicedGroups(keys)))
 

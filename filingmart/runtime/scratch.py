@@ -72,3 +72,25 @@ def scratch_scope() -> Iterator[None]:
         _staged_in_scope.reset(token)
         for folder in staged:
             folder.remove()
+
+
+class Passes:
+    """Scratch space for an iteration in which each pass reads only the one before, whose files it then removes."""
+
+    def __init__(self) -> None:
+        self._previous: list[TemporaryFolder] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one pass. What the last one has materialised belongs to the surrounding scope."""
+        staged: list[TemporaryFolder] = []
+        token = _staged_in_scope.set(staged)
+        try:
+            yield
+        finally:
+            _staged_in_scope.reset(token)
+            if (scope := _staged_in_scope.get()) is not None:
+                scope.extend(staged)
+        for folder in self._previous:
+            folder.remove()
+        self._previous = staged

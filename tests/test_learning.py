@@ -112,9 +112,8 @@ def test_peer_groups_explain_most_of_the_spread(spark, data_dir):
     assert (rows.distance**2).sum() < ((mixes - mixes.mean(axis=0)) ** 2).sum() / 2
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_tariff_is_multiplicative_and_reproduces_every_total(spark, request, tables):
-    cells = auto_rate_balancing(spark, request.getfixturevalue(tables)).toPandas()
+def assert_balanced_and_multiplicative(tariff):
+    cells = tariff.toPandas()
     for name in RATING_DIMENSIONS:
         totals = cells.groupby(name)[["premium", "fitted_premium"]].sum()
         assert totals.fitted_premium.to_numpy() == pytest.approx(totals.premium.to_numpy(), rel=1e-6)
@@ -123,24 +122,34 @@ def test_the_tariff_is_multiplicative_and_reproduces_every_total(spark, request,
     assert design @ np.linalg.lstsq(design, log_rates)[0] == pytest.approx(log_rates, abs=1e-8)
 
 
-def test_both_tariff_methods_agree_and_an_unbalanced_one_is_refused(spark, warehouse):
+def cells_of(spark, cells):
+    contracts = [dict(zip((*RATING_DIMENSIONS, "join_cnt", "elapsed_premium"), cell, strict=True)) for cell in cells]
+    return rating_cells(frame(spark, AUTO_CONTRACT.table, contracts))
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_tariff_is_multiplicative_and_reproduces_every_total(spark, request, tables):
+    assert_balanced_and_multiplicative(auto_rate_balancing(spark, request.getfixturevalue(tables)))
+
+
+def test_the_tariff_balances_dimensions_that_nearly_coincide(spark, warehouse):
+    cells = [("m", "1", "x", 1000, 100_000), ("m", "1", "y", 1, 300), ("m", "2", "x", 1, 50), ("m", "2", "y", 1000, 400_000)]
+    assert_balanced_and_multiplicative(balance_tariff(warehouse, cells_of(spark, cells)))
+
+
+def test_the_tariff_balances_hundreds_of_levels(spark, warehouse):
     draw = random.Random(4)
-    contracts = [
-        {"sex": sex, "age_group": age, "car_type": car, "join_cnt": draw.randint(5, 9), "elapsed_premium": premium}
-        for sex in "mf"
-        for age in "12"
-        for car, premium in zip("xyz", draw.sample(range(50, 99), 3), strict=True)
-    ]
-    cells = rating_cells(frame(spark, AUTO_CONTRACT.table, contracts))
+    cells = [(draw.choice("mf"), str(age), car, draw.randint(5, 9), draw.randint(50, 99)) for age in range(450) for car in "xyz"]
+    assert_balanced_and_multiplicative(balance_tariff(warehouse, cells_of(spark, cells)))
+    assert warehouse.read(TARIFF_FACTORS).where("factor > 0").count() == 455
+
+
+def test_a_tariff_that_cannot_balance_is_refused_and_one_without_cells_is_empty(spark, warehouse):
+    cells = cells_of(spark, [("m", "1", "x", 5, 50), ("f", "1", "x", 1, 60)])
     with pytest.raises(UnbalancedTariff):
-        balance_tariff(warehouse, cells, most_passes=1)
+        balance_tariff(warehouse, cells.withColumn("vehicles", cells.vehicles - 1))
     assert not warehouse.table(TARIFF_FACTORS).exists
-    by_newton, by_turns = (
-        [row.fitted_premium for row in sorted(balance_tariff(warehouse, cells, most_narrow_levels=most).collect())]
-        for most in (4, 3)
-    )
-    assert by_turns == pytest.approx(by_newton, rel=1e-5)
-    assert warehouse.read(TARIFF_FACTORS).where("factor > 0").count() == 7
+    assert balance_tariff(warehouse, cells.limit(0)).isEmpty()
 
 
 @pytest.mark.parametrize(

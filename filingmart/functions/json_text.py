@@ -1,15 +1,21 @@
 """JSON values exactly as they were written.
 
 Spark's JSON reader sends every fraction through a double, so ``1.50`` comes back as ``1.5`` and long figures lose
-digits, and once read as text the number ``0`` looks like the string ``"0"``. Bare numbers and booleans are therefore
-turned into marked strings before a payload is parsed, and the mark is taken off again when a value is used.
+digits. It writes arrays and objects out anew, and once read as text the number ``0`` looks like the string ``"0"``. Such
+values are therefore turned into strings before a payload is parsed. Numbers and booleans also get a mark, which is
+taken off again when a value is used.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A code point that Unicode reserves for a program's own use and that never occurs in exchanged text.
-BARE_MARK = chr(0xFDD0)
+# Drawn anew in every process, so that no payload can hold it by chance or by design. It is never stored.
+BARE_MARK = f"m{uuid.uuid4().hex[-15:]}"
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # The closing quote of a key that holds a bare value. An opening or escaped quote always follows one of the characters
 # that the look-behind rules out, so nothing inside a string can match.
@@ -18,6 +24,9 @@ _BARE_VALUE = r"true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Integers other than zero come through as written, and most payloads have no other bare values.
 _NEEDS_MARKS = r':(?!")\s*+(?:[tf0]|-0|-?\d++[.eE])'
 
+_NO_BRACKET = rf'{STRING}|[^"\[\]{{}}]++'
+_DEEPEST_NESTING = 32
+
 
 def mark_bare_values(payload: Column) -> Column:
     """Quote and mark the numbers and booleans that are values of an object, if any of them needs it."""
@@ -25,8 +34,30 @@ def mark_bare_values(payload: Column) -> Column:
     return F.when(payload.rlike(_NEEDS_MARKS), marked).otherwise(payload)
 
 
+def quote_nested_fields(payload: Column, key: str) -> Column:
+    """Turn into strings the arrays and objects that are fields of the object, or list of objects, under ``key``.
+
+    One that is not JSON is left for the reader to refuse. One that nests over 32 deep, and any after it, is left
+    for the reader to write out anew.
+    """
+    nested = "(?!)"
+    for _ in range(_DEEPEST_NESTING):
+        nested = rf"[\[{{](?:{_NO_BRACKET}|{nested})*+[\]}}]"
+    # Each match goes on from the last, through plain fields and from one object to the next, up to a nested value.
+    lead = rf'(?:(?<!\\)"{key}"\s*+:\s*+\[?+\s*+\{{|\G(?!\A))(?:{_NO_BRACKET}|\}}\s*+,\s*+\{{)*+'
+    pattern = F.lit(f"({lead})({nested})")
+    leads, values = (F.regexp_extract_all(payload, pattern, group) for group in (1, 2))
+
+    def quoted(before: Column, value: Column) -> Column:
+        is_json = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", STRICT_JSON).isNotNull()
+        return F.concat(before, F.when(is_json, F.btrim(F.to_json(F.array(value)), F.lit("[]"))).otherwise(value))
+
+    pieces = F.zip_with(F.split(payload, pattern), F.zip_with(leads, values, quoted), lambda a, b: F.concat_ws("", a, b))
+    return F.array_join(pieces, "")
+
+
 def as_written(value: Column) -> Column:
-    """The text of a value read from a marked payload. An array or object comes back as compact JSON."""
+    """The text of a value read from a marked payload."""
     unmarked = F.regexp_replace(value, f'^{BARE_MARK}|"{BARE_MARK}([^"]*)"', "$1")
     return F.when(value.contains(BARE_MARK), unmarked).otherwise(value)
 
@@ -37,6 +68,14 @@ def as_free_text(value: Column) -> Column:
     return F.when(says_nothing, "").when(value == f"{BARE_MARK}true", "True").otherwise(as_written(value))
 
 
+def last_per_name(fields: str) -> Column:
+    """A map read from a JSON object, with only the last value of a name that it repeats."""
+    names = f"map_keys({fields})"
+    is_last = f"(entry, place) -> place + array_position(reverse({names}), entry.key) = size({fields})"
+    reduced = f"map_from_entries(filter(map_entries({fields}), {is_last}))"
+    return F.expr(f"if(size(array_distinct({names})) < size({fields}), {reduced}, {fields})")
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
     name = F.substring_index(F.schema_of_variant(value), "<", 1)

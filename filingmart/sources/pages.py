@@ -10,7 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmart.functions.json_text import BARE_MARK, as_written, mark_bare_values
+from filingmart.functions.json_text import (
+    BARE_MARK,
+    STRICT_JSON,
+    STRING,
+    as_written,
+    mark_bare_values,
+    quote_nested_fields,
+)
 from filingmart.functions.text import decode
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FETCH_KEY, PAGE_KEY
@@ -21,11 +28,8 @@ TEXT_ITEM = "map<string,string>"
 TYPED_ITEM = "map<string,variant>"
 COUNTED_ITEM = "struct<_unused:string>"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "irregular",
-}
+# A key after the start of the items that holds an array or object. Most payloads have none.
+_NESTED_FIELD = r'(?s)\A(?>.*?"item"\s*+:).*?:\s*+[\[{]'
 
 
 def parse_pages(pages: DataFrame, feeds: Sequence[Feed], item_type: str = TEXT_ITEM) -> DataFrame:
@@ -33,11 +37,15 @@ def parse_pages(pages: DataFrame, feeds: Sequence[Feed], item_type: str = TEXT_I
 
     The first two are null on a broken page.
     """
-    payload = mark_bare_values(F.col("payload")) if item_type == TEXT_ITEM else F.col("payload")
-    prepared = pages.where(F.col("dataset").isin([feed.name for feed in feeds])).withColumns(
+    prepared = pages.where(F.col("dataset").isin([feed.name for feed in feeds]))
+    payload = F.col("payload")
+    if item_type == TEXT_ITEM:
+        flat = F.when(payload.rlike(_NESTED_FIELD), quote_nested_fields(payload, "item")).otherwise(payload)
+        prepared, payload = prepared.withColumn("payload", flat), mark_bare_values(payload)
+    prepared = prepared.withColumns(
         {
-            # Spark stops reading after the first JSON value. A key behind the payload exposes any trailing text.
-            "payload": F.concat(F.lit('{"page":'), payload, F.lit(',"whole":true}')),
+            # Spark stops reading after the first JSON value. Only if the payload is exactly one is the mark next.
+            "payload": F.concat(F.lit(f'{{"{BARE_MARK}":['), payload, F.lit(f',{{"{BARE_MARK}":true}}]}}')),
             "_title": decode(F.col("dataset"), {feed.name: feed.title for feed in feeds}),
         }
     )
@@ -109,35 +117,57 @@ def trace_fetches(
 def _read_regular(pages: DataFrame, item_type: str) -> DataFrame:
     """Add ``_regular``, the feed's table, in one typed pass. It is null unless the whole page has the usual form."""
     table = f"struct<title:string,totalCount:variant,items:struct<item:array<{item_type}>>>"
-    schema = f"page struct<response:struct<body:struct<tableList:array<{table}>>>>, whole boolean, irregular string"
-    chosen = _chosen_table("_document.page.response.body.tableList")
-    return pages.withColumn("_document", F.from_json("payload", schema, _STRICT_JSON)).withColumn(
-        "_regular", F.expr(f"if(_document.whole AND _document.irregular IS NULL, {chosen}, NULL)")
-    )
+    listed = _with_tables(pages, F.col("payload"), table)
+    return listed.withColumn("_regular", _chosen_table(F.col("_tables.title")))
 
 
 def _read_irregular(pages: DataFrame, item_type: str) -> DataFrame:
-    """Add ``_items`` and ``_total``, reading the few pages without a regular list again as variants.
+    """Add ``_items`` and ``_total``, reading the few pages without a regular list again, one table at a time.
 
-    That is slower, but tells a lone object from a list and an absent key from a null one.
+    That keeps odd neighbours of the feed's table from mattering and tells an absent key from a null one. Items, lone or
+    listed, go through the same reader as on a regular page.
     """
-    tables = "array<struct<title:string,totalCount:variant,items:variant>>"
-    envelope = f"struct<page:struct<response:struct<body:struct<tableList:{tables}>>>,whole:boolean>"
-    items = f"""CASE
+    # Tables come back as text, and a space keeps a string that holds a table from passing for one.
+    guarded = F.regexp_replace("payload", rf'[\[,]\s*+(?="(?:\{{|\\u007[bB]))(?={STRING}\s*+[,\]])"', "$0 ")
+    texts = _with_tables(pages, F.when(F.expr("_regular.items.item IS NULL"), guarded), "string")
+    objects = texts.withColumn("_tables", F.expr("transform(_tables, text -> if(startswith(text, '{'), text, NULL))"))
+    titles = F.transform("_tables", lambda text: F.from_json(text, "title string")["title"])
+    table = F.col("_table")
+    forms = {
+        "_shape": _read(table, "totalCount variant, items map<string,string>"),
+        "_listed": _read(table, f"items struct<item:array<{item_type}>>"),
+        "_lone": _read(table, f"items struct<item:{item_type}>"),
+    }
+    items = """CASE
         WHEN _table IS NULL THEN _regular.items.item
-        WHEN _table.items IS NULL OR (_holder IS NOT NULL AND _holder.item IS NULL) THEN array()
-        ELSE coalesce(try_cast(_holder.item AS array<{item_type}>), array(try_cast(_holder.item AS {item_type})))
+        WHEN _shape.irregular IS NOT NULL THEN NULL
+        WHEN NOT (array_contains(json_object_keys(_table), 'items') AND map_contains_key(_shape.items, 'item')) THEN array()
+        WHEN _listed.irregular IS NULL THEN _listed.items.item
+        WHEN _lone.irregular IS NULL THEN array(_lone.items.item)
     END"""
-    reread = f"if(_regular.items.item IS NULL, try_cast(try_parse_json(payload) AS {envelope}), NULL)"
-    chosen = _chosen_table("_reread.page.response.body.tableList")
     return (
-        pages.withColumn("_reread", F.expr(reread))
-        .withColumn("_table", F.expr(f"if(_reread.whole, {chosen}, NULL)"))
-        .withColumn("_holder", F.expr("try_cast(_table.items AS struct<item:variant>)"))
-        .withColumns({"_items": F.expr(items), "_total": F.coalesce("_table.totalCount", "_regular.totalCount")})
+        objects.withColumn("_table", _chosen_table(titles))
+        .withColumns(forms)
+        .withColumns({"_items": F.expr(items), "_total": F.coalesce("_shape.totalCount", "_regular.totalCount")})
+    )
+
+
+def _read(text: Column, fields: str) -> Column:
+    """Read strict JSON. The extra field ``irregular`` is set if the text is no JSON or does not fit the others."""
+    return F.from_json(text, f"{fields}, irregular string", {**STRICT_JSON, "columnNameOfCorruptRecord": "irregular"})
+
+
+def _with_tables(pages: DataFrame, wrapped: Column, table_type: str) -> DataFrame:
+    """Add the envelope's ``_tables``, null unless the payload is one JSON value and all of them have that type."""
+    envelope = f"struct<response:struct<body:struct<tableList:array<{table_type}>>>,{BARE_MARK}:boolean>"
+    values = f"_document.{BARE_MARK}"
+    is_whole = f"_document.irregular IS NULL AND get({values}, 1).{BARE_MARK}"
+    return pages.withColumn("_document", _read(wrapped, f"{BARE_MARK} array<{envelope}>")).withColumn(
+        "_tables", F.expr(f"if({is_whole}, get({values}, 0).response.body.tableList, NULL)")
     )
 
 
-def _chosen_table(tables: str) -> str:
-    """The first of ``tables`` with exactly the feed's title, or the first of all for a feed without one."""
-    return f"get({tables}, if(_title IS NULL, 0, int(array_position({tables}.title, _title)) - 1))"
+def _chosen_table(titles: Column) -> Column:
+    """The first of the ``_tables`` with exactly the feed's title, or the first of all for a feed without one."""
+    title = F.col("_title")
+    return F.get("_tables", F.when(title.isNull(), 0).otherwise(F.array_position(titles, title).cast("int") - 1))

@@ -43,6 +43,11 @@ ITEM_COUNTS = [
     (envelope(table(items={"item": [{}]})) + " trailing", BROKEN),
     (envelope(table(items={"item": [{}]})).replace('"', "'"), BROKEN),
     (envelope(table(items={"item": [{"a": 1}]})).replace("1", "01"), BROKEN),
+    *((envelope(table()) + tail, BROKEN) for tail in (',"error":"timeout"', ",{}", '],"a":[{}', ',"whole":true}')),
+    (envelope(json.dumps(table(), ensure_ascii=False)), BROKEN),
+    (envelope(table(items={"item": {"a": [1, 2]}})).replace("1, 2", "1,, 2"), BROKEN),
+    (envelope(table(items={"item": {"a": 1, "b": 2}})).replace('"b"', '"a"'), 1),
+    (envelope(5, table(items={"item": [{"a": 1, "b": 2}]})).replace('"b"', '"a"'), 1),
     (f"[{envelope(table())}]", BROKEN),
     *((payload, BROKEN) for payload in (None, "", "null", "<fault/>", '{"response":{}}')),
 ]
@@ -147,13 +152,16 @@ def test_widths_count_code_points(spark):
     assert bag(fetches_of(spark, saved, AUTO_VICTIM).rows(AUTO_VICTIM), "is_disabled", "person_cnt") == {("😀", 0): 1}
 
 
+@pytest.mark.parametrize("odd_neighbours", [[], [5, {"items": ""}]])
 @pytest.mark.parametrize("as_lone_objects", [False, True])
-def test_free_text_keeps_what_was_written_and_blanks_what_says_nothing(spark, as_lone_objects):
+def test_free_text_keeps_what_was_written_and_blanks_what_says_nothing(spark, as_lone_objects, odd_neighbours):
     cases = {"null": "", "0": "", "-0.00": "", "0e5": "", "false": "", '""': "", "true": "True"}
     cases |= {'"0"': "0", '"-"': "-", '"false"': "false", "100.0": "100.0", "1.50": "1.50", "1e3": "1e3"}
-    cases |= {nested: nested for nested in ('{"a":1.50,"b":true}', '[1,"x"]')}
-    item = {"cpaqItemValCtt": "VALUE"}
-    template = page(item if as_lone_objects else [item], 1, NONLIFE_KPI)["payload"]
+    cases |= {'"\ufdd00"': "\ufdd00", '"\\ufdd0x"': "\ufdd0x", '"first", "cpaqItemValCtt": "last"': "last"}
+    nested = ('{"a":1.50,"b":true}', '[1,"x"]', "[1.50, 1e3]", '{"b": [ {"item": {}}, "]\\"\\u00e9" ],\n"a":0}', "[]")
+    cases |= {written: written for written in (*nested, "1234567890" * 4)}
+    item = {"before": {"a": ["}"]}, "cpaqItemValCtt": "VALUE"}
+    template = envelope(*odd_neighbours, {"title": NONLIFE_KPI.title, "items": {"item": item if as_lone_objects else [item]}})
     saved = [raw_page(template.replace('"VALUE"', value), NONLIFE_KPI, source_id=no) for no, value in enumerate(cases)]
     rows = fetches_of(spark, saved, NONLIFE_KPI).rows(NONLIFE_KPI).orderBy("source_id").collect()
     assert [row.kpi_value for row in rows] == list(cases.values())

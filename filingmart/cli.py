@@ -8,30 +8,32 @@ from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart.functions.dates import FIRST_DAY, LAST_DAY
+from filingmart.functions.dates import calendar_range, checked_month
 from filingmart.model.feeds import AUTO_FEEDS, FEEDS, LIFE_FEEDS, LIFE_FINANCE, NONLIFE_FEEDS, NONLIFE_FINANCE
 from filingmart.model.specs import TableSpec
-from filingmart.model.tables import COMPANY_FACTS, FACTS, FEED_PAGES, STAR_SCHEMA
+from filingmart.model.tables import COMPANY_FACTS, DIM_DATE, FACTS, FEED_PAGES, FEED_SOURCES, MART, STAR_SCHEMA
 from filingmart.operators.browse import head, tail
 from filingmart.operators.rules import declared_checks
-from filingmart.plans.calendar import fill_calendar
-from filingmart.plans.daily import month_to_load, replace_sources
+from filingmart.plans.calendar import admitted_months, fill_calendar
+from filingmart.plans.daily import FeedFailed, load_month, month_to_load
 from filingmart.plans.dimensions import PRODUCT_SOURCES, merge_companies, merge_products
-from filingmart.plans.exports import HEADLINE_ACCOUNTS, export_accounts
+from filingmart.plans.exports import HEADLINE_ACCOUNTS, export_accounts, serve_calendar, serve_mart
 from filingmart.plans.ingest import feed_months, fetch_feed_months, unsaved
 from filingmart.plans.mart import MART_FACTS, rebuild_mart
 from filingmart.plans.rebuild import rebuild_warehouse
-from filingmart.plans.refresh import refresh_facts
+from filingmart.plans.refresh import refresh_changed, refresh_facts
 from filingmart.plans.setup import create_tables, migrate_facts
+from filingmart.plans.upkeep import compact_pages
 from filingmart.quality.gate import gate_findings, raise_findings
+from filingmart.runtime.scratch import scratch_scope
 from filingmart.runtime.session import build_session
 from filingmart.sources.database import Database
 from filingmart.sources.fetches import read_fetches
 from filingmart.sources.service import ServiceSettings
-from filingmart.sources.stored import Facts, read_pages, read_tables, stack_sectors
+from filingmart.sources.stored import Facts, read_pages, read_table, read_tables, stack_sectors
 from filingmart.sources.warehouse import Table, Warehouse
 from filingmart.streaming.facts import maintain_mart, match_losses, monitor_quality
 from filingmart.streaming.pages import land_pages, track_fetches
@@ -60,12 +62,15 @@ Options = argparse.Namespace
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    refusals = ()
     try:
-        options.run(Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse), options)
-    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
+        with scratch_scope():
+            options.run(Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse), options)
+    except* (ValueError, FileNotFoundError, AnalysisException, FeedFailed) as group:
+        refusals = group.exceptions
+    for refusal in refusals:
         print(f"error: {refusal}", file=sys.stderr)
-        return 1
-    return 0
+    return 1 if refusals else 0
 
 
 def _create(warehouse: Warehouse, options: Options) -> None:
@@ -86,10 +91,13 @@ def _calendar(warehouse: Warehouse, options: Options) -> None:
 def _fetch(warehouse: Warehouse, options: Options) -> None:
     """Fetch the reporting month from the statistics service; with --since, all months up to it that are not saved."""
     overrides = {feed.name: os.environ.get(f"{ENDPOINT_VARIABLE}_{feed.name.upper()}") for feed in FEEDS}
-    settings = ServiceSettings(options.endpoint, os.environ.get(SERVICE_KEY_VARIABLE), overrides)
-    sources = warehouse.spark.createDataFrame(pa.table({"source_id": options.sources}))
+    if options.source_list:
+        endpoint, sources = "{endpoint}", read_table(warehouse.spark, options.source_list, FEED_SOURCES)
+    else:
+        endpoint, sources = options.endpoint, warehouse.spark.createDataFrame(pa.table({"source_id": options.sources}))
+    settings = ServiceSettings(endpoint, os.environ.get(SERVICE_KEY_VARIABLE), overrides)
     month = _month(options)
-    due = feed_months(sources, FEEDS, F.lit(options.since) if options.since else month, month)
+    due = feed_months(sources, FEEDS, F.lit(checked_month(options.since or month)), F.lit(month))
     if options.since:
         due = unsaved(due, warehouse.read(FEED_PAGES).where(F.col("bas_ym") >= options.since), FEEDS)
     requests = fetch_feed_months(warehouse, due, settings, run_time=options.run_time)
@@ -100,9 +108,7 @@ def _fetch(warehouse: Warehouse, options: Options) -> None:
 
 def _daily_load(warehouse: Warehouse, options: Options) -> None:
     """Replace each source's facts by its fetch of the reporting month. Fails at the end if a fetch was rejected."""
-    month = _month(options)
-    fetches = read_fetches(_pages(warehouse, options), _FEED_GROUPS[options.group], month)
-    report = replace_sources(warehouse, fetches, month)
+    report = load_month(warehouse, options.data or warehouse.root, _FEED_GROUPS[options.group], _month(options))
     saved = warehouse.table(f"report_daily_{options.group}").replace(report).read()
     _show_totals(saved, ["table_name", "bas_ym", "outcome"], "rows_before", "rows_after")
     if failed := saved.where("outcome = 'failed'").count():
@@ -110,9 +116,15 @@ def _daily_load(warehouse: Warehouse, options: Options) -> None:
 
 
 def _refresh_months(warehouse: Warehouse, options: Options) -> None:
-    """Merge new and restated months into the facts, keeping all others."""
-    report = refresh_facts(warehouse, read_fetches(_pages(warehouse, options), FEEDS))
-    _show_totals(report, ["table_name", "action"], "rows_before", "rows_after")
+    """Merge the months that are new or restated since the last refresh into the facts, keeping all others."""
+    if options.full:
+        report = refresh_facts(warehouse, read_fetches(_pages(warehouse, options), FEEDS, admitted_months(warehouse)))
+    else:
+        report = refresh_changed(warehouse, options.data or warehouse.root)
+    if report is None:
+        print("nothing has changed since the last refresh")
+    else:
+        _show_totals(report, ["table_name", "action"], "rows_before", "rows_after")
 
 
 def _refresh_all(warehouse: Warehouse, options: Options) -> None:
@@ -121,6 +133,16 @@ def _refresh_all(warehouse: Warehouse, options: Options) -> None:
     _show(log.entries().orderBy("ended_at").drop("error"))
 
 
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Merge the parts of the star schema's tables; with --archive-before, also tidy the landed pages."""
+    if options.archive_before:
+        counts = compact_pages(warehouse, options.archive_before)
+        _show_totals(counts, ["dataset"], "copies_removed", "pages_archived", "pages_kept")
+    for table in [*(warehouse.table(spec).compact() for spec in STAR_SCHEMA), warehouse.table(FEED_PAGES)]:
+        for folder in table.unused_folders():
+            print(f"no longer used: {folder}")
+
+
 def _quality_gate(warehouse: Warehouse, _: Options) -> None:
     """Fail if a required column has nulls or a business key repeats."""
     raise_findings(gate_findings(declared_checks(_stored(warehouse, FACTS))))
@@ -161,16 +183,21 @@ def _sql(warehouse: Warehouse, options: Options) -> None:
 def _extract(warehouse: Warehouse, options: Options) -> None:
     """Export balance-sheet accounts as CSV files."""
     finance = stack_sectors(_stored(warehouse, [LIFE_FINANCE.table, NONLIFE_FINANCE.table]))
-    exported = export_accounts(finance, options.output, options.first, options.last, options.accounts)
+    first, last = calendar_range()
+    exported = export_accounts(finance, options.output, options.first or first, options.last or last, options.accounts)
     print(f"{options.output}: {exported.count()} rows written")
 
 
 def _publish(warehouse: Warehouse, options: Options) -> None:
-    """Replace a table in a relational database by the warehouse's."""
+    """Replace the rows of a table in a relational database by the warehouse's. The calendar only gains days."""
     properties = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
-    spec = _TABLES[options.table]
-    count = Database(warehouse.spark, options.url, properties).replace_table(spec, _stored(warehouse, [spec])[spec])
-    print(f"{spec.name}: {count} rows written")
+    database, spec = Database(warehouse.spark, options.url, properties), _TABLES[options.table]
+    rows = _stored(warehouse, [spec])[spec]
+    if spec in (DIM_DATE, MART):
+        print(f"{DIM_DATE.name}: {serve_calendar(database, warehouse.read(DIM_DATE))} rows written")
+    if spec != DIM_DATE:
+        count = serve_mart(database, rows) if spec == MART else database.replace_table(spec, rows)
+        print(f"{spec.name}: {count} rows written")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -187,20 +214,24 @@ def _parser() -> argparse.ArgumentParser:
     pages.add_argument("--data", help="a folder with feed_pages.parquet; by default the pages landed in the warehouse")
     month.add_argument("--month", default="", help=f"YYYYMM; by default ${MONTH_VARIABLE}, else the latest published")
     month.add_argument("--run-time", type=datetime.fromisoformat, help="ISO 8601, UTC unless stated; by default now")
-    days.add_argument("--first", type=date.fromisoformat, default=FIRST_DAY, help="the first day, as YYYY-MM-DD")
-    days.add_argument("--last", type=date.fromisoformat, default=LAST_DAY, help="the last day, as YYYY-MM-DD")
+    days.add_argument("--first", type=date.fromisoformat, help="YYYY-MM-DD; by default the calendar's first day")
+    days.add_argument("--last", type=date.fromisoformat, help="YYYY-MM-DD; by default the calendar's last day")
 
     command("create", _create).add_argument("--data", help="a folder with the eleven fact_*.parquet tables")
     command("calendar", _calendar, days)
     fetch = command("fetch", _fetch, month)
     fetch.add_argument("--endpoint", default=os.environ.get(ENDPOINT_VARIABLE), help="may contain {source_id}")
     fetch.add_argument("--sources", type=int, nargs="+", default=[1], help="the ids of the sources to ask")
+    fetch.add_argument("--source-list", help="a folder with feed_sources, to ask each source at its own endpoint")
     fetch.add_argument("--since", help="the first month to backfill, as YYYYMM")
     command("daily-load", _daily_load, pages, month).add_argument("group", choices=_FEED_GROUPS)
-    command("refresh-months", _refresh_months, pages)
+    refresh = command("refresh-months", _refresh_months, pages)
+    refresh.add_argument("--full", action="store_true", help="also load again what an earlier refresh has dealt with")
     rebuild = command("refresh-all", _refresh_all, pages)
     rebuild.add_argument("--run-id", required=True, help="a name for this run")
     rebuild.add_argument("--strict", action="store_true", help="let quality findings stop the run before the mart")
+    compact = command("compact", _compact)
+    compact.add_argument("--archive-before", type=datetime.fromisoformat, help="replaced fetches before this time move")
     command("quality-gate", _quality_gate)
     command("build-mart", _build_mart).add_argument("--by-sector", action="store_true", help="keep sectors apart")
     command("merge-dimensions", _merge_dimensions)
@@ -223,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _month(options: Options) -> Column:
+def _month(options: Options) -> str:
     return month_to_load(options.month, os.environ.get(MONTH_VARIABLE), options.run_time)
 
 
@@ -247,4 +278,4 @@ def _show_totals(report: DataFrame, keys: Sequence[str], *counts: str) -> None:
 
 
 def _show(summary: DataFrame) -> None:
-    summary.show(100, truncate=False)
+    summary.show(summary.count(), truncate=False)

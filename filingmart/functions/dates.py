@@ -3,13 +3,17 @@
 Timestamps are UTC without a zone, and nothing here depends on the session's time zone.
 """
 
-from datetime import UTC, date, datetime
+import re
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2030, 12, 31)
+# Session settings, as YYYY-MM-DD, that move the ends of the calendar.
+FIRST_DAY_SETTING = "spark.filingmart.calendar.firstDay"
+LAST_DAY_SETTING = "spark.filingmart.calendar.lastDay"
 
 # Statistics are published two months after the month they describe, by the clock in Seoul.
 REPORTING_LAG_MONTHS = 2
@@ -17,6 +21,28 @@ SEOUL_OFFSET_HOURS = 9
 
 # The days that every year has: up to the 28th of any month, the 29th and 30th outside February, and seven 31sts.
 _COMMON_DAY = r"^\d{4}(?:(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31)\z"
+_MONTH = "(19|[2-9][0-9])[0-9]{2}(0[1-9]|1[0-2])"
+
+
+def calendar_range() -> tuple[date, date]:
+    """The first and last day of the calendar by the session's settings, by default 2020 through 2030."""
+    settings = SparkSession.active().conf
+    first, last = settings.get(FIRST_DAY_SETTING, str(FIRST_DAY)), settings.get(LAST_DAY_SETTING, str(LAST_DAY))
+    return date.fromisoformat(first), date.fromisoformat(last)
+
+
+def checked_month(ym: str) -> str:
+    """Return a month that someone has typed, or raise ``ValueError`` unless it is written as YYYYMM."""
+    if not re.fullmatch(_MONTH, ym):
+        raise ValueError(f"{ym!r} is no month; write it as YYYYMM")
+    return ym
+
+
+def published_month(moment: datetime | None = None) -> str:
+    """The latest month that is published at a moment, by default the present; see :func:`resolve_month`."""
+    in_seoul = _in_utc(moment) + timedelta(hours=SEOUL_OFFSET_HOURS)
+    year, month = divmod(in_seoul.year * 12 + in_seoul.month - 1 - REPORTING_LAG_MONTHS, 12)
+    return f"{year:04d}{month + 1:02d}"
 
 
 def day_key(day: date) -> str:
@@ -26,10 +52,7 @@ def day_key(day: date) -> str:
 
 def timestamp(moment: datetime | None = None) -> Column:
     """A literal UTC timestamp, by default the present. A moment without a zone is taken to be UTC."""
-    moment = moment or datetime.now(UTC)
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+    return F.expr(f"TIMESTAMP_NTZ '{_in_utc(moment).isoformat()}'")
 
 
 def is_day(date_key: Column) -> Column:
@@ -46,7 +69,7 @@ def to_day(date_key: Column) -> Column:
 
 def is_dated(date_key: Column) -> Column:
     """Whether a key names a day of the calendar. The calendar's range reaches Parquet scans as a filter."""
-    return date_key.between(day_key(FIRST_DAY), day_key(LAST_DAY)) & is_day(date_key)
+    return date_key.between(*map(day_key, calendar_range())) & is_day(date_key)
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -61,12 +84,13 @@ def dated(rows: DataFrame) -> DataFrame:
 
 def is_month(ym: Column) -> Column:
     """Whether text is a month from 1900 on, written as exactly six digits."""
-    return ym.rlike(r"^(19|[2-9]\d)\d\d(0[1-9]|1[0-2])\z")
+    return ym.rlike(rf"^{_MONTH}\z")
 
 
 def is_calendar_month(ym: Column) -> Column:
-    """Whether text is a month that the calendar covers."""
-    return is_month(ym) & ym.between(f"{FIRST_DAY:%Y%m}", f"{LAST_DAY:%Y%m}")
+    """Whether text is a month whose last day the calendar holds."""
+    first, last = calendar_range()
+    return is_month(ym) & (ym >= f"{first:%Y%m}") & (ym < f"{last + timedelta(days=1):%Y%m}")
 
 
 def month_end_key(ym: Column) -> Column:
@@ -121,3 +145,8 @@ def calendar_week(day: Column) -> dict[str, Column]:
     """A day's ISO week and weekday, from Monday 1 to Sunday 7."""
     weekday = F.weekday(day) + 1
     return {"week_of_year": F.weekofyear(day), "day_of_week": weekday, "is_weekend": weekday.isin(6, 7)}
+
+
+def _in_utc(moment: datetime | None) -> datetime:
+    moment = moment or datetime.now(UTC)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

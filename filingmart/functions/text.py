@@ -1,7 +1,7 @@
 """Text helpers: spelling-proof name keys and small constant look-ups."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -26,3 +26,8 @@ def name_key(name: Column) -> Column:
 def decode(key: Column, values: Mapping[Any, Any], value_type: str = "string") -> Column:
     """Look a text ``key`` up in a small mapping that becomes one constant of the plan. Unknown keys give null."""
     return F.try_element_at(F.from_json(F.lit(json.dumps(values)), f"map<string,{value_type}>"), key)
+
+
+def is_one_of(key: Column, values: Iterable[str]) -> Column:
+    """Whether a text ``key`` is among ``values``, which become one constant of the plan."""
+    return F.array_contains(F.from_json(F.lit(json.dumps(list(values))), "array<string>"), key)

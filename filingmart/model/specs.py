@@ -29,6 +29,7 @@ class TableSpec:
 
     ``id_column`` and ``time_column`` are filled for new rows. With a ``month_column``, whose values start with
     YYYYMM, single months can be read and replaced. The files are laid out in folders by ``folder_column``.
+    A ``constrained`` table refuses any write after which its key or ids would repeat or a required value would lack.
     """
 
     name: str
@@ -40,6 +41,7 @@ class TableSpec:
     time_column: str | None = None
     month_column: str | None = None
     folder_column: str | None = None
+    constrained: bool = False
 
     @property
     def ddl(self) -> str:

@@ -41,9 +41,10 @@ DIM_DATE = TableSpec(
         ColumnSpec("is_weekend", "boolean"),
         ColumnSpec("created_at", "timestamp_ntz"),
     ),
-    required=("date_key",),
+    required=("date_key", "full_date", "year", "month", "day", "quarter", "week_of_year", "day_of_week", "is_weekend"),
     key=("date_key",),
     time_column="created_at",
+    constrained=True,
 )
 
 DIM_COMPANY = TableSpec(
@@ -59,6 +60,7 @@ DIM_COMPANY = TableSpec(
     key=("company_name",),
     id_column="company_id",
     time_column="created_at",
+    constrained=True,
 )
 
 DIM_PRODUCT = TableSpec(
@@ -72,6 +74,7 @@ DIM_PRODUCT = TableSpec(
     required=("type_name",),
     key=("type_name", "type_category"),
     id_column="type_id",
+    constrained=True,
 )
 
 MART = TableSpec(
@@ -113,6 +116,18 @@ FEED_PAGES = TableSpec(
     folder_column="dataset",
 )
 
+FEED_SOURCES = TableSpec(
+    "feed_sources",
+    columns=(ColumnSpec("source_id", "bigint"), ColumnSpec("source_name", "string"), ColumnSpec("endpoint", "string")),
+    key=("source_id",),
+)
+
+# A mirror of the service: what each source would answer to each request.
+SERVICE_RESPONSES = TableSpec(
+    "service_responses",
+    columns=tuple(column for column in FEED_PAGES.columns if column.name not in ("run_at", "received_at")),
+)
+
 FETCH_LOG = TableSpec(
     "fetch_log",
     columns=(

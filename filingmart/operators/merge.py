@@ -1,7 +1,7 @@
 """Keyed changes to a warehouse table. Each is all or nothing, and applying it twice equals applying it once.
 
-Keys compare exactly, with nulls equal. If the table's month column is part of the key, only the months that the
-change touches are read and written. The incoming rows are read more than once, so they should be cheap to read.
+Keys compare exactly, with nulls equal. Only the rows that change are written, and if the table's month column is part of
+the key, only their months are read. The incoming rows are read more than once, so they should be cheap to read.
 """
 
 from collections.abc import Collection, Sequence
@@ -37,9 +37,7 @@ def replace_keys(
         return table.append(rows)
     key = key or table.spec.key
     replaced = rows if replaced is None else replaced
-    months = _touched(table, replaced, key, months)
-    kept = lookup(table.read(months), replaced.select(*key), key, "left_anti")
-    return table.replace(union_all([table.stamp(rows), kept]), months)
+    return table.draft_append(rows, replaced.select(*key), _touched(table, replaced, key, months)).publish()
 
 
 def upsert(table: Table, rows: DataFrame, values: Sequence[str]) -> tuple[Table, DataFrame]:
@@ -51,13 +49,11 @@ def upsert(table: Table, rows: DataFrame, values: Sequence[str]) -> tuple[Table,
     key = table.spec.key
     months = _touched(table, rows, key, None)
     stored = table.read(months)
-    paired = lookup(stored, rows.select(*key, F.struct(*values).alias("_new")), key)
-    updated = paired.withColumns({name: F.expr(f"if(_new IS NULL, `{name}`, _new.`{name}`)") for name in values})
+    paired = lookup(stored, rows.select(*key, F.struct(*values).alias("_new")), key, "inner")
+    updated = paired.withColumns({name: F.col("_new")[name] for name in values}).drop("_new")
     inserted = table.stamp(_not_stored(rows, stored, key))
-    matches = paired.where("_new IS NOT NULL").select(
-        table.spec.id_column, (F.col("_new") != F.struct(*values)).alias("changed")
-    )
-    return table.replace(union_all([inserted, updated.drop("_new")]), months), matches
+    matches = paired.select(table.spec.id_column, (F.col("_new") != F.struct(*values)).alias("changed"))
+    return table.draft_append(union_all([inserted, updated]), rows.select(*key), months).publish(), matches
 
 
 def _not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

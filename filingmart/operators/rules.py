@@ -85,6 +85,17 @@ def enforce(checks: Checks) -> None:
         )
 
 
+def enforce_constraints(spec: TableSpec, rows: DataFrame) -> None:
+    """Like :func:`enforce` for one table's required columns, key and ids, in a single aggregation."""
+    ids = (spec.id_column,) if spec.id_column else ()
+    counts = {f"({name}) not_null": f"count_if(`{name}` IS NULL)" for name in (*ids, *spec.required)}
+    for key in filter(None, (ids, spec.key)):
+        counts[f"({','.join(key)}) unique"] = f"count(*) - count(DISTINCT struct({', '.join(key)}))"
+    found = zip(counts, rows.selectExpr(*counts.values()).first(), strict=True)
+    if failed := [f"{spec.name}{constraint}={violations}" for constraint, violations in found if violations]:
+        raise ConstraintViolation(", ".join(failed))
+
+
 def primary_key(spec: TableSpec) -> QualityRule:
     """The rule that a table's ids are present and unique."""
     return QualityRule(spec.name, required=(spec.id_column,), key=(spec.id_column,))

@@ -5,20 +5,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart.functions.dates import FIRST_DAY, LAST_DAY, calendar_parts, calendar_week
+from filingmart.functions.dates import calendar_parts, calendar_range, calendar_week
 from filingmart.model.tables import DIM_DATE
 from filingmart.operators.merge import insert_absent
 from filingmart.sources.warehouse import Table, Warehouse
 
 
-def calendar_days(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
-    """One row per day from ``first`` through ``last``. The week is the ISO week, but the year is the calendar's."""
+def calendar_days(spark: SparkSession, first: date | None = None, last: date | None = None) -> DataFrame:
+    """One row per day from ``first`` through ``last``, by default the ends of the configured calendar.
+
+    The week is the ISO week, but the year is the calendar's.
+    """
+    first, last = (given or configured for given, configured in zip((first, last), calendar_range(), strict=True))
     offsets = spark.range(0, max((last - first).days + 1, 0), numPartitions=1)
     days = offsets.selectExpr(f"date_add(DATE '{first}', int(id)) AS full_date")
     day = F.col("full_date")
     return days.withColumns(calendar_parts(day) | calendar_week(day)).select([c.name for c in DIM_DATE.content])
 
 
-def fill_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date = LAST_DAY) -> Table:
+def fill_calendar(warehouse: Warehouse, first: date | None = None, last: date | None = None) -> Table:
     """Append the days that ``dim_date`` lacks. Existing rows stay untouched, so a second run inserts nothing."""
     return insert_absent(warehouse.table(DIM_DATE), calendar_days(warehouse.spark, first, last))
+
+
+def admitted_months(warehouse: Warehouse) -> list[str] | None:
+    """The months whose last day, the date key of their facts, is in ``dim_date``; None while there is no calendar."""
+    calendar = warehouse.table(DIM_DATE)
+    if calendar.is_empty:
+        return None
+    month_ends = calendar.read().where("full_date = last_day(full_date)")
+    return sorted(date_key[:6] for (date_key,) in month_ends.select("date_key").collect())

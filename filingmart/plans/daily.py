@@ -3,61 +3,90 @@
 To keep earlier months, use :mod:`filingmart.plans.refresh` instead.
 """
 
+import textwrap
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart.functions.dates import resolve_month, timestamp
+from filingmart.functions.dates import checked_month, published_month
 from filingmart.model.feeds import AUTO_FEEDS, LIFE_FEEDS, NONLIFE_FEEDS
 from filingmart.model.specs import Feed
+from filingmart.model.tables import FETCH_LOG
+from filingmart.operators.joins import union_all
 from filingmart.operators.merge import replace_keys
+from filingmart.plans.calendar import admitted_months
 from filingmart.plans.counts import change_counts
-from filingmart.plans.loads import while_logging
-from filingmart.plans.setup import trial_warehouse
-from filingmart.runtime.parallel import for_each
-from filingmart.sources.fetches import Fetches
-from filingmart.sources.warehouse import Warehouse
+from filingmart.runtime.parallel import for_each, together
+from filingmart.sources.fetches import Fetches, read_fetches
+from filingmart.sources.stored import Facts, read_tables, scan_pages
+from filingmart.sources.warehouse import Table, Warehouse
 
 
-def month_to_load(
-    month: str | None = None, configured_month: str | None = None, run_time: datetime | None = None
-) -> Column:
-    """The explicit month, else the configured one, else the latest published at ``run_time``, by default now."""
-    return resolve_month(timestamp(run_time), F.lit(month or ""), F.lit(configured_month or ""))
+class FeedFailed(RuntimeError):
+    """One feed could not be read or written. Its table is as it was."""
 
 
-def replace_sources(warehouse: Warehouse, fetches: Fetches, month: Column) -> DataFrame:
-    """Replace each source's rows by its current fetch among the ``fetches`` of one ``month``.
+def month_to_load(month: str | None = None, configured_month: str | None = None, run_time: datetime | None = None) -> str:
+    """The explicit month, else the configured one, else the latest published at ``run_time``, by default now.
+
+    Raises ``ValueError`` if that is not written as YYYYMM.
+    """
+    return checked_month(month or configured_month or published_month(run_time))
+
+
+def load_month(
+    warehouse: Warehouse, pages_dir: str, feeds: Sequence[Feed], month: str, start_from: Facts | None = None
+) -> DataFrame:
+    """Replace each source's rows by its current fetch of one ``month``, from the pages saved in ``pages_dir``.
+
+    Each feed is read, validated and published on its own, from its own files of that month. If some fail, the others
+    are loaded and logged before :class:`FeedFailed` is raised. With ``start_from``, the tables first get those rows.
 
     Returns a row per table and source. A source without an accepted fetch keeps its rows; its ``outcome`` is ``failed``
-    or ``not_fetched`` rather than ``replaced``. The feeds load independently: an error in one is raised only after the
-    others have been published.
+    or ``not_fetched`` rather than ``replaced``. A table without any is not written at all.
     """
+    spark, months, calendar = warehouse.spark, [checked_month(month)], admitted_months(warehouse)
+    validated: list[Fetches] = []
     before, after = {}, {}
 
-    def load(feed: Feed) -> None:
+    def open_table(feed: Feed) -> Table:
         table = warehouse.table(feed.table)
-        before[feed.table] = table.read()
-        after[feed.table] = replace_keys(table, fetches.rows(feed), ["source_id"], fetches.keys(feed=feed)).read()
+        return table if start_from is None else table.replace(start_from[feed.table])
 
-    while_logging(warehouse, fetches, lambda: for_each(warehouse.spark, fetches.feeds, load))
-    attempts = fetches.pages.withColumn("applied", F.expr("status = 'current'"))
-    return change_counts(before, after, attempts, ["source_id"]).select(
+    def load(feed: Feed) -> None:
+        try:
+            pages = scan_pages(spark, pages_dir, [feed], months)
+            table, fetches = together(spark, lambda: open_table(feed), lambda: read_fetches(pages, [feed], calendar))
+            validated.append(fetches)
+            before[feed.table] = after[feed.table] = table.read()
+            if not fetches.keys().isEmpty():
+                after[feed.table] = replace_keys(table, fetches.rows(feed), ["source_id"], fetches.keys()).read()
+        except Exception as error:
+            raise FeedFailed(f"{feed.name} was not loaded: {textwrap.shorten(str(error), 400)}") from error
+
+    try:
+        for_each(spark, feeds, load)
+    finally:
+        if validated:
+            replace_keys(warehouse.table(FETCH_LOG), union_all(one.verdicts() for one in validated), months=months)
+    attempts = union_all(one.pages for one in validated).withColumn("applied", F.expr("status = 'current'"))
+    return change_counts(before, after, attempts, ["source_id"]).selectExpr(
         "table_name",
         "source_id",
-        month.alias("bas_ym"),
-        F.expr("CASE applied WHEN true THEN 'replaced' WHEN false THEN 'failed' ELSE 'not_fetched' END AS outcome"),
+        f"'{month}' AS bas_ym",
+        "CASE applied WHEN true THEN 'replaced' WHEN false THEN 'failed' ELSE 'not_fetched' END AS outcome",
         "rows_before",
         "rows_after",
         "measure_total",
     )
 
 
-def load_into_copy(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], month: Column) -> DataFrame:
+def load_into_copy(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], month: str) -> DataFrame:
     """Run the daily load of some feeds on a copy of their stored facts in a new warehouse."""
-    return replace_sources(*trial_warehouse(spark, data_dir, feeds, month), month)
+    stored = read_tables(spark, data_dir, [feed.table for feed in feeds])
+    return load_month(Warehouse.fresh(spark), data_dir, feeds, month, start_from=stored)
 
 
 def daily_load_auto(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2024, 3, 31, 17)) -> DataFrame:

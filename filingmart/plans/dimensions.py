@@ -1,11 +1,12 @@
 """The company and product dimensions, maintained from the names in the facts.
 
 Ids are drawn by the writing tasks, above the highest id so far. They are unique and stable but not consecutive,
-which spares a global sort.
+which spares a global sort. Every write to a dimension is checked against its keys and mandatory columns.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from filingmart.model.tables import (
     SECTOR_LABELS,
     sector_of,
 )
-from filingmart.operators.joins import lacking_key, union_all
-from filingmart.operators.rules import enforce, primary_key
+from filingmart.operators.joins import lacking_key, lookup, union_all
+from filingmart.operators.rules import ConstraintViolation, lacks_required
 from filingmart.runtime.parallel import together
 from filingmart.runtime.scratch import materialize
 from filingmart.sources.stored import Facts, read_tables
@@ -41,6 +42,41 @@ PRODUCT_SOURCES = {
 }
 
 
+class BatchVerdict(NamedTuple):
+    """What became of a batch of entries. ``refusal`` names the broken constraints, and is None if it was accepted."""
+
+    offered_rows: int
+    null_rows: int
+    repeated_keys: int
+    stored_keys: int
+    refusal: str | None
+    rows_after: int
+
+
+def offer_entries(warehouse: Warehouse, spec: TableSpec, entries: DataFrame) -> BatchVerdict:
+    """Append ``entries`` to a dimension, or leave it as it is if they break a constraint, and say why.
+
+    ``null_rows`` lack a mandatory value. The keys of the others may be repeated among them or stored already.
+    """
+    table, entries = warehouse.table(spec), materialize(entries)
+    per_key = entries.groupBy(*spec.key, lacks_required(spec.rule).alias("incomplete")).count()
+    counts = lookup(per_key, table.read().selectExpr(*spec.key, "true AS stored"), spec.key).selectExpr(
+        "coalesce(sum(count), 0)",
+        "coalesce(sum(count) FILTER (WHERE incomplete), 0)",
+        "count_if(NOT incomplete AND count > 1)",
+        "count_if(NOT incomplete AND stored)",
+    )
+
+    def append() -> tuple[str | None, int]:
+        try:
+            return None, table.append(entries).read().count()
+        except ConstraintViolation as refusal:
+            return str(refusal), warehouse.read(spec).count()
+
+    found, outcome = together(warehouse.spark, counts.first, append)
+    return BatchVerdict(*found, *outcome)
+
+
 def product_columns(spec: TableSpec) -> Sequence[str]:
     """Expressions for the ``type_name`` and ``type_category`` of a fact table's rows."""
     name, category = PRODUCT_SOURCES[spec]
@@ -74,7 +110,7 @@ def merge_companies(warehouse: Warehouse, facts: Facts) -> Table:
             "coalesce(created_at, seen_at) AS created_at",
         )
     )
-    return _publish_verified(table.draft(merged, mark=run))
+    return table.replace(merged, mark=run)
 
 
 def merge_products(warehouse: Warehouse, facts: Facts) -> Table:
@@ -114,9 +150,3 @@ def _fill_then_update(
 
 def _next_run(table: Table) -> int:
     return (table.version.mark or 0) + 1
-
-
-def _publish_verified(draft: Table) -> Table:
-    rows = draft.read()
-    enforce({primary_key(draft.spec): rows, draft.spec.rule: rows})
-    return draft.publish()

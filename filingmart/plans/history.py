@@ -7,16 +7,16 @@ from filingmart.functions.dates import month_index_at, month_label, timestamp
 from filingmart.functions.numbers import total
 from filingmart.model.feeds import LIFE_FINANCE, LIFE_GENERAL, LIFE_KPI, NONLIFE_FINANCE, NONLIFE_GENERAL
 from filingmart.model.specs import ColumnSpec, TableSpec
-from filingmart.model.tables import SNAPSHOT_KEY, sector_of
+from filingmart.model.tables import FETCH_COLUMNS, SNAPSHOT_KEY, sector_of
 from filingmart.operators.groups import Groups, per_group
-from filingmart.operators.joins import having_key, lookup, union_all
-from filingmart.operators.merge import replace_keys
+from filingmart.operators.joins import having_key, lacking_key, lookup, union_all
 from filingmart.runtime.scratch import materialize, materialize_measured
 from filingmart.sources.fetches import Fetches, Standing, read_fetches
 from filingmart.sources.stored import read_pages, read_sectors
-from filingmart.sources.warehouse import Table, Warehouse
+from filingmart.sources.warehouse import Table, Warehouse, materialize_with_months
 
 _SOURCE_MONTH = ("source_id", "bas_ym")
+_RUN = (*_SOURCE_MONTH, "run_at")
 _FIGURE = (*_SOURCE_MONTH, "company_name", "kpi_code")
 _SECTOR = "substring_index(dataset, '_', 1) AS sector"
 
@@ -32,58 +32,33 @@ KPI_HISTORY = TableSpec(
         ColumnSpec("valid_from", "timestamp_ntz"),
         ColumnSpec("valid_to", "timestamp_ntz"),
         ColumnSpec("fetch_count", "bigint"),
-        ColumnSpec("last_seen_at", "timestamp_ntz"),
     ),
     key=(*_FIGURE, "version_no"),
     month_column="bas_ym",
 )
 
+# The fetches that the history reflects, and the amount that each of them gave for each figure.
+KPI_RUNS = TableSpec("history_life_kpi_runs", FETCH_COLUMNS, month_column="bas_ym")
+KPI_SIGHTINGS = TableSpec("history_life_kpi_sightings", month_column="bas_ym")
+
 
 def merge_kpi_history(warehouse: Warehouse, runs: DataFrame, items: DataFrame) -> Table:
     """Merge accepted life KPI fetches (``runs``, with their ``items``) into the version history of each figure.
 
     A version lasts while consecutive fetches of a source and month report one amount. A changed amount or a fetch
-    without the figure closes it. Fetches no later than the last one merged for their source and month are skipped.
+    without the figure closes it. Each source and month that gets a new fetch is derived again from all of its fetches,
+    so the order in which they are merged does not matter.
     """
-    table = warehouse.table(KPI_HISTORY)
-    history = table.read()
-    runs, found = materialize_measured(
-        _number_new_runs(runs, history), most=F.max("run_no"), months=F.collect_set("bas_ym")
-    )
-    if not found["months"]:
-        return table.create()
-    sightings = (
-        lookup(items, runs, [*_SOURCE_MONTH, "run_at"], "inner")
-        .groupBy(*_FIGURE, "run_no", "run_at")
-        .agg(F.max_by("kpi_amount", "item_no").alias("kpi_amount"))
-        .selectExpr("* EXCEPT (run_at)", "run_at AS valid_from", "run_at AS last_seen_at", "1L AS fetch_count")
-    )
-    # A figure's latest stored version goes in front: as run 0 if the first new run may extend it, else as run -1.
-    carried = (
-        having_key(table.read(found["months"]), runs, _SOURCE_MONTH)
-        .groupBy(*_FIGURE)
-        .agg(
-            F.expr("max_by(if(valid_to IS NULL, 0L, -1L), version_no) AS run_no"),
-            F.expr("max(version_no) - 1 AS versions_before"),
-            *(
-                F.max_by(name, "version_no").alias(name)
-                for name in ("kpi_amount", "valid_from", "last_seen_at", "fetch_count")
-            ),
-        )
-    )
-    versions = per_group(union_all([sightings, carried]), _FIGURE, _number_versions, at_most=found["most"] + 1)
-    spans = (
-        versions.where("run_no >= 0")
-        .groupBy(*_FIGURE, "version_no", "kpi_amount")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("last_seen_at").alias("last_seen_at"),
-            F.sum("fetch_count").alias("fetch_count"),
-            F.expr("max(run_no) + 1 AS run_no"),
-        )
-    )
-    closed = lookup(spans, runs.withColumnRenamed("run_at", "valid_to"), [*_SOURCE_MONTH, "run_no"])
-    return replace_keys(table, closed if table.is_empty else materialize(closed), months=found["months"])
+    history, merged = warehouse.table(KPI_HISTORY), warehouse.table(KPI_RUNS)
+    new, months = materialize_with_months(lacking_key(runs, merged.read(), _RUN), "bas_ym")
+    if not months:
+        return history.create()
+    amounts = having_key(items, new, _RUN).groupBy(*_FIGURE, "run_at").agg(F.expr("max_by(kpi_amount, item_no) kpi_amount"))
+    records = merged.draft_append(new), warehouse.table(KPI_SIGHTINGS).draft_append(amounts)
+    versions = _versions(*(having_key(record.read(months), new, _SOURCE_MONTH) for record in records))
+    history = history.draft_append(versions, new.select(*_SOURCE_MONTH).distinct(), months)
+    warehouse.publish([*records, history])
+    return history
 
 
 def restated_lines(stored: DataFrame, fetches: Fetches) -> DataFrame:
@@ -109,16 +84,17 @@ def restated_lines(stored: DataFrame, fetches: Fetches) -> DataFrame:
 def figure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each life capital figure: write the earlier half of the fetches, then merge in the rest."""
     warehouse = Warehouse.fresh(spark)
-    fetches = read_fetches(read_pages(spark, data_dir), [LIFE_KPI])
+    fetches = read_fetches(read_pages(spark, data_dir, [LIFE_KPI]), [LIFE_KPI])
     runs, items = fetches.keys(Standing.ACCEPTED), fetches.rows(LIFE_KPI, Standing.ACCEPTED)
     (midway,) = runs.select(F.percentile_approx("run_at", 0.5)).first()
     merge_kpi_history(warehouse, runs.where(F.col("run_at") <= timestamp(midway)), items)
-    return merge_kpi_history(warehouse, runs, items).read().drop("last_seen_at")
+    return merge_kpi_history(warehouse, runs, items).read()
 
 
 def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a reload: which stored balance-sheet figures the saved pages would add, remove or change."""
-    fetches = read_fetches(read_pages(spark, data_dir), [LIFE_FINANCE, NONLIFE_FINANCE])
+    feeds = (LIFE_FINANCE, NONLIFE_FINANCE)
+    fetches = read_fetches(read_pages(spark, data_dir, feeds), feeds)
     return restated_lines(read_sectors(spark, data_dir, "finance"), fetches)
 
 
@@ -160,21 +136,23 @@ def _sector_rows(fetches: Fetches, feeds: tuple, standing: Standing) -> DataFram
     return union_all(fetches.rows(feed, standing).withColumn("sector", F.lit(sector_of(feed.table))) for feed in feeds)
 
 
-def _number_new_runs(runs: DataFrame, history: DataFrame) -> DataFrame:
-    """Number from 1 the runs of each source and month that are later than all that ``history`` reflects."""
-    merged = history.groupBy(*_SOURCE_MONTH).agg(F.expr("max(coalesce(valid_to, last_seen_at)) AS merged_through"))
-    new = lookup(runs, merged, _SOURCE_MONTH).where("merged_through IS NULL OR run_at > merged_through")
-    return per_group(
-        new.select(*_SOURCE_MONTH, "run_at"),
-        _SOURCE_MONTH,
-        lambda rows, group: group.running(rows, ["run_at"], run_no=F.lit(1)),
-        sized_by=runs,
+def _versions(runs: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The history that follows from all ``runs`` and ``sightings`` of some sources and months."""
+
+    def number_runs(rows: DataFrame, source_month: Groups) -> DataFrame:
+        return source_month.running(rows, ["run_at"], run_no=F.lit(1))
+
+    runs, found = materialize_measured(per_group(runs.select(*_RUN), _SOURCE_MONTH, number_runs), most=F.max("run_no"))
+    spans = (
+        per_group(lookup(sightings, runs, _RUN, "inner"), _FIGURE, _number_versions, at_most=found["most"])
+        .groupBy(*_FIGURE, "version_no", "kpi_amount")
+        .agg(F.expr("min(run_at) AS valid_from"), F.expr("count(*) AS fetch_count"), F.expr("max(run_no) + 1 AS run_no"))
     )
+    return lookup(spans, runs.withColumnRenamed("run_at", "valid_to"), [*_SOURCE_MONTH, "run_no"])
 
 
 def _number_versions(sightings: DataFrame, figure: Groups) -> DataFrame:
     """A sighting starts a version unless the run just before it had the same amount."""
     compared = figure.previous(sightings, ["run_no"], before=F.expr("struct(run_no, kpi_amount)"))
     continues = "before.run_no = run_no - 1 AND before.kpi_amount = kpi_amount"
-    step = F.expr(f"if({continues}, 0, 1) + coalesce(versions_before, 0)")
-    return figure.running(compared, ["run_no"], version_no=step)
+    return figure.running(compared, ["run_no"], version_no=F.expr(f"if({continues}, 0, 1)"))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from filingmart.functions.dates import is_calendar_month, month_index, month_label, timestamp
 from filingmart.model.feeds import FEEDS
 from filingmart.model.specs import Feed, TableSpec
-from filingmart.model.tables import FEED_MONTH_KEY, FETCH_KEY, PAGE_KEY
-from filingmart.operators.joins import lacking_key, lookup
+from filingmart.model.tables import FEED_MONTH_KEY, FEED_PAGES, FEED_SOURCES, FETCH_KEY, PAGE_KEY, SERVICE_RESPONSES
+from filingmart.operators.joins import having_key, lacking_key, lookup
+from filingmart.operators.merge import insert_absent
 from filingmart.operators.rules import ConstraintViolation
-from filingmart.runtime.parallel import for_each, together
+from filingmart.runtime.parallel import for_each, spread, together
 from filingmart.runtime.scratch import new_folder
 from filingmart.sources import http
 from filingmart.sources.fetches import Standing, read_fetches, read_raw_fetches
@@ -21,7 +22,7 @@ from filingmart.sources.items import all_fields, feed_columns, field_in_slot
 from filingmart.sources.page_files import read_page_files, write_page_files
 from filingmart.sources.pages import outline_pages, trace_fetches
 from filingmart.sources.service import LiveService, RecordedService, ServiceSettings, page_through
-from filingmart.sources.stored import read_pages
+from filingmart.sources.stored import read_pages, read_tables
 from filingmart.sources.warehouse import Table, Warehouse
 
 REQUEST_LOG = TableSpec("request_log", month_column="bas_ym")
@@ -34,15 +35,20 @@ _REPLAY_SETTINGS = ServiceSettings(endpoint="recorded://{source_id}", service_ke
 
 
 def feed_months(sources: DataFrame, feeds: Sequence[Feed], first_month: Column, last_month: Column) -> DataFrame:
-    """Every feed and every calendar month of a range, for each ``source_id`` in ``sources``."""
+    """Every feed and every month of a range, for each ``source_id`` in ``sources``.
+
+    If they have a column ``endpoint``, it is kept and those with none set are left out.
+    """
+    if "endpoint" in sources.columns:
+        asked = sources.where("endpoint != ''").selectExpr("source_id", "trim(TRAILING '/' FROM endpoint) AS endpoint")
+    else:
+        asked = sources.select("source_id")
     first, last = month_index(first_month), month_index(last_month)
     months = F.transform(F.when(first <= last, F.sequence(first, last)), month_label)
     return (
-        sources.select("source_id")
-        .distinct()
+        asked.dropDuplicates(["source_id"])
         .withColumn("dataset", F.explode(F.lit([feed.name for feed in feeds])))
         .withColumn("bas_ym", F.explode(months))
-        .where(is_calendar_month(F.col("bas_ym")))
     )
 
 
@@ -70,6 +76,25 @@ def fetch_feed_months(
     return requests
 
 
+def fetch_from_mirror(
+    warehouse: Warehouse,
+    due: DataFrame,
+    responses: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Like :func:`fetch_feed_months` where there is no network, with a table of the service's ``responses``.
+
+    A request that the table has no row for gets no answer, and only responses that were asked for are landed.
+    """
+    run_at = timestamp(run_time)
+    pages = responses.withColumns({"run_at": run_at, "received_at": run_at})
+    requests = page_through(RecordedService(_REPLAY_SETTINGS, feeds, pages), due.withColumn("run_at", run_at))
+    insert_absent(warehouse.table(FEED_PAGES), having_key(pages, requests, PAGE_KEY).dropDuplicates(list(PAGE_KEY)))
+    warehouse.table(REQUEST_LOG).append(requests)
+    return requests
+
+
 def keep_raw_items(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Table:
     """Write the items of all complete fetches to ``raw_items`` with all their ``fields``, whatever their values.
 
@@ -114,16 +139,27 @@ def load_leniently(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed]
     drafts = [*good.values(), bad]
     if (written := sum(draft.version.rows_written for draft in drafts)) != items_read:
         raise ConstraintViolation(f"{items_read} items were read but {written} were written")
-    for draft in drafts:
-        draft.publish()
+    warehouse.publish(drafts)
     bad_values = bad.read().selectExpr(*item_key, "raw_item", "inline(faults)")
     return bad_values.selectExpr(*item_key, "field", "raw_item[field] AS raw_value", "reason")
 
 
 def fetch_paged_replay(spark: SparkSession, data_dir: str, settings: ServiceSettings = _REPLAY_SETTINGS) -> DataFrame:
-    """Page through every saved fetch again, with its pages standing in for the service, and log each request."""
+    """Page through every saved fetch again, with its pages standing in for the service; list the needed requests."""
     service = RecordedService(settings, FEEDS, read_pages(spark, data_dir))
-    return page_through(service, service.fetches())
+    return page_through(service, service.fetches()).where("outcome != 'surplus'")
+
+
+def fetch_live_feeds(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2024, 10, 1)) -> DataFrame:
+    """Fetch the feed months that no saved fetch has whole, from every listed source that has an endpoint.
+
+    The folder's ``service_responses`` answer in place of the network, for the range of months that they cover. The
+    pages land in a new warehouse, and its request log is returned.
+    """
+    sources, mirror = read_tables(spark, data_dir, [FEED_SOURCES, SERVICE_RESPONSES]).values()
+    first, last = mirror.where(is_calendar_month(F.col("bas_ym"))).select(F.min("bas_ym"), F.max("bas_ym")).first()
+    due = unsaved(feed_months(sources, FEEDS, F.lit(first or ""), F.lit(last or "")), read_pages(spark, data_dir), FEEDS)
+    return fetch_from_mirror(Warehouse.fresh(spark), due, spread(mirror), run_time=run_time)
 
 
 def ingest_page_files(spark: SparkSession, data_dir: str) -> DataFrame:

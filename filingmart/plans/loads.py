@@ -9,7 +9,9 @@ from filingmart.model import feeds
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FETCH_LOG
 from filingmart.operators.merge import replace_keys
+from filingmart.plans.calendar import admitted_months
 from filingmart.runtime.parallel import Result, for_each, together
+from filingmart.runtime.scratch import scratch_scope
 from filingmart.sources.fetches import Fetches, read_fetches
 from filingmart.sources.stored import read_pages
 from filingmart.sources.warehouse import Table, Warehouse
@@ -32,14 +34,15 @@ def rebuild_fact(warehouse: Warehouse, fetches: Fetches, feed: Feed) -> Table:
 
 def load_feeds(warehouse: Warehouse, pages: DataFrame, wanted: Sequence[Feed]) -> dict[Feed, Table]:
     """Validate the fetches in ``pages``, log their verdicts and rebuild the table of each wanted feed."""
-    fetches = read_fetches(pages, wanted)
-    rebuild = partial(rebuild_fact, warehouse, fetches)
-    return while_logging(warehouse, fetches, lambda: for_each(warehouse.spark, wanted, rebuild))
+    with scratch_scope():
+        fetches = read_fetches(pages, wanted, admitted_months(warehouse))
+        rebuild = partial(rebuild_fact, warehouse, fetches)
+        return while_logging(warehouse, fetches, lambda: for_each(warehouse.spark, wanted, rebuild))
 
 
 def load_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Load one feed's saved pages into a new warehouse and read its table back, without ids and load times."""
-    table = load_feeds(Warehouse.fresh(spark), read_pages(spark, data_dir), [feed])[feed]
+    table = load_feeds(Warehouse.fresh(spark), read_pages(spark, data_dir, [feed]), [feed])[feed]
     return table.read().drop("id", "created_at")
 
 

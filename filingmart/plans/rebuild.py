@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from filingmart.model.feeds import FEEDS
 from filingmart.model.tables import DIM_DATE, FACTS, FETCH_LOG, MART
 from filingmart.operators.rules import declared_checks, duplicate_counts, null_counts
-from filingmart.plans.calendar import fill_calendar
+from filingmart.plans.calendar import admitted_months, fill_calendar
 from filingmart.plans.loads import log_fetches, rebuild_fact
 from filingmart.plans.mart import mart_figures, rebuild_mart
 from filingmart.quality.gate import findings_in, raise_findings
 from filingmart.runtime.files import Folder
 from filingmart.runtime.parallel import for_each
+from filingmart.runtime.scratch import scratch_scope
 from filingmart.sources.fetches import read_fetches
 from filingmart.sources.stored import read_pages
 from filingmart.sources.warehouse import Table, Warehouse
@@ -72,9 +73,10 @@ def rebuild_warehouse(warehouse: Warehouse, pages: DataFrame, run_id: str, stric
     log.run({DIM_DATE.name: partial(fill_calendar, warehouse)})
 
     if feeds := [feed for feed in FEEDS if log.is_pending(feed.table.name) or log.is_pending(FETCH_LOG.name)]:
-        fetches = read_fetches(pages, feeds)
-        loads = {feed.table.name: partial(rebuild_fact, warehouse, fetches, feed) for feed in feeds}
-        log.run({**loads, FETCH_LOG.name: partial(log_fetches, warehouse, fetches)})
+        with scratch_scope():
+            fetches = read_fetches(pages, feeds, admitted_months(warehouse))
+            loads = {feed.table.name: partial(rebuild_fact, warehouse, fetches, feed) for feed in feeds}
+            log.run({**loads, FETCH_LOG.name: partial(log_fetches, warehouse, fetches)})
 
     facts = warehouse.read_all(FACTS)
     checks = declared_checks(facts)

@@ -1,25 +1,39 @@
 """Refreshes that keep history: a fetch replaces only its own source's snapshot of its own month."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart.model.feeds import FEEDS
-from filingmart.model.specs import Feed
-from filingmart.model.tables import MART, SNAPSHOT_KEY
+from filingmart.model.specs import ColumnSpec, Feed, TableSpec
+from filingmart.model.tables import FACTS, FEED_MONTH_KEY, FETCH_COLUMNS, FETCH_KEY, FETCH_LOG, MART, SNAPSHOT_KEY
+from filingmart.operators.joins import lacking_key, lookup, union_all
 from filingmart.operators.merge import replace_keys
-from filingmart.plans.counts import change_counts
+from filingmart.plans.calendar import admitted_months, fill_calendar
+from filingmart.plans.counts import change_counts, fact_rows, loaded_table_name
 from filingmart.plans.loads import while_logging
 from filingmart.plans.mart import MART_FACTS, MART_FEEDS, mart_figures, monthly_summary, rebuild_mart
 from filingmart.plans.setup import trial_warehouse
-from filingmart.runtime.parallel import for_each
-from filingmart.sources.fetches import Fetches
-from filingmart.sources.warehouse import Warehouse
+from filingmart.runtime.parallel import for_each, spread
+from filingmart.runtime.scratch import materialize
+from filingmart.sources.fetches import Fetches, is_admitted, read_fetches
+from filingmart.sources.stored import scan_pages
+from filingmart.sources.warehouse import Warehouse, materialize_with_months
+
+# Each fetch as a refresh has dealt with it: with so many pages, and with its month in the calendar or not.
+REFRESHED_FETCHES = TableSpec(
+    "refreshed_fetches",
+    columns=(*FETCH_COLUMNS, ColumnSpec("pages_saved", "bigint"), ColumnSpec("admitted", "boolean")),
+    month_column="bas_ym",
+)
 
 
 def apply_snapshots(warehouse: Warehouse, fetches: Fetches) -> set[str]:
     """Let each current fetch replace its snapshot, or delete it if it is empty, and return the date keys touched.
 
-    Only those months are rewritten, in one step per table. Their other rows keep their ids and load times.
+    Only the fetched rows are written, in one step per table. All other rows keep their ids and load times.
     """
     # Accepted months lie in the calendar, so this is at most one date key per feed and calendar month.
     touched = dict(fetches.keys().groupBy("dataset").agg(F.collect_set("date_key")).collect())
@@ -32,16 +46,17 @@ def apply_snapshots(warehouse: Warehouse, fetches: Fetches) -> set[str]:
     return set().union(*touched.values())
 
 
-def refresh_facts(warehouse: Warehouse, fetches: Fetches) -> DataFrame:
+def refresh_facts(warehouse: Warehouse, fetches: Fetches, months: Sequence[str] | None = None) -> DataFrame:
     """Merge new and restated months into the fact tables.
 
-    Returns each snapshot's ``action`` (``kept``, ``replaced`` or ``added``), row counts and measure total.
+    Returns the ``action`` (``kept``, ``replaced`` or ``added``), row counts and measure total of each snapshot, or of
+    those in ``months``.
     """
     tables = [feed.table for feed in fetches.feeds]
-    before = warehouse.read_all(tables)
+    before = warehouse.read_all(tables, months)
     while_logging(warehouse, fetches, lambda: apply_snapshots(warehouse, fetches))
     applied = fetches.keys().withColumn("applied", F.lit(True))
-    return change_counts(before, warehouse.read_all(tables), applied, SNAPSHOT_KEY).selectExpr(
+    return change_counts(before, warehouse.read_all(tables, months), applied, SNAPSHOT_KEY).selectExpr(
         "table_name",
         *SNAPSHOT_KEY,
         "CASE WHEN applied IS NULL THEN 'kept' WHEN rows_before > 0 THEN 'replaced' ELSE 'added' END AS action",
@@ -51,6 +66,47 @@ def refresh_facts(warehouse: Warehouse, fetches: Fetches) -> DataFrame:
     )
 
 
+def refresh_changed(warehouse: Warehouse, pages_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame | None:
+    """:func:`refresh_facts` for the feed months that have got a page, or entered the calendar, since the last such run.
+
+    Finding them reads no payload, and no other payload is parsed. Returns None, and writes nothing, if there are none.
+    """
+    spark, calendar, done = warehouse.spark, admitted_months(warehouse), warehouse.table(REFRESHED_FETCHES)
+    saved = scan_pages(spark, pages_dir, feeds).groupBy(*FETCH_KEY).agg(F.count_distinct("page_no").alias("pages_saved"))
+    states = saved.withColumn("admitted", is_admitted(F.col("bas_ym"), calendar))
+    changed, months = materialize_with_months(lacking_key(states, done.read(), states.columns), "bas_ym")
+    if not months:
+        return None
+    due = materialize(changed.select(*FEED_MONTH_KEY).distinct())
+    pages = lookup(spread(scan_pages(spark, pages_dir, feeds, months)), due, FEED_MONTH_KEY, "left_semi")
+    report = refresh_facts(warehouse, read_fetches(pages, feeds, calendar), months)
+    done.append(changed)
+    return report
+
+
+def feed_month_outcomes(warehouse: Warehouse) -> DataFrame:
+    """For every logged feed month, whether it is ``loaded`` or why not, with its run, stored rows and measure total."""
+    logged = warehouse.read(FETCH_LOG).select(loaded_table_name(), "source_id", "bas_ym", "status", "run_at")
+    stored = fact_rows(warehouse.read_all(FACTS)).withColumn("bas_ym", F.substring("date_key", 1, 6))
+    outcome = r"""CASE
+        WHEN bas_ym NOT RLIKE r'^\d{4}(0[1-9]|1[0-2])\z' THEN 'malformed_month'
+        WHEN any(status = 'bad_month') THEN 'outside_calendar'
+        WHEN any(status = 'current') THEN 'loaded'
+        WHEN count(status) > 0 THEN 'rejected'
+    END"""
+    return (
+        union_all([logged, stored])
+        .groupBy("table_name", "source_id", "bas_ym")
+        .agg(
+            F.expr(f"{outcome} AS outcome"),
+            F.expr("max(if(status = 'current', run_at, NULL)) AS run_at"),
+            F.expr("if(any(status = 'current'), count(id), NULL) AS row_count"),
+            F.expr("sum(measure) AS measure_total"),
+        )
+        .where("outcome IS NOT NULL")
+    )
+
+
 def refresh_mart(warehouse: Warehouse, fetches: Fetches) -> set[str]:
     """Apply the fetches to the facts, rebuild the mart's months that they touch, and return their date keys.
 
@@ -74,3 +130,22 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     date_keys = refresh_mart(warehouse, fetches)
     refreshed = F.coalesce(F.col("date_key").isin(sorted(date_keys)), F.lit(False))
     return mart_figures(warehouse.table(MART)).withColumn("refreshed", refreshed)
+
+
+def calendar_extension_load(
+    spark: SparkSession, data_dir: str, last: date = date(2024, 2, 28), extended_last: date = date(2031, 12, 31)
+) -> DataFrame:
+    """Load the saved pages under a calendar that ends too early, extend it, and load the months that it had refused.
+
+    Returns the :func:`feed_month_outcomes`, with the run, 1 or 2, in which each month was loaded.
+    """
+    warehouse = Warehouse.fresh(spark)
+    fill_calendar(warehouse, last=last)
+    refresh_changed(warehouse, data_dir)
+    first_run = F.when(is_admitted(F.col("bas_ym"), admitted_months(warehouse)), 1).otherwise(2)
+    fill_calendar(warehouse, last=extended_last)
+    refresh_changed(warehouse, data_dir)
+    outcomes = feed_month_outcomes(warehouse).withColumn("loaded_in_run", F.when(F.expr("outcome = 'loaded'"), first_run))
+    return outcomes.select(
+        "table_name", "source_id", "bas_ym", "outcome", "loaded_in_run", "run_at", "row_count", "measure_total"
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmart.model.specs import Feed, TableSpec
@@ -31,15 +31,13 @@ def copy_facts(warehouse: Warehouse, facts: Facts) -> dict[TableSpec, Table]:
     return for_each(warehouse.spark, facts, lambda spec: warehouse.table(spec).replace(facts[spec]))
 
 
-def trial_warehouse(
-    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], month: Column | None = None
-) -> tuple[Warehouse, Fetches]:
-    """Copy the feeds' stored facts into a new warehouse while their saved pages, or those of one month, are read."""
-    warehouse, pages = Warehouse.fresh(spark), read_pages(spark, data_dir)
+def trial_warehouse(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> tuple[Warehouse, Fetches]:
+    """Copy the feeds' stored facts into a new warehouse while their saved pages are read."""
+    warehouse, pages = Warehouse.fresh(spark), read_pages(spark, data_dir, feeds)
     _, fetches = together(
         spark,
         lambda: copy_facts(warehouse, read_tables(spark, data_dir, [feed.table for feed in feeds])),
-        lambda: read_fetches(pages, feeds, month),
+        lambda: read_fetches(pages, feeds),
     )
     return warehouse, fetches
 

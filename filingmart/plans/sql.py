@@ -303,3 +303,51 @@ SELECT row_number() OVER (ORDER BY full_date, sector, id) AS row_no, sector, id,
 FROM (SELECT *, {DAY} AS full_date FROM {both_sectors("finance")})
 WHERE full_date BETWEEN DATE '2022-01-31' AND DATE '2023-06-30' AND account_name IN ('총자산', '운용자산', '특별계정자산')
 """
+
+DATABASE_MART_ROWS_SQL = f"""
+WITH mart AS (
+    SELECT *, (date_key IS NULL OR {IS_DATED}) AND coalesce(length(company_name), 0) <= 100 AS fits
+    FROM ({MART_MONTHLY_SUMMARY_SQL})
+),
+runs AS (
+    SELECT run_no::INT AS run_no, run_no = 2 AND EXISTS (FROM mart WHERE NOT fits) AS refused FROM range(1, 4) r(run_no)
+)
+SELECT run_no, if(refused, 'refused', 'replaced') AS outcome, mart.* EXCLUDE (fits)
+FROM runs JOIN mart ON fits AND (date_key < '2023' OR run_no > 1 AND NOT refused)
+"""
+
+CALENDAR_EXTENSION_LOAD_SQL = f"""{fetch_tables(LAYOUTS, last_year=2031)},
+loaded AS (
+    SELECT table_name, source_id, date_key, count(*) AS n, sum(measure) AS total
+    FROM {fetched_measures(LAYOUTS)} GROUP BY ALL
+)
+SELECT table_name, source_id, bas_ym,
+       CASE WHEN NOT regexp_full_match(bas_ym, '[0-9]{{4}}(0[1-9]|1[0-2])') THEN 'malformed_month'
+            WHEN bas_ym NOT BETWEEN '202001' AND '203112' THEN 'outside_calendar'
+            WHEN bool_or(status = 'current') THEN 'loaded' ELSE 'rejected' END AS outcome,
+       CASE WHEN outcome = 'loaded' THEN if(bas_ym <= '202401', 1, 2) END AS loaded_in_run,
+       max(run_at) FILTER (status = 'current') AS run_at,
+       CASE WHEN outcome = 'loaded' THEN coalesce(max(n), 0) END AS row_count,
+       max(total)::DECIMAL(38, 0) AS measure_total
+FROM verdicts LEFT JOIN loaded USING (table_name, source_id, date_key) GROUP BY table_name, source_id, bas_ym
+"""
+
+COMPACT_LANDED_PAGES_SQL = f"""{fetch_tables(LAYOUTS)},
+fates AS (
+    SELECT *, run_at < TIMESTAMP '2024-07-01' AND EXISTS (
+        FROM verdicts v WHERE (v.source_id, v.dataset, v.bas_ym) = (p.source_id, p.dataset, p.bas_ym)
+        AND v.run_at > p.run_at AND status IN ('current', 'superseded')
+    ) AS archived
+    FROM (SELECT {FETCH}, page_no, count(*) AS n, coalesce(max(strlen(payload)), 0) AS size FROM feed_pages GROUP BY ALL) p
+)
+SELECT source_id, dataset, bas_ym, sum(n)::BIGINT AS rows_before, sum(n - 1)::BIGINT AS copies_removed,
+       count(*) FILTER (archived) AS pages_archived, count(*) FILTER (NOT archived) AS pages_kept,
+       sum(if(archived, size, 0))::BIGINT AS bytes_archived, sum(if(archived, 0, size))::BIGINT AS bytes_kept
+FROM fates GROUP BY ALL
+"""
+
+UNSAVED_FEED_MONTHS_SQL = f"""{fetch_tables(LAYOUTS)}
+SELECT source_id, dataset, bas_ym FROM feed_sources, titles, (SELECT DISTINCT bas_ym FROM service_responses)
+WHERE endpoint != ''
+EXCEPT SELECT source_id, dataset, bas_ym FROM endings WHERE ending IN ('empty', 'total_reached')
+"""

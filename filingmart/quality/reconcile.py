@@ -7,8 +7,9 @@ from filingmart.model.feeds import FEEDS
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FEED_MONTH_KEY, FETCH_KEY, SNAPSHOT_KEY
 from filingmart.operators.joins import lookup, union_all
-from filingmart.operators.rules import key_slots, lacks_required
+from filingmart.operators.rules import key_slots, lacks_required, repeated_keys
 from filingmart.plans.counts import loaded_table_name
+from filingmart.runtime.scratch import materialize
 from filingmart.sources.fetches import Fetches, Standing, read_fetches, read_verdicts
 from filingmart.sources.stored import Facts, read_pages, read_tables
 
@@ -52,36 +53,46 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_tables(spark, data_dir), read_fetches(read_pages(spark, data_dir), FEEDS))
 
 
-def preload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreseen_faults(fetches: Fetches) -> DataFrame:
     """The current fetches that would load well and then fail the quality gate, with the number of faults.
 
-    A key that repeats ``across_pages`` points to paging that slipped while the fetch ran, which fetching again mends.
+    ``duplicate_groups`` counts a fetch's business keys that would repeat in its table. One that repeats ``across_pages``
+    points to paging that slipped while the fetch ran, which fetching again mends. One that repeats ``across_sources``
+    is filed by another source too, and counts for each of them.
     """
-    fetches = read_fetches(read_pages(spark, data_dir), FEEDS)
 
     def keys_of(feed: Feed) -> DataFrame:
         rows = fetches.rows(feed).withColumn("lacking", lacks_required(feed.table.rule))
         return rows.selectExpr(*FETCH_KEY, "page_no", "lacking", *key_slots(rows, feed.key))
 
-    keys = union_all(map(keys_of, FEEDS))
-    return (
-        keys.groupBy(keys.drop("page_no", "lacking").columns)
-        .agg(
+    keys = union_all(map(keys_of, fetches.feeds))
+    in_table = keys.drop("source_id", "run_at", "page_no", "lacking").columns
+    in_fetch = materialize(
+        keys.groupBy(*in_table, "source_id", "run_at").agg(
             F.expr("count(*) AS items"),
             F.expr("count_if(lacking) AS lacking"),
             F.expr("min(page_no) < max(page_no) AS straddles"),
         )
+    )
+    return (
+        lookup(in_fetch, repeated_keys(in_fetch, in_table).withColumnRenamed("row_count", "sources"), in_table)
         .groupBy(*FETCH_KEY)
         .agg(
             F.expr("sum(items) AS item_count"),
             F.expr("sum(lacking) AS null_rows"),
-            F.expr("count_if(items > 1) AS duplicate_groups"),
+            F.expr("count_if(items > 1 OR sources > 1) AS duplicate_groups"),
             F.expr("count_if(straddles) AS across_pages"),
+            F.expr("count(sources) AS across_sources"),
         )
         .where("null_rows + duplicate_groups > 0")
     )
 
 
+def preload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`foreseen_faults` of the saved pages: none exactly if a fresh load of them would pass the gate."""
+    return foreseen_faults(read_fetches(read_pages(spark, data_dir), FEEDS))
+
+
 def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliable each source is for each feed: fetches by outcome, and the months that never got a usable one."""
     reasons = ("bad_month", "missing_page", "broken_page", "bad_value")

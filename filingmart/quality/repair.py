@@ -49,8 +49,7 @@ def publish_without_repeats(warehouse: Warehouse, facts: Facts) -> DataFrame:
         spark, partial(for_each, spark, facts, draft), lambda: warehouse.table(DROPPED_REPEATS).draft(dropped)
     )
     enforce({QualityRule(spec.name, key=spec.key): table.read() for spec, table in drafts.items()})
-    for table in (quarantine, *drafts.values()):
-        table.publish()
+    warehouse.publish([quarantine, *drafts.values()])
     group = ("table_name", "kept_id", "date_key", "first_id", "row_count")
     values = sorted({column.name for spec in facts for column in spec.content if column.name not in spec.key})
     return repeats.select(*group, *values).distinct().groupBy(*group).agg(F.expr("count(*) > 1 AS conflicting"))
@@ -84,7 +83,7 @@ def snapshot_verdicts(facts: Facts) -> DataFrame:
 def publish_passing_snapshots(warehouse: Warehouse, facts: Facts) -> DataFrame:
     """Publish the snapshots that pass every check, and hold the others whole in ``quarantine_held_snapshots``.
 
-    All tables are written before the first becomes visible. Returns the verdicts, which are kept as a table too.
+    All tables become visible together or not at all. Returns the verdicts, which are kept as a table too.
     """
     spark = warehouse.spark
     verdicts = warehouse.table(SNAPSHOT_VERDICTS).draft(snapshot_verdicts(facts))
@@ -102,8 +101,7 @@ def publish_passing_snapshots(warehouse: Warehouse, facts: Facts) -> DataFrame:
         return warehouse.table(HELD_SNAPSHOTS).draft(records.drop("verdict"))
 
     drafts, quarantine = together(spark, partial(for_each, spark, facts, draft_passing), draft_held)
-    for table in (quarantine, *drafts.values(), verdicts):
-        table.publish()
+    warehouse.publish([quarantine, *drafts.values(), verdicts])
     return verdicts.read()
 
 

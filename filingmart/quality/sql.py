@@ -225,13 +225,15 @@ WHERE status = 'current' GROUP BY table_name, source_id, date_key, run_at
 
 def _fetch_faults(layout: Layout) -> str:
     return f"""SELECT source_id, '{layout.feed}' AS dataset, bas_ym, run_at, count(*) AS item_count,
-        count(*) FILTER ({_any_null(layout)}) AS null_rows, count(*) FILTER (nth = 2) AS duplicate_groups,
-        count(*) FILTER (nth = 2 AND page_count > 1) AS across_pages
+        count(*) FILTER ({_any_null(layout)}) AS null_rows, count(*) FILTER (nth = 1 AND uses > 1) AS duplicate_groups,
+        count(*) FILTER (nth = 1 AND page_count > 1) AS across_pages,
+        count(*) FILTER (nth = 1 AND source_count > 1) AS across_sources
         FROM (
-            SELECT *, row_number() OVER same AS nth, count(DISTINCT page_no) OVER same AS page_count
+            SELECT *, row_number() OVER same AS nth, count(DISTINCT page_no) OVER same AS page_count,
+                   count(*) OVER anywhere AS uses, count(DISTINCT source_id) OVER anywhere AS source_count
             FROM rows_{layout.feed} JOIN items USING (source_id, bas_ym, run_at, item_no)
             WHERE status = 'current' AND dataset = '{layout.feed}'
-            WINDOW same AS (PARTITION BY source_id, {_key(layout)})
+            WINDOW same AS (PARTITION BY source_id, {_key(layout)}), anywhere AS (PARTITION BY {_key(layout)})
         ) GROUP BY source_id, bas_ym, run_at HAVING null_rows > 0 OR duplicate_groups > 0"""
 
 

@@ -58,15 +58,22 @@ class Folder:
             raise OSError(f"could not rename {self.path}/{name} to {target}")
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder below ``parent`` that is removed when the application ends, if not before."""
+class OwnFolder(Folder):
+    """A new, uniquely named folder below ``parent``. Only folders made in this way are ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/staged-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.create()
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An :class:`OwnFolder` that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "staged")
+        self._system.deleteOnExit(self._location)

@@ -1,4 +1,4 @@
-"""Keeping the cluster busy: concurrent actions, and neither too few nor too many tasks."""
+"""Keeping the cluster busy: concurrent actions, and enough tasks for costly rows."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -36,11 +36,6 @@ def for_each(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of costly rows out evenly if it has too few splits to balance itself. A large one is not shuffled."""
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    return scan.repartition(cores) if splits < 2 * cores else scan
-
-
-def compact(scan: DataFrame, row_count: int, rows_per_task: int = 100_000) -> DataFrame:
-    """Merge the splits of a scan until each is worth a task and an output file. Full ones stay apart."""
-    return scan.coalesce(row_count // rows_per_task + 1)
+    """Deal a scan of costly rows out to all cores if it has fewer splits than that. A larger one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

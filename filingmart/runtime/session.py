@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs over all eleven tables generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder per month, and listing those is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     "spark.ui.enabled": "false",
 }
 

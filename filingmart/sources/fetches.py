@@ -11,18 +11,19 @@ verdict is reached on one narrow row per page. Items then join their page by an
 copy, so no source, fetch or often-repeated page makes a hot join key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmart.functions.dates import is_calendar_month, month_end_key
+from filingmart.functions.dates import is_calendar_month, is_month, month_end_key
+from filingmart.functions.json_text import last_per_name
+from filingmart.functions.text import is_one_of
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FEED_MONTH_KEY, FETCH_KEY, PAGE_KEY
 from filingmart.operators.groups import Groups, per_group
-from filingmart.runtime.parallel import compact
 from filingmart.runtime.scratch import materialize, materialize_measured
 from filingmart.sources.items import clean_items, feed_columns
 from filingmart.sources.pages import TEXT_ITEM, parse_pages, trace_fetches
@@ -76,19 +77,26 @@ class Fetches:
         return feed_columns(self.items(standing), feed, *PAGE_KEY, "item_no", "date_key")
 
 
-def read_fetches(pages: DataFrame, feeds: Sequence[Feed], month: Column | str | None = None) -> Fetches:
-    """Parse, clean and validate the fetches of ``feeds``, for all months or one, in a single scan of ``pages``."""
-    wanted = pages if month is None else pages.where(F.col("bas_ym") == month)
-    return _stage(feeds, parse_pages(wanted, feeds), lambda items: clean_items(items, feeds))
+def is_admitted(month: Column, calendar: Collection[str] | None) -> Column:
+    """Whether a month is among those of a ``calendar``, or without one, in the configured range."""
+    return is_calendar_month(month) if calendar is None else is_month(month) & is_one_of(month, calendar)
 
 
-def read_verdicts(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def read_fetches(pages: DataFrame, feeds: Sequence[Feed], calendar: Collection[str] | None = None) -> Fetches:
+    """Parse, clean and validate the fetches of ``feeds`` in a single scan of ``pages``.
+
+    ``calendar`` lists the months that may be loaded, by default those of the configured range.
+    """
+    return _stage(feeds, parse_pages(pages, feeds), lambda items: clean_items(items, feeds), calendar)
+
+
+def read_verdicts(pages: DataFrame, feeds: Sequence[Feed], calendar: Collection[str] | None = None) -> DataFrame:
     """Just the :meth:`Fetches.verdicts`, without the cost of staging the items' values."""
 
     def judged(items: DataFrame) -> DataFrame:
         return clean_items(items, feeds).select(*items.drop("item").columns, "is_bad")
 
-    return _stage(feeds, parse_pages(pages, feeds), judged).verdicts()
+    return _stage(feeds, parse_pages(pages, feeds), judged, calendar).verdicts()
 
 
 def read_raw_fetches(
@@ -99,18 +107,21 @@ def read_raw_fetches(
     return _stage(feeds, parsed, lambda items: describe(items).drop("item").withColumn("is_bad", F.lit(False)))
 
 
-def _stage(feeds: Sequence[Feed], parsed: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> Fetches:
+def _stage(
+    feeds: Sequence[Feed],
+    parsed: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    calendar: Collection[str] | None = None,
+) -> Fetches:
     # No shuffle lies between drawing the ids and writing them, so they stay consistent when a task is retried.
     items = parsed.withColumn("copy_id", F.monotonically_increasing_id()).selectExpr(
         *PAGE_KEY, "copy_id", "item_count", "total_count", "posexplode_outer(items) AS (position, item)"
     )
     opens_page = "(position IS NULL OR position = 0)"
-    tells_of_page = F.expr(f"{opens_page} OR is_bad")
-    staged, counts = materialize_measured(
-        describe(items), ["dataset"], items=F.count("*"), telling=F.count_if(tells_of_page)
-    )
+    described = describe(items.withColumn("item", last_per_name("item")))
+    staged, counts = materialize_measured(described, ["dataset"], pages=F.expr(f"count_if{opens_page}"))
     outlines = (
-        compact(staged.where(tells_of_page), counts["telling"])
+        staged.where(f"{opens_page} OR is_bad")
         .groupBy(*PAGE_KEY)
         .agg(
             F.expr("min(copy_id) AS copy_id"),
@@ -118,14 +129,15 @@ def _stage(feeds: Sequence[Feed], parsed: DataFrame, describe: Callable[[DataFra
             *(F.expr(f"max({name}) AS {name}") for name in ("item_count", "total_count", "is_bad")),
         )
     )
-    return Fetches(feeds, compact(staged, counts["items"]), materialize(_judge(outlines, counts["telling"])))
+    return Fetches(feeds, staged, materialize(_judge(outlines, counts["pages"], calendar)))
 
 
-def _judge(outlines: DataFrame, most_pages: int) -> DataFrame:
+def _judge(outlines: DataFrame, most_pages: int, calendar: Collection[str] | None) -> DataFrame:
     """Put the ``status`` and ``date_key`` of its fetch on every page."""
     traced = trace_fetches(outlines, most_pages, first_bad_no=F.expr("min(if(is_bad AND page_no > 0, page_no, NULL))"))
+    month = F.col("bas_ym")
     rejection = (
-        F.when(~is_calendar_month(F.col("bas_ym")), "bad_month")
+        F.when(~is_admitted(month, calendar), "bad_month")
         .when(F.expr("state = 'waiting'"), "missing_page")
         .when(F.expr("state = 'broken'"), "broken_page")
         .when(F.expr("first_bad_no <= last_page_no"), "bad_value")
@@ -138,6 +150,6 @@ def _judge(outlines: DataFrame, most_pages: int) -> DataFrame:
     return judged.withColumns(
         {
             "status": F.expr("coalesce(rejection, if(run_at = latest_run, 'current', 'superseded'))"),
-            "date_key": month_end_key(F.col("bas_ym")),
+            "date_key": month_end_key(month),
         }
     ).drop("is_bad", "first_bad_no", "rejection", "latest_run")

@@ -1,7 +1,8 @@
 """The paged statistics service as a Spark source.
 
-How many pages a fetch has is known only once its first page is in, so pages are requested in waves: page 1 of every
-fetch, then all the further pages that its counts promise, and so on for the few fetches whose counts were wrong.
+How many pages a fetch has is known only once its last page is in, so pages are requested in waves: page 1 of every
+fetch, and then the further pages that its counts promise, but never more than it has so far. Whatever the counts say, a
+fetch thus sends fewer than twice the requests that it needs.
 Requests and answers are DataFrames throughout, which spreads even a single long fetch over many tasks.
 
 The service key is added to a request inside the task that sends it. It is in no DataFrame, plan or error message.
@@ -21,7 +22,6 @@ from filingmart.model.specs import Feed
 from filingmart.model.tables import FEED_PAGES, FETCH_KEY, PAGE_KEY
 from filingmart.operators.joins import lookup, union_all
 from filingmart.operators.merge import insert_absent
-from filingmart.runtime.parallel import compact
 from filingmart.runtime.scratch import materialize, materialize_measured
 from filingmart.sources import http
 from filingmart.sources.pages import outline_pages, trace_fetches
@@ -29,10 +29,7 @@ from filingmart.sources.warehouse import Warehouse
 
 PAGE_SIZE = 500
 
-# How far the second wave may go; each later one may go ten times as far. An absurd totalCount thus wastes few requests.
-_FIRST_REACH = 100
 _LAST_PAGE_NO = 2**31 - 1
-_PAGES_PER_TASK = 1000
 _ANSWER_COLUMNS = (*PAGE_KEY, "answered", "item_count", "total_count")
 
 
@@ -41,7 +38,8 @@ class ServiceSettings:
     """Where and how to ask.
 
     A feed's address is its entry in ``feed_endpoints``, or else ``endpoint`` followed by its operation. Either may
-    contain ``{source_id}``. At most ``connections`` requests are under way at a time.
+    contain ``{source_id}``, or ``{endpoint}`` for the one that the list of sources gives. At most ``connections``
+    requests are under way at a time.
     """
 
     endpoint: str
@@ -95,8 +93,7 @@ class LiveService:
                     yield batch.iloc[[index]][list(PAGE_KEY)].assign(received_at=now, payload=payload)
 
         sent = requests.repartition(settings.connections, *PAGE_KEY).mapInPandas(send, FEED_PAGES.ddl)
-        received, found = materialize_measured(sent, pages=F.count("*"))
-        responses = compact(received, found["pages"], _PAGES_PER_TASK)
+        responses = materialize(sent)
         insert_absent(self.warehouse.table(FEED_PAGES), responses)
         return outline_pages(responses, self.feeds).withColumn("answered", F.lit(True))
 
@@ -134,9 +131,10 @@ def page_requests(wanted: DataFrame, feeds: Sequence[Feed], settings: ServiceSet
     form_type = "struct<address:string,month_param:string,template:map<string,string>>"
     form = decode(F.col("dataset"), {feed.name: form_of(feed) for feed in feeds}, form_type)
     filled_in = "transform_values(_form.template, (name, value) -> replace(value, '{bas_ym}', bas_ym))"
+    address = "replace(_form.address, '{endpoint}', endpoint)" if "endpoint" in wanted.columns else "_form.address"
     return wanted.withColumn("_form", form).selectExpr(
         *wanted.columns,
-        "replace(_form.address, '{source_id}', string(source_id)) AS address",
+        f"replace({address}, '{{source_id}}', string(source_id)) AS address",
         f"map_concat(map('pageNo', string(page_no)), {filled_in}) AS parameters",
         "_form.month_param AS month_param",
         "_form.template['title'] AS title_param",
@@ -144,12 +142,13 @@ def page_requests(wanted: DataFrame, feeds: Sequence[Feed], settings: ServiceSet
 
 
 def page_through(service: Service, fetches: DataFrame) -> DataFrame:
-    """Request the pages of ``fetches`` until each has ended, and return a log with one row per needed page.
+    """Request the pages of ``fetches``, which may name their ``endpoint``, until each has ended, and log every request.
 
-    A row's ``outcome`` is ``more`` or else says why its fetch ended: ``missing``, ``broken``, ``empty`` or
-    ``total_reached``.
+    A row's ``outcome`` is ``more``, or says why its fetch ended (``missing``, ``broken``, ``empty`` or
+    ``total_reached``), or is ``surplus`` for a page that was asked for along with the last and is not needed.
     """
-    wanted = fetches.select(*FETCH_KEY, F.lit(1).alias("page_no"))
+    fetches = materialize(fetches)
+    wanted = fetches.withColumn("page_no", F.lit(1))
     settled, unsettled, reach = [], [], 1
     while True:
         answers = service.answer(page_requests(wanted, service.feeds, service.settings))
@@ -157,28 +156,30 @@ def page_through(service: Service, fetches: DataFrame) -> DataFrame:
             trace_fetches(union_all([*unsettled, answers.select(*_ANSWER_COLUMNS)]), at_most=reach),
             waiting=F.expr("count_if(state = 'waiting')"),
         )
-        settled.append(traced.where("needed AND state != 'waiting'"))
+        settled.append(traced.where("state != 'waiting'"))
         if not wave["waiting"]:
             return _request_log(page_requests(union_all(settled), service.feeds, service.settings))
         waiting = traced.where("state = 'waiting'")
-        unsettled = [waiting.select(*_ANSWER_COLUMNS)]
-        reach = min(max(reach * 10, _FIRST_REACH), _LAST_PAGE_NO)
-        wanted = _next_pages(waiting, reach)
+        unsettled, reach = [waiting.select(*_ANSWER_COLUMNS)], reach * 2
+        wanted = lookup(_next_pages(waiting), fetches, FETCH_KEY)
 
 
-def _next_pages(waiting: DataFrame, reach: int) -> DataFrame:
-    """The pages that a fetch's counts still promise, and at least as many as it has, so that waves stay few."""
-    promised = "total_count * page_no / running_count"
-    goal = f"ceil(least(greatest({promised}, page_no * 2d), {reach}))"
+def _next_pages(waiting: DataFrame) -> DataFrame:
+    """Double each fetch's pages, or add fewer if its counts promise fewer and have not changed since its first page."""
+    progress = waiting.groupBy(*FETCH_KEY).agg(
+        F.expr("bigint(max(page_no)) AS pages"),
+        F.expr("if(min(total_count) = max(total_count), max(total_count) / max(running_count), 2) AS growth"),
+    )
+    goal = f"greatest(ceil(least(pages * least(growth, 2), {_LAST_PAGE_NO})), pages + 1)"
     return (
-        waiting.where("page_no = last_page_no - 1")
-        .selectExpr(*FETCH_KEY, f"{goal} AS goal", f"explode(sequence(bigint(last_page_no), {goal}, 1000)) AS start")
+        progress.selectExpr(*FETCH_KEY, f"{goal} AS goal", f"explode(sequence(pages + 1, {goal}, 1000)) AS start")
         .selectExpr(*FETCH_KEY, "explode(sequence(int(start), int(least(start + 999, goal)))) AS page_no")
     )
 
 
 def _request_log(requests: DataFrame) -> DataFrame:
     outcome = """CASE
+        WHEN NOT needed THEN 'surplus'
         WHEN NOT answered THEN 'missing'
         WHEN item_count IS NULL THEN 'broken'
         WHEN item_count = 0 THEN 'empty'

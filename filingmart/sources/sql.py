@@ -7,7 +7,7 @@ from filingmart.model.sql import Layout, each_table
 FETCH = "source_id, dataset, bas_ym, run_at"
 
 
-def fetch_tables(among: Sequence[Layout]) -> str:
+def fetch_tables(among: Sequence[Layout], last_year: int = 2030) -> str:
     """The start of a query that defines, for the feeds given:
 
     ``requests`` (the needed pages), ``items`` (of complete fetches), ``cleaned`` (their mapped values), ``verdicts``
@@ -87,7 +87,8 @@ cleaned AS MATERIALIZED (
 ),
 rejections AS (
     SELECT {FETCH}, fetch_items,
-           CASE WHEN NOT regexp_full_match(bas_ym, '20(2[0-9]|30)(0[1-9]|1[0-2])') THEN 'bad_month'
+           CASE WHEN NOT regexp_full_match(bas_ym, '20[2-9][0-9](0[1-9]|1[0-2])') THEN 'bad_month'
+                WHEN bas_ym > '{last_year}12' THEN 'bad_month'
                 WHEN ending IN ('missing', 'broken') THEN ending || '_page'
                 WHEN bad THEN 'bad_value'
            END AS rejection

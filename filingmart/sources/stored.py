@@ -4,17 +4,17 @@ A *data folder* holds each table either as plain Parquet under ``<table>.parquet
 report runs on exported files and on a live warehouse alike.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart.model.specs import TableSpec
+from filingmart.model.specs import Feed, TableSpec
 from filingmart.model.tables import FACTS, FEED_PAGES, SECTORS, company_fact, sector_of
 from filingmart.operators.joins import union_all
 from filingmart.runtime.files import Folder
 from filingmart.runtime.parallel import spread
-from filingmart.sources.warehouse import Warehouse
+from filingmart.sources.warehouse import UNDATED, Warehouse, storage_month
 
 Facts = dict[TableSpec, DataFrame]
 
@@ -47,6 +47,21 @@ def read_sectors(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
     return stack_sectors(read_tables(spark, data_dir, (company_fact(sector, subject) for sector in SECTORS)))
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the saved response pages. They compress tenfold, so even a small file is worth parsing on every core."""
-    return spread(read_table(spark, data_dir, FEED_PAGES))
+def scan_pages(
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed] | None = None, months: Collection[str] | None = None
+) -> DataFrame:
+    """Scan the saved response pages, or those of some feeds and storage months. A warehouse opens no other file."""
+    names = None if feeds is None else [feed.name for feed in feeds]
+    landed = Warehouse(spark, data_dir).table(FEED_PAGES)
+    if landed.exists:
+        return landed.read(months, names)
+    pages = read_table(spark, data_dir, FEED_PAGES)
+    if months is not None:
+        month = storage_month(F.col("bas_ym")) if UNDATED in months else F.col("bas_ym")
+        pages = pages.where(month.isin(list(months)))
+    return pages if names is None else pages.where(F.col("dataset").isin(names))
+
+
+def read_pages(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] | None = None) -> DataFrame:
+    """:func:`scan_pages` for parsing. Pages compress tenfold, so even a small file is worth every core."""
+    return spread(scan_pages(spark, data_dir, feeds))

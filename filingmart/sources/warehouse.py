@@ -1,75 +1,86 @@
-"""Parquet tables that change all or nothing.
+"""Parquet tables that change all or nothing, at the cost of what changes.
 
-Overwriting a Parquet folder destroys the old rows before the new ones are safe. Here every write goes to a new folder
-under ``<table>/data``, and a small numbered file under ``<table>/versions`` then lists the folders that make up the
-table. Adding that file is the only step readers can notice, so a failed or stopped write leaves the old rows in place,
-and nothing that a running reader uses is ever changed or removed.
+Overwriting a Parquet folder destroys the old rows before the new ones are safe. Here every write is a new *part* under
+``<table>/data``, with a folder per month, and a small numbered file under ``<table>/versions`` then lists the parts that
+make up the table. Adding that file is the only step readers can notice, so a failed or stopped write leaves the old rows
+in place.
 
-A version also says which months each folder still provides. Replacing a month therefore writes that month alone.
+A write can take the place of all rows, of whole months, or of the rows with certain keys. Those keys are stored with
+it and readers leave the older rows out, so no unchanged row is written again until its month is compacted.
 Each table is meant to have one writer at a time; one that finds itself overtaken fails instead of losing rows.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from itertools import count, starmap
+from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from filingmart.functions.dates import is_calendar_month, timestamp
+from filingmart.functions.dates import is_month, timestamp
 from filingmart.model.specs import TableSpec
-from filingmart.runtime.files import Folder
-from filingmart.runtime.parallel import compact, for_each
+from filingmart.operators.rules import enforce_constraints
+from filingmart.runtime.files import Folder, OwnFolder
+from filingmart.runtime.parallel import for_each, together
 from filingmart.runtime.scratch import materialize_measured, new_folder
 
 UNDATED = "none"
 
 
 def storage_month(value: Column) -> Column:
-    """The month under which a row is filed. All rows outside the calendar share one, which bounds the months."""
+    """The month under which a row is filed. All rows without a well-formed month share one, which bounds the months."""
     ym = F.substring(value, 1, 6)
-    return F.when(is_calendar_month(ym), ym).otherwise(UNDATED)
+    return F.when(is_month(ym), ym).otherwise(UNDATED)
 
 
 def storage_months(rows: DataFrame, column: str) -> list[str]:
-    """The months that ``rows`` touch: at most those of the calendar and ``UNDATED``."""
+    """The months that ``rows`` touch, ``UNDATED`` included."""
     return sorted(month for (month,) in rows.select(storage_month(F.col(column))).distinct().collect())
 
 
 def materialize_with_months(rows: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
     """Materialise ``rows`` and find their :func:`storage_months` in the same pass."""
-    months = F.collect_set(storage_month(F.col(column)))
-    staged, found = materialize_measured(rows, months=months, size=F.count("*"))
-    return compact(staged, found["size"]), found["months"]
+    staged, found = materialize_measured(rows, months=F.collect_set(storage_month(F.col(column))))
+    return staged, found["months"]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``parts`` maps each data folder to the months that it provides."""
+    """One state of a table.
+
+    ``parts`` maps each part to the months that it provides, and ``replacements`` to the ``key`` and ``months`` in which
+    it replaces older rows. A version that ``awaits`` a marker counts only once the warehouse has that marker.
+    """
 
     number: int = 0
     schema: str | None = None
     parts: dict[str, list[str]] = field(default_factory=dict)
-    by_month: bool = False
+    replacements: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     last_id: int = 0
     rows_written: int = 0
     mark: int | str | None = None
+    awaits: str | None = None
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables. New rows are stamped with ``load_time``, by default the time at which they are written."""
+    """A folder of tables. New rows are stamped with ``load_time``, by default the time at which they are written.
+
+    A month that has come to ``most_parts`` parts is compacted before the next append.
+    """
 
     spark: SparkSession
     root: str
     load_time: datetime | None = None
+    most_parts: int = 24
+    own_parts: dict[str, OwnFolder] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Self:
@@ -81,7 +92,9 @@ class Warehouse:
         spec = TableSpec(spec) if isinstance(spec, str) else spec
         versions = Folder(self.spark, f"{self.root}/{spec.name}/versions")
         latest = _latest_number(versions)
-        return Table(self, spec, Version(**versions.read_json(_version_file(latest))) if latest else Version())
+        newest_first = (Version(**versions.read_json(_version_file(number))) for number in range(latest, 0, -1))
+        visible = (version for version in newest_first if not version.awaits or self._markers.has(version.awaits))
+        return Table(self, spec, replace(next(visible, Version()), number=latest))
 
     def read(self, spec: TableSpec | str, months: Collection[str] | None = None) -> DataFrame:
         """The present rows of a table."""
@@ -91,13 +104,22 @@ class Warehouse:
         """The present rows of several tables."""
         return for_each(self.spark, specs, lambda spec: self.read(spec, months))
 
+    def publish(self, drafts: Iterable["Table"]) -> None:
+        """Make the drafts of several tables visible at the same instant, or none of them if the job stops first."""
+        marker = f"{uuid.uuid4().hex}.json"
+        waiting = [replace(draft, version=replace(draft.version, awaits=marker)).publish() for draft in drafts]
+        self._markers.add_json(marker, {table.spec.name: table.version.number for table in waiting})
+
     def create_views(self) -> list[str]:
         """Offer the present version of every table to ``spark.sql`` under its own name, and return the names."""
-        root = Folder(self.spark, self.root)
-        names = [name for name in root.names() if root.has(f"{name}/versions/{_version_file(1)}")]
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
-        return names
+        tables = [table for table in map(self.table, Folder(self.spark, self.root).names()) if table.exists]
+        for table in tables:
+            table.read().createOrReplaceTempView(table.spec.name)
+        return [table.spec.name for table in tables]
+
+    @property
+    def _markers(self) -> Folder:
+        return Folder(self.spark, f"{self.root}/markers")
 
 
 @dataclass(frozen=True)
@@ -119,29 +141,28 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        """Whether any version has been written."""
-        return self.version.number > 0
+        """Whether any version has been published."""
+        return self.version.schema is not None
 
     @property
     def is_empty(self) -> bool:
-        """Whether this version has no rows."""
+        """Whether this version reads no file. One whose rows were all replaced by key does until it is compacted."""
         return not self.version.parts
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The rows of this version, or only those filed under ``months``."""
-        spark, schema = self.warehouse.spark, self._schema()
-        folders_by_months = defaultdict(list)
-        for folder, provided in self.version.parts.items():
-            if wanted := tuple(month for month in provided if months is None or month in months):
-                folders_by_months[wanted].append(folder)
-        if not folders_by_months:
-            return no_rows(spark, schema)
-        layout = StructType([*schema, *(StructField(name, StringType()) for name in ("_month", "part", "part_year"))])
-        paths = (self._data_path(folder) for folders in folders_by_months.values() for folder in folders)
-        rows = spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*paths)
-        if self.version.by_month:
-            rows = rows.where(" OR ".join(starmap(_filed_under, folders_by_months.items())))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+    def read(self, months: Collection[str] | None = None, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of this version. With ``months``, or values of the folder column, no other file is opened."""
+        schema = self._schema()
+        paths = [
+            f"{self._part_path(part)}/part_month={month}"
+            for part, provided in self.version.parts.items()
+            for month in _among(provided, months)
+        ]
+        if not paths:
+            return no_rows(self.warehouse.spark, schema)
+        rows = self._scan(paths, schema, "part", "part_month", *self._subfolder)
+        if folders is not None:
+            rows = rows.where(F.col(*self._subfolder).isin(list(folders)))
+        return self._without_replaced(rows, months).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Give new rows the load time. Needed only to mix them with stored rows, whose own time may be null."""
@@ -150,48 +171,69 @@ class Table:
 
     def create(self) -> Self:
         """Publish the table empty, with its declared schema, unless it exists."""
-        return self if self.exists else replace(self, version=Version(1, self._schema().json())).publish()
+        if self.exists:
+            return self
+        return replace(self, version=Version(self.version.number + 1, self._schema().json())).publish()
 
     def replace(self, rows: DataFrame, months: Collection[str] | None = None, mark: int | str | None = None) -> Self:
         """Replace all rows, or all rows of ``months``, by ``rows``."""
         return self.draft(rows, months, mark).publish()
 
     def append(self, rows: DataFrame, mark: int | str | None = None) -> Self:
-        """Add ``rows`` without rewriting any that are stored."""
-        return self.draft(rows, (), mark).publish()
+        """Add ``rows`` to those that are stored."""
+        return self.draft_append(rows, mark=mark).publish()
 
     def draft(self, rows: DataFrame, months: Collection[str] | None = None, mark: int | str | None = None) -> Self:
         """Write what :meth:`replace` would, but keep it unpublished so that it can be read and checked first."""
-        rows = self._conformed(rows)
-        folder = uuid.uuid4().hex
-        written = self._write(rows, self._data_path(folder))
-        earlier = {} if months is None else self.version.parts
-        parts = {name: [month for month in provided if month not in months] for name, provided in earlier.items()}
-        parts[folder] = sorted(written["months"])
-        version = Version(
-            number=self.version.number + 1,
-            schema=rows.schema.json(),
-            parts={name: provided for name, provided in parts.items() if provided},
-            by_month=self.spec.month_column is not None,
-            last_id=max(self.version.last_id, written["last_id"] or 0),
-            rows_written=written["rows"],
-            mark=self.version.mark if mark is None else mark,
-        )
-        return replace(self, version=version)
+        return self._without_months(months)._with_part(rows, None, None, mark)
+
+    def draft_append(
+        self,
+        rows: DataFrame,
+        replaced: DataFrame | None = None,
+        months: Collection[str] | None = None,
+        mark: int | str | None = None,
+    ) -> Self:
+        """Write an unpublished append. It deletes the stored rows of ``months`` that agree with one of ``replaced``."""
+        return self.compact(self.warehouse.most_parts)._with_part(rows, replaced, months, mark)
 
     def publish(self) -> Self:
         """Make a draft the table's latest version. Raises ``FileExistsError`` if another writer came first."""
+        if self.spec.constrained and self.version.rows_written:
+            enforce_constraints(self.spec, self.read())
         versions = Folder(self.warehouse.spark, f"{self.path}/versions")
         versions.add_json(_version_file(self.version.number), asdict(self.version))
         return self
 
+    def scattered_months(self, from_parts: int = 2) -> list[str]:
+        """The months to which at least ``from_parts`` parts add rows or replace some."""
+        replacing = {part: entry["months"] for part, entry in self.version.replacements.items()}
+        touches = {(part, month) for parts in (self.version.parts, replacing) for part in parts for month in parts[part]}
+        return sorted(month for month, parts in Counter(month for _, month in touches).items() if parts >= from_parts)
+
+    def compact(self, from_parts: int = 2) -> Self:
+        """Write the :meth:`scattered_months` anew, as one part without replaced rows. No row changes."""
+        months = self.scattered_months(from_parts)
+        return self.replace(self.read(months), months) if months else self
+
     def unused_folders(self) -> list[str]:
-        """The data folders that this version does not read, for a retention policy to expire."""
+        """The parts that this version does not read, for a retention policy to expire."""
         data = Folder(self.warehouse.spark, f"{self.path}/data")
-        return sorted({f"{data.path}/{name}" for name in data.names()} - set(map(self._data_path, self.version.parts)))
+        in_use = set(map(self._part_path, [*self.version.parts, *self.version.replacements]))
+        return sorted({f"{data.path}/{name}" for name in data.names()} - in_use)
 
-    def _data_path(self, folder: str) -> str:
-        return f"{self.path}/data/part={folder}"
+    def free_own_folders(self) -> list[str]:
+        """Remove the :meth:`unused_folders` that this very run has written, and return the others."""
+        for path in self.warehouse.own_parts.keys() & self.unused_folders():
+            self.warehouse.own_parts.pop(path).remove()
+        return self.unused_folders()
+
+    @property
+    def _subfolder(self) -> list[str]:
+        return [f"part_{self.spec.folder_column}"] if self.spec.folder_column else []
+
+    def _part_path(self, part: str) -> str:
+        return f"{self.path}/data/part={part}"
 
     def _schema(self) -> StructType:
         if self.version.schema:
@@ -200,33 +242,80 @@ class Table:
             return StructType.fromDDL(self.spec.ddl)
         raise FileNotFoundError(f"there is no table at {self.path}")
 
+    def _scan(self, paths: list[str], columns: Iterable[StructField], *folder_columns: str) -> DataFrame:
+        layout = StructType([*columns, *(StructField(name, StringType()) for name in folder_columns)])
+        return self.warehouse.spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*paths)
+
+    def _without_replaced(self, rows: DataFrame, months: Collection[str] | None) -> DataFrame:
+        """Leave out the rows whose key a later part has replaced. The names of parts sort by age."""
+        paths_by_key = defaultdict(list)
+        for part, entry in self.version.replacements.items():
+            if _among(entry["months"], months):
+                paths_by_key[tuple(entry["key"])].append(f"{self._part_path(part)}/list=replaced")
+        for key, paths in paths_by_key.items():
+            keys = self._scan(paths, (self._schema()[name] for name in key), "part", "list")
+            same_key = " AND ".join(f"stored.`{name}` <=> later.`{name}`" for name in key)
+            rows = rows.alias("stored").join(keys.alias("later"), F.expr(f"{same_key} AND stored.part < later.part"), "anti")
+        return rows
+
+    def _without_months(self, months: Collection[str] | None) -> Self:
+        def rest(provided: list[str]) -> list[str]:
+            return sorted(set(provided) - set(_among(provided, months)))
+
+        parts = {part: kept for part, provided in self.version.parts.items() if (kept := rest(provided))}
+        entries = self.version.replacements.items()
+        replacements = {part: {**entry, "months": kept} for part, entry in entries if (kept := rest(entry["months"]))}
+        return replace(self, version=replace(self.version, parts=parts, replacements=replacements))
+
+    def _with_part(
+        self, rows: DataFrame, replaced: DataFrame | None, months: Collection[str] | None, mark: int | str | None
+    ) -> Self:
+        spark, number, rows = self.warehouse.spark, self.version.number + 1, self._conformed(rows)
+        folder = OwnFolder(spark, f"{self.path}/data", f"part={number:012d}")
+        self.warehouse.own_parts[folder.path] = folder
+        part = folder.path.rpartition("part=")[2]
+        stored_months = sorted({month for provided in self.version.parts.values() for month in provided})
+        replacement = {}
+        if replaced is not None and _among(stored_months, months):
+            replacement = {part: {"key": replaced.columns, "months": _among(stored_months, months)}}
+            written, _ = together(
+                spark, lambda: self._write(rows, folder.path), lambda: replaced.write.parquet(f"{folder.path}/list=replaced")
+            )
+        else:
+            written = self._write(rows, folder.path)
+        version = Version(
+            number=number,
+            schema=rows.schema.json(),
+            parts=self.version.parts | ({part: sorted(written["months"])} if written["rows"] else {}),
+            replacements=self.version.replacements | replacement,
+            last_id=max(self.version.last_id, written["last_id"] or 0),
+            rows_written=written["rows"],
+            mark=self.version.mark if mark is None else mark,
+        )
+        return replace(self, version=version)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        """Fill in ids and load times and hold the rows to the declared column types."""
+        """Fill in load times and hold the rows to the declared column types. A new row's id is still null."""
         rows = self.stamp(rows)
-        if name := self.spec.id_column:
-            # Drawn in the writing task itself, so a retried task replaces its ids together with its file.
-            unused = F.monotonically_increasing_id() + (self.version.last_id + 1)
-            rows = rows.withColumn(name, F.coalesce(name, unused) if name in rows.columns else unused)
-        casts = [f"CAST(`{column.name}` AS {column.type}) AS `{column.name}`" for column in self.spec.columns]
+        values = {column.name: f"`{column.name}`" for column in self.spec.columns}
+        if self.spec.id_column not in rows.columns:
+            values[self.spec.id_column] = "NULL"
+        casts = [f"CAST({values[column.name]} AS {column.type}) AS `{column.name}`" for column in self.spec.columns]
         return rows.selectExpr(*casts) if casts else rows
 
     def _write(self, rows: DataFrame, path: str) -> dict:
-        """Write a folder per year with files in month order, so that readers skip both, and measure what went in."""
-        month_column, folder_column = self.spec.month_column, self.spec.folder_column
-        rows = rows.withColumn("_month", storage_month(F.col(month_column)) if month_column else F.lit(UNDATED))
-        folders = {f"part_{folder_column}": F.col(folder_column)} if folder_column else {}
-        if month_column:
-            folders["part_year"] = F.substring("_month", 1, 4)
+        """Write a folder per month, in files of an even size, and measure what went in."""
+        spec = self.spec
+        folders = {"part_month": storage_month(F.col(spec.month_column)) if spec.month_column else F.lit(UNDATED)}
+        folders |= {name: F.col(spec.folder_column) for name in self._subfolder}
+        rows = rows.withColumns(folders)
+        if spec.month_column:
+            rows = rows.hint("rebalance", *folders)
+        if spec.id_column:
+            rows = rows.withColumn(spec.id_column, F.expr(f"coalesce({spec.id_column}, {_new_id(self.version.last_id)})"))
         observation = Observation()
-        rows = rows.observe(
-            observation,
-            F.expr("count(*) AS rows"),
-            F.expr("collect_set(_month) AS months"),
-            F.expr(f"max({self.spec.id_column or 0}) AS last_id"),
-        )
-        if folders:
-            rows = rows.withColumns(folders).sortWithinPartitions(*folders, "_month")
-        rows.write.parquet(path, partitionBy=list(folders) or None)
+        measures = "count(*) AS rows", "collect_set(part_month) AS months", f"max({spec.id_column or 0}) AS last_id"
+        rows.observe(observation, *map(F.expr, measures)).write.parquet(path, "append", list(folders))
         return observation.get
 
 
@@ -236,9 +325,19 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
-def _filed_under(months: Collection[str], folders: Collection[str]) -> str:
-    allowed = {"part": folders, "part_year": sorted({month[:4] for month in months}), "_month": months}
-    return " AND ".join(f"{column} IN ({', '.join(map(repr, values))})" for column, values in allowed.items())
+def _new_id(last_id: int) -> str:
+    """An unused id, drawn in the writing task itself so that a retried task replaces its ids together with its file.
+
+    Tasks whose numbers have b bits take turns in steps of 2^b, and b itself takes the lowest five bits. Without knowing
+    how many tasks there are, an even write thus uses up at most 64 ids per row.
+    """
+    bits = "length(bin(spark_partition_id()))"
+    turn = f"shiftleft(monotonically_increasing_id() % {2**33}, {bits}) + spark_partition_id()"
+    return f"{last_id}L + 32 * ({turn}) + {bits}"
+
+
+def _among(months: Iterable[str], wanted: Collection[str] | None) -> list[str]:
+    return [month for month in months if wanted is None or month in wanted]
 
 
 def _version_file(number: int) -> str:

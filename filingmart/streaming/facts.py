@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filingmart.functions.numbers import total, widened
 from filingmart.model.feeds import AUTO_CONTRACT, AUTO_LOSS
 from filingmart.model.specs import ColumnSpec, TableSpec
-from filingmart.operators.joins import having_key, lacking_key, lookup, union_all
+from filingmart.operators.joins import having_key, lookup, union_all
 from filingmart.operators.merge import insert_absent, replace_keys
 from filingmart.operators.rules import lacks_required
 from filingmart.operators.temporal import sum_within
@@ -138,7 +138,7 @@ def match_losses(warehouse: Warehouse, inbox: str, reach: timedelta = MATCH_REAC
         matched = sum_within(affected, nearby, _MATCH_KEY, "created_at", reach, _PREMIUM_SUMS).selectExpr(
             *_LOSS, "contract_rows", "if(premium_values > 0, bigint(elapsed_premium), NULL) AS elapsed_premium"
         )
-        matches.replace(lacking_key(earlier, new, _MATCH_KEY).unionByName(matched), months, mark=batch_no)
+        matches.draft_append(matched, new.select(*_MATCH_KEY).distinct(), months, mark=batch_no).publish()
 
     drain(warehouse, "match_losses", union_all([contracts, losses]), match)
 

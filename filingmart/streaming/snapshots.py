@@ -2,7 +2,7 @@
 
 The pages of a fetch may straddle batches, repeat, and come late or out of order. They wait in ``held_pages`` until
 the fetch is complete or broken. That verdict can never change, so it is entered in ``fetch_log`` for good and any
-later page of the fetch is ignored.
+later page of the fetch is ignored. A batch writes only its own rows, pages and verdicts.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from filingmart.model.feeds import FEEDS
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FACTS, FEED_MONTH_KEY, FEED_PAGES, FETCH_KEY, FETCH_LOG, PAGE_KEY, SNAPSHOT_KEY
 from filingmart.operators.joins import having_key, lacking_key, lookup, union_all
+from filingmart.plans.calendar import admitted_months
 from filingmart.plans.counts import fact_rows, loaded_table_name
 from filingmart.plans.refresh import apply_snapshots
 from filingmart.runtime.parallel import spread, together
@@ -36,17 +37,18 @@ def apply_arriving_pages(warehouse: Warehouse, arrived: DataFrame, feeds: Sequen
     """
     held, log = warehouse.table(HELD_PAGES), warehouse.table(FETCH_LOG)
     months = storage_months(arrived, "bas_ym")
-    waiting, logged = held.read(months), log.read(months)
-    pages = spread(arrived).unionByName(having_key(waiting, arrived, FETCH_KEY))
-    fetches = _against_log(read_fetches(pages, feeds), logged)
+    waiting, logged = having_key(held.read(months), arrived, FETCH_KEY), log.read(months)
+    fetches = _against_log(read_fetches(spread(arrived).unionByName(waiting), feeds, admitted_months(warehouse)), logged)
+    incomplete = fetches.pages.where("status = 'missing_page'")
 
     def draft_log() -> Table:
-        return log.draft(_merged_log(logged, fetches), months)
+        entries = materialize(_changed_entries(logged, fetches))
+        return log.draft_append(entries, entries.select(*FETCH_KEY), months)
 
     def draft_held() -> Table:
-        incomplete = having_key(pages, fetches.pages.where("status = 'missing_page'"), FETCH_KEY)
-        untouched = lacking_key(waiting, arrived, FETCH_KEY)
-        return held.draft(untouched.unionByName(incomplete.dropDuplicates(list(PAGE_KEY))), months)
+        new = lacking_key(having_key(arrived, incomplete, FETCH_KEY), waiting, PAGE_KEY)
+        released = lacking_key(waiting.select(*FETCH_KEY).distinct(), incomplete, FETCH_KEY)
+        return held.draft_append(new.dropDuplicates(list(PAGE_KEY)), released, months)
 
     _, *drafts = together(warehouse.spark, lambda: apply_snapshots(warehouse, fetches), draft_log, draft_held)
     for draft in drafts:
@@ -83,9 +85,10 @@ def _against_log(fetches: Fetches, logged: DataFrame) -> Fetches:
     return replace(fetches, pages=materialize(_superseded_by(unsettled, logged.where(Standing.CURRENT.value))))
 
 
-def _merged_log(logged: DataFrame, fetches: Fetches) -> DataFrame:
-    earlier = _superseded_by(lacking_key(logged, fetches.pages, FETCH_KEY), fetches.keys())
-    return earlier.unionByName(fetches.verdicts())
+def _changed_entries(logged: DataFrame, fetches: Fetches) -> DataFrame:
+    """The verdicts on this batch's fetches, and on the logged ones that they supersede."""
+    overtaken = _superseded_by(logged.where(Standing.CURRENT.value), fetches.keys()).where("status = 'superseded'")
+    return overtaken.unionByName(fetches.verdicts())
 
 
 def _superseded_by(rows: DataFrame, current: DataFrame) -> DataFrame:

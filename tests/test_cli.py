@@ -1,13 +1,14 @@
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from filingmart import cli
 from filingmart.cli import MONTH_VARIABLE, SERVICE_KEY_VARIABLE, main
-from filingmart.model.feeds import LIFE_FINANCE, LIFE_GENERAL
-from filingmart.model.tables import MART
+from filingmart.model.feeds import LIFE_FINANCE, LIFE_GENERAL, LIFE_KPI
+from filingmart.model.tables import FEED_PAGES, FETCH_LOG, MART
 from filingmart.reports.companies import company_growth
-from tests.support import bag, page, write_tables
+from tests.support import bag, frame, page, write_tables
 
 
 @pytest.fixture
@@ -46,6 +47,28 @@ def test_a_nights_commands_lead_from_pages_to_mart(spark, warehouse, run, tmp_pa
     monkeypatch.setenv(MONTH_VARIABLE, "202402")
     assert "only rejected fetches" in run("daily-load", "life", "--data", data_dir, status=1)
     assert "fact_life_general duplicate_groups=1" in run("quality-gate", status=1)
+    assert "no longer used" in run("compact")
+    assert warehouse.table(LIFE_GENERAL.table).scattered_months() == []
+
+
+def test_a_daily_load_opens_only_each_feeds_files_of_its_month_and_outlives_a_damaged_one(spark, warehouse, run):
+    saved = [page([{"fncoNm": "a"}], feed=feed, bas_ym=ym) for feed in (LIFE_GENERAL, LIFE_KPI) for ym in ("202101", "202401", "202402")]
+    landed = warehouse.table(FEED_PAGES).append(frame(spark, FEED_PAGES, saved))
+    for file in Path(landed.path).rglob("*.parquet"):
+        if not file.match("part_month=202401/part_dataset=life_general/*"):
+            # The damage is made up for this test.
+            file.write_bytes(b"damaged")
+
+    output = run("daily-load", "life", "--month", "202401", status=1)
+    assert (output.count("was not loaded"), "life_kpi was not loaded" in output) == (1, True)
+    assert bag(warehouse.read(LIFE_GENERAL.table), "date_key") == {"20240131": 1}
+    assert bag(warehouse.read(FETCH_LOG), "dataset", "status") == {("life_general", "current"): 1}
+
+
+@pytest.mark.parametrize("month", ["2024-13", "202413", "20241", "202401\n"])
+def test_a_mistyped_month_is_refused_before_anything_is_written(warehouse, run, tmp_path, month):
+    assert "YYYYMM" in run("daily-load", "life", "--data", write_tables(tmp_path), "--month", month, status=1)
+    assert not Path(warehouse.root).exists()
 
 
 def test_fetching_without_a_key_fails_clearly(run, monkeypatch):

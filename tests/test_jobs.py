@@ -4,28 +4,34 @@ from datetime import datetime
 
 import pytest
 
+from filingmart.functions.dates import LAST_DAY_SETTING
 from filingmart.model import feeds
 from filingmart.model.tables import DIM_COMPANY, FACTS, FEED_PAGES, FETCH_LOG, MART, STAR_SCHEMA
 from filingmart.operators.rules import ConstraintViolation, declared_checks
 from filingmart.plans import rebuild
-from filingmart.plans.daily import month_to_load, replace_sources
-from filingmart.plans.dimensions import OVERLONG_PRODUCTS, merge_companies, merge_products
+from filingmart.plans.calendar import fill_calendar
+from filingmart.plans.daily import load_month
+from filingmart.plans.dimensions import OVERLONG_PRODUCTS, merge_companies, merge_products, offer_entries
 from filingmart.plans.history import merge_kpi_history
 from filingmart.plans.ingest import BAD_ITEMS, BROKEN_PAGES, keep_raw_items, load_leniently
 from filingmart.plans.mart import MART_FACTS, monthly_summary, rebuild_mart, sector_summary
 from filingmart.plans.merges import upsert_restated
-from filingmart.plans.refresh import refresh_facts, refresh_mart
+from filingmart.plans.refresh import refresh_changed, refresh_facts, refresh_mart
 from filingmart.plans.setup import REFUSED_ROWS, copy_facts, migrate_facts
 from filingmart.plans.star import verify_foreign_keys
+from filingmart.plans.upkeep import ARCHIVED_PAGES, compact_pages
 from filingmart.quality.gate import QualityGateFailed, gate_findings, raise_findings
 from filingmart.quality.repair import (
     DROPPED_REPEATS,
     HELD_SNAPSHOTS,
+    SNAPSHOT_VERDICTS,
     publish_passing_snapshots,
     publish_without_repeats,
 )
 from filingmart.reports.names import mart_unified_names
+from filingmart.runtime.session import session_defaults
 from filingmart.sources.fetches import Standing, read_fetches
+from filingmart.sources.warehouse import Warehouse
 from tests.support import bag, frame, kpi, page, raw_page, stopping_at, write_tables
 
 KPI, GENERAL, LOSS = feeds.LIFE_KPI.table, feeds.LIFE_GENERAL.table, feeds.AUTO_LOSS.table
@@ -95,25 +101,29 @@ def test_migration_refuses_repeated_or_missing_ids(spark, warehouse, ids):
     assert warehouse.table(KPI).is_empty
 
 
-def test_the_daily_load_replaces_every_month_of_a_source_and_survives_a_failing_feed(spark, warehouse):
+def test_the_daily_load_replaces_every_month_of_a_source_and_survives_a_failing_feed(spark, warehouse, tmp_path):
     stored = [figure("old", "20230131", source_id=source_id) for source_id in (1, 2, 3, 4)]
     copy_facts(warehouse, {KPI: frame(spark, KPI, stored), GENERAL: frame(spark, GENERAL, stored[:1])})
     saved = [page([kpi("new", "5")]), page([], source_id=2), page([kpi("bad", "?")], source_id=3), staff_page("9")]
     saved.append(page([kpi("other month", "1")], source_id=4, bas_ym="202402"))
-    month = month_to_load("202401")
-    fetches = read_fetches(frame(spark, FEED_PAGES, saved), [feeds.LIFE_GENERAL, feeds.LIFE_KPI], month)
+    load = (warehouse, write_tables(tmp_path, feed_pages=saved), [feeds.LIFE_GENERAL, feeds.LIFE_KPI])
     loaded = {(1, "new"): 1, (3, "old"): 1, (4, "old"): 1}
 
     with stopping_at(GENERAL.name):
-        replace_sources(warehouse, fetches, month)
+        load_month(*load, "202401")
     assert bag(warehouse.read(GENERAL), "company_name") == {"old": 1}
     assert bag(warehouse.read(KPI), "source_id", "company_name") == loaded
 
-    report = replace_sources(warehouse, fetches, month).where(f"table_name = '{KPI.name}'").orderBy("source_id")
+    report = load_month(*load, "202401").where(f"table_name = '{KPI.name}'").orderBy("source_id")
     assert [row.outcome for row in report.collect()] == ["replaced", "replaced", "failed", "not_fetched"]
     assert bag(warehouse.read(KPI), "source_id", "company_name") == loaded
     assert bag(warehouse.read(FETCH_LOG), "status") == {"current": 3, "bad_value": 1}
 
+    table = warehouse.table(KPI)
+    assert table.version.rows_written == 1
+    load_month(*load, "202403")
+    assert warehouse.table(KPI) == table
+
 
 def test_a_refresh_touches_only_the_fetched_snapshots_and_can_be_rerun(spark, warehouse):
     stored = [figure("restated"), figure(source_id=2), figure(date_key="20240115"), figure(date_key="20231231")]
@@ -124,7 +134,41 @@ def test_a_refresh_touches_only_the_fetched_snapshots_and_can_be_rerun(spark, wa
         rows = warehouse.read(KPI)
         assert everything(rows.where("company_name = 'a'")) == everything(frame(spark, KPI, stored).where("id > 1"))
         assert bag(rows.where("company_name != 'a'"), "company_name") == {"new": 1}
-        assert warehouse.table(KPI).version.rows_written == 3
+        assert warehouse.table(KPI).version.rows_written == 1
+
+
+def test_a_refresh_takes_up_only_new_pages_and_the_months_that_an_extended_calendar_admits(spark, warehouse):
+    def refreshed(*saved):
+        warehouse.table(FEED_PAGES).append(frame(spark, FEED_PAGES, saved))
+        report = refresh_changed(warehouse, warehouse.root, [feeds.LIFE_KPI])
+        return report and set(bag(report.where("action != 'kept'"), "source_id", "date_key"))
+
+    fill_calendar(warehouse)
+    head, tail = (page([kpi("a", no)], 2, page_no=no, source_id=2) for no in (1, 2))
+    assert refreshed(page([kpi("a", 5)]), page([kpi("a", 6)], bas_ym="203101"), head) == {(1, "20240131")}
+    with session_defaults(spark, {LAST_DAY_SETTING: "2031-01-31"}):
+        fill_calendar(warehouse)
+    assert refreshed(tail) == {(1, "20310131"), (2, "20240131")}
+    assert refreshed(head) is None
+    assert bag(warehouse.read(KPI, ["203101"]), "kpi_amount") == {6: 1}
+
+
+def test_page_compaction_loses_no_page_when_stopped_and_frees_only_its_own_files(spark, warehouse):
+    old, new = (page([], run_at=datetime(2024, month, 1)) for month in (4, 5))
+    earlier_run, cutoff = Warehouse(spark, warehouse.root), datetime(2024, 7, 1)
+    earlier_run.table(FEED_PAGES).append(frame(spark, FEED_PAGES, [old, new]))
+    warehouse.table(FEED_PAGES).append(frame(spark, FEED_PAGES, [new, raw_page(None, run_at=datetime(2024, 6, 1))]))
+    with stopping_at(FEED_PAGES.name):
+        compact_pages(warehouse, cutoff)
+    assert warehouse.read(FEED_PAGES).count() == 4
+
+    counts = "rows_before", "copies_removed", "pages_archived", "pages_kept"
+    assert bag(compact_pages(warehouse, cutoff), *counts) == {(4, 1, 1, 2): 1}
+    assert bag(warehouse.read(ARCHIVED_PAGES), "run_at") == {old["run_at"]: 1}
+    landing = warehouse.table(FEED_PAGES)
+    assert (len(landing.read().inputFiles()), landing.unused_folders()) == (1, list(earlier_run.own_parts))
+    assert bag(compact_pages(warehouse, cutoff), *counts) == {(2, 0, 0, 2): 1}
+    assert warehouse.table(FEED_PAGES) == landing
 
 
 def test_the_incremental_mart_leaves_other_months_as_they_were(spark, warehouse):
@@ -175,6 +219,9 @@ def test_repairs_lose_no_row(spark, warehouse):
     publish_without_repeats(warehouse, facts)
     assert bag(warehouse.read(KPI), "id") == {2: 1, 3: 1, 4: 1, 5: 1}
     assert bag(warehouse.read(DROPPED_REPEATS), "id", "kept_id") == {(1, 2): 1}
+    with stopping_at(SNAPSHOT_VERDICTS):
+        publish_passing_snapshots(warehouse, facts)
+    assert (warehouse.read(KPI).count(), warehouse.table(HELD_SNAPSHOTS).exists) == (4, False)
     publish_passing_snapshots(warehouse, facts)
     assert bag(warehouse.read(KPI), "id") == {4: 1}
     assert bag(warehouse.read(HELD_SNAPSHOTS), "reason") == {"duplicates": 3, "nulls": 1}
@@ -199,6 +246,15 @@ def test_products_are_inserted_once_and_overlong_names_are_reported(spark, wareh
     assert bag(warehouse.read(OVERLONG_PRODUCTS), "type_name") == {"x" * 101: 1}
 
 
+def test_a_batch_of_entries_is_refused_whole_with_the_reasons(spark, warehouse):
+    def offer(*names):
+        return offer_entries(warehouse, DIM_COMPANY, frame(spark, DIM_COMPANY, [{"company_name": x} for x in names]))
+
+    assert offer("a") == (1, 0, 0, 0, None, 1)
+    refusal = "dim_insurance_company(company_name) not_null=1, dim_insurance_company(company_name) unique=2"
+    assert offer("a", "b", "b", "c", None) == (5, 1, 1, 1, refusal, 1)
+
+
 def test_a_star_with_an_unknown_id_is_refused(spark, warehouse):
     warehouse.table(DIM_COMPANY).create()
     star = spark.range(1).selectExpr("string(NULL) AS date_key", "7L AS company_id", "bigint(NULL) AS type_id")
@@ -206,14 +262,15 @@ def test_a_star_with_an_unknown_id_is_refused(spark, warehouse):
         verify_foreign_keys(warehouse, star)
 
 
-def test_history_is_the_same_whether_merged_at_once_or_fetch_by_fetch(spark, warehouse):
+@pytest.mark.parametrize("merges", [["1", "1, 2", "3, 4", "5, 6", "6"], ["1, 6", "3, 5", "2, 4"]], ids=["in order", "late"])
+def test_history_is_the_same_in_whatever_order_fetches_are_merged(spark, warehouse, merges):
     amounts = [["1"], ["9", "1"], ["2"], [], [], ["2"]]
     days = [datetime(2024, 4, day) for day in range(1, 7)]
     saved = [page([kpi(None, amount) for amount in run], run_at=day) for day, run in zip(days, amounts, strict=True)]
     fetches = read_fetches(frame(spark, FEED_PAGES, saved), [feeds.LIFE_KPI])
     runs, items = fetches.keys(Standing.ACCEPTED), fetches.rows(feeds.LIFE_KPI, Standing.ACCEPTED)
-    for last_day in (1, 2, 4, 5, 6, 6):
-        history = merge_kpi_history(warehouse, runs.where(f"day(run_at) <= {last_day}"), items)
+    for merged_days in merges:
+        history = merge_kpi_history(warehouse, runs.where(f"day(run_at) IN ({merged_days})"), items)
     assert bag(history.read(), "version_no", "kpi_amount", "valid_from", "valid_to", "fetch_count") == {
         (1, 1, days[0], days[2], 2): 1,
         (2, 2, days[2], days[3], 1): 1,

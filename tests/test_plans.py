@@ -4,7 +4,6 @@ import re
 from pathlib import Path
 
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,7 +36,8 @@ def test_no_python_and_no_joins(spark, tiny_dir, job):
 def test_all_feeds_are_parsed_and_cleaned_in_one_scan_without_a_shuffle(spark, tiny_dir):
     pages = parse_pages(read_table(spark, tiny_dir, FEED_PAGES), FEEDS)
     plan = plan_of(clean_items(pages.selectExpr("dataset", "explode_outer(items) AS item"), FEEDS))
-    assert [plan.count(step) for step in ("FileScan", "from_json", "Exchange", "Python")] == [1, 1, 0, 0]
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Python")] == [1, 0, 0]
+    assert len(re.findall(r"AS _document#", plan)) == plan.count("StructField(tableList") == 2
 
 
 def test_the_mart_takes_one_shuffle_and_reads_only_its_columns(spark, tiny_dir):
@@ -56,11 +56,9 @@ def test_date_and_account_filters_reach_the_scan(spark, tiny_dir):
     assert "EqualTo(account_name,총자산)" in pushed
 
 
-def test_reading_a_month_prunes_folders_and_row_groups(spark, tiny_dir, warehouse):
+def test_reading_a_month_lists_only_its_own_files(spark, tiny_dir, warehouse):
     table = warehouse.table(LIFE_FINANCE.table).replace(read_table(spark, tiny_dir, LIFE_FINANCE.table))
-    plan = plan_of(table.read(["202203"]))
-    assert re.search(r"PartitionFilters: \[.*part_year#\d+ = 2022", plan)
-    assert "EqualTo(_month,202203)" in plan
+    assert {Path(file).parent.name for file in table.read(["202203"]).inputFiles()} == {"part_month=202203"}
 
 
 def test_top_rows_are_chosen_before_the_shuffle(spark, tiny_dir):
@@ -83,11 +81,8 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     assert "skew=true" in plan_of(joined)
 
 
-def test_table_files_are_in_month_order_and_extract_files_in_row_order(spark, awkward_dir, warehouse, tmp_path):
-    table = warehouse.table(LIFE_FINANCE.table).replace(read_table(spark, awkward_dir, LIFE_FINANCE.table))
+def test_extract_files_are_in_row_order(spark, awkward_dir, tmp_path):
     export_accounts(read_sectors(spark, awkward_dir, "finance"), str(tmp_path / "csv"), FIRST_DAY, LAST_DAY, ["총자산"])
-    months = [pq.ParquetFile(path).read(["_month"])[0].to_pylist() for path in Path(table.path).rglob("*.parquet")]
     row_numbers = [list(pd.read_csv(path).row_no) for path in tmp_path.glob("csv/year=*/*.csv")]
-    for files in (months, row_numbers):
-        assert len(files) > 1
-        assert all(values == sorted(values) for values in files)
+    assert len(row_numbers) > 1
+    assert all(values == sorted(values) for values in row_numbers)

@@ -17,6 +17,7 @@ from filingmart.plans import (
     refresh,
     setup,
     star,
+    upkeep,
 )
 from filingmart.plans import sql as plans_sql
 from filingmart.quality import completeness, feeds, gate, profile, reconcile, repair
@@ -51,6 +52,8 @@ SQL = {
     rebuild.refresh_all: plans_sql.REFRESH_ALL_SQL,
     refresh.refresh_months: plans_sql.REFRESH_MONTHS_SQL,
     refresh.mart_incremental_refresh: plans_sql.MART_INCREMENTAL_REFRESH_SQL,
+    refresh.calendar_extension_load: plans_sql.CALENDAR_EXTENSION_LOAD_SQL,
+    upkeep.compact_landed_pages: plans_sql.COMPACT_LANDED_PAGES_SQL,
     ingest.fetch_paged_replay: plans_sql.FETCH_PAGED_REPLAY_SQL,
     ingest.ingest_page_files: plans_sql.INGEST_PAGE_FILES_SQL,
     ingest.bad_value_quarantine: plans_sql.BAD_VALUE_QUARANTINE_SQL,

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingmart.model.feeds import AUTO_VICTIM, LIFE_KPI
-from filingmart.model.tables import FEED_PAGES
-from filingmart.plans.ingest import feed_months, fetch_feed_months, unsaved
+from filingmart.model.tables import FEED_PAGES, FEED_SOURCES, SERVICE_RESPONSES
+from filingmart.plans.ingest import feed_months, fetch_feed_months, fetch_from_mirror, fetch_live_feeds, unsaved
 from filingmart.plans.loads import load_feeds
+from filingmart.plans.sql import UNSAVED_FEED_MONTHS_SQL
 from filingmart.sources import http
 from filingmart.sources.service import RecordedService, ServiceSettings, page_requests, page_through
-from tests.support import RUN_AT, bag, frame, kpi, page, raw_page
+from tests.support import RUN_AT, assert_matches_sql, bag, frame, kpi, page, raw_page
 
 KEY = "made-up+key=="
 SETTINGS = ServiceSettings("https://host-{source_id}.invalid/api/", KEY, retry_pauses=(0,), connections=2)
@@ -79,14 +80,34 @@ def test_unsaved_months_are_fetched_landed_and_loadable(spark, warehouse):
     assert bag(load_feeds(warehouse, landed, [LIFE_KPI])[LIFE_KPI].read(), "kpi_amount") == dict.fromkeys(range(5), 2)
 
 
-def test_wrong_totals_cost_only_a_few_waves(spark):
+def test_wrong_totals_cost_less_than_twice_the_requests_and_all_are_logged(spark):
     creeping = [page([kpi("a", "1")], min(no + 1, 30), page_no=no) for no in range(1, 31)]
-    absurd = [page([kpi("a", "1")] * (no < 150), 10**18, page_no=no, source_id=2) for no in range(1, 151)]
+    absurd = [page([kpi("a", "1")] * (no < 3), 10**18, page_no=no, source_id=2) for no in range(1, 4)]
     service = RecordedService(SETTINGS, [LIFE_KPI], frame(spark, FEED_PAGES, creeping + absurd))
     waves, answer = [], service.answer
     service.answer = lambda requests: waves.append(requests.count()) or answer(requests)
     log = page_through(service, service.fetches())
-    assert bag(log.where("outcome != 'more'"), "page_no", "outcome") == {(30, "total_reached"): 1, (150, "empty"): 1}
-    assert log.count() == 180
-    assert len(waves) <= 6
-    assert sum(waves) < 1100
+    ends = [(1, 30, "total_reached"), (1, 31, "surplus"), (1, 32, "surplus"), (2, 3, "empty"), (2, 4, "surplus")]
+    assert bag(log.where("outcome != 'more'"), "source_id", "page_no", "outcome") == dict.fromkeys(ends, 1)
+    assert waves == [2, 2, 4, 4, 8, 16]
+    assert log.count() == sum(waves)
+
+
+def test_listed_sources_are_asked_at_their_own_endpoints(spark):
+    listed = [{"source_id": no, "endpoint": endpoint} for no, endpoint in enumerate(["https://a.invalid/", "", None])]
+    due = feed_months(frame(spark, FEED_SOURCES, listed), [LIFE_KPI], F.lit("202401"), F.lit("202401"))
+    requests = page_requests(due.withColumn("page_no", F.lit(1)), [LIFE_KPI], ServiceSettings("{endpoint}", KEY))
+    assert bag(requests, "address") == {f"https://a.invalid/{LIFE_KPI.operation}": 1}
+
+
+def test_only_responses_that_were_asked_for_land_from_a_mirror(spark, warehouse):
+    answers = [page([kpi("a", "1")], 2, page_no=no, bas_ym=ym) for ym in ("202401", "202403") for no in (1, 2, 2, 3)]
+    mirror = frame(spark, SERVICE_RESPONSES, answers)
+    log = fetch_from_mirror(warehouse, feed_months(mirror, [LIFE_KPI], F.lit("202401"), F.lit("202402")), mirror)
+    assert bag(log, "bas_ym", "outcome") == {("202401", "more"): 1, ("202401", "total_reached"): 1, ("202402", "missing"): 1}
+    assert bag(warehouse.read(FEED_PAGES), "bas_ym", "page_no") == {("202401", 1): 1, ("202401", 2): 1}
+
+
+def test_exactly_the_feed_months_without_a_complete_fetch_are_fetched(spark, tiny_dir):
+    ends = fetch_live_feeds(spark, tiny_dir).where("outcome NOT IN ('more', 'surplus')")
+    assert_matches_sql(ends.select("source_id", "dataset", "bas_ym"), tiny_dir, UNSAVED_FEED_MONTHS_SQL)

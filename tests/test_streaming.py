@@ -76,7 +76,16 @@ def test_snapshots_are_applied_once_complete_wherever_a_batch_is_stopped(warehou
     assert bag(warehouse.read(KPI), "company_name") == {"head": 1, "tail": 1}
     statuses = [row.status for row in warehouse.read(FETCH_LOG).orderBy("run_at").collect()]
     assert statuses == ["superseded", "superseded", "current", "bad_value"]
-    assert warehouse.table(HELD_PAGES).is_empty
+    assert warehouse.read(HELD_PAGES).isEmpty()
+
+
+def test_a_batch_writes_neither_other_sources_rows_nor_their_held_pages_again(warehouse, feed):
+    waiting = page([kpi("waits", "1")], 2, source_id=3)
+    feed(refresh_snapshots, FEED_PAGES, page([kpi("old", "1")]), page([kpi("other", "1")] * 5, source_id=2), waiting)
+    feed(refresh_snapshots, FEED_PAGES, page([kpi("new", "1")], run_at=RUN_AT + timedelta(days=1)))
+    assert [warehouse.table(spec).version.rows_written for spec in (KPI, HELD_PAGES, FETCH_LOG)] == [1, 0, 2]
+    assert bag(warehouse.read(KPI), "company_name") == {"new": 1, "other": 5}
+    assert bag(warehouse.read(HELD_PAGES), "source_id") == {3: 1}
 
 
 def test_a_key_is_alerted_once_in_the_batch_where_it_first_repeats(warehouse, feed):

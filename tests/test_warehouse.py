@@ -7,11 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from filingmart.model.feeds import LIFE_KPI
+from filingmart.model.tables import DIM_COMPANY, DIM_DATE, DIM_PRODUCT, MART
 from filingmart.operators.merge import insert_absent, replace_keys, upsert
-from filingmart.plans.calendar import fill_calendar
+from filingmart.operators.rules import ConstraintViolation
+from filingmart.plans.calendar import calendar_days, fill_calendar
 from filingmart.runtime.parallel import together
-from filingmart.runtime.scratch import materialize, scratch_scope, shared_root
-from tests.support import bag, frame, plan_of
+from filingmart.runtime.scratch import Passes, materialize, scratch_scope, shared_root
+from tests.support import bag, frame, plan_of, stopping_at
 
 KPI = LIFE_KPI.table
 
@@ -35,6 +37,16 @@ def test_new_rows_get_unused_ids_and_the_load_time(spark, warehouse):
     assert bag(second.read(), "created_at") == {load_time: 1}
 
 
+def test_ids_grow_with_rows_and_not_with_tasks(spark, warehouse):
+    names = spark.range(240, numPartitions=40).selectExpr("string(id) AS type_name", "1 AS added_in_run")
+    table = warehouse.table(DIM_PRODUCT)
+    for category in "ab":
+        table = table.append(names.withColumn("type_category", F.lit(category)))
+    ids = bag(table.read(), "type_id")
+    assert len(ids) == 480
+    assert 0 < min(ids) < max(ids) <= 64 * 480
+
+
 def test_a_failed_write_leaves_the_old_rows_readable(spark, warehouse):
     table = warehouse.table(KPI).replace(figures(spark, ("20240131", "a", 1), ("20240131", "b", 0)))
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
@@ -49,6 +61,20 @@ def test_a_draft_is_invisible_until_it_is_published(spark, warehouse):
     assert warehouse.read(KPI).count() == 1
 
 
+def test_tables_published_together_appear_all_or_not_at_all(spark, warehouse):
+    def drafts(name):
+        mart = frame(spark, MART, [{"company_name": name}])
+        return warehouse.table(KPI).draft(figures(spark, ("20240131", name, 1))), warehouse.table(MART).draft(mart)
+
+    warehouse.table(KPI).replace(figures(spark, ("20240131", "old", 1)))
+    with stopping_at(MART.name, after=True):
+        warehouse.publish(drafts("stopped"))
+    assert bag(warehouse.read(KPI), "company_name") == {"old": 1}
+    assert not warehouse.table(MART).exists
+    warehouse.publish(drafts("new"))
+    assert [bag(warehouse.read(spec), "company_name") for spec in (KPI, MART)] == [{"new": 1}] * 2
+
+
 def test_an_overtaken_writer_fails_instead_of_losing_rows(spark, warehouse):
     slow = warehouse.table(KPI)
     warehouse.table(KPI).append(figures(spark, ("20240131", "quick", 1)))
@@ -76,6 +102,22 @@ def test_a_table_of_many_appends_opens_at_its_last_version_and_is_read_in_one_sc
     assert plan_of(rows).count("FileScan") == 1
 
 
+def test_replacements_write_only_their_rows_until_a_crowded_month_is_compacted(spark, warehouse):
+    stored = [("20240131", "a", 0), ("20240131", "b", 0), ("20240229", "a", 0)]
+    table = replace(warehouse, most_parts=3).table(KPI).replace(figures(spark, *stored))
+    kept, february = table.read().where("company_name = 'b'").collect(), table.read(["202402"]).inputFiles()
+    for amount in range(1, 5):
+        table = replace_keys(table, figures(spark, ("20240131", "a", amount)))
+        assert table.version.rows_written == 1
+        assert len(table.version.parts) <= 4
+        assert content(table) == dict.fromkeys([("20240131", "a", amount), *stored[1:]], 1)
+    compacted = table.compact()
+    assert (len(compacted.version.parts), compacted.version.replacements) == (2, {})
+    assert compacted.read().where("company_name = 'b'").collect() == kept
+    assert compacted.read(["202402"]).inputFiles() == february
+    assert compacted.compact() == compacted
+
+
 def test_replacing_with_nothing_empties_the_table_but_removes_no_file(spark, warehouse):
     emptied = warehouse.table(KPI).replace(figures(spark, ("20240131", "a", 1))).replace(figures(spark))
     assert emptied.read().count() == 0
@@ -121,6 +163,33 @@ def test_the_calendar_gets_only_its_missing_days(warehouse):
     assert bag(again.read(), "created_at")[early.load_time] == 366
 
 
+def test_dimensions_refuse_repeated_and_null_keys_and_stay_as_they_were(spark, warehouse):
+    first, second = (calendar_days(spark, day, day) for day in (date(2024, 1, 1), date(2024, 1, 2)))
+    company = frame(spark, DIM_COMPANY, [{"company_name": "a"}])
+    product = frame(spark, DIM_PRODUCT, [{"type_name": "a", "type_id": 7}])
+    cases = {
+        DIM_DATE: (first, {"date_key. unique": first, "quarter. not_null": second.withColumn("quarter", F.lit(None))}),
+        DIM_COMPANY: (company, {"company_name. not_null": frame(spark, DIM_COMPANY, [{}])}),
+        DIM_PRODUCT: (product, {"type_category. unique": product.drop("type_id"), "type_id. unique": product.fillna("b")}),
+    }
+    for spec, (stored, refused) in cases.items():
+        table = warehouse.table(spec).append(stored)
+        for constraint, rows in refused.items():
+            with pytest.raises(ConstraintViolation, match=constraint):
+                table.append(rows)
+        assert warehouse.table(spec) == table
+
+
+def test_an_iteration_keeps_only_the_files_of_its_last_pass(spark):
+    passes, files = Passes(), []
+    with scratch_scope():
+        for _ in range(2):
+            with passes.next():
+                files.append(Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://")))
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_staged_tables_live_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch_scope():
         (staged,) = together(spark, lambda: materialize(spark.range(3)))

@@ -61,9 +61,9 @@ def benchmark_overlaps(
         _search_corpus(docs, _prepare(block, window), item_type, shard_bytes)
         for block in fetch_blocks(items, F.octet_length("text") + 16, block_bytes)
     ]
-    gathered = {name: F.array_sort(F.flatten(F.collect_set(name))) for name in ("spans", "matches")}
+    spans, matches = (F.array_sort(F.flatten(F.collect_set(name))) for name in ("spans", "matches"))
     by_document = union_all(passes).groupBy("doc_id", "edition", "n_words")
-    return by_document.agg(_covered(gathered["spans"]).alias("n_hit"), gathered["matches"].alias("matches")).drop("edition")
+    return by_document.agg(_covered(spans).alias("n_hit"), matches.alias("matches")).drop("edition")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -1,8 +1,8 @@
 """Language identification by the nearest of several centroids per language.
 
-A text is the unit-length TF-IDF vector of its hashed character 1- to 3-grams. Spherical k-means gives each language a few
-centroids, so that its registers and scripts need not share one, and a text takes the language of the centroid with the
-highest cosine. It is rejected if it lies further from that centroid than the language's own texts do.
+A text is the unit-length TF-IDF vector of its hashed character 1- to 3-grams. Spherical k-means gives each language a
+few centroids, so that its registers and scripts need not share one, and a text takes the language of the centroid with
+the highest cosine. It is rejected if it lies further from that centroid than the language's own texts do.
 """
 
 from collections.abc import Iterator
@@ -66,7 +66,8 @@ class LanguageModel:
         cosines = np.column_stack([cosines, np.zeros(len(texts))])
         nearest, scores = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).round(6)
         rejected = 1 - scores > np.append(self.radii, 0)[nearest]
-        return structs(language=pa.array([*self.languages, UNDETERMINED]).take(nearest), score=scores, rejected=rejected)
+        languages = pa.array([*self.languages, UNDETERMINED])
+        return structs(language=languages.take(nearest), score=scores, rejected=rejected)
 
 
 def fit_languages(
@@ -109,8 +110,9 @@ def fit_languages(
 
     vector = per_block("text", vectorize, "struct<buckets:array<int>,weights:array<float>>")
     sample = rows.where(F.col("place") <= _last_sampled(places, sample_per_language)).distinct()
-    clusters = sample.select("lang", "place", vector.alias("vector")).select("lang", "place", "vector.*").groupBy("lang")
-    found = clusters.applyInArrow(cluster, "lang string, radius double, centroids array<float>").toArrow().sort_by("lang")
+    vectors = sample.select("lang", "place", vector.alias("vector")).select("lang", "place", "vector.*")
+    clusters = vectors.groupBy("lang").applyInArrow(cluster, "lang string, radius double, centroids array<float>")
+    found = clusters.toArrow().sort_by("lang")
     centroids = [flat.values.to_numpy().reshape(_BUCKETS, -1) for flat in found["centroids"]]
     owners = found.take(np.repeat(np.arange(len(found)), [own.shape[1] for own in centroids]))
     return LanguageModel(idf, np.hstack(centroids), tuple(owners["lang"].to_pylist()), owners["radius"].to_numpy())

@@ -44,7 +44,8 @@ class Pieces:
                 node = arcs.setdefault(256 * node + byte, len(arcs) + 1)
             ends[node] = piece
         piece_at_node = np.array([-1, *(ends.get(node, -1) for node in arcs.values())], np.int32)
-        return cls(pa.array(surfaces, pa.binary()), weights, np.array(byte_ids, np.int32), pd.Index(list(arcs), "int64"), piece_at_node)
+        trie = pd.Index(list(arcs), "int64"), piece_at_node
+        return cls(pa.array(surfaces, pa.binary()), weights, np.array(byte_ids, np.int32), *trie)
 
 
 class Sample(NamedTuple):
@@ -134,7 +135,9 @@ def sample_texts(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, k: int, alp
     return [_search(lattice, own, random) for own, random in zip(descents, randoms)]
 
 
-def _search(lattice: Lattice, descents: list[tuple[np.ndarray, np.ndarray]], random: np.random.Generator) -> list[Sample]:
+def _search(
+    lattice: Lattice, descents: list[tuple[np.ndarray, np.ndarray]], random: np.random.Generator
+) -> list[Sample]:
     """Pop the best branch, follow it to its best path, and queue the branches that leave that path.
 
     The best score still queued at the end is the threshold that all drawn paths beat, which gives their inclusion
@@ -187,7 +190,7 @@ def _log_inclusion(margin: float) -> float:
 
 
 def _edges(data: np.ndarray, bytes_left: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Walk the trie from all bytes at once. Where no piece starts, the byte stands for itself. Longer edges come first."""
+    """Walk the trie from all bytes at once, longer edges first. Where no piece starts, the byte stands for itself."""
     found = []
     starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
     bare = np.ones(len(data), bool)

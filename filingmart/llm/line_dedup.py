@@ -6,7 +6,8 @@ Similarity Search in Large Dictionaries" (2007). Two lines are within the edit b
 each line needs comparing only with the earliest holder of a key, never with all of them.
 
 A line of n characters has about (2n)^k / k! variants for k edits. Two lossless steps keep that affordable: equal lines
-are reduced to one, and a line is expanded only if another has one of its k + 1 segments, which k edits cannot all touch.
+are reduced to one, and a line is expanded only if another has one of its k + 1 segments, which k edits cannot all
+touch.
 """
 
 from collections.abc import Iterator
@@ -36,9 +37,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     ``line_no``, the earlier line as ``first_doc_id`` and ``first_line_no``, and their Levenshtein ``distance``.
     Blank lines and null texts repeat nothing. Rows with the same id and text are one document.
     """
-    return _repeats(docs, max_edits).selectExpr(
-        "place.doc_id", "place.line_no", "first.doc_id AS first_doc_id", "first.line_no AS first_line_no", "distance"
-    ).distinct()
+    earlier = "first.doc_id AS first_doc_id", "first.line_no AS first_line_no"
+    return _repeats(docs, max_edits).selectExpr("place.doc_id", "place.line_no", *earlier, "distance").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, count_as: str | None = None) -> DataFrame:
@@ -50,7 +50,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, count_as: str | Non
     places = _repeats(docs, max_edits).select("place.*")
     cuts = materialize(places.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("removed")))
     rows = docs.select("doc_id", F.hash("text").alias("edition"), F.struct("*").alias("row"))
-    joined = lookup(rows, cuts, _DOCUMENT).withColumn("lines", F.expr(r"if(removed IS NULL, NULL, split(row.text, '\n'))"))
+    lines = F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
+    joined = lookup(rows, cuts, _DOCUMENT).withColumn("lines", lines)
     remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(remaining, "\n"))
     row = F.col("row").withField("text", text)
@@ -143,9 +144,11 @@ def _sharing_a_segment(originals: DataFrame) -> DataFrame:
 def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``line`` at each ``place``."""
     wanted = materialize(places.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("numbers")))
+    # The outer transform only gives the lines a name, so that the text is split once and not for every number.
     picked = "transform(array(split(text, '\\n')), lines -> transform(numbers, n -> struct(n, lines[n])))[0]"
-    found = lookup(texts, wanted, _DOCUMENT, "inner").select(*_DOCUMENT, F.inline(F.expr(picked)).alias("line_no", "line"))
-    return materialize(found.select(F.struct(*_DOCUMENT, "line_no").alias("place"), F.make_valid_utf8("line").alias("line")))
+    found = lookup(texts, wanted, _DOCUMENT, "inner").selectExpr(*_DOCUMENT, f"inline({picked}) AS (line_no, line)")
+    place = F.struct(*_DOCUMENT, "line_no")
+    return materialize(found.select(place.alias("place"), F.make_valid_utf8("line").alias("line")))
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -155,7 +158,8 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """
 
     def distances(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([bounded_distance(*map(_code_points, pair), max_edits) for pair in zip(left, right)], pa.int32())
+        pairs = zip(map(_code_points, left), map(_code_points, right))
+        return pa.array([bounded_distance(*pair, max_edits) for pair in pairs], pa.int32())
 
     distance = F.arrow_udf(distances, "int").asNondeterministic()
     earliest = F.min("place").over(Window.partitionBy("key"))

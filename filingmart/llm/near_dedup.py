@@ -155,8 +155,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     halves = lookup(pairs.where("node != pivot").distinct(), sets, ["node"], "inner")
     both = lookup(halves, sets.toDF("pivot", "others"), ["pivot"], "inner")
-    shared = F.size(F.array_intersect("shingles", "others"))
-    return materialize(both.where(_enough(shared, F.size("shingles"), F.size("others"), percent)).select("node", "pivot"))
+    similar = _enough(F.size(F.array_intersect("shingles", "others")), F.size("shingles"), F.size("others"), percent)
+    return materialize(both.where(similar).select("node", "pivot"))
 
 
 def _enough(shared: Column, size: Column, other_size: Column, percent: int) -> Column:

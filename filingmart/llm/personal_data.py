@@ -1,8 +1,8 @@
 """Personal data in whole texts: what patterns identify, and what a skip-chain random field adds to that.
 
-The field labels every token that has a capital, a digit or an ``@``; all other tokens are fixed as ordinary and serve as
-context. Tokens that are equal but for case and punctuation are tied by skip edges across the whole document, so a name
-that is introduced once, or part of a phone number that is given in full once, is found wherever else it stands.
+The field labels every token that has a capital, a digit or an ``@``; all other tokens are fixed as ordinary and serve
+as context. Tokens that are equal but for case and punctuation are tied by skip edges across the whole document, so a
+name that is introduced once, or part of a phone number that is given in full once, is found wherever else it stands.
 """
 
 from dataclasses import dataclass
@@ -83,19 +83,23 @@ class PersonalDataTagger:
         return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
 
 
-def fit_tagger(docs: DataFrame, spans: str | None = None, max_docs: int = 1000, max_bytes: int = 4 << 20) -> PersonalDataTagger:
+def fit_tagger(
+    docs: DataFrame, spans: str | None = None, max_docs: int = 1000, max_bytes: int = 4 << 20
+) -> PersonalDataTagger:
     """Train on a sample of at most ``max_docs`` whole texts that together have at most ``max_bytes``.
 
-    ``spans`` names a column of annotations (``kind``, ``start``, ``end``). Without one, the patterns and forms of address
-    annotate the sample, and other mentions of what they find take the same label. Half of the sample comes from texts
-    that promise a finding. Null texts and other columns are ignored; with no text at all, the tagger adds no spans.
+    ``spans`` names a column of annotations (``kind``, ``start``, ``end``). Without one, the patterns and forms of
+    address annotate the sample, and other mentions of what they find take the same label. Half of the sample comes from
+    texts that promise a finding. Null texts and other columns are ignored; with no text at all, the tagger adds no
+    spans.
     """
     rows = docs.select(F.make_valid_utf8("text").alias("text"), (F.col(spans) if spans else F.lit(0)).alias("spans"))
     sample = _sample_texts(rows.where("text != ''"), max_docs, max_bytes)
     texts = sample["text"].combine_chunks()
     tokens = _tokenize(texts)
     if spans:
-        given = [[Span(*map(span.get, Span._fields)) for span in own or () if span] for own in sample["spans"].to_pylist()]
+        listed = (filter(None, own or ()) for own in sample["spans"].to_pylist())
+        given = [[Span(*map(span.get, Span._fields)) for span in own] for own in listed]
         allowed = _allowed_labels(tokens, given)
     else:
         allowed = _shared_by_mentions(tokens, _allowed_labels(tokens, list(map(_annotate, texts.to_pylist()))))
@@ -125,8 +129,8 @@ def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
 def _sample_texts(rows: DataFrame, max_docs: int, max_bytes: int) -> pa.Table:
     """Choose on hashes and sizes alone, and only then fetch the texts, so that both bounds hold."""
     rows = rows.withColumn("key", F.xxhash64("text"))
-    promising = F.col("text").rlike(f"[0-9@]|{INTRODUCTION}")
-    outline = materialize(rows.select("key", F.octet_length("text").alias("size"), promising.alias("promising"))).distinct()
+    promising = F.col("text").rlike(f"[0-9@]|{INTRODUCTION}").alias("promising")
+    outline = materialize(rows.select("key", F.octet_length("text").alias("size"), promising)).distinct()
     halves = [sample_rows(outline.where(F.col("promising") == half), max_docs // 2, "key") for half in (True, False)]
     keys = []
     for key, size, _ in sorted(halves[0].union(halves[1]).collect()):
@@ -150,7 +154,8 @@ def _allowed_labels(tokens: _Tokens, annotations: list[list[Span]]) -> np.ndarra
     for row, spans in enumerate(annotations):
         for span in spans:
             if None not in span[1:]:
-                allowed[:, _overlapped(tokens, row, span)] = [[span.kind == x or span.kind not in KINDS] for x in _LABELS]
+                fits = [[span.kind == label or span.kind not in KINDS] for label in _LABELS]
+                allowed[:, _overlapped(tokens, row, span)] = fits
     return allowed
 
 
@@ -193,7 +198,8 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     start, end, origin = (at - continuations.searchsorted(at) for at in (starts, ends, text_starts[row]))
     mention, skip = _mentions(strings, row)
     adjacent = (np.diff(nodes) == 1) & (np.diff(row) == 0) & (starts[1:] - ends[:-1] <= 2)
-    left = np.flatnonzero(adjacent & np.isin(data[ends[:-1]], list(b" )")) & np.isin(data[starts[1:] - 1], list(b" ()")))
+    unbroken = np.isin(data[ends[:-1]], list(b" )")) & np.isin(data[starts[1:] - 1], list(b" ()"))
+    left = np.flatnonzero(adjacent & unbroken)
     graph = Graph(_features(words, nodes, row, strings), np.stack([left, left + 1]), skip)
     return _Tokens(graph, row, start - origin, end - origin, mention)
 

@@ -72,8 +72,8 @@ def preferences_from_labels(labels: DataFrame, max_pairs: int = 50_000) -> DataF
 
     Each sampled id is used about equally often. Without both kinds of label there are no pairs.
     """
-    known = labels.where("doc_id IS NOT NULL")
-    sides = [sample_rows(known.where(F.col("quality") == x).select("doc_id"), max_pairs, "doc_id").toArrow() for x in (1, 0)]
+    ids = (labels.where(f"doc_id IS NOT NULL AND quality = {label}").select("doc_id") for label in (1, 0))
+    sides = [sample_rows(side, max_pairs, "doc_id").toArrow() for side in ids]
     count = min(max_pairs, len(sides[0]) * len(sides[1]))
     random = np.random.default_rng(0)
     winners, losers = (side["doc_id"].take(random.permutation(count) % max(len(side), 1)) for side in sides)
@@ -81,7 +81,7 @@ def preferences_from_labels(labels: DataFrame, max_pairs: int = 50_000) -> DataF
 
 
 def fit_ranker(features: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, penalty: float = 1e-5) -> Ranker:
-    """Learn from at most ``max_pairs`` of the ``preferences`` (``winner``, ``loser``) among ``doc_id`` and ``features``.
+    """Learn from at most ``max_pairs`` ``preferences`` (``winner``, ``loser``) among ``doc_id`` and ``features``.
 
     Pairs that name an unknown document are ignored, and without any pair all documents are equally strong.
     """
@@ -89,7 +89,7 @@ def fit_ranker(features: DataFrame, preferences: DataFrame, max_pairs: int = 50_
     named = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
     needed = features.join(F.broadcast(named), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("features"))
     known = {doc_id: np.array(values) for doc_id, values in needed.collect()}
-    differences = [known[winner] - known[loser] for winner, loser in pairs.collect() if winner in known and loser in known]
+    differences = [known[pair.winner] - known[pair.loser] for pair in pairs.collect() if known.keys() >= set(pair)]
     return Ranker(tuple(_minimize_logistic_loss(np.reshape(differences, (-1, len(FEATURES))), penalty).tolist()))
 
 
@@ -108,7 +108,7 @@ def cut_at_quantile(strengths: DataFrame, quantile: float) -> Cut:
 
 
 def separating_quantile(strengths: DataFrame, labels: DataFrame) -> float:
-    """The quantile of all ``strengths`` that misjudges the fewest ``labels``, midway between the labelled neighbours."""
+    """The quantile of all ``strengths`` that misjudges the fewest ``labels``, midway between labelled neighbours."""
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
     counts = F.count("*").alias("all"), *(F.count_if(F.col("quality") == x).alias(f"label_{x}") for x in (0, 1))
     levels = lookup(strengths, known, ["doc_id"]).groupBy("strength").agg(*counts).toArrow().sort_by("strength")
@@ -121,7 +121,9 @@ def separating_quantile(strengths: DataFrame, labels: DataFrame) -> float:
     return float(total[values < middle].sum() / total.sum())
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, quantile: float | None = None, max_pairs: int = 50_000) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, quantile: float | None = None, max_pairs: int = 50_000
+) -> DataFrame:
     """Rank all documents by preferences from ``labels`` (``doc_id``, ``quality``) and reject the weakest ``quantile``.
 
     By default that is the :func:`separating_quantile`. Returns ``doc_id``, ``strength``, ``score`` (0 to 1) and
@@ -161,7 +163,7 @@ def _minimize_logistic_loss(differences: np.ndarray, penalty: float) -> np.ndarr
 def _feature_block(texts: pa.Array) -> pa.Array:
     data, text_starts = line_bytes(texts)
     sizes = np.diff(text_starts) - 1
-    histograms = np.array([np.bincount(data[start : start + size], minlength=256) for start, size in zip(text_starts, sizes)])
+    histograms = np.array([np.bincount(line[:-1], minlength=256) for line in np.split(data, text_starts[1:-1])])
     byte_shares = histograms @ np.array(list(_BYTE_SHARES.values()), float).T / np.maximum(sizes, 1)[:, None]
 
     words = Words.marked(lower_ascii(data), text_starts, _WORD_BYTES.take(data))

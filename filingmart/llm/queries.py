@@ -93,7 +93,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _fold(5) == 0
     predicted = F.col("accepted").cast("int").alias("predicted")
-    return score_quality(docs, labels.where(~held_out)).select("doc_id", held_out.alias("held_out"), "score", predicted, "strength")
+    scored = score_quality(docs, labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "strength")
 
 
 def _fold(folds: int) -> Column:

@@ -80,7 +80,8 @@ def scan_secrets(
     """
     spark, current = versions.sparkSession, F.array(*(F.lit(rule.version) for rule in rules))
     text = F.coalesce("text", F.lit(""))
-    contents = versions.select(F.struct(*keys).alias("key"), F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
+    blob = F.unhex(F.sha2(text, 256))
+    contents = versions.select(F.struct(*keys).alias("key"), blob.alias("blob"), text.alias("text"))
     addresses = materialize(contents.drop("text"))
 
     blobs = addresses.groupBy("blob").agg(F.min("key").alias("key"))
@@ -92,7 +93,7 @@ def scan_secrets(
 
     known = _gathered(read_ledger(spark, ledger_dir), "findings")
     spans = _as_spans(F.coalesce("findings", F.array()), current, F.array(*(F.lit(rule.kind) for rule in rules)))
-    found = lookup(addresses, known, ["blob"]).select("key.*", F.lower(F.hex("blob")).alias("blob"), spans.alias("spans"))
+    found = lookup(addresses, known, ["blob"]).select("key.*", F.expr("lower(hex(blob)) AS blob"), spans.alias("spans"))
     return SecretScan(found, measured["pairs"] or 0)
 
 
@@ -112,8 +113,9 @@ def _ledger_rows(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Scan each blob with its pending ``rules``. A running sum turns the matches' lengths into positions."""
     pending = (F.when(F.array_contains("rules", rule.version), _matches(rule)) for rule in rules)
     scanned = blobs.select("blob", "rules", F.flatten(F.array_compact(F.array(*pending))).alias("matches"))
-    steps = scanned.dropDuplicates(["blob"]).select("blob", "rules", F.posexplode_outer("matches").alias("step", "match"))
-    placed = steps.withColumn("end", F.sum("match.advance").over(Window.partitionBy("blob", "match.rule").orderBy("step")))
+    steps = scanned.dropDuplicates(["blob"]).selectExpr("blob", "rules", "posexplode_outer(matches) AS (step, match)")
+    so_far = Window.partitionBy("blob", "match.rule").orderBy("step")
+    placed = steps.withColumn("end", F.sum("match.advance").over(so_far))
     finding = F.expr("if(match.passes, struct(match.rule, end - match.length AS start, end), NULL)")
     return placed.groupBy("blob", "rules").agg(F.collect_list(finding).alias("findings"))
 
@@ -135,14 +137,16 @@ def _matches(rule: SecretRule) -> Column:
             (F.length(part["value"]) >= rule.min_length).alias("passes"),
         )
 
-    return F.when(F.regexp_like("text", pattern), F.transform(F.filter(parts, lambda x: x["whole"].isNotNull()), measure))
+    matched = F.filter(parts, lambda part: part["whole"].isNotNull())
+    return F.when(F.regexp_like("text", pattern), F.transform(matched, measure))
 
 
 def _as_spans(findings: Column, versions: Column, kinds: Column) -> Column:
-    """Order the findings of the current rule ``versions`` and name their ``kinds``; those of other rules are ignored."""
+    """Order the findings of the current rule ``versions`` and name their ``kinds``; ignore those of other rules."""
 
     def ranked(finding: Column) -> Column:
-        return F.struct(finding["start"].alias("start"), F.array_position(versions, finding["rule"]).alias("rule"), finding["end"].alias("end"))
+        place = F.array_position(versions, finding["rule"])
+        return F.struct(finding["start"].alias("start"), place.alias("rule"), finding["end"].alias("end"))
 
     def named(span: Column) -> Column:
         kind = F.element_at(kinds, span["rule"].cast("int"))

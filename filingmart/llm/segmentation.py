@@ -68,7 +68,8 @@ def sample_segmentations(docs: DataFrame, pieces: Pieces, k: int = 2, alpha: flo
     text = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise(F.col("text")).cast("binary")
     seeded = docs.select("doc_id", F.xxhash64(F.lit(seed), "doc_id").alias("seed"), text.alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return seeded.mapInArrow(encode, f"doc_id {id_type}, draw int, ids array<int>, log_prob double, log_inclusion double")
+    schema = f"doc_id {id_type}, draw int, ids array<int>, log_prob double, log_inclusion double"
+    return seeded.mapInArrow(encode, schema)
 
 
 def decode_ids(ids: Column | str, pieces: Pieces) -> Column:

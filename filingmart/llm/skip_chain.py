@@ -64,7 +64,9 @@ class SkipChainField:
         return beliefs, np.array(pairs)
 
 
-def fit_field(graph: Graph, allowed: np.ndarray, n_features: int, steps: int = 60, penalty: float = 0.1) -> SkipChainField:
+def fit_field(
+    graph: Graph, allowed: np.ndarray, n_features: int, steps: int = 60, penalty: float = 0.1
+) -> SkipChainField:
     """Maximise the penalised likelihood of the ``allowed`` labels by AdaGrad. A node may allow several or all.
 
     The gradient is the difference between the expectations with and without that restriction.
@@ -75,7 +77,8 @@ def fit_field(graph: Graph, allowed: np.ndarray, n_features: int, steps: int = 6
     for _ in range(steps):
         (given, given_pairs), (free, free_pairs) = field.expectations(graph, allowed), field.expectations(graph, True)
         by_feature = [sum(np.bincount(row, surplus, n_features) for row in graph.features) for surplus in given - free]
-        for weights, square, gain in zip((field.unary, field.pairwise), squares, (by_feature, given_pairs - free_pairs)):
+        gains = by_feature, given_pairs - free_pairs
+        for weights, square, gain in zip((field.unary, field.pairwise), squares, gains):
             gradient = np.array(gain, "f4") - penalty * weights
             square += gradient**2
             weights += 0.5 * gradient / np.sqrt(square)

@@ -8,8 +8,9 @@ _BENCHMARK_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def _words_ahead(table: str, key: str, word: str, count: int) -> str:
     """A row for the ``place`` of each word, with up to ``count`` words from there on as ``ahead``."""
     return f"""(
-        SELECT {key}, place,
-               list(word) OVER (PARTITION BY {key} ORDER BY place ROWS BETWEEN 0 PRECEDING AND {count - 1} FOLLOWING) ahead
+        SELECT {key}, place, list(word) OVER (
+            PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {count - 1} FOLLOWING
+        ) AS ahead
         FROM (
             SELECT {key}, unnest(words) AS word, generate_subscripts(words, 1) AS place
             FROM (SELECT {key}, regexp_extract_all({_LOWER_CASE}, '{word}') AS words FROM {table})

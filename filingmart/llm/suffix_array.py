@@ -9,7 +9,7 @@ from filingmart.llm.arrays import run_starts
 
 
 class Matches(NamedTuple):
-    """For each entry, the suffixes ``order[low:high]`` agree with the pattern at ``start`` in exactly ``length`` ids."""
+    """In each entry, the suffixes ``order[low:high]`` share exactly ``length`` ids with the pattern at ``start``."""
 
     start: np.ndarray
     low: np.ndarray

@@ -110,8 +110,8 @@ class _Search:
         for batch in batches:
             for start in range(0, len(batch), step):
                 tile = batch.slice(start, step)
-                ids = tile["vec_id"].to_numpy()
-                yield ids, _inner_products(vectors, _quantized(tile["embedding"], self.scale)), query_ids[:, None] != ids
+                ids, others = tile["vec_id"].to_numpy(), _quantized(tile["embedding"], self.scale)
+                yield ids, _inner_products(vectors, others), query_ids[:, None] != ids
 
 
 def _kth_scores(candidates: DataFrame, search: _Search, n_queries: int, magnitude_bits: int) -> np.ndarray:

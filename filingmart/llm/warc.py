@@ -1,7 +1,7 @@
 """Web archives as a Spark sink and source, one task per file.
 
-Executors reach the files through PyArrow, so a folder can be on any file system that it knows: a shared disk, HDFS or an
-object store.
+Executors reach the files through PyArrow, so a folder can be on any file system that it knows: a shared disk, HDFS or
+an object store.
 """
 
 import hashlib
@@ -66,7 +66,7 @@ class Archives:
         return self.entries.where("reason IS NOT NULL").select("path", "offset", "length", "reason")
 
     def captures(self) -> DataFrame:
-        """Responses and revisits, the latter with the payload columns and, as ``refers_to``, the page of their response.
+        """Responses and revisits. A revisit has its response's payload columns, and its page as ``refers_to``.
 
         Those are null for a revisit whose response was lost.
         """
@@ -74,7 +74,7 @@ class Archives:
         own = ["page_id", "url", "record_type"]
         responses = self.records.where("record_type = 'response'")
         revisits = self.records.where("record_type = 'revisit'").select(*own, F.col("refers_to").alias("record_id"))
-        targets = responses.select("record_id", F.col("page_id").alias("refers_to"), *payload).dropDuplicates(["record_id"])
+        targets = responses.selectExpr("record_id", "page_id AS refers_to", *payload).dropDuplicates(["record_id"])
         resolved = lookup(revisits, targets, ["record_id"]).drop("record_id")
         return resolved.unionByName(responses.select(*own, *payload), allowMissingColumns=True)
 
@@ -87,7 +87,7 @@ def write_archives(
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Add a record for each row (``page_id``, ``url``, ``html``) to ``folder``; return each file's ``path`` and ``records``.
+    """Add a record for each row (``page_id``, ``url``, ``html``) to ``folder``, and list each new file's ``path``.
 
     The payload is the page in UTF-8, empty for null. Of equal payloads of ``min_revisit_bytes`` or more, the smallest
     page id is stored as a response and the others revisit it. A repeated row is written again, a row without an id is
@@ -100,7 +100,8 @@ def write_archives(
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     large = materialize(pages.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest"))
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
-    later = lookup(large, first.where("last > refers_to").drop("last"), ["digest"], "inner").where("page_id > refers_to")
+    shared = first.where("last > refers_to").drop("last")
+    later = lookup(large, shared, ["digest"], "inner").where("page_id > refers_to")
     records = lookup(pages, materialize(later.distinct()), ["page_id", "digest"])
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -200,7 +201,7 @@ def _reveal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _entry(path: str, found: Record | Gap) -> dict:
     if isinstance(found, Gap):
         return {"path": path, **found._asdict()}
-    payload, page_id = payload_of(found), found.fields.get("page-id", "")
+    payload = payload_of(found)
     return {
         "path": path,
         "offset": found.offset,
@@ -208,7 +209,7 @@ def _entry(path: str, found: Record | Gap) -> dict:
         "record_type": found.fields["warc-type"],
         "record_id": found.fields["warc-record-id"],
         "refers_to": found.fields.get("warc-refers-to"),
-        "page_id": int(page_id) if re.fullmatch("-?[0-9]{1,19}", page_id) and -(2**63) <= int(page_id) < 2**63 else None,
+        "page_id": _as_bigint(found.fields.get("page-id", "")),
         "url": found.fields.get("warc-target-uri"),
         "date": found.fields["warc-date"],
         "payload_bytes": len(payload),
@@ -217,6 +218,10 @@ def _entry(path: str, found: Record | Gap) -> dict:
     }
 
 
+def _as_bigint(text: str) -> int | None:
+    return int(text) if re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
+
+
 def _in_portions(entries: Iterator[dict]) -> Iterator[list[dict]]:
     portion, size = [], 0
     for entry in entries:

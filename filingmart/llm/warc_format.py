@@ -1,7 +1,8 @@
 """The WARC record format (ISO 28500), and a reader that salvages what follows damage.
 
-A *unit* is one gzip member or one uncompressed record. When a unit fails a check, the reader searches on from its second
-byte for the next gzip signature or version line at which a unit passes. The bytes in between are reported as a gap.
+A *unit* is one gzip member or one uncompressed record. When a unit fails a check, the reader searches on from its
+second byte for the next gzip signature or version line at which a unit passes. The bytes in between are reported as a
+gap.
 """
 
 import base64

@@ -11,7 +11,7 @@ from filingmart.llm.bounded import fetch_blocks
 
 
 def test_blocks_keep_to_the_limit_and_leave_a_larger_row_whole():
-    assert [(part.start, part.stop) for part in blocks(np.array([2, 3, 1, 9, 0, 5]), 5)] == [(0, 2), (2, 3), (3, 4), (4, 6)]
+    assert list(blocks(np.array([2, 3, 1, 9, 0, 5]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 6)]
 
 
 @settings(deadline=None)

@@ -15,7 +15,8 @@ from tests.support import assert_matches_sql, bag
 
 
 def benchmark(spark, texts):
-    return spark.createDataFrame([(number, text, "x") for number, text in enumerate(texts)], "item_id long, text string, doc_id string")
+    rows = [(number, text, "extra") for number, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "item_id long, text string, doc_id string")
 
 
 def plain_overlap(text, items, window):
@@ -57,7 +58,8 @@ def test_matches_are_those_of_comparing_every_place(spark, sizes):
 
 def test_only_affected_documents_are_removed(spark):
     item = prose(1, 30).split()
-    texts = [f"{prose(2, 700_000)} {' '.join(item[5:15]).upper()}", " ".join(item[:9]), " ".join(item[9:18]), None, None]
+    quoting = f"{prose(2, 700_000)} {' '.join(item[5:15]).upper()}"
+    texts = [quoting, " ".join(item[:9]), " ".join(item[9:18]), None, None]
     docs, items = documents(spark, texts, [1, 2, 3, 4, 4]), benchmark(spark, [" ".join(item)])
     kept = drop_contaminated(docs, items.union(items))
     assert kept.columns == docs.columns

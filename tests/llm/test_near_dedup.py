@@ -33,12 +33,13 @@ def tangled_texts():
 
 def test_signatures_estimate_similarity_without_bias_at_half_the_variance_of_minima_alone():
     sets = MinMaxHasher(shingle_words=1).shingle_sets(pa.array([numbered(0, 30), numbered(10, 40)]))
-    agreements = np.array([np.equal(*MinMaxHasher(permutations=16, seed=seed).signatures(sets)) for seed in range(1000)])
+    hashers = (MinMaxHasher(permutations=16, seed=seed) for seed in range(1000))
+    agreements = np.array([np.equal(*hasher.signatures(sets)) for hasher in hashers])
     assert agreements.mean() == pytest.approx(0.5, abs=0.015)
     assert agreements.mean(axis=1).var() < 0.6 * agreements[:, :16].mean(axis=1).var()
 
 
-@pytest.mark.parametrize("hasher", [MinMaxHasher(), MinMaxHasher(permutations=8, band_size=1)], ids=["usual", "crowded"])
+@pytest.mark.parametrize("hasher", [MinMaxHasher(), MinMaxHasher(permutations=8, band_size=1)], ids=["usual", "dense"])
 def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path, hasher):
     docs = documents(spark, tangled_texts())
     pq.write_table(docs.select("doc_id", "text").toArrow(), tmp_path / "documents.parquet")

@@ -44,7 +44,8 @@ def letter(seed):
     draw = random.Random(seed)
     person, place = ("".join(draw.choices("bcdfgklmouy", k=7)).title() for _ in range(2))
     filler = (prose(f"{seed}/{part}", 6).replace(".", "") for part in range(5))
-    return "{} Dr. {person} {} to {place} {} with {person} {} with {place} {}".format(*filler, person=person, place=place), person
+    form = "{} Dr. {person} {} to {place} {} with {person} {} with {place} {}"
+    return form.format(*filler, person=person, place=place), person
 
 
 def tagged(spark, tagger, texts):
@@ -53,7 +54,7 @@ def tagged(spark, tagger, texts):
 
 
 def test_patterns_find_what_plain_matching_finds():
-    parts = ["a", "_", "@", "b.c", ".", "1", "0", "255.", "256.", "1.2.3", "+", "+1 ", "(5)", "-", " ", "4242 4242", "٣", "😀"]
+    parts = [*"a_@.10+- ٣😀", "b.c", "255.", "256.", "1.2.3", "+1 ", "(5)", "4242 4242"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(4000)]
     assert list(map(pattern_spans, texts)) == list(map(plain_spans, texts))
@@ -68,7 +69,8 @@ def test_message_passing_is_exact_on_a_chain_and_close_on_a_loop():
         edges = [(0, 0, 1), (0, 1, 2), (0, 2, 3), *((1, *skip) for skip in skips)]
         exact = np.zeros((3, 4))
         for labels in itertools.product(range(3), repeat=4):
-            score = field.unary[labels, range(4)].sum() + sum(field.pairwise[k, labels[a], labels[b]] for k, a, b in edges)
+            score = field.unary[labels, range(4)].sum()
+            score += sum(field.pairwise[kind, labels[first], labels[second]] for kind, first, second in edges)
             exact[labels, range(4)] += np.exp(score)
         graph = Graph(np.arange(4)[None], np.array([[0, 1, 2], [1, 2, 3]]), np.array(skips, int).reshape(-1, 2).T)
         assert field.marginals(graph) == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)

@@ -19,7 +19,8 @@ def test_held_out_sample_documents_get_their_label(spark, sample_dir):
 
 def test_features_are_shares_of_the_whole_text(spark):
     found = by_id(documents(spark, ["ab AB | 1.", None, ""]).withColumn("values", quality_features("text")), "values")
-    expected = {"lower_case": 0.2, "upper_case": 0.2, "digits": 0.1, "punctuation": 0.1, "symbols": 0.1, "short_words": 1}
+    expected = {"lower_case": 0.2, "upper_case": 0.2, "digits": 0.1, "punctuation": 0.1, "symbols": 0.1}
+    expected |= {"line_breaks": 0, "exclamations": 0, "short_words": 1}
     expected |= {"words_without_letters": 0.5, "doubled_words": 0.25, "repeated_words": 0.25, "repeated_triples": 0}
     assert {name: value for name, value in zip(FEATURES, found[0]) if name in expected} == pytest.approx(expected)
     assert found[1] == found[2] == [0] * len(FEATURES)
@@ -48,7 +49,8 @@ def test_a_quantile_never_divides_a_tie(spark, quantile, rejected):
 def test_odd_rows_are_scored_and_without_labels_all_are_accepted(spark):
     texts = [prose(seed) if seed % 4 else f"BUY{seed}!! " * 40 for seed in range(40)]
     docs = documents(spark, [*texts, None, "", "$$$ " * 400_000, texts[1], texts[1]], [*range(43), 1, None])
-    labels = spark.createDataFrame([*((n, int(n % 4 > 0)) for n in range(30)), (35, None), (None, 0)], "doc_id long, quality int")
+    known = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(30)]
+    labels = spark.createDataFrame([*known, (35, None), (None, 0)], "doc_id long, quality int")
     rows = score_quality(docs, labels).collect()
     scores = {row.doc_id: row.score for row in rows}
     assert len(rows) == 45

@@ -21,7 +21,8 @@ def plain_top_k(rows, k):
     ]
     found = []
     for query_id, query in (row for row in usable if row[0] % 10 == 0):
-        scored = sorted((-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in usable if vec_id != query_id)
+        others = (row for row in usable if row[0] != query_id)
+        scored = sorted((-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in others)
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
     return sorted(found)
 
@@ -34,8 +35,9 @@ def search(spark, rows, k, **options):
 @pytest.mark.parametrize("options", [{}, {"bin_bits": 12, "block_bytes": 250_000}], ids=["whole", "in blocks"])
 def test_the_result_is_that_of_sorting_all_scores_with_many_ties(spark, options):
     draw = random.Random(1)
-    rows = [(number, [0.5, 0.5, -0.25] if number % 3 else [draw.uniform(-1, 1) for _ in range(3)]) for number in range(90)]
-    rows += [(100, None), (110, [None, 1.0]), (120, [math.nan]), (130, [-math.inf]), (140, []), (150, [1.0]), (None, [9.0])]
+    rows = [(no, [0.5, 0.5, -0.25] if no % 3 else [draw.uniform(-1, 1) for _ in range(3)]) for no in range(90)]
+    rows += [(100, None), (110, [None, 1.0]), (120, [math.nan]), (130, [-math.inf])]
+    rows += [(140, []), (150, [1.0]), (None, [9.0])]
     assert search(spark, rows + rows[1:2], 7, **options) == plain_top_k(rows + rows[1:2], 7)
 
 

@@ -63,7 +63,8 @@ def test_damage_anywhere_in_a_record_costs_no_other_record(compressed):
     ids=range(8),
 )
 def test_a_gap_names_the_check_that_failed(damaged, reason):
-    assert read(damaged + unit(2, True, b"after"), max_unit_bytes=10_000) == ([b"after"], [Gap(0, len(damaged), reason)])
+    blocks, gaps = read(damaged + unit(2, True, b"after"), max_unit_bytes=10_000)
+    assert (blocks, gaps) == ([b"after"], [Gap(0, len(damaged), reason)])
 
 
 def test_the_search_crosses_long_gaps_and_ignores_records_quoted_in_a_sound_one():

@@ -22,8 +22,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and then the documents whose text is null or blank."""
-    return drop_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
+    """Remove lines within one edit of an earlier line, then the null and blank texts, and recount any ``n_chars``."""
+    kept = drop_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """JSON values exactly as they were written.
 
 Spark's JSON reader sends every fraction through a double, so ``1.50`` comes back as ``1.5`` and long figures lose
-digits. It writes arrays and objects out anew, and once read as text the number ``0`` looks like the string ``"0"``. Such
-values are therefore turned into strings before a payload is parsed. Numbers and booleans also get a mark, which is
+digits. It writes arrays and objects out anew, and once read as text the number ``0`` looks like the string ``"0"``.
+Such values are therefore turned into strings before a payload is parsed. Numbers and booleans also get a mark, which is
 taken off again when a value is used.
 """
 
@@ -52,7 +52,8 @@ def quote_nested_fields(payload: Column, key: str) -> Column:
         is_json = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", STRICT_JSON).isNotNull()
         return F.concat(before, F.when(is_json, F.btrim(F.to_json(F.array(value)), F.lit("[]"))).otherwise(value))
 
-    pieces = F.zip_with(F.split(payload, pattern), F.zip_with(leads, values, quoted), lambda a, b: F.concat_ws("", a, b))
+    replacements = F.zip_with(leads, values, quoted)
+    pieces = F.zip_with(F.split(payload, pattern), replacements, lambda gap, match: F.concat_ws("", gap, match))
     return F.array_join(pieces, "")
 
 

@@ -67,7 +67,7 @@ def balance_tariff(
     """
     cells, passes = materialize(cells), Passes()
     start = _by_level(cells, dimensions).select(*_LEVEL).distinct()
-    at_rest = start.selectExpr("*", "0d AS log_factor", "0d AS gap", "0d AS move", "array() AS steps", "array() AS changes")
+    at_rest = start.selectExpr("*", "0d log_factor", "0d gap", "0d move", "array() steps", "array() changes")
     point = _evaluate(cells, dimensions, at_rest, remembered=0)
     for name in dimensions[:-1]:
         alone = F.when(F.col("dimension") == name, -F.col("log_ratio")).otherwise(0.0)
@@ -113,8 +113,9 @@ def _direction(levels: DataFrame) -> Column:
     It starts from the ``scale`` that turns a level's gap into the move which would close it if nothing else moved.
     """
     left, right = "concat(steps, transform(changes, y -> y * scale))", "array_append(changes, gap)"
-    products = levels.selectExpr(f"posexplode({left}) AS (row, a)", f"{right} AS right")
-    sums = products.selectExpr("row", "a", "posexplode(right) AS (column, b)").groupBy("row", "column").agg(F.expr("sum(a * b)"))
+    rows = levels.selectExpr(f"posexplode({left}) AS (row, a)", f"{right} AS right")
+    pairs = rows.selectExpr("row", "a", "posexplode(right) AS (column, b)")
+    sums = pairs.groupBy("row", "column").agg(F.expr("sum(a * b)"))
     values = [total for *_, total in sorted(sums.collect())]
     size = math.isqrt(len(values) // 2)
     with_steps, with_changes = np.reshape(values, (2, size, size + 1))
@@ -140,7 +141,7 @@ def _evaluate(
     """One pass over the cells: make each level's ``move``, balance the last dimension exactly, and measure the gaps."""
     last = dimensions[-1]
     fitted = _with_fitted_premium(cells, dimensions, levels.withColumn("log_factor", F.expr("log_factor + move")))
-    corrections = fitted.groupBy(last).agg(F.expr("try_divide(sum(double(premium)), sum(fitted_premium)) AS correction"))
+    corrections = fitted.groupBy(last).agg(F.expr("try_divide(sum(double(premium)), sum(fitted_premium)) correction"))
     balanced = lookup(fitted, corrections, [last]).withColumn("fitted", F.expr("fitted_premium * correction"))
     totals = _by_level(balanced, dimensions).groupBy(*_LEVEL).agg(
         F.expr("sum(double(premium)) AS actual"),
@@ -149,10 +150,11 @@ def _evaluate(
         F.expr("sum(coalesce(premium * ln(try_divide(premium, fitted)), 0) - premium + fitted) AS new_deviance"),
         F.expr(f"if(dimension = '{last}', ln(max(correction)), 0) AS correction"),
     )
+    latest = f"greatest(size(steps) + 2 - {remembered}, 1), {remembered}"
     moved = lookup(levels, totals, _LEVEL).selectExpr(
         *_LEVEL,
-        f"slice(array_append(steps, move + correction), greatest(size(steps) + 2 - {remembered}, 1), {remembered}) steps",
-        f"slice(array_append(changes, new_gap - gap), greatest(size(changes) + 2 - {remembered}, 1), {remembered}) changes",
+        f"slice(array_append(steps, move + correction), {latest}) AS steps",
+        f"slice(array_append(changes, new_gap - gap), {latest}) AS changes",
         "log_factor + move + correction AS log_factor",
         "if(abs(new_log_ratio) > 1e-9, try_divide(new_log_ratio, new_gap), try_divide(1, actual)) AS scale",
         "new_gap * move AS slope",

@@ -1,7 +1,7 @@
 """Keyed changes to a warehouse table. Each is all or nothing, and applying it twice equals applying it once.
 
-Keys compare exactly, with nulls equal. Only the rows that change are written, and if the table's month column is part of
-the key, only their months are read. The incoming rows are read more than once, so they should be cheap to read.
+Keys compare exactly, with nulls equal. Only the rows that change are written, and if the table's month column is part
+of the key, only their months are read. The incoming rows are read more than once, so they should be cheap to read.
 """
 
 from collections.abc import Collection, Sequence

@@ -28,7 +28,9 @@ class FeedFailed(RuntimeError):
     """One feed could not be read or written. Its table is as it was."""
 
 
-def month_to_load(month: str | None = None, configured_month: str | None = None, run_time: datetime | None = None) -> str:
+def month_to_load(
+    month: str | None = None, configured_month: str | None = None, run_time: datetime | None = None
+) -> str:
     """The explicit month, else the configured one, else the latest published at ``run_time``, by default now.
 
     Raises ``ValueError`` if that is not written as YYYYMM.

@@ -53,7 +53,8 @@ def merge_kpi_history(warehouse: Warehouse, runs: DataFrame, items: DataFrame) -
     new, months = materialize_with_months(lacking_key(runs, merged.read(), _RUN), "bas_ym")
     if not months:
         return history.create()
-    amounts = having_key(items, new, _RUN).groupBy(*_FIGURE, "run_at").agg(F.expr("max_by(kpi_amount, item_no) kpi_amount"))
+    last_amount = F.max_by("kpi_amount", "item_no").alias("kpi_amount")
+    amounts = having_key(items, new, _RUN).groupBy(*_FIGURE, "run_at").agg(last_amount)
     records = merged.draft_append(new), warehouse.table(KPI_SIGHTINGS).draft_append(amounts)
     versions = _versions(*(having_key(record.read(months), new, _SOURCE_MONTH) for record in records))
     history = history.draft_append(versions, new.select(*_SOURCE_MONTH).distinct(), months)
@@ -146,7 +147,7 @@ def _versions(runs: DataFrame, sightings: DataFrame) -> DataFrame:
     spans = (
         per_group(lookup(sightings, runs, _RUN, "inner"), _FIGURE, _number_versions, at_most=found["most"])
         .groupBy(*_FIGURE, "version_no", "kpi_amount")
-        .agg(F.expr("min(run_at) AS valid_from"), F.expr("count(*) AS fetch_count"), F.expr("max(run_no) + 1 AS run_no"))
+        .agg(F.expr("min(run_at) valid_from"), F.expr("count(*) fetch_count"), F.expr("max(run_no) + 1 AS run_no"))
     )
     return lookup(spans, runs.withColumnRenamed("run_at", "valid_to"), [*_SOURCE_MONTH, "run_no"])
 

@@ -158,7 +158,8 @@ def fetch_live_feeds(spark: SparkSession, data_dir: str, run_time: datetime = da
     """
     sources, mirror = read_tables(spark, data_dir, [FEED_SOURCES, SERVICE_RESPONSES]).values()
     first, last = mirror.where(is_calendar_month(F.col("bas_ym"))).select(F.min("bas_ym"), F.max("bas_ym")).first()
-    due = unsaved(feed_months(sources, FEEDS, F.lit(first or ""), F.lit(last or "")), read_pages(spark, data_dir), FEEDS)
+    offered = feed_months(sources, FEEDS, F.lit(first or ""), F.lit(last or ""))
+    due = unsaved(offered, read_pages(spark, data_dir), FEEDS)
     return fetch_from_mirror(Warehouse.fresh(spark), due, spread(mirror), run_time=run_time)
 
 

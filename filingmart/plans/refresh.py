@@ -72,7 +72,7 @@ def refresh_changed(warehouse: Warehouse, pages_dir: str, feeds: Sequence[Feed]
     Finding them reads no payload, and no other payload is parsed. Returns None, and writes nothing, if there are none.
     """
     spark, calendar, done = warehouse.spark, admitted_months(warehouse), warehouse.table(REFRESHED_FETCHES)
-    saved = scan_pages(spark, pages_dir, feeds).groupBy(*FETCH_KEY).agg(F.count_distinct("page_no").alias("pages_saved"))
+    saved = scan_pages(spark, pages_dir, feeds).groupBy(*FETCH_KEY).agg(F.expr("count(DISTINCT page_no) pages_saved"))
     states = saved.withColumn("admitted", is_admitted(F.col("bas_ym"), calendar))
     changed, months = materialize_with_months(lacking_key(states, done.read(), states.columns), "bas_ym")
     if not months:
@@ -145,7 +145,6 @@ def calendar_extension_load(
     first_run = F.when(is_admitted(F.col("bas_ym"), admitted_months(warehouse)), 1).otherwise(2)
     fill_calendar(warehouse, last=extended_last)
     refresh_changed(warehouse, data_dir)
-    outcomes = feed_month_outcomes(warehouse).withColumn("loaded_in_run", F.when(F.expr("outcome = 'loaded'"), first_run))
-    return outcomes.select(
-        "table_name", "source_id", "bas_ym", "outcome", "loaded_in_run", "run_at", "row_count", "measure_total"
-    )
+    run = F.when(F.expr("outcome = 'loaded'"), first_run).alias("loaded_in_run")
+    outcomes = feed_month_outcomes(warehouse)
+    return outcomes.select("table_name", "source_id", "bas_ym", "outcome", run, "run_at", "row_count", "measure_total")

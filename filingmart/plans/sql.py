@@ -338,7 +338,9 @@ fates AS (
         FROM verdicts v WHERE (v.source_id, v.dataset, v.bas_ym) = (p.source_id, p.dataset, p.bas_ym)
         AND v.run_at > p.run_at AND status IN ('current', 'superseded')
     ) AS archived
-    FROM (SELECT {FETCH}, page_no, count(*) AS n, coalesce(max(strlen(payload)), 0) AS size FROM feed_pages GROUP BY ALL) p
+    FROM (
+        SELECT {FETCH}, page_no, count(*) AS n, coalesce(max(strlen(payload)), 0) AS size FROM feed_pages GROUP BY ALL
+    ) p
 )
 SELECT source_id, dataset, bas_ym, sum(n)::BIGINT AS rows_before, sum(n - 1)::BIGINT AS copies_removed,
        count(*) FILTER (archived) AS pages_archived, count(*) FILTER (NOT archived) AS pages_kept,

@@ -29,9 +29,10 @@ _COUNTS = ("rows_before", "copies_removed", "pages_archived", "pages_kept", "byt
 def compact_pages(warehouse: Warehouse, cutoff: datetime, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Drop copies from ``feed_pages``, merge its appends, and move replaced fetches to ``archived_pages``.
 
-    A fetch moves whole if it ran before ``cutoff`` and its feed month has an accepted one that ran later, so the current
-    fetches stay what they were. The archive is published first, so a stop loses no page, and months with nothing to do
-    are not written. Replaced files are removed if this run wrote them; :meth:`Table.unused_folders` lists the others.
+    A fetch moves whole if it ran before ``cutoff`` and its feed month has an accepted one that ran later, so the
+    current fetches stay what they were. The archive is published first, so a stop loses no page, and months with
+    nothing to do are not written. Replaced files are removed if this run wrote them; :meth:`Table.unused_folders` lists
+    the others.
 
     Returns the rows before, and the pages and payload bytes that were archived and kept, per feed month.
     """
@@ -64,7 +65,7 @@ def compact_pages(warehouse: Warehouse, cutoff: datetime, feeds: Sequence[Feed]
 def compact_landed_pages(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 7, 1), appends: int = 3
 ) -> DataFrame:
-    """Land the saved pages in a new warehouse in several appends, as their days of arrival take turns, and compact them."""
+    """Land the saved pages in a new warehouse in several appends, by their days of arrival, and compact them."""
     warehouse, pages = Warehouse.fresh(spark), scan_pages(spark, data_dir)
     for turn in range(appends):
         warehouse.table(FEED_PAGES).append(pages.where(F.dayofyear("received_at") % appends == turn))

@@ -56,9 +56,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreseen_faults(fetches: Fetches) -> DataFrame:
     """The current fetches that would load well and then fail the quality gate, with the number of faults.
 
-    ``duplicate_groups`` counts a fetch's business keys that would repeat in its table. One that repeats ``across_pages``
-    points to paging that slipped while the fetch ran, which fetching again mends. One that repeats ``across_sources``
-    is filed by another source too, and counts for each of them.
+    ``duplicate_groups`` counts a fetch's business keys that would repeat in its table. One that repeats
+    ``across_pages`` points to paging that slipped while the fetch ran, which fetching again mends. One that repeats
+    ``across_sources`` is filed by another source too, and counts for each of them.
     """
 
     def keys_of(feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ sizes to choose joins by.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -94,3 +94,12 @@ class Passes:
         for folder in self._previous:
             folder.remove()
         self._previous = staged
+
+
+def materialize_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``compute`` returns, and remove everything that it has materialised on the way."""
+    passes = Passes()
+    with passes.next():
+        rows = compute()
+    with passes.next():
+        return materialize(rows)

@@ -141,7 +141,8 @@ def _read_irregular(pages: DataFrame, item_type: str) -> DataFrame:
     items = """CASE
         WHEN _table IS NULL THEN _regular.items.item
         WHEN _shape.irregular IS NOT NULL THEN NULL
-        WHEN NOT (array_contains(json_object_keys(_table), 'items') AND map_contains_key(_shape.items, 'item')) THEN array()
+        WHEN NOT array_contains(json_object_keys(_table), 'items') THEN array()
+        WHEN NOT map_contains_key(_shape.items, 'item') THEN array()
         WHEN _listed.irregular IS NULL THEN _listed.items.item
         WHEN _lone.irregular IS NULL THEN array(_lone.items.item)
     END"""

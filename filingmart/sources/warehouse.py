@@ -1,9 +1,9 @@
 """Parquet tables that change all or nothing, at the cost of what changes.
 
 Overwriting a Parquet folder destroys the old rows before the new ones are safe. Here every write is a new *part* under
-``<table>/data``, with a folder per month, and a small numbered file under ``<table>/versions`` then lists the parts that
-make up the table. Adding that file is the only step readers can notice, so a failed or stopped write leaves the old rows
-in place.
+``<table>/data``, with a folder per month, and a small numbered file under ``<table>/versions`` then lists the parts
+that make up the table. Adding that file is the only step readers can notice, so a failed or stopped write leaves the
+old rows in place.
 
 A write can take the place of all rows, of whole months, or of the rows with certain keys. Those keys are stored with
 it and readers leave the older rows out, so no unchanged row is written again until its month is compacted.
@@ -17,6 +17,7 @@ from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from functools import partial
 from itertools import count
 from typing import Self
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from filingmart.functions.dates import is_month, timestamp
+from filingmart.functions.text import decode
 from filingmart.model.specs import TableSpec
 from filingmart.operators.rules import enforce_constraints
 from filingmart.runtime.files import Folder, OwnFolder
@@ -207,8 +209,8 @@ class Table:
 
     def scattered_months(self, from_parts: int = 2) -> list[str]:
         """The months to which at least ``from_parts`` parts add rows or replace some."""
-        replacing = {part: entry["months"] for part, entry in self.version.replacements.items()}
-        touches = {(part, month) for parts in (self.version.parts, replacing) for part in parts for month in parts[part]}
+        replacing = [(part, entry["months"]) for part, entry in self.version.replacements.items()]
+        touches = {(part, month) for part, months in [*self.version.parts.items(), *replacing] for month in months}
         return sorted(month for month, parts in Counter(month for _, month in touches).items() if parts >= from_parts)
 
     def compact(self, from_parts: int = 2) -> Self:
@@ -248,14 +250,17 @@ class Table:
 
     def _without_replaced(self, rows: DataFrame, months: Collection[str] | None) -> DataFrame:
         """Leave out the rows whose key a later part has replaced. The names of parts sort by age."""
-        paths_by_key = defaultdict(list)
+        scopes_by_key = defaultdict(dict)
         for part, entry in self.version.replacements.items():
             if _among(entry["months"], months):
-                paths_by_key[tuple(entry["key"])].append(f"{self._part_path(part)}/list=replaced")
-        for key, paths in paths_by_key.items():
+                scopes_by_key[tuple(entry["key"])][part] = entry["months"]
+        for key, scopes in scopes_by_key.items():
+            paths = [f"{self._part_path(part)}/list=replaced" for part in scopes]
             keys = self._scan(paths, (self._schema()[name] for name in key), "part", "list")
-            same_key = " AND ".join(f"stored.`{name}` <=> later.`{name}`" for name in key)
-            rows = rows.alias("stored").join(keys.alias("later"), F.expr(f"{same_key} AND stored.part < later.part"), "anti")
+            scoped = keys.withColumn("_months", decode(F.col("part"), scopes, "array<string>"))
+            conditions = ["stored.part < later.part", "array_contains(later._months, stored.part_month)"]
+            conditions += [f"stored.`{name}` <=> later.`{name}`" for name in key]
+            rows = rows.alias("stored").join(scoped.alias("later"), F.expr(" AND ".join(conditions)), "left_anti")
         return rows
 
     def _without_months(self, months: Collection[str] | None) -> Self:
@@ -275,14 +280,12 @@ class Table:
         self.warehouse.own_parts[folder.path] = folder
         part = folder.path.rpartition("part=")[2]
         stored_months = sorted({month for provided in self.version.parts.values() for month in provided})
-        replacement = {}
-        if replaced is not None and _among(stored_months, months):
-            replacement = {part: {"key": replaced.columns, "months": _among(stored_months, months)}}
-            written, _ = together(
-                spark, lambda: self._write(rows, folder.path), lambda: replaced.write.parquet(f"{folder.path}/list=replaced")
-            )
-        else:
-            written = self._write(rows, folder.path)
+        replacement, writes = {}, [partial(self._write, rows, folder.path)]
+        if replaced is not None and (scope := _among(stored_months, months)):
+            replacement[part] = {"key": replaced.columns, "months": scope}
+            keys = replaced.select(*(F.col(name).cast(rows.schema[name].dataType) for name in replaced.columns))
+            writes.append(partial(keys.write.parquet, f"{folder.path}/list=replaced"))
+        written, *_ = together(spark, *writes)
         version = Version(
             number=number,
             schema=rows.schema.json(),
@@ -312,7 +315,8 @@ class Table:
         if spec.month_column:
             rows = rows.hint("rebalance", *folders)
         if spec.id_column:
-            rows = rows.withColumn(spec.id_column, F.expr(f"coalesce({spec.id_column}, {_new_id(self.version.last_id)})"))
+            ids = F.coalesce(spec.id_column, F.expr(_new_id(self.version.last_id)))
+            rows = rows.withColumn(spec.id_column, ids)
         observation = Observation()
         measures = "count(*) AS rows", "collect_set(part_month) AS months", f"max({spec.id_column or 0}) AS last_id"
         rows.observe(observation, *map(F.expr, measures)).write.parquet(path, "append", list(folders))

@@ -38,7 +38,8 @@ def apply_arriving_pages(warehouse: Warehouse, arrived: DataFrame, feeds: Sequen
     held, log = warehouse.table(HELD_PAGES), warehouse.table(FETCH_LOG)
     months = storage_months(arrived, "bas_ym")
     waiting, logged = having_key(held.read(months), arrived, FETCH_KEY), log.read(months)
-    fetches = _against_log(read_fetches(spread(arrived).unionByName(waiting), feeds, admitted_months(warehouse)), logged)
+    pages = spread(arrived).unionByName(waiting)
+    fetches = _against_log(read_fetches(pages, feeds, admitted_months(warehouse)), logged)
     incomplete = fetches.pages.where("status = 'missing_page'")
 
     def draft_log() -> Table:

@@ -52,7 +52,8 @@ def test_a_nights_commands_lead_from_pages_to_mart(spark, warehouse, run, tmp_pa
 
 
 def test_a_daily_load_opens_only_each_feeds_files_of_its_month_and_outlives_a_damaged_one(spark, warehouse, run):
-    saved = [page([{"fncoNm": "a"}], feed=feed, bas_ym=ym) for feed in (LIFE_GENERAL, LIFE_KPI) for ym in ("202101", "202401", "202402")]
+    months = ("202101", "202401", "202402")
+    saved = [page([{"fncoNm": "a"}], feed=feed, bas_ym=ym) for feed in (LIFE_GENERAL, LIFE_KPI) for ym in months]
     landed = warehouse.table(FEED_PAGES).append(frame(spark, FEED_PAGES, saved))
     for file in Path(landed.path).rglob("*.parquet"):
         if not file.match("part_month=202401/part_dataset=life_general/*"):

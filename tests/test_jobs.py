@@ -262,7 +262,7 @@ def test_a_star_with_an_unknown_id_is_refused(spark, warehouse):
         verify_foreign_keys(warehouse, star)
 
 
-@pytest.mark.parametrize("merges", [["1", "1, 2", "3, 4", "5, 6", "6"], ["1, 6", "3, 5", "2, 4"]], ids=["in order", "late"])
+@pytest.mark.parametrize("merges", [["1", "1, 2", "3, 4", "5, 6", "6"], ["1, 6", "3, 5", "2, 4"]])
 def test_history_is_the_same_in_whatever_order_fetches_are_merged(spark, warehouse, merges):
     amounts = [["1"], ["9", "1"], ["2"], [], [], ["2"]]
     days = [datetime(2024, 4, day) for day in range(1, 7)]

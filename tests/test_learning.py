@@ -133,13 +133,15 @@ def test_the_tariff_is_multiplicative_and_reproduces_every_total(spark, request,
 
 
 def test_the_tariff_balances_dimensions_that_nearly_coincide(spark, warehouse):
-    cells = [("m", "1", "x", 1000, 100_000), ("m", "1", "y", 1, 300), ("m", "2", "x", 1, 50), ("m", "2", "y", 1000, 400_000)]
+    cells = [("m", "1", "x", 1000, 100_000), ("m", "1", "y", 1, 300)]
+    cells += [("m", "2", "x", 1, 50), ("m", "2", "y", 1000, 400_000)]
     assert_balanced_and_multiplicative(balance_tariff(warehouse, cells_of(spark, cells)))
 
 
 def test_the_tariff_balances_hundreds_of_levels(spark, warehouse):
     draw = random.Random(4)
-    cells = [(draw.choice("mf"), str(age), car, draw.randint(5, 9), draw.randint(50, 99)) for age in range(450) for car in "xyz"]
+    labels = [(draw.choice("mf"), str(age), car) for age in range(450) for car in "xyz"]
+    cells = [(*label, draw.randint(5, 9), draw.randint(50, 99)) for label in labels]
     assert_balanced_and_multiplicative(balance_tariff(warehouse, cells_of(spark, cells)))
     assert warehouse.read(TARIFF_FACTORS).where("factor > 0").count() == 455
 

@@ -161,7 +161,8 @@ def test_free_text_keeps_what_was_written_and_blanks_what_says_nothing(spark, as
     nested = ('{"a":1.50,"b":true}', '[1,"x"]', "[1.50, 1e3]", '{"b": [ {"item": {}}, "]\\"\\u00e9" ],\n"a":0}', "[]")
     cases |= {written: written for written in (*nested, "1234567890" * 4)}
     item = {"before": {"a": ["}"]}, "cpaqItemValCtt": "VALUE"}
-    template = envelope(*odd_neighbours, {"title": NONLIFE_KPI.title, "items": {"item": item if as_lone_objects else [item]}})
+    items = {"item": item if as_lone_objects else [item]}
+    template = envelope(*odd_neighbours, {"title": NONLIFE_KPI.title, "items": items})
     saved = [raw_page(template.replace('"VALUE"', value), NONLIFE_KPI, source_id=no) for no, value in enumerate(cases)]
     rows = fetches_of(spark, saved, NONLIFE_KPI).rows(NONLIFE_KPI).orderBy("source_id").collect()
     assert [row.kpi_value for row in rows] == list(cases.values())

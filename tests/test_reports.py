@@ -108,7 +108,8 @@ def test_company_quarterly_summary(check):
 
 
 def test_market_concentration(check):
-    market = [assets("202301", 45, "z"), *(assets("202301", 5, name) for name in "jihgfedcbaK"), assets("202301", 0, "y")]
+    sizes = {"z": 45, **dict.fromkeys("jihgfedcbaK", 5), "y": 0}
+    market = [assets("202301", size, name) for name, size in sizes.items()]
     tied = [("life", "202301", n, name, 5, 0.05, 0.4 + n / 20, 12, 0.23) for n, name in enumerate("Kabcdefgh", 2)]
     leader = ("life", "202301", 1, "z", 45, 0.45, 0.45, 12, 0.23)
     check(companies.market_concentration, {"fact_life_finance": market}, [leader, *tied])
@@ -160,9 +161,10 @@ def test_auto_premium_cube(check):
         assert cube.count() == 8 * 2 + 8
         return cube.where("grouping_level IN (11, 15)")
 
+    contracts = [segment("202301", sex="f", join_cnt=4, elapsed_premium=10), segment("202302", elapsed_premium=2)]
     check(
         by_sex_and_in_total,
-        {"fact_auto_contract": [segment("202301", sex="f", join_cnt=4, elapsed_premium=10), segment("202302", elapsed_premium=2)]},
+        {"fact_auto_contract": contracts},
         [
             (2023, 11, None, "f", None, None, 4, 10, 2.5),
             (2023, 11, None, None, None, None, 0, 2, None),
@@ -174,9 +176,10 @@ def test_auto_premium_cube(check):
 def test_victim_severity_mix(check):
     victims = [("202301", "1-a", "사망", None, 1), ("202303", "1-b-c", "부상", "Y", 5), ("202303", None, "기타", "N", 2)]
     names = ("injury_level", "death_injury_type", "is_disabled", "person_cnt")
+    stored = [row(ym, **dict(zip(names, values))) for ym, *values in victims]
     check(
         motor.victim_severity_mix,
-        {"fact_auto_victim": [*(row(ym, **dict(zip(names, rest))) for ym, *rest in victims), row("202304", injury_level="2")]},
+        {"fact_auto_victim": [*stored, row("202304", injury_level="2")]},
         [(2023, 1, "1", 6, 1, 5, 5, 0.75), (2023, 1, None, 2, 0, 0, 0, 0.25), (2023, 2, "2", 0, 0, 0, 0, None)],
     )
 
@@ -186,12 +189,17 @@ def test_life_product_mix(check):
     check(
         products.life_product_mix,
         {"fact_life_business": [row(contract_type_code=code, quarter_amount=x, quarter_cnt=n) for code, x, n in sold]},
-        [(2023, "a", "z", 60, 1, 1, 0.6, True), (2023, "a", "B", 20, 0, 2, 0.8, True), (2023, "a", "b", 20, 2, 3, 1.0, False)],
+        [
+            (2023, "a", "z", 60, 1, 1, 0.6, True),
+            (2023, "a", "B", 20, 0, 2, 0.8, True),
+            (2023, "a", "b", 20, 2, 3, 1.0, False),
+        ],
     )
 
 
 def test_nonlife_peer_ranking(check):
-    ratios = [("a", "x", 1), ("a", "x", 70), ("a", "x", None), ("b", "x", 70), ("c", "x", 75), ("d", "x", 90), ("a", "y", 5)]
+    ratios = [("a", "x", 1), ("a", "x", 70), ("a", "x", None), ("a", "y", 5)]
+    ratios += [("b", "x", 70), ("c", "x", 75), ("d", "x", 90)]
     check(
         products.nonlife_peer_ranking,
         {"fact_nonlife_business": [row("202301", name, ins_type_code=code, amount=x) for name, code, x in ratios]},
@@ -239,10 +247,13 @@ def test_solvency_ratio_check(check):
     check(
         solvency.solvency_ratio_check,
         {
-            "fact_life_kpi": [*filing("within", 300, 200, 151), *filing("off", 300, 200, 148), *filing("no need", 3, 0, 9)],
+            "fact_life_kpi": [*filing("near", 300, 200, 151), *filing("off", 300, 200, 148), *filing("zero", 3, 0, 9)],
             "fact_nonlife_kpi": [*filing("text", "1,000", "400", "251.5%"), *filing("partly", "5", "-", "9")],
         },
-        [("life", "off", "202301", 300.0, 200.0, 148.0, 150.0), ("nonlife", "text", "202301", 1000.0, 400.0, 251.5, 250.0)],
+        [
+            ("life", "off", "202301", 300.0, 200.0, 148.0, 150.0),
+            ("nonlife", "text", "202301", 1000.0, 400.0, 251.5, 250.0),
+        ],
     )
 
 
@@ -290,7 +301,7 @@ def test_load_reconciliation(check):
     check(
         reconcile.load_reconciliation,
         {
-            "feed_pages": [page([kpi("a", x) for x in amounts], source_id=source) for source, amounts in fetched.items()],
+            "feed_pages": [page([kpi("a", x) for x in fetched[source]], source_id=source) for source in fetched],
             "fact_life_kpi": [row("202401", kpi_code="K1", source_id=source, kpi_amount=x) for source, x in stored],
         },
         [

@@ -104,7 +104,8 @@ def test_only_responses_that_were_asked_for_land_from_a_mirror(spark, warehouse)
     answers = [page([kpi("a", "1")], 2, page_no=no, bas_ym=ym) for ym in ("202401", "202403") for no in (1, 2, 2, 3)]
     mirror = frame(spark, SERVICE_RESPONSES, answers)
     log = fetch_from_mirror(warehouse, feed_months(mirror, [LIFE_KPI], F.lit("202401"), F.lit("202402")), mirror)
-    assert bag(log, "bas_ym", "outcome") == {("202401", "more"): 1, ("202401", "total_reached"): 1, ("202402", "missing"): 1}
+    outcomes = [("202401", "more"), ("202401", "total_reached"), ("202402", "missing")]
+    assert bag(log, "bas_ym", "outcome") == dict.fromkeys(outcomes, 1)
     assert bag(warehouse.read(FEED_PAGES), "bas_ym", "page_no") == {("202401", 1): 1, ("202401", 2): 1}
 
 

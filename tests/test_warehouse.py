@@ -144,6 +144,12 @@ def test_replace_keys_keeps_ids_and_null_load_times_of_other_rows(spark, warehou
     assert new.created_at is not None
 
 
+def test_a_key_without_a_month_is_replaced_only_in_the_months_given(spark, warehouse):
+    table = warehouse.table(KPI).replace(figures(spark, ("20240131", "a", 1), ("20240229", "a", 2)))
+    after = replace_keys(table, figures(spark, ("20240131", "a", 3)), ["source_id"], months=["202401"])
+    assert bag(after.read(), "kpi_amount") == {2: 1, 3: 1}
+
+
 def test_a_second_upsert_changes_nothing(spark, warehouse):
     table = warehouse.table(KPI).replace(figures(spark, ("20240131", "a", 1), ("20240131", "a", None)))
     incoming = figures(spark, ("20240131", "a", 1), ("20240131", "b", 2))
@@ -170,7 +176,7 @@ def test_dimensions_refuse_repeated_and_null_keys_and_stay_as_they_were(spark, w
     cases = {
         DIM_DATE: (first, {"date_key. unique": first, "quarter. not_null": second.withColumn("quarter", F.lit(None))}),
         DIM_COMPANY: (company, {"company_name. not_null": frame(spark, DIM_COMPANY, [{}])}),
-        DIM_PRODUCT: (product, {"type_category. unique": product.drop("type_id"), "type_id. unique": product.fillna("b")}),
+        DIM_PRODUCT: (product, {"category. unique": product.drop("type_id"), "type_id. unique": product.fillna("b")}),
     }
     for spec, (stored, refused) in cases.items():
         table = warehouse.table(spec).append(stored)

@@ -122,6 +122,8 @@ def _gram_counts(texts: pa.Array) -> _Vectors:
     """How often each text has each bucket. A block has so few rows that row and bucket fit one 32-bit sort key."""
     padded = [f" {text} ".lower() for text in texts.fill_null("").to_pylist()]
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    # Digits and symbols count as spaces. Otherwise spam and tables would form clusters that span languages.
+    characters = np.where((characters - ord("a") < 26) | (characters > 127), characters, ord(" "))
     rows = np.repeat(np.arange(len(padded), dtype=np.uint32) << _BUCKET_BITS, list(map(len, padded)))
     hashes, keys = np.ones(len(characters) + 1, np.uint32), []
     for last in range(_LONGEST_GRAM):

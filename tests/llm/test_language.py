@@ -43,6 +43,7 @@ def test_a_language_may_have_two_scripts_and_a_foreign_text_is_rejected(spark):
 
 
 def test_ties_go_to_the_first_language_and_no_labels_leave_texts_undetermined(spark):
-    (tied,) = identified(spark, fit_languages(documents(spark, [prose(1)] * 2, lang=["b", "a"])), [prose(1)])
+    garnished = prose(1).replace(".", "#")
+    (tied,) = identified(spark, fit_languages(documents(spark, [prose(1)] * 2, lang=["b", "a"])), [garnished])
     assert (tied.language, tied.score) == ("a", pytest.approx(1, abs=1e-5))
     assert identified(spark, fit_languages(documents(spark, [], lang=[])), [prose(1)])[0].language == "und"

@@ -8,6 +8,8 @@ each line needs comparing only with the earliest holder of a key, never with all
 A line of n characters has about (2n)^k / k! variants for k edits. Two lossless steps keep that affordable: equal lines
 are reduced to one, and a line is expanded only if another has one of its k + 1 segments, which k edits cannot all
 touch.
+
+Texts meet their line numbers in hash joins, so that the corpus is never sorted.
 """
 
 from collections.abc import Iterator
@@ -51,7 +53,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, count_as: str | Non
     cuts = materialize(places.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("removed")))
     rows = docs.select("doc_id", F.hash("text").alias("edition"), F.struct("*").alias("row"))
     lines = F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
-    joined = lookup(rows, cuts, _DOCUMENT).withColumn("lines", lines)
+    joined = lookup(rows, cuts.hint("shuffle_hash"), _DOCUMENT).withColumn("lines", lines)
     remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(remaining, "\n"))
     row = F.col("row").withField("text", text)
@@ -146,7 +148,8 @@ def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = materialize(places.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("numbers")))
     # The outer transform only gives the lines a name, so that the text is split once and not for every number.
     picked = "transform(array(split(text, '\\n')), lines -> transform(numbers, n -> struct(n, lines[n])))[0]"
-    found = lookup(texts, wanted, _DOCUMENT, "inner").selectExpr(*_DOCUMENT, f"inline({picked}) AS (line_no, line)")
+    holders = lookup(texts, wanted.hint("shuffle_hash"), _DOCUMENT, "inner")
+    found = holders.selectExpr(*_DOCUMENT, f"inline({picked}) AS (line_no, line)")
     place = F.struct(*_DOCUMENT, "line_no")
     return materialize(found.select(place.alias("place"), F.make_valid_utf8("line").alias("line")))
 

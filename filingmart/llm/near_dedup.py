@@ -111,7 +111,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, hasher: MinMaxHash
     originals = materialize(by_set.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
 
     members = _shared_buckets(originals)
-    needed = lookup(docs, materialize(members.selectExpr("node AS doc_id").distinct()), ["doc_id"], "left_semi")
+    # A hash join spares sorting the texts, of which most are not needed.
+    wanted = members.selectExpr("node AS doc_id").distinct().hint("shuffle_hash")
+    needed = lookup(docs, wanted, ["doc_id"], "left_semi")
     sets = materialize(_one_per_id(needed, hasher.full_set("text")).selectExpr("doc_id AS node", "shingles"))
     links = _confirmed(members.select("node", "pivot"), sets, percent)
     roots = _resolve(having_key(sets, _unsettled(members, links), ["node"]), sets, links, percent)

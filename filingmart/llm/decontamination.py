@@ -18,7 +18,7 @@ from filingmart.llm.arrays import Words, blocks, byte_class, expand, lists, per_
 from filingmart.llm.bounded import fetch_blocks
 from filingmart.llm.suffix_array import Matches, SuffixArray
 from filingmart.operators.joins import union_all
-from filingmart.runtime.scratch import materialize
+from filingmart.runtime.scratch import materialize, materialize_outcome
 
 SHARD_BYTES = 4 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
@@ -68,8 +68,8 @@ def benchmark_overlaps(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Remove the documents with any :func:`benchmark_overlaps`. All other rows stay as they are, with all columns."""
-    affected = materialize(benchmark_overlaps(docs, benchmark, window).where("n_hit > 0").select("doc_id"))
-    return docs.join(affected, docs["doc_id"].eqNullSafe(affected["doc_id"]), "left_anti")
+    hit = materialize_outcome(lambda: benchmark_overlaps(docs, benchmark, window).where("n_hit > 0").select("doc_id"))
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
 
 
 def _covered(spans: Column) -> Column:

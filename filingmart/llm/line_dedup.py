@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from filingmart.llm.arrays import lists, mix, offsets_of
 from filingmart.operators.joins import lookup
-from filingmart.runtime.scratch import materialize
+from filingmart.runtime.scratch import materialize, materialize_outcome
 
 # The edition is a hash of the text. It tells apart different texts under one id.
 _DOCUMENT = ("doc_id", "edition")
@@ -49,8 +49,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, count_as: str | Non
     A null text stays null, and one that loses all its lines becomes empty. ``count_as`` names a column for the number
     of lines removed.
     """
-    places = _repeats(docs, max_edits).select("place.*")
-    cuts = materialize(places.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("removed")))
+    removed = F.collect_set("line_no").alias("removed")
+    cuts = materialize_outcome(lambda: _repeats(docs, max_edits).select("place.*").groupBy(*_DOCUMENT).agg(removed))
     rows = docs.select("doc_id", F.hash("text").alias("edition"), F.struct("*").alias("row"))
     lines = F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
     joined = lookup(rows, cuts.hint("shuffle_hash"), _DOCUMENT).withColumn("lines", lines)

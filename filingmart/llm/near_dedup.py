@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from filingmart.llm.arrays import Words, byte_class, lists, mix, offsets_of, per_block, run_starts, structs
 from filingmart.operators.components import component_roots
 from filingmart.operators.joins import having_key, lookup
-from filingmart.runtime.scratch import materialize
+from filingmart.runtime.scratch import materialize, materialize_outcome
 
 _WORD_BYTES = byte_class(lambda byte: not byte.isspace())
 
@@ -125,7 +125,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, hasher: MinMaxHash
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, hasher: MinMaxHasher = MinMaxHasher()) -> DataFrame:
     """Keep the first document of each group, with all columns. Rows that share an id share its fate; null ids stay."""
-    later = materialize(near_duplicate_groups(docs, percent, hasher).where("NOT kept").select("doc_id"))
+    later = materialize_outcome(lambda: near_duplicate_groups(docs, percent, hasher).where("NOT kept").select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 

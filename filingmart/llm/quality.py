@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from filingmart.llm.arrays import Words, byte_class, line_bytes, lists, lower_ascii, mix, per_block, run_starts
 from filingmart.llm.bounded import sample_rows
 from filingmart.operators.joins import lookup
-from filingmart.runtime.scratch import materialize
+from filingmart.runtime.scratch import materialize, materialize_outcome
 
 # The score of a document that lies exactly on the cut.
 PASS_SCORE = 0.3
@@ -142,7 +142,7 @@ def score_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, quantile: float | None = None) -> DataFrame:
     """Remove the ids that :func:`score_quality` rejects. All other rows stay as they are, with all columns."""
-    rejected = materialize(score_quality(docs, labels, quantile).where("NOT accepted").select("doc_id"))
+    rejected = materialize_outcome(lambda: score_quality(docs, labels, quantile).where("NOT accepted").select("doc_id"))
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
 
 

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 4_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row counts for beyond its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -32,6 +34,16 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     return blocks(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Its default is meant for narrow rows, and both sides keep several copies of a batch outside the heap. The setting
+    stays, because a plan may run long after it is built.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def per_block(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = BLOCK_BYTES
 ) -> Column:
@@ -40,6 +52,7 @@ def per_block(
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_blocks(texts, limit)])
 
+    keep_batches_small(SparkSession.active())
     # The mark keeps the optimiser from evaluating the function again for every filter on its result.
     return F.arrow_udf(over_batch, result_type).asNondeterministic()(F.make_valid_utf8(text))
 

@@ -14,7 +14,17 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmart.llm.arrays import BLOCK_BYTES, binary_array, blocks, expand, lists, offsets_of, raw_bytes, text_blocks
+from filingmart.llm.arrays import (
+    BLOCK_BYTES,
+    binary_array,
+    blocks,
+    expand,
+    keep_batches_small,
+    lists,
+    offsets_of,
+    raw_bytes,
+    text_blocks,
+)
 from filingmart.llm.lattice import Pieces, sample_texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -58,6 +68,7 @@ def sample_segmentations(docs: DataFrame, pieces: Pieces, k: int = 2, alpha: flo
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    keep_batches_small(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

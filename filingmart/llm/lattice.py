@@ -12,6 +12,7 @@ each distinct word in a block of texts, while the search itself runs over the wh
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -65,18 +66,28 @@ class _Branch(NamedTuple):
 
 
 class Lattice:
-    """The edges of distinct words, ordered by start. Those from byte p are ``first_edge[p]:first_edge[p + 1]``.
+    """The edges of distinct words. Those that ``start`` at node n are ``first_edge[n]:first_edge[n + 1]``.
 
-    ``log_take`` is an edge's log-probability once its start is reached, and ``log_leave`` that of all its siblings.
+    Nodes are the words' bytes, numbered by their distance from the end of the word, so the backward pass works on
+    consecutive stretches. ``log_take`` is an edge's log-probability once its start is reached, and ``log_leave`` that
+    of all its siblings.
     """
 
     def __init__(self, words: pa.Array, pieces: Pieces, alpha: float):
-        data, self.word_starts = raw_bytes(words)
-        bytes_left = np.repeat(self.word_starts[1:], np.diff(self.word_starts)) - np.arange(len(data))
-        self.start, self.length, self.piece = _edges(data, bytes_left, pieces)
+        data, word_starts = raw_bytes(words)
+        bytes_left = np.repeat(word_starts[1:], np.diff(word_starts)) - np.arange(len(data))
+        bytes_left = bytes_left.astype(np.min_scalar_type(bytes_left.max(initial=0)))
+        places = np.argsort(bytes_left, kind="stable")
+        distances = bytes_left[places]
+        node_at = np.zeros(len(data) + 1, np.int32)
+        node_at[places] = np.arange(len(data))
+
+        self.first_node = node_at[word_starts[:-1]]
+        self.start, self.length, self.piece = _edges(data, places, distances, pieces)
         self.first_edge = offsets_of(np.bincount(self.start, minlength=len(data)))
-        self.closes_word = self.length == bytes_left[self.start]
-        self.log_take = _conditional(self.start, self.length, alpha * pieces.weights[self.piece], bytes_left)
+        self.closes_word = self.length == distances[self.start]
+        self.end = np.where(self.closes_word, len(data), node_at[places[self.start] + self.length])
+        self.log_take = self._conditional((alpha * pieces.weights).take(self.piece), offsets_of(np.bincount(distances)))
         self.take = np.exp(self.log_take)
         with np.errstate(divide="ignore"):
             self.log_leave = np.log(-np.expm1(self.log_take))
@@ -88,9 +99,9 @@ class Lattice:
         where the words begin at ``places``. Returns the edges in text order and the bytes at which they start.
         """
         chosen = np.full(len(uniforms), -1, np.int32)
-        nodes = self.word_starts[words]
+        nodes = self.first_node[words]
         while len(nodes):
-            edges = self.first_edge[nodes]
+            edges = self.first_edge.take(nodes)
             rest = uniforms[places] - self.take[edges]
             beyond = np.flatnonzero(rest > 0)
             rest = rest[beyond]
@@ -101,8 +112,8 @@ class Lattice:
                 beyond, rest = beyond[undecided], rest[undecided]
             chosen[places] = edges
             going = np.flatnonzero(~self.closes_word[edges])
-            steps = self.length[edges[going]]
-            nodes, places = nodes[going] + steps, places[going] + steps
+            edges = edges[going]
+            nodes, places = self.end[edges], places[going] + self.length[edges]
         starts = np.flatnonzero(chosen >= 0)
         return chosen[starts].astype(np.intp), starts
 
@@ -112,6 +123,21 @@ class Lattice:
         edge = options.pop((self.log_take[options] + random.gumbel(size=len(options))).argmax())
         return edge, np.logaddexp.reduce(self.log_take[options])
 
+    def _conditional(self, weights: np.ndarray, layers: np.ndarray) -> np.ndarray:
+        """The backward pass: each edge's share of the mass of all completions from its start, as a logarithm.
+
+        ``layers`` holds the first node at each distance, from 0, and a layer needs only those before it.
+        """
+        completions, shares = np.zeros(len(self.first_edge)), np.empty_like(weights)
+        for first, last in pairwise(layers[1:].tolist()):
+            edges = slice(self.first_edge[first], self.first_edge[last])
+            nodes, masses = self.start[edges] - first, weights[edges] + completions.take(self.end[edges])
+            peaks = np.full(last - first, -np.inf)
+            np.maximum.at(peaks, nodes, masses)
+            completions[first:last] = totals = peaks + np.log(np.bincount(nodes, np.exp(masses - peaks[nodes])))
+            shares[edges] = masses - totals[nodes]
+        return shares
+
 
 def sample_texts(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, k: int, alpha: float) -> list[list[Sample]]:
     """Up to ``k`` distinct segmentations of each text, which depend only on that text and its seed."""
@@ -178,7 +204,7 @@ def _best_path(
     edge, log_rest = lattice.draw(lattice.start[branch.barred[0]], branch.barred, random)
     steps = [edge]
     while not lattice.closes_word[edge]:
-        edge, _ = lattice.draw(lattice.start[edge] + lattice.length[edge], (), random)
+        edge, _ = lattice.draw(lattice.end[edge], (), random)
         steps.append(edge)
     head = np.concatenate([branch.prefix, steps])
     return np.concatenate([head, descent[places.searchsorted(places[0] + lattice.length[head].sum()) :]]), log_rest
@@ -189,41 +215,24 @@ def _log_inclusion(margin: float) -> float:
     return margin if margin < -30 else math.log(-math.expm1(-math.exp(min(margin, 30))))
 
 
-def _edges(data: np.ndarray, bytes_left: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Walk the trie from all bytes at once, longer edges first. Where no piece starts, the byte stands for itself."""
+def _edges(data: np.ndarray, places: np.ndarray, distances: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, ...]:
+    """Walk the trie from the ``places`` of all nodes at once, and return each edge's start node, length and piece.
+
+    Longer edges come first. Where no piece starts, the byte stands for itself.
+    """
     found = []
-    starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
+    starts, reached = np.arange(len(data)), np.zeros(len(data), np.int64)
     bare = np.ones(len(data), bool)
     while len(starts):
         length = len(found) + 1
-        nodes = pieces.arcs.get_indexer(256 * nodes + data[starts + length - 1]) + 1
-        ids = pieces.piece_at_node[nodes]
+        reached = pieces.arcs.get_indexer(256 * reached + data[length - 1 :][places[starts]]) + 1
+        ids = pieces.piece_at_node[reached]
         matched = np.flatnonzero(ids >= 0)
         found.append((starts[matched], np.full(len(matched), length, np.int16), ids[matched]))
         bare[found[-1][0]] = False
-        going = np.flatnonzero((nodes > 0) & (bytes_left[starts] > length))
-        starts, nodes = starts[going], nodes[going]
-    found.append((np.flatnonzero(bare), np.ones(bare.sum(), np.int16), pieces.byte_ids[data[bare]]))
+        going = np.flatnonzero((reached > 0) & (distances[starts] > length))
+        starts, reached = starts[going], reached[going]
+    found.append((np.flatnonzero(bare), np.ones(bare.sum(), np.int16), pieces.byte_ids[data[places[bare]]]))
     starts, lengths, ids = (np.concatenate(column) for column in zip(*reversed(found)))
     order = np.argsort(starts, kind="stable")
     return starts[order], lengths[order], ids[order]
-
-
-def _conditional(starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-    """The backward pass: each edge's share of the mass of all completions from its start, as a logarithm.
-
-    All nodes at the same distance from the end of their word are done together.
-    """
-    distances = bytes_left[starts].astype(np.min_scalar_type(bytes_left.max(initial=0)))
-    ends = np.where(lengths == distances, len(bytes_left), starts + lengths)
-    completions = np.zeros(len(bytes_left) + 1)
-    by_distance = np.argsort(distances, kind="stable")
-    for edges in np.split(by_distance, np.cumsum(np.bincount(distances)))[1:-1]:
-        nodes, masses = starts[edges], weights[edges] + completions[ends[edges]]
-        completions[nodes] = -np.inf
-        np.maximum.at(completions, nodes, masses)
-        peaks = completions[nodes]
-        completions[nodes] = 0
-        np.add.at(completions, nodes, np.exp(masses - peaks))
-        completions[nodes] = peaks + np.log(completions[nodes])
-    return weights + completions[ends] - completions[starts]

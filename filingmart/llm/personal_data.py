@@ -3,6 +3,7 @@
 The field labels every token that has a capital, a digit or an ``@``; all other tokens are fixed as ordinary and serve
 as context. Tokens that are equal but for case and punctuation are tied by skip edges across the whole document, so a
 name that is introduced once, or part of a phone number that is given in full once, is found wherever else it stands.
+A failed checksum is one of a token's features, so the field learns to leave order numbers and other look-alikes alone.
 """
 
 from dataclasses import dataclass
@@ -19,10 +20,10 @@ from filingmart.llm.bounded import sample_rows
 from filingmart.llm.personal_patterns import (
     INTRODUCTION,
     PATTERN_KINDS,
+    Matches,
     Span,
     introduced_names,
-    pattern_matches,
-    pattern_spans,
+    match_patterns,
 )
 from filingmart.llm.skip_chain import Graph, SkipChainField, fit_field
 from filingmart.runtime.scratch import materialize
@@ -39,14 +40,29 @@ _ANY_BUT_LINE_BREAK = byte_class(lambda byte: byte != b"\n")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()}))
 
 
-class _Tokens(NamedTuple):
-    """The graph of a block's labelled tokens, with the ``row`` of each and its ``start`` and ``end`` in code points."""
+class _Places(NamedTuple):
+    """The ``row`` of each token, and its ``start`` and ``end`` in code points."""
 
-    graph: Graph
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
+
+    def overlapping(self, row: int, span: Span) -> slice:
+        """The tokens that a span of one row touches."""
+        first, last = self.row.searchsorted([row, row + 1])
+        return slice(
+            first + self.end[first:last].searchsorted(span.start, "right"),
+            first + self.start[first:last].searchsorted(span.end),
+        )
+
+
+class _Tokens(NamedTuple):
+    """The graph of a block's labelled tokens, their places and groups of mentions, and each row's pattern matches."""
+
+    graph: Graph
+    places: _Places
     mention: np.ndarray
+    matches: list[Matches]
 
 
 @dataclass(frozen=True)
@@ -68,18 +84,17 @@ class PersonalDataTagger:
         tokens = _tokenize(texts)
         marginals = self.field.marginals(tokens.graph)
         labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= self.min_probability)
-        found = []
-        for row, text in enumerate(texts.fill_null("").to_pylist()):
-            certain = pattern_spans(text)
-            for span in certain:
-                labels[_overlapped(tokens, row, span)] = 0
-            found.append([(*span, False) for span in certain])
+        found, places = [], tokens.places
+        for row, matches in enumerate(tokens.matches):
+            for span in matches.valid:
+                labels[places.overlapping(row, span)] = 0
+            found.append([(*span, False) for span in matches.valid])
 
         left, right = tokens.graph.chain
         agree = labels[left] == labels[right]
         labelled = np.flatnonzero(labels)
         for first, last in zip(np.setdiff1d(labelled, right[agree]), np.setdiff1d(labelled, left[agree])):
-            found[tokens.row[first]].append((_LABELS[labels[first]], tokens.start[first], tokens.end[last], True))
+            found[places.row[first]].append((_LABELS[labels[first]], places.start[first], places.end[last], True))
         return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
 
 
@@ -102,7 +117,8 @@ def fit_tagger(
         given = [[Span(*map(span.get, Span._fields)) for span in own] for own in listed]
         allowed = _allowed_labels(tokens, given)
     else:
-        allowed = _shared_by_mentions(tokens, _allowed_labels(tokens, list(map(_annotate, texts.to_pylist()))))
+        ruled = [introduced_names(text) + matches.valid for text, matches in zip(texts.to_pylist(), tokens.matches)]
+        allowed = _shared_by_mentions(tokens, _allowed_labels(tokens, ruled))
     return PersonalDataTagger(fit_field(tokens.graph, allowed, _FEATURES))
 
 
@@ -140,42 +156,27 @@ def _sample_texts(rows: DataFrame, max_docs: int, max_bytes: int) -> pa.Table:
     return rows.where(F.col("key").isin(keys)).dropDuplicates(["key"]).toArrow().sort_by("key")
 
 
-def _annotate(text: str) -> list[Span]:
-    """A long number that fails its check may be a mistyped card or nothing at all, so its label is left open."""
-    failed = (span for span, passes in pattern_matches(text) if not passes)
-    doubtful = [span._replace(kind=None) for span in failed if span.kind == "card" and span.end - span.start >= 12]
-    return doubtful + introduced_names(text) + pattern_spans(text)
-
-
 def _allowed_labels(tokens: _Tokens, annotations: list[list[Span]]) -> np.ndarray:
     """Which labels (rows) each token may take. A span of unknown kind allows all, and later spans override earlier."""
-    allowed = np.zeros((len(_LABELS), len(tokens.row)), bool)
+    allowed = np.zeros((len(_LABELS), len(tokens.mention)), bool)
     allowed[0] = True
     for row, spans in enumerate(annotations):
         for span in spans:
             if None not in span[1:]:
                 fits = [[span.kind == label or span.kind not in KINDS] for label in _LABELS]
-                allowed[:, _overlapped(tokens, row, span)] = fits
+                allowed[:, tokens.places.overlapping(row, span)] = fits
     return allowed
 
 
 def _shared_by_mentions(tokens: _Tokens, allowed: np.ndarray) -> np.ndarray:
     """Give a token that no rule has marked the label of another mention of it in the same text."""
     marked = np.flatnonzero(~allowed[0])
-    model = np.full(len(tokens.row), -1)
+    model = np.full(len(tokens.mention), -1)
     model[tokens.mention[marked]] = marked
     source = model[tokens.mention]
     return np.where(allowed[0] & (source >= 0), allowed[:, source], allowed)
 
 
-def _overlapped(tokens: _Tokens, row: int, span: Span) -> slice:
-    first, last = tokens.row.searchsorted([row, row + 1])
-    return slice(
-        first + tokens.end[first:last].searchsorted(span.start, "right"),
-        first + tokens.start[first:last].searchsorted(span.end),
-    )
-
-
 def _tokenize(texts: pa.Array) -> _Tokens:
     """A token is a run of letters and digits, with single joining marks inside it and a leading plus."""
     data, text_starts = line_bytes(texts)
@@ -200,8 +201,20 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     adjacent = (np.diff(nodes) == 1) & (np.diff(row) == 0) & (starts[1:] - ends[:-1] <= 2)
     unbroken = np.isin(data[ends[:-1]], list(b" )")) & np.isin(data[starts[1:] - 1], list(b" ()"))
     left = np.flatnonzero(adjacent & unbroken)
-    graph = Graph(_features(words, nodes, row, strings), np.stack([left, left + 1]), skip)
-    return _Tokens(graph, row, start - origin, end - origin, mention)
+    places = _Places(row, start - origin, end - origin)
+    matches = list(map(match_patterns, texts.fill_null("").to_pylist()))
+    features = _features(words, nodes, row, strings, _refuted(places, matches))
+    return _Tokens(Graph(features, np.stack([left, left + 1]), skip), places, mention, matches)
+
+
+def _refuted(places: _Places, matches: list[Matches]) -> np.ndarray:
+    """Mark the tokens of look-alikes, unless they are valid as another kind."""
+    marked = np.zeros(len(places.row), bool)
+    for row, found in enumerate(matches):
+        for spans, verdict in ((found.refuted, True), (found.valid, False)):
+            for span in spans:
+                marked[places.overlapping(row, span)] = verdict
+    return marked
 
 
 def _subset(words: Words, chosen: np.ndarray) -> Words:
@@ -214,13 +227,16 @@ def _hashes(strings: pa.Array) -> np.ndarray:
     return Words.marked(data, offsets, _ANY_BUT_LINE_BREAK.take(data)).hashes()
 
 
-def _features(words: Words, nodes: np.ndarray, row: np.ndarray, strings: pa.Array) -> np.ndarray:
-    """The token, its shape, the words around it and the marks that touch it, hashed into feature numbers."""
+def _features(words: Words, nodes: np.ndarray, row: np.ndarray, strings: pa.Array, refuted: np.ndarray) -> np.ndarray:
+    """The token, its shape, the words around it and the marks that touch it, hashed into feature numbers.
+
+    A ``refuted`` token has a shape of its own, so it inherits nothing from the valid tokens that it resembles.
+    """
     distinct = strings.dictionary_encode()
     shapes = distinct.dictionary
-    for run, mark in ((r"[^\p{Lu}0-9@._%+-]+", "x"), (r"\p{Lu}+", "X"), ("[0-9]+", "9")):
+    for run, mark in ((r"[^\p{Lu}0-9@._%+-]+", "x"), (r"\p{Lu}+", "X"), ("[0-9]{9,}", "#"), ("[0-9]+", "9")):
         shapes = pc.replace_substring_regex(shapes, run, mark)
-    shape = _hashes(shapes)[distinct.indices.to_numpy()]
+    shape = _hashes(shapes)[distinct.indices.to_numpy()] + refuted
     digits = pc.count_substring_regex(distinct.dictionary, "[0-9]").to_numpy()[distinct.indices.to_numpy()]
 
     folded = Words(lower_ascii(words.data), words.starts, words.ends, words.offsets)

@@ -1,6 +1,6 @@
 """Personal data that a pattern and a checksum identify. Each pattern takes time in proportion to the text."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import regex
@@ -33,21 +33,31 @@ class Span(NamedTuple):
     end: int
 
 
-def pattern_matches(text: str) -> Iterator[tuple[Span, bool]]:
-    """The leftmost non-overlapping matches of each kind, and whether each passes its check."""
+class Matches(NamedTuple):
+    """The ``valid`` matches by start and then by kind, and the look-alikes that their check has ``refuted``."""
+
+    valid: list[Span]
+    refuted: list[Span]
+
+
+def match_patterns(text: str) -> Matches:
+    """Find e-mail addresses, IPv4 addresses, card numbers and international phone numbers.
+
+    Matches of one kind are leftmost and do not overlap.
+    """
     checks: list[tuple[str, regex.Pattern, Callable[[str], bool]]] = []
     if "@" in text:
         checks.append(("email", _EMAIL, bool))
     if _DIGIT.search(text):
         checks += [("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)]
+    valid, refuted = [], []
     for kind, pattern, passes in checks:
         for match in pattern.finditer(text):
-            yield Span(kind, *match.span()), passes(match[0])
-
-
-def pattern_spans(text: str) -> list[Span]:
-    """E-mail addresses, IPv4 addresses, card numbers and international phone numbers, by start and then by kind."""
-    return sorted((span for span, passes in pattern_matches(text) if passes), key=lambda span: span.start)
+            if passes(match[0]):
+                valid.append(Span(kind, *match.span()))
+            elif kind == "ip" or (kind == "card" and _only_resembles_card(match[0])):
+                refuted.append(Span(kind, *match.span()))
+    return Matches(sorted(valid, key=lambda span: span.start), refuted)
 
 
 def introduced_names(text: str) -> list[Span]:
@@ -66,5 +76,10 @@ def _is_card(match: str) -> bool:
     return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
+def _only_resembles_card(match: str) -> bool:
+    """Whether a failed match is long enough for a card, and is not a true one run together with a number beside it."""
+    return len(_DIGIT.findall(match)) >= 12 and not any(map(_is_card, match.split()))
+
+
 def _is_phone(match: str) -> bool:
     return 9 <= len(_DIGIT.findall(match)) <= 15

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from filingmart.llm.personal_data import fit_tagger, redact
-from filingmart.llm.personal_patterns import pattern_spans
+from filingmart.llm.personal_patterns import match_patterns
 from filingmart.llm.queries import document_personal_data
 from filingmart.llm.skip_chain import Graph, SkipChainField
 from tests.llm.support import by_id, documents, prose, sample_documents
@@ -39,6 +39,16 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def pattern_spans(text):
+    return match_patterns(text).valid
+
+
+def long_number(seed, valid):
+    """Sixteen digits that pass the checksum of cards, or fail it."""
+    head = str(random.Random(seed).randrange(10**14, 10**15))
+    return next(head + digit for digit in "0123456789" if passes_luhn(head + digit) == valid)
+
+
 def letter(seed):
     """A person who is introduced once and a place that never is, both mentioned again in the same way."""
     draw = random.Random(seed)
@@ -88,6 +98,17 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions_in_held_out_texts(spark
     assert share_right(replace(tagger, field=chain_only)) <= 0.5
 
 
+def test_look_alikes_are_left_alone_and_a_card_that_runs_into_another_number_is_recovered(spark):
+    def around(seed, middle):
+        return f"{prose(seed, 8)} {middle} {prose(-seed, 8)} in {seed}"
+
+    tagger = fit_tagger(documents(spark, [around(seed, long_number(seed, seed % 2 == 0)) for seed in range(1, 120)]))
+    card = long_number(500, True)
+    texts = [around(501, long_number(501, False)), around(502, "300.1.2.999"), around(503, f"{card} 2031")]
+    assert not any(map(pattern_spans, texts))
+    assert tagged(spark, tagger, texts) == [[], [], [("card", card)]]
+
+
 def test_annotations_teach_what_no_pattern_finds(spark):
     rows = [(f"é call {n}-0{n} on day {n}", [("phone", 7, 15), None]) for n in range(100, 160)] + [("Nothing", None)]
     annotated = spark.createDataFrame(rows, "text string, gold array<struct<kind:string,start:int,end:int>>")
@@ -110,4 +131,4 @@ def test_the_sample_documents_keep_every_pattern_span_and_clean_ones_get_none(sp
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [str(base).count(kind) for kind, *_ in PLAIN_RULES]
         assert set(base) <= set(row.spans.split(","))
-        assert re.search("[0-9@]", row.text) or not row.spans
+        assert base or not row.spans

@@ -41,7 +41,7 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct sampled SentencePiece encodings of every document, with their inclusion scores."""
+    """Distinct sampled SentencePiece encodings of every document, with inclusion scores, each decoded again."""
     return sample_segmentations(read_corpus_table(spark, data_dir, "documents"), load_pieces())
 
 

@@ -60,11 +60,12 @@ def load_pieces(model_path: str | None = None) -> Pieces:
 def sample_segmentations(docs: DataFrame, pieces: Pieces, k: int = 2, alpha: float = 0.5, seed: int = 0) -> DataFrame:
     """Draw ``k`` distinct segmentations of each whole text, with probabilities raised to the power ``alpha``.
 
-    Returns ``doc_id``, ``draw`` (from 1, in the order drawn), ``ids``, ``log_prob`` and ``log_inclusion``. The noise is
-    seeded by ``seed`` and ``doc_id``, so repeated rows, retried tasks and other partitionings give the same draws.
+    Returns ``doc_id``, ``draw`` (from 1, in the order drawn), ``ids``, ``log_prob``, ``log_inclusion`` and
+    ``round_trip``: whether the ids, decoded again in the same task, give exactly the text. The noise is seeded by
+    ``seed`` and ``doc_id``, so repeated rows, retried tasks and other partitionings give the same draws.
 
-    Texts are not normalised, and each draw decodes to exactly its text. A text with fewer than ``k`` segmentations gets
-    all of them. An empty text has one draw without ids, a null text one whose ids are null. Other columns are ignored.
+    Texts are not normalised. A text with fewer than ``k`` segmentations gets all of them. An empty text has one draw
+    without ids, a null text one whose ids are null, and both count as round trips. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -79,7 +80,7 @@ def sample_segmentations(docs: DataFrame, pieces: Pieces, k: int = 2, alpha: flo
     text = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise(F.col("text")).cast("binary")
     seeded = docs.select("doc_id", F.xxhash64(F.lit(seed), "doc_id").alias("seed"), text.alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, draw int, ids array<int>, log_prob double, log_inclusion double"
+    schema = f"doc_id {id_type}, draw int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
     return seeded.mapInArrow(encode, schema)
 
 
@@ -88,21 +89,22 @@ def decode_ids(ids: Column | str, pieces: Pieces) -> Column:
 
     Control ids, null ids and ids outside the vocabulary add nothing, and bytes that are no UTF-8 become U+FFFD.
     """
-    surfaces = pa.concat_arrays([pieces.surfaces, pa.array([b""])])
 
     def decode(rows: pa.Array) -> pa.Array:
         counts = pc.list_value_length(rows).fill_null(0).to_numpy()
-        parts = (_decode_block(rows[part], counts[part], surfaces) for part in blocks(counts + 1, BLOCK_BYTES))
+        parts = (_decode_block(rows[part], counts[part], pieces) for part in blocks(counts + 1, BLOCK_BYTES))
         return pc.if_else(rows.is_valid(), pa.concat_arrays(list(parts)), None)
 
     return F.make_valid_utf8(F.arrow_udf(decode, "binary")(ids).cast("string"))
 
 
 def _encode_block(block: pa.RecordBatch, pieces: Pieces, k: int, alpha: float) -> pa.RecordBatch:
-    drawn = sample_texts(block["text"].fill_null(b""), block["seed"].to_numpy().view(np.uint64), pieces, k, alpha)
+    texts = block["text"].fill_null(b"")
+    drawn = sample_texts(texts, block["seed"].to_numpy().view(np.uint64), pieces, k, alpha)
     row, number = expand(list(map(len, drawn)))
     ids, log_probs, log_inclusions = zip(*(sample for samples in drawn for sample in samples))
-    id_lists = lists(offsets_of(list(map(len, ids))), np.concatenate(ids))
+    counts = np.array(list(map(len, ids)))
+    id_lists = lists(offsets_of(counts), np.concatenate(ids))
     return pa.record_batch(
         {
             "doc_id": block["doc_id"].take(row),
@@ -110,13 +112,18 @@ def _encode_block(block: pa.RecordBatch, pieces: Pieces, k: int, alpha: float) -
             "ids": pa.ListArray.from_arrays(id_lists.offsets, id_lists.values, mask=block["text"].is_null().take(row)),
             "log_prob": pa.array(log_probs, pa.float64()),
             "log_inclusion": pa.array(log_inclusions, pa.float64()),
+            "round_trip": pc.equal(_spelled(id_lists, counts, pieces), texts.take(row).cast(pa.large_binary())),
         }
     )
 
 
-def _decode_block(rows: pa.Array, counts: np.ndarray, surfaces: pa.Array) -> pa.Array:
-    nothing = len(surfaces) - 1
+def _decode_block(rows: pa.Array, counts: np.ndarray, pieces: Pieces) -> pa.Array:
+    return pa.array([text.removeprefix(b" ") for text in _spelled(rows, counts, pieces).to_pylist()], pa.binary())
+
+
+def _spelled(rows: pa.Array, counts: np.ndarray, pieces: Pieces) -> pa.Array:
+    """The bytes of each row's pieces, end to end, still with the space in front."""
+    surfaces, nothing = pa.concat_arrays([pieces.surfaces, pa.array([b""])]), len(pieces.surfaces)
     ids = rows.flatten().fill_null(nothing).to_numpy()
     data, offsets = raw_bytes(surfaces.take(np.where((ids < 0) | (ids > nothing), nothing, ids)))
-    texts = binary_array(data, offsets[offsets_of(counts)]).to_pylist()
-    return pa.array([text.removeprefix(b" ") for text in texts], pa.binary())
+    return binary_array(data, offsets[offsets_of(counts)])

@@ -72,6 +72,7 @@ def test_odd_texts_decode_exactly_and_draws_depend_only_on_the_row(spark, pieces
     docs = documents(spark, texts)
     rows = sample_segmentations(docs, pieces, k=3).withColumn("text", decode_ids("ids", pieces)).collect()
     assert {(row.doc_id, row.text) for row in rows} == set(enumerate(texts))
+    assert all(row.round_trip for row in rows)
     assert len({(row.doc_id, str(row.ids)) for row in rows}) == len(rows) == 1 + 1 + 2 + 3 * 6
 
     def ids_of(found, doc_id):
@@ -93,3 +94,4 @@ def test_sentencepiece_itself_decodes_the_sample_documents(spark, tiny_dir, proc
     rows = document_segmentations(spark, tiny_dir).collect()
     assert {row.doc_id for row in rows} == set(texts.index)
     assert all(processor.decode(row.ids) == texts[row.doc_id] and row.log_inclusion <= 0 for row in rows)
+    assert all(row.round_trip for row in rows)

@@ -63,7 +63,7 @@ def load_month(
             table, fetches = together(spark, lambda: open_table(feed), lambda: read_fetches(pages, [feed], calendar))
             validated.append(fetches)
             before[feed.table] = after[feed.table] = table.read()
-            if not fetches.keys().isEmpty():
+            if fetches.current_dates:
                 after[feed.table] = replace_keys(table, fetches.rows(feed), ["source_id"], fetches.keys()).read()
         except Exception as error:
             raise FeedFailed(f"{feed.name} was not loaded: {textwrap.shorten(str(error), 400)}") from error

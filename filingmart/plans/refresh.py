@@ -35,8 +35,7 @@ def apply_snapshots(warehouse: Warehouse, fetches: Fetches) -> set[str]:
 
     Only the fetched rows are written, in one step per table. All other rows keep their ids and load times.
     """
-    # Accepted months lie in the calendar, so this is at most one date key per feed and calendar month.
-    touched = dict(fetches.keys().groupBy("dataset").agg(F.collect_set("date_key")).collect())
+    touched = fetches.current_dates
 
     def apply(feed: Feed) -> None:
         months = {date_key[:6] for date_key in touched[feed.name]}

@@ -11,9 +11,10 @@ verdict is reached on one narrow row per page. Items then join their page by an
 copy, so no source, fetch or often-repeated page makes a hot join key.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from filingmart.functions.text import is_one_of
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FEED_MONTH_KEY, FETCH_KEY, PAGE_KEY
 from filingmart.operators.groups import Groups, per_group
-from filingmart.runtime.scratch import materialize, materialize_measured
+from filingmart.runtime.scratch import materialize_measured
 from filingmart.sources.items import clean_items, feed_columns
 from filingmart.sources.pages import TEXT_ITEM, parse_pages, trace_fetches
 
@@ -39,11 +40,25 @@ class Standing(Enum):
 
 @dataclass(frozen=True)
 class Fetches:
-    """The outcome of :func:`read_fetches`: staged items, and one row per distinct page with its fetch's verdict."""
+    """The outcome of :func:`read_fetches`: staged items, and one row per distinct page with its fetch's verdict.
+
+    ``current_dates`` has, by feed name, the date keys with a current fetch. The calendar bounds their number.
+    """
 
     feeds: Sequence[Feed]
     staged: DataFrame
     pages: DataFrame
+    current_dates: Mapping[str, Collection[str]]
+
+    @classmethod
+    def of(cls, feeds: Sequence[Feed], staged: DataFrame, judged: DataFrame) -> Self:
+        """Write the ``judged`` pages once, and note the ``current_dates`` in that same pass."""
+        current = F.expr(f"collect_set(if({Standing.CURRENT.value}, struct(dataset, date_key), NULL))")
+        pages, found = materialize_measured(judged, current=current)
+        current_dates: dict[str, set[str]] = {}
+        for dataset, date_key in found["current"]:
+            current_dates.setdefault(dataset, set()).add(date_key)
+        return cls(feeds, staged, pages, current_dates)
 
     def verdicts(self) -> DataFrame:
         """One row per fetch, with page and item counts.
@@ -129,7 +144,7 @@ def _stage(
             *(F.expr(f"max({name}) AS {name}") for name in ("item_count", "total_count", "is_bad")),
         )
     )
-    return Fetches(feeds, staged, materialize(_judge(outlines, counts["pages"], calendar)))
+    return Fetches.of(feeds, staged, _judge(outlines, counts["pages"], calendar))
 
 
 def _judge(outlines: DataFrame, most_pages: int, calendar: Collection[str] | None) -> DataFrame:

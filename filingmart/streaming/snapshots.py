@@ -83,7 +83,7 @@ def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _against_log(fetches: Fetches, logged: DataFrame) -> Fetches:
     """Drop the fetches that were settled before, and supersede those older than the one that is applied."""
     unsettled = lacking_key(fetches.pages, logged.where("status != 'missing_page'"), FETCH_KEY)
-    return replace(fetches, pages=materialize(_superseded_by(unsettled, logged.where(Standing.CURRENT.value))))
+    return Fetches.of(fetches.feeds, fetches.staged, _superseded_by(unsettled, logged.where(Standing.CURRENT.value)))
 
 
 def _changed_entries(logged: DataFrame, fetches: Fetches) -> DataFrame:

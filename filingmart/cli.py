@@ -37,7 +37,7 @@ from filingmart.sources.stored import Facts, read_pages, read_table, read_tables
 from filingmart.sources.warehouse import Table, Warehouse
 from filingmart.streaming.facts import maintain_mart, match_losses, monitor_quality
 from filingmart.streaming.pages import land_pages, track_fetches
-from filingmart.streaming.snapshots import refresh_snapshots
+from filingmart.streaming.snapshots import HELD_PAGES, abandon_stalled_fetches, refresh_snapshots
 
 # Settings that are taken from the environment, the secret ones so that they show in no process list.
 MONTH_VARIABLE = "FILINGMART_MONTH"
@@ -134,11 +134,14 @@ def _refresh_all(warehouse: Warehouse, options: Options) -> None:
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
-    """Merge the parts of the star schema's tables; with --archive-before, also tidy the landed pages."""
+    """Merge the parts of the star schema's tables; the options also tidy the landed and the held pages."""
+    if options.abandon_before:
+        print(f"stalled fetches abandoned: {abandon_stalled_fetches(warehouse, options.abandon_before).count()}")
     if options.archive_before:
         counts = compact_pages(warehouse, options.archive_before)
         _show_totals(counts, ["dataset"], "copies_removed", "pages_archived", "pages_kept")
-    for table in [*(warehouse.table(spec).compact() for spec in STAR_SCHEMA), warehouse.table(FEED_PAGES)]:
+    compacted = [warehouse.table(spec).compact() for spec in (*STAR_SCHEMA, HELD_PAGES)]
+    for table in [*compacted, warehouse.table(FEED_PAGES)]:
         for folder in table.unused_folders():
             print(f"no longer used: {folder}")
 
@@ -232,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--strict", action="store_true", help="let quality findings stop the run before the mart")
     compact = command("compact", _compact)
     compact.add_argument("--archive-before", type=datetime.fromisoformat, help="replaced fetches before this time move")
+    compact.add_argument("--abandon-before", type=datetime.fromisoformat, help="give up held fetches silent since then")
     command("quality-gate", _quality_gate)
     command("build-mart", _build_mart).add_argument("--by-sector", action="store_true", help="keep sectors apart")
     command("merge-dimensions", _merge_dimensions)

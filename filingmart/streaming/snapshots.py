@@ -2,28 +2,32 @@
 
 The pages of a fetch may straddle batches, repeat, and come late or out of order. They wait in ``held_pages`` until
 the fetch is complete or broken. That verdict can never change, so it is entered in ``fetch_log`` for good and any
-later page of the fetch is ignored. A batch writes only its own rows, pages and verdicts.
+later page of the fetch is ignored. A batch writes only its own rows, pages and verdicts. A fetch whose missing page
+never comes waits until :func:`abandon_stalled_fetches` gives it up.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmart.functions.dates import month_end_key
+from filingmart.functions.dates import month_end_key, timestamp
 from filingmart.model.feeds import FEEDS
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FACTS, FEED_MONTH_KEY, FEED_PAGES, FETCH_KEY, FETCH_LOG, PAGE_KEY, SNAPSHOT_KEY
 from filingmart.operators.joins import having_key, lacking_key, lookup, union_all
+from filingmart.operators.merge import insert_absent, replace_keys
 from filingmart.plans.calendar import admitted_months
 from filingmart.plans.counts import fact_rows, loaded_table_name
 from filingmart.plans.refresh import apply_snapshots
+from filingmart.plans.upkeep import ARCHIVED_PAGES
 from filingmart.runtime.parallel import spread, together
 from filingmart.runtime.scratch import materialize
 from filingmart.sources.fetches import Fetches, Standing, read_fetches
 from filingmart.sources.stored import read_tables
-from filingmart.sources.warehouse import Table, Warehouse, storage_months
+from filingmart.sources.warehouse import Table, Warehouse, materialize_with_months, storage_months
 from filingmart.streaming.runner import arrivals, drain, replay
 
 HELD_PAGES = replace(FEED_PAGES, name="held_pages", folder_column=None)
@@ -62,6 +66,25 @@ def refresh_snapshots(warehouse: Warehouse, inbox: str) -> None:
     drain(warehouse, "refresh_snapshots", pages, lambda batch, _: apply_arriving_pages(warehouse, batch))
 
 
+def abandon_stalled_fetches(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
+    """Give up the held fetches that have got no page since ``cutoff``, and return their keys.
+
+    Their pages move to ``archived_pages`` and they are logged as ``abandoned``, so later pages of them are ignored.
+    The held pages are released last, so a run that stops loses nothing and can be repeated. Like any second writer,
+    this must not run at the same time as the stream.
+    """
+    held, log = warehouse.table(HELD_PAGES), warehouse.table(FETCH_LOG)
+    last_heard = held.read().groupBy(*FETCH_KEY).agg(F.expr("max(coalesce(received_at, run_at)) AS heard_at"))
+    silent = last_heard.where(F.col("heard_at") < timestamp(cutoff)).select(*FETCH_KEY)
+    stalled, months = materialize_with_months(silent, "bas_ym")
+    if months:
+        insert_absent(warehouse.table(ARCHIVED_PAGES), having_key(held.read(months), stalled, FETCH_KEY), months)
+        unsettled = having_key(log.read(months).where("status = 'missing_page'"), stalled, FETCH_KEY)
+        replace_keys(log, unsettled.withColumn("status", F.lit("abandoned")), months=months)
+        replace_keys(held, held.read(months=()), FETCH_KEY, stalled, months)
+    return stalled
+
+
 def applied_snapshots(warehouse: Warehouse) -> DataFrame:
     """The current fetch of every snapshot, empty ones too, with the rows and measure total found in its table."""
     current = warehouse.read(FETCH_LOG).where(Standing.CURRENT.value)

@@ -48,6 +48,7 @@ def test_a_nights_commands_lead_from_pages_to_mart(spark, warehouse, run, tmp_pa
     assert "only rejected fetches" in run("daily-load", "life", "--data", data_dir, status=1)
     assert "fact_life_general duplicate_groups=1" in run("quality-gate", status=1)
     assert "no longer used" in run("compact")
+    assert "stalled fetches abandoned: 0" in run("compact", "--abandon-before", "2024-05-01")
     assert warehouse.table(LIFE_GENERAL.table).scattered_months() == []
 
 

@@ -9,6 +9,7 @@ import pytest
 from filingmart.model import feeds
 from filingmart.model.tables import FACTS, FEED_PAGES, FETCH_LOG
 from filingmart.plans.mart import SECTOR_MART
+from filingmart.plans.upkeep import ARCHIVED_PAGES
 from filingmart.streaming.facts import (
     LOSS_MATCHES,
     alert_table,
@@ -18,7 +19,7 @@ from filingmart.streaming.facts import (
     quality_report_table,
 )
 from filingmart.streaming.pages import FETCH_PROGRESS, land_pages, track_fetches
-from filingmart.streaming.snapshots import HELD_PAGES, refresh_snapshots
+from filingmart.streaming.snapshots import HELD_PAGES, abandon_stalled_fetches, refresh_snapshots
 from tests.support import RUN_AT, arrow_table, bag, kpi, page, raw_page, stopping_at
 
 KPI, CONTRACT, LOSS = feeds.LIFE_KPI.table, feeds.AUTO_CONTRACT.table, feeds.AUTO_LOSS.table
@@ -79,6 +80,23 @@ def test_snapshots_are_applied_once_complete_wherever_a_batch_is_stopped(warehou
     assert warehouse.read(HELD_PAGES).isEmpty()
 
 
+def test_a_stalled_fetch_is_archived_once_and_its_late_page_ignored_while_a_recent_one_completes(warehouse, feed):
+    def half(source_id, page_no, day):
+        return page([kpi("a", "1")], 2, source_id=source_id, page_no=page_no, run_at=RUN_AT + timedelta(days=day))
+
+    cutoff = RUN_AT + timedelta(days=1)
+    feed(refresh_snapshots, FEED_PAGES, half(1, 1, 0), half(2, 1, 2))
+    with stopping_at(HELD_PAGES.name):
+        abandon_stalled_fetches(warehouse, cutoff)
+    assert bag(abandon_stalled_fetches(warehouse, cutoff), "source_id") == {1: 1}
+    assert bag(warehouse.read(ARCHIVED_PAGES), "source_id", "payload") == {(1, half(1, 1, 0)["payload"]): 1}
+    assert bag(warehouse.read(HELD_PAGES), "source_id") == {2: 1}
+    feed(refresh_snapshots, FEED_PAGES, half(1, 2, 0), half(2, 2, 2))
+    assert bag(warehouse.read(FETCH_LOG), "source_id", "status") == {(1, "abandoned"): 1, (2, "current"): 1}
+    assert bag(warehouse.read(KPI), "source_id") == {2: 2}
+    assert warehouse.table(HELD_PAGES).compact().is_empty
+
+
 def test_a_batch_writes_neither_other_sources_rows_nor_their_held_pages_again(warehouse, feed):
     waiting = page([kpi("waits", "1")], 2, source_id=3)
     feed(refresh_snapshots, FEED_PAGES, page([kpi("old", "1")]), page([kpi("other", "1")] * 5, source_id=2), waiting)

@@ -30,5 +30,18 @@ def fetch_blocks(rows: DataFrame, size: Column, limit: int) -> Iterator[pa.Table
 
 
 def sample_rows(rows: DataFrame, at_most: int, *by: str) -> DataFrame:
-    """A uniform sample that depends only on the columns ``by``. Each task passes on ``at_most`` rows or fewer."""
-    return rows.orderBy(F.xxhash64(*by), *by).limit(at_most)
+    """A uniform sample that depends only on the columns ``by``: the rows whose hash of them is lowest.
+
+    Only hashes up to the :func:`hash_ceiling` are merged, so that step does not grow with the number of tasks.
+    """
+    ticket = F.xxhash64(*by)
+    ceiling = hash_ceiling(rows.agg(F.approx_count_distinct(ticket)).first()[0], at_most)
+    return rows.where(ticket <= ceiling).orderBy(ticket, *by).limit(at_most)
+
+
+def hash_ceiling(distinct: int, wanted: int) -> int:
+    """A value that the lowest ``wanted`` of so many ``distinct`` 64-bit hashes stay below, and about as many again.
+
+    The margin is so wide that ``distinct`` may be an estimate.
+    """
+    return min(-(2**63) + 2**64 * (2 * wanted + 100) // max(distinct, 1), 2**63 - 1)

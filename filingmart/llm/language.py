@@ -5,7 +5,7 @@ few centroids, so that its registers and scripts need not share one, and a text
 the highest cosine. It is rejected if it lies further from that centroid than the language's own texts do.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingmart.llm.arrays import lists, offsets_of, per_block, run_starts, structs, text_blocks
+from filingmart.llm.bounded import hash_ceiling
 from filingmart.runtime.scratch import materialize
 
 UNDETERMINED = "und"
@@ -88,12 +89,13 @@ def fit_languages(
     rows = rows.withColumn("place", F.xxhash64("text"))
     places = materialize(rows.drop("text"))
     most = MAX_CENTROIDS // centroids_per_language
-    sizes = dict(places.groupBy("lang").count().head(most + 1))
+    counts = F.count("*").alias("texts"), F.approx_count_distinct("place").alias("distinct")
+    sizes = places.groupBy("lang").agg(*counts).head(most + 1)
     if len(sizes) > most:
         raise ValueError(f"there are more than {most} languages; ask for fewer centroids per language")
     if not sizes:
         return LanguageModel(np.ones(_BUCKETS, np.float32), np.zeros((_BUCKETS, 0), np.float32), (), np.zeros(0))
-    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(rows)))).astype(np.float32)
+    idf = (1 + np.log((1 + sum(size.texts for size in sizes)) / (1 + _document_frequencies(rows)))).astype(np.float32)
 
     def vectorize(texts: pa.Array) -> pa.Array:
         offsets, buckets, values = _tf_idf(texts, idf)
@@ -109,7 +111,8 @@ def fit_languages(
         return pa.table({"lang": sample["lang"][:1], "radius": [radius], "centroids": flat})
 
     vector = per_block("text", vectorize, "struct<buckets:array<int>,weights:array<float>>")
-    sample = rows.where(F.col("place") <= _last_sampled(places, sample_per_language)).distinct()
+    last = _last_sampled(places, {size.lang: size.distinct for size in sizes}, sample_per_language)
+    sample = rows.where(_placed_up_to(last)).distinct()
     vectors = sample.select("lang", "place", vector.alias("vector")).select("lang", "place", "vector.*")
     clusters = vectors.groupBy("lang").applyInArrow(cluster, "lang string, radius double, centroids array<float>")
     found = clusters.toArrow().sort_by("lang")
@@ -156,11 +159,19 @@ def _document_frequencies(rows: DataFrame) -> np.ndarray:
     return np.bincount(summed["bucket"].to_numpy(), summed["texts"].to_numpy(), _BUCKETS)
 
 
-def _last_sampled(places: DataFrame, at_most: int) -> Column:
-    """The hash up to which a row's language has ``at_most`` distinct texts, so that only those need be shuffled."""
+def _last_sampled(places: DataFrame, distinct: Mapping[str, int], at_most: int) -> dict[str, int]:
+    """The hash up to which each language has ``at_most`` distinct texts, so that only those need be shuffled.
+
+    About twice that many hashes are ranked, however large a share of the corpus the language has.
+    """
+    lowest = places.where(_placed_up_to({lang: hash_ceiling(count, at_most) for lang, count in distinct.items()}))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    last = places.distinct().withColumn("rank", rank).where(F.col("rank") <= at_most).groupBy("lang").max("place")
-    return F.create_map(*(F.lit(value) for row in last.collect() for value in row))[F.col("lang")]
+    sampled = lowest.distinct().withColumn("rank", rank).where(F.col("rank") <= at_most)
+    return dict(sampled.groupBy("lang").max("place").collect())
+
+
+def _placed_up_to(limits: Mapping[str, int]) -> Column:
+    return F.col("place") <= F.create_map(*(F.lit(value) for pair in limits.items() for value in pair))[F.col("lang")]
 
 
 def _cosines(vectors: Iterator[tuple[np.ndarray, np.ndarray]], centroids: np.ndarray) -> np.ndarray:

@@ -36,6 +36,8 @@ _ENTRY = pa.schema(
         "offset": pa.int64(),
         "length": pa.int64(),
         "reason": pa.string(),
+        "inner_offset": pa.int64(),
+        "inner_length": pa.int64(),
         "record_type": pa.string(),
         "record_id": pa.string(),
         "refers_to": pa.string(),
@@ -58,12 +60,12 @@ class Archives:
     @property
     def records(self) -> DataFrame:
         """The valid records, each with the size and SHA-256 of the payload that it holds itself."""
-        return self.entries.where("reason IS NULL").drop("reason")
+        return self.entries.where("reason IS NULL").drop("reason", "inner_offset", "inner_length")
 
     @property
     def gaps(self) -> DataFrame:
-        """The quarantine log: ``path``, ``offset`` and ``length`` of all skipped bytes, and the check that failed."""
-        return self.entries.where("reason IS NOT NULL").select("path", "offset", "length", "reason")
+        """The quarantine log: the ``path`` and the fields of each :class:`Gap`, which locate all skipped bytes."""
+        return self.entries.where("reason IS NOT NULL").select("path", *Gap._fields)
 
     def captures(self) -> DataFrame:
         """Responses and revisits. A revisit has its response's payload columns, and its page as ``refers_to``.

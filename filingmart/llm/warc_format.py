@@ -2,14 +2,14 @@
 
 A *unit* is one gzip member or one uncompressed record. When a unit fails a check, the reader searches on from its
 second byte for the next gzip signature or version line at which a unit passes. The bytes in between are reported as a
-gap.
+gap. The content of a sound gzip member is searched in the same way, so one bad record in it costs no other.
 """
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,11 +39,17 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that hold no valid record, with the first check that failed in them."""
+    """Bytes that hold no valid record, with the first check that failed in them.
+
+    In a gzip member that also has valid records, ``offset`` and ``length`` are the member's, and ``inner_offset`` and
+    ``inner_length`` give the skipped bytes of its content.
+    """
 
     offset: int
     length: int
     reason: str
+    inner_offset: int | None = None
+    inner_length: int | None = None
 
 
 class _Damage(Exception):
@@ -66,21 +72,7 @@ def payload_of(record: Record) -> bytes:
 
 def salvage(file: pa.NativeFile, max_unit_bytes: int = MAX_UNIT_BYTES) -> Iterator[Record | Gap]:
     """Read an archive's records and gaps in order. Together they cover every byte, and one unit is held at a time."""
-    source = _Source(file)
-    offset, failure = 0, None
-    while offset < source.size:
-        try:
-            records, end = _read_unit(source, offset, max_unit_bytes)
-        except _Damage as damage:
-            failure = failure or Gap(offset, 0, str(damage))
-            offset = _next_start(source, offset + 1)
-            continue
-        if failure:
-            yield failure._replace(length=offset - failure.offset)
-        yield from (Record(offset, end - offset, fields, block) for fields, block in records)
-        offset, failure = end, None
-    if failure:
-        yield failure._replace(length=source.size - failure.offset)
+    return _walk(_Source(file), _read_unit, max_unit_bytes)
 
 
 class _Source:
@@ -97,6 +89,24 @@ class _Source:
         return self._buffer[offset - self._start : end - self._start] if offset < end else b""
 
 
+def _walk(source: _Source, read: Callable[..., list[Record | Gap]], limit: int) -> Iterator[Record | Gap]:
+    """Apply ``read`` to one unit after another, and report each stretch in which it fails as one gap."""
+    offset, failure = 0, None
+    while offset < source.size:
+        try:
+            entries = read(source, offset, limit)
+        except _Damage as damage:
+            failure = failure or Gap(offset, 0, str(damage))
+            offset = _next_start(source, offset + 1)
+            continue
+        if failure:
+            yield failure._replace(length=offset - failure.offset)
+        yield from entries
+        offset, failure = offset + entries[0].length, None
+    if failure:
+        yield failure._replace(length=source.size - failure.offset)
+
+
 def _next_start(source: _Source, offset: int) -> int:
     """The next place that looks like the start of a unit, or the end of the file."""
     for start in range(offset, source.size, _CHUNK_BYTES):
@@ -105,16 +115,21 @@ def _next_start(source: _Source, offset: int) -> int:
     return source.size
 
 
-def _read_unit(source: _Source, offset: int, limit: int) -> tuple[list[tuple[dict[str, str], bytes]], int]:
+def _read_unit(source: _Source, offset: int, limit: int) -> list[Record | Gap]:
+    """The entries of the unit at ``offset``, all with its byte range. At least one of them is a record."""
     if source.read(offset, len(_GZIP_SIGNATURE)) != _GZIP_SIGNATURE:
-        fields, block, end = _read_record(source, offset, limit)
-        return [(fields, block)], end
+        return _read_record(source, offset, limit)
     content, end = _inflate(source, offset, limit)
-    member, position, records = _Source(pa.BufferReader(content)), 0, []
-    while position < member.size or not records:
-        fields, block, position = _read_record(member, position, limit)
-        records.append((fields, block))
-    return records, end
+    inside = list(_walk(_Source(pa.BufferReader(content)), _read_record, limit))
+    if not any(isinstance(entry, Record) for entry in inside):
+        raise _Damage(inside[0].reason if inside else "no_version_line")
+    return [_in_member(entry, offset, end - offset) for entry in inside]
+
+
+def _in_member(entry: Record | Gap, offset: int, length: int) -> Record | Gap:
+    if isinstance(entry, Gap):
+        return Gap(offset, length, entry.reason, entry.offset, entry.length)
+    return entry._replace(offset=offset, length=length)
 
 
 def _inflate(source: _Source, offset: int, limit: int) -> tuple[bytes, int]:
@@ -133,7 +148,7 @@ def _inflate(source: _Source, offset: int, limit: int) -> tuple[bytes, int]:
     return b"".join(parts), offset - len(inflater.unused_data)
 
 
-def _read_record(source: _Source, offset: int, limit: int) -> tuple[dict[str, str], bytes, int]:
+def _read_record(source: _Source, offset: int, limit: int) -> list[Record]:
     header = _read_header(source, offset)
     fields = _parse_fields(header)
     start, length = offset + len(header) + len(_BLANK_LINE), int(fields["content-length"])
@@ -147,7 +162,7 @@ def _read_record(source: _Source, offset: int, limit: int) -> tuple[dict[str, st
         raise _Damage("bad_length")
     if not _digest_holds(fields.get("warc-block-digest", ""), block):
         raise _Damage("bad_digest")
-    return fields, block, end
+    return [Record(offset, end - offset, fields, block)]
 
 
 def _read_header(source: _Source, offset: int) -> bytes:

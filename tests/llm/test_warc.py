@@ -75,6 +75,20 @@ def test_the_search_crosses_long_gaps_and_ignores_records_quoted_in_a_sound_one(
     assert read(b"") == ([], [])
 
 
+def test_a_bad_record_in_a_member_of_several_costs_only_itself(spark, tmp_path):
+    first, middle, last = (unit(number, False, block) for number, block in enumerate([b"one", b"two", b"three"]))
+    before, member = unit(9, True, b"before"), gzip.compress(first + middle.replace(b"\ntwo", b"\ntoo") + last + b"?")
+    blocks, gaps = read(before + member)
+    assert blocks == [b"before", b"one", b"three"]
+    assert gaps == [
+        Gap(len(before), len(member), "bad_digest", len(first), len(middle)),
+        Gap(len(before), len(member), "no_version_line", len(first + middle + last), 1),
+    ]
+    (tmp_path / "whole.warc.gz").write_bytes(before + member)
+    archives = read_archives(list_archives(spark, str(tmp_path)))
+    assert (archives.records.count(), bag(archives.gaps, *Gap._fields)) == (3, dict.fromkeys(gaps, 1))
+
+
 def test_another_writers_record_with_folded_fields_and_a_base32_digest_is_read():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
     head = b"WARC/1.0\r\nwarc-type:resource\r\nWARC-Record-ID: <a>\r\nWARC-Date:\r\n 2024\r\nContent-Length: 3\r\n"

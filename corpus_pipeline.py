@@ -13,7 +13,7 @@ from filingmart.llm.near_dedup import drop_near_duplicates
 from filingmart.llm.quality import drop_low_quality
 from filingmart.llm.segmentation import load_pieces, sample_segmentations
 from filingmart.llm.tables import read_corpus_table
-from filingmart.runtime.scratch import materialize
+from filingmart.runtime.scratch import Passes, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,8 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again by the next."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again by the next.
+
+    A result is removed once the next one is complete, so no more than two copies of the corpus are staged at a time.
+    """
+    docs, passes = read_corpus_table(spark, data_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        with passes.next():
+            docs = materialize(stage(spark, docs, data_dir))
     return docs

@@ -6,7 +6,8 @@ import pytest
 
 import corpus_pipeline
 from filingmart.llm.segmentation import decode_ids, load_pieces
-from filingmart.runtime.scratch import materialize
+from filingmart.runtime.files import Folder
+from filingmart.runtime.scratch import materialize, shared_root
 from tests.llm.support import by_id, documents, prose
 
 CLEAN = [prose(seed, 100) for seed in range(12)]
@@ -36,6 +37,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, data_dir)
     assert by_id(decoded, "text") == {**dict(enumerate(CLEAN)), 17: prose(50, 100)}
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
+def test_an_empty_corpus_passes_through_all_stages_and_only_the_last_result_stays(spark, data_dir):
     pq.write_table(documents(spark, []).toArrow(), Path(data_dir) / "documents.parquet")
+    scratch = Folder(spark, shared_root(spark))
+    before = set(scratch.names())
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+    assert len(set(scratch.names()) - before) == 1

@@ -6,6 +6,8 @@ To keep earlier months, use :mod:`filingmart.plans.refresh` instead.
 import textwrap
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import islice
+from queue import SimpleQueue
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,30 +52,41 @@ def load_month(
     or ``not_fetched`` rather than ``replaced``. A table without any is not written at all.
     """
     spark, months, calendar = warehouse.spark, [checked_month(month)], admitted_months(warehouse)
-    validated: list[Fetches] = []
+    validated: SimpleQueue[Fetches | None] = SimpleQueue()
     before, after = {}, {}
 
     def open_table(feed: Feed) -> Table:
         table = warehouse.table(feed.table)
-        return table if start_from is None else table.replace(start_from[feed.table])
+        if start_from is not None:
+            table = table.replace(start_from[feed.table])
+        before[feed.table] = after[feed.table] = table.read()
+        return table
 
     def load(feed: Feed) -> None:
         try:
             pages = scan_pages(spark, pages_dir, [feed], months)
             table, fetches = together(spark, lambda: open_table(feed), lambda: read_fetches(pages, [feed], calendar))
-            validated.append(fetches)
-            before[feed.table] = after[feed.table] = table.read()
+            validated.put(fetches)
             if fetches.current_dates:
                 after[feed.table] = replace_keys(table, fetches.rows(feed), ["source_id"], fetches.keys()).read()
         except Exception as error:
             raise FeedFailed(f"{feed.name} was not loaded: {textwrap.shorten(str(error), 400)}") from error
 
-    try:
-        for_each(spark, feeds, load)
-    finally:
-        if validated:
-            replace_keys(warehouse.table(FETCH_LOG), union_all(one.verdicts() for one in validated), months=months)
-    attempts = union_all(one.pages for one in validated).withColumn("applied", F.expr("status = 'current'"))
+    def load_all() -> None:
+        try:
+            for_each(spark, feeds, load)
+        finally:
+            validated.put(None)
+
+    def log() -> list[Fetches]:
+        """Write the verdicts beside the facts once every feed is validated, or else when all loads have ended."""
+        arrived = list(islice(iter(validated.get, None), len(feeds)))
+        if arrived:
+            replace_keys(warehouse.table(FETCH_LOG), union_all(one.verdicts() for one in arrived), months=months)
+        return arrived
+
+    _, logged = together(spark, load_all, log)
+    attempts = union_all(one.pages for one in logged).withColumn("applied", F.expr("status = 'current'"))
     return change_counts(before, after, attempts, ["source_id"]).selectExpr(
         "table_name",
         "source_id",

@@ -37,13 +37,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_unmarked(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet without a ``_SUCCESS`` file, for a folder that nobody learns of before the write has returned."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, mode="append", partitionBy=list(partition_by) or None)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return them read back from the shared folder."""
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_root(spark))
     if (scope := _staged_in_scope.get()) is not None:
         scope.append(folder)
-    rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
+    write_unmarked(rows, folder.path, partition_by)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

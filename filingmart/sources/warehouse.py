@@ -31,7 +31,7 @@ from filingmart.model.specs import TableSpec
 from filingmart.operators.rules import enforce_constraints
 from filingmart.runtime.files import Folder, OwnFolder
 from filingmart.runtime.parallel import for_each, together
-from filingmart.runtime.scratch import materialize_measured, new_folder
+from filingmart.runtime.scratch import materialize_measured, new_folder, write_unmarked
 
 UNDATED = "none"
 
@@ -284,7 +284,7 @@ class Table:
         if replaced is not None and (scope := _among(stored_months, months)):
             replacement[part] = {"key": replaced.columns, "months": scope}
             keys = replaced.select(*(F.col(name).cast(rows.schema[name].dataType) for name in replaced.columns))
-            writes.append(partial(keys.write.parquet, f"{folder.path}/list=replaced"))
+            writes.append(partial(write_unmarked, keys, f"{folder.path}/list=replaced"))
         written, *_ = together(spark, *writes)
         version = Version(
             number=number,
@@ -319,7 +319,7 @@ class Table:
             rows = rows.withColumn(spec.id_column, ids)
         observation = Observation()
         measures = "count(*) AS rows", "collect_set(part_month) AS months", f"max({spec.id_column or 0}) AS last_id"
-        rows.observe(observation, *map(F.expr, measures)).write.parquet(path, "append", list(folders))
+        write_unmarked(rows.observe(observation, *map(F.expr, measures)), path, list(folders))
         return observation.get
 
 

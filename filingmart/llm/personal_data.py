@@ -253,9 +253,9 @@ def _features(words: Words, nodes: np.ndarray, row: np.ndarray, strings: pa.Arra
 
 
 def _mentions(strings: pa.Array, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the groups of similar tokens in each text, and tie each group into a ring of skip edges.
+    """Number the groups of similar tokens in each text, and tie each group of several to an entity by skip edges.
 
-    A ring keeps all mentions connected with as many edges as tokens, where all pairs would be their square.
+    An entity keeps all mentions equally close with as many edges as tokens, where all pairs would be their square.
     """
     bare = pc.replace_substring_regex(pc.utf8_lower(strings), "[@._%+-]", "")
     too_short = pc.utf8_length(bare).to_numpy() < _SHORTEST_SKIP
@@ -264,7 +264,5 @@ def _mentions(strings: pa.Array, row: np.ndarray) -> tuple[np.ndarray, np.ndarra
     leads = run_starts(keys[order]) | run_starts(row[order]) | too_short[order]
     mention = np.empty(len(row), np.intp)
     mention[order] = np.cumsum(leads) - 1
-    follows, firsts = np.flatnonzero(~leads), np.flatnonzero(leads)
-    lasts = np.flatnonzero(np.roll(leads, -1))
-    closed = lasts - firsts >= 2
-    return mention, order[np.hstack([[follows - 1, follows], [lasts[closed], firsts[closed]]])]
+    tied = ~(leads & np.roll(leads, -1))
+    return mention, np.stack([order[tied], len(row) + np.cumsum(leads[tied]) - 1])

@@ -4,6 +4,10 @@ Neighbouring tokens are joined by chain edges, and distant mentions of the same
 table of potentials. Evidence at one mention thereby reaches the others (Sutton and McCallum, "Collective Segmentation
 and Labeling of Distant Entities in Information Extraction", 2004). Many documents form one graph of disjoint parts, so
 each step of inference is a few array operations.
+
+The skip edges of one thing meet in an *entity* node, so any two of its mentions are two edges apart. For each label, an
+entity takes the strongest of its messages instead of their product. Repeats are not independent witnesses: multiplied,
+enough mentions that say next to nothing would outvote the one that tells.
 """
 
 from dataclasses import dataclass
@@ -11,13 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-MESSAGE_PASSES = 6
+from filingmart.llm.arrays import run_starts
+
+MESSAGE_TOLERANCE = 1e-4
+
+_TOLERANCE_GROWTH = 1.2
+_ENTITY_END = 3
+# The log-odds, before training, that a mention has the label of its entity rather than a given other one.
+_PRIOR_AGREEMENT = 12
 
 
 class Graph(NamedTuple):
-    """Nodes as columns of ``features`` numbers, and ``chain`` and ``skip`` edges as columns of two nodes.
+    """Tokens as columns of ``features`` numbers, and ``chain`` and ``skip`` edges as columns of two nodes.
 
-    Within one kind of edge, a node is the first end of one edge at most, and the second end of one at most.
+    Within one kind of edge, a token is the first end of one edge at most, and the second end of one at most. Entities
+    are numbered after the tokens and have no features. Each is the second end of a run of consecutive skip edges.
     """
 
     features: np.ndarray
@@ -32,58 +44,94 @@ class SkipChainField:
     unary: np.ndarray
     pairwise: np.ndarray
 
-    def marginals(self, graph: Graph, passes: int = MESSAGE_PASSES) -> np.ndarray:
-        """The probability of each label (row) at each node (column)."""
-        return self._propagate(graph, self._evidence(graph), passes)[0]
+    def marginals(self, graph: Graph) -> np.ndarray:
+        """The probability of each label (row) at each token (column). The first label stands for no finding."""
+        return self._propagate(graph, self._evidence(graph))[0][:, : graph.features.shape[1]]
 
     def _evidence(self, graph: Graph) -> np.ndarray:
-        scores = sum(self.unary.take(features, axis=1) for features in graph.features)
+        scores = _with_entities(graph, sum(self.unary.take(features, axis=1) for features in graph.features))
         return np.exp((scores - scores.max(axis=0)).clip(min=-30))
 
-    def _propagate(self, graph: Graph, evidence: np.ndarray, passes: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Sum-product. Returns the beliefs and, for each end of each kind of edge, the message that it receives."""
+    def _propagate(self, graph: Graph, evidence: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Pass messages until none moves. Returns the beliefs and the messages to each end of each kind of edge.
+
+        A message is revised only if it moves by more than its tolerance, so each part of the graph settles regardless
+        of the others. That tolerance widens with each revision, which ends oscillations without limiting distance.
+        """
         ends = [*graph.chain, *graph.skip]
         tables = [table for forward in np.exp(self.pairwise) for table in (forward, forward.T)]
         messages = [np.ones((len(evidence), len(nodes)), evidence.dtype) for nodes in ends]
-        beliefs = evidence.copy()
-        for _ in range(passes):
-            for end, (nodes, table) in enumerate(zip(ends, tables)):
-                other_end = end ^ 1
-                message = _normalized(table @ (beliefs.take(ends[other_end], axis=1) / messages[other_end]))
-                beliefs[:, nodes] = beliefs.take(nodes, axis=1) * (message / messages[end])
-                messages[end] = message
+        tolerances = [np.full(len(nodes), MESSAGE_TOLERANCE) for nodes in ends]
+        beliefs, pooled = evidence.copy(), np.ones_like(messages[_ENTITY_END])
+        step, changed_at = 0, np.full(evidence.shape[1], -1)
+        while (unsettled := changed_at >= step - len(ends)).any():
+            end = step % len(ends)
+            edges = np.flatnonzero(unsettled[ends[end ^ 1]])
+            senders = beliefs.take(ends[end ^ 1][edges], axis=1) / messages[end ^ 1].take(edges, axis=1)
+            message = _normalized(tables[end] @ senders)
+            change = message / messages[end].take(edges, axis=1)
+            moved = np.abs(np.log(change)).max(axis=0) > tolerances[end][edges]
+            edges, change = edges[moved], change.compress(moved, axis=1)
+            messages[end][:, edges] = message.compress(moved, axis=1)
+            tolerances[end][edges] *= _TOLERANCE_GROWTH
+            changed_at[ends[end][edges]] = step
+            if end == _ENTITY_END:
+                edges = np.flatnonzero(changed_at[ends[end]] == step)
+                strongest = _strongest(messages[end].take(edges, axis=1), ends[end][edges])
+                change = strongest / pooled.take(edges, axis=1)
+                pooled[:, edges] = strongest
+            nodes = ends[end][edges]
+            beliefs[:, nodes] = _normalized(beliefs.take(nodes, axis=1) * change)
+            step += 1
         return _normalized(beliefs), messages
 
     def expectations(self, graph: Graph, allowed: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
-        """The marginals of nodes, and the expected label pairs of each kind of edge, given the ``allowed`` labels."""
-        beliefs, messages = self._propagate(graph, self._evidence(graph) * allowed, MESSAGE_PASSES)
+        """The marginals of tokens, and the expected label pairs of each kind of edge, given the ``allowed`` labels."""
+        beliefs, messages = self._propagate(graph, self._evidence(graph) * allowed)
         pairs = []
         for kind, (edges, table) in enumerate(zip((graph.chain, graph.skip), np.exp(self.pairwise))):
             first, second = (beliefs.take(edges[end], axis=1) / messages[2 * kind + end] for end in (0, 1))
             pairs.append(table * ((first / (first * (table @ second)).sum(axis=0)) @ second.T))
-        return beliefs, np.array(pairs)
+        return beliefs[:, : graph.features.shape[1]], np.array(pairs)
 
 
 def fit_field(
     graph: Graph, allowed: np.ndarray, n_features: int, steps: int = 60, penalty: float = 0.1
 ) -> SkipChainField:
-    """Maximise the penalised likelihood of the ``allowed`` labels by AdaGrad. A node may allow several or all.
+    """Maximise the penalised likelihood of the ``allowed`` labels by AdaGrad. A token may allow several or all.
 
-    The gradient is the difference between the expectations with and without that restriction.
+    The gradient is the difference between the expectations with and without that restriction. An entity may take any
+    label that one of its mentions may. Skip potentials start from agreement and are penalised for leaving it, so the
+    mentions of an entity share its label unless the training data shows otherwise.
     """
-    n_labels = len(allowed)
-    field = SkipChainField(np.zeros((n_labels, n_features), "f4"), np.zeros((2, n_labels, n_labels), "f4"))
+    n_labels, allowed = len(allowed), _with_entities(graph, allowed)
+    np.logical_or.at(allowed.T, graph.skip[1], allowed.T[graph.skip[0]])
+    prior = np.multiply.outer([0, _PRIOR_AGREEMENT], np.eye(n_labels)).astype("f4")
+    field = SkipChainField(np.zeros((n_labels, n_features), "f4"), prior.copy())
     squares = [np.full_like(weights, 1e-2) for weights in (field.unary, field.pairwise)]
     for _ in range(steps):
         (given, given_pairs), (free, free_pairs) = field.expectations(graph, allowed), field.expectations(graph, True)
         by_feature = [sum(np.bincount(row, surplus, n_features) for row in graph.features) for surplus in given - free]
         gains = by_feature, given_pairs - free_pairs
-        for weights, square, gain in zip((field.unary, field.pairwise), squares, gains):
-            gradient = np.array(gain, "f4") - penalty * weights
+        for weights, centre, square, gain in zip((field.unary, field.pairwise), (0, prior), squares, gains):
+            gradient = np.array(gain, "f4") - penalty * (weights - centre)
             square += gradient**2
             weights += 0.5 * gradient / np.sqrt(square)
     return field
 
 
+def _with_entities(graph: Graph, columns: np.ndarray) -> np.ndarray:
+    """Add a column of zeros for each entity to those of the tokens."""
+    last_token = columns.shape[1] - 1
+    return np.pad(columns, ((0, 0), (0, graph.skip.max(initial=last_token) - last_token)))
+
+
+def _strongest(messages: np.ndarray, entities: np.ndarray) -> np.ndarray:
+    """For each edge, the best odds of each label against the first among all the messages to its entity."""
+    leads = run_starts(entities)
+    best = np.maximum.reduceat(messages / messages[0], np.flatnonzero(leads), axis=1)
+    return best.take(np.cumsum(leads) - 1, axis=1)
+
+
 def _normalized(columns: np.ndarray) -> np.ndarray:
     return columns / columns.sum(axis=0)

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -98,6 +99,29 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions_in_held_out_texts(spark
     assert share_right(replace(tagger, field=chain_only)) <= 0.5
 
 
+def test_one_introduction_reaches_every_mention_however_many_there_are(spark):
+    tagger = fit_tagger(documents(spark, [letter(seed)[0] for seed in range(300)]))
+    counts = (3, 40, 400, 5000)
+    repeats = [f"{prose(seed, 5)} with Kovac {prose(-seed, 5)} with Bolmuk" for seed in range(1, max(counts))]
+    texts = [" ".join(["an Dr. Kovac", *repeats[: count - 1], "on"]) for count in counts]
+    *introduced, never_introduced = map(Counter, tagged(spark, tagger, [*texts, " ".join(repeats)]))
+    assert introduced == [{("name", "Kovac"): count} for count in counts]
+    assert not never_introduced
+
+
+def test_messages_travel_as_far_as_they_matter():
+    field = SkipChainField(np.array([[0.0, 0], [0, 9]]), np.array([12 * np.eye(2)] * 2))
+    nodes = np.arange(300)
+    graph = Graph((nodes == 0).astype(int)[None], np.stack([nodes[:-1], nodes[1:]]), np.empty((2, 0), int))
+    assert field.marginals(graph)[1].min() > 0.99
+
+
+def test_messages_come_to_rest_on_a_loop_that_contradicts_itself():
+    field = SkipChainField(np.array([[0.0, 0], [0, 1]]), np.array([-30 * np.eye(2)] * 2))
+    graph = Graph(np.array([[1, 0, 0]]), np.array([[0, 1], [1, 2]]), np.array([[0], [2]]))
+    assert field.marginals(graph).sum(axis=0) == pytest.approx(1)
+
+
 def test_look_alikes_are_left_alone_and_a_card_that_runs_into_another_number_is_recovered(spark):
     def around(seed, middle):
         return f"{prose(seed, 8)} {middle} {prose(-seed, 8)} in {seed}"

@@ -1,8 +1,9 @@
 """Personal data in whole texts: what patterns identify, and what a skip-chain random field adds to that.
 
-The field labels every token that has a capital, a digit or an ``@``; all other tokens are fixed as ordinary and serve
-as context. Tokens that are equal but for case and punctuation are tied by skip edges across the whole document, so a
-name that is introduced once, or part of a phone number that is given in full once, is found wherever else it stands.
+The field labels every token that has a capital, a digit or an ``@``, and every other mention of it. The rest are fixed
+as ordinary and serve as context, unless annotations mark one of them: then the field labels all tokens. Mentions are
+tokens that are equal but for case and punctuation. They are tied by skip edges across the whole document, so a name
+that is introduced once, or part of a phone number that is given in full once, is found wherever else it stands.
 A failed checksum is one of a token's features, so the field learns to leave order numbers and other look-alikes alone.
 """
 
@@ -32,7 +33,8 @@ KINDS = (*PATTERN_KINDS, "name")
 
 _LABELS = ("ordinary", *KINDS)
 _FEATURES = 1 << 16
-_SHORTEST_SKIP = 3
+# Numbers of one or two digits recur by chance, so equal ones are not mentions of one thing.
+_SMALL_NUMBER = r"^\+?[0-9]([@._%+-]?[0-9])?$"
 _ALPHANUMERIC = byte_class(lambda byte: byte.isalnum() or not byte.isascii())
 _JOINERS = byte_class(lambda byte: byte in b"@._%+-")
 _MAY_STAND_OUT = byte_class(lambda byte: byte.isupper() or byte.isdigit() or byte == b"@" or not byte.isascii())
@@ -67,10 +69,11 @@ class _Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class PersonalDataTagger:
-    """A trained ``field``, and the probability from which its label for a token counts."""
+    """A trained ``field``, the probability from which its label counts, and whether it labels ``every_token``."""
 
     field: SkipChainField
     min_probability: float = 0.5
+    every_token: bool = False
 
     def spans(self, text: Column | str) -> Column:
         """All spans as ``kind``, ``start``, ``end`` (code points, end exclusive) and whether they are ``learned``.
@@ -81,7 +84,7 @@ class PersonalDataTagger:
         return per_block(text, self._tag_block, "array<struct<kind:string,start:bigint,end:bigint,learned:boolean>>")
 
     def _tag_block(self, texts: pa.Array) -> pa.Array:
-        tokens = _tokenize(texts)
+        tokens = _tokenize(texts, self.every_token)
         marginals = self.field.marginals(tokens.graph)
         labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= self.min_probability)
         found, places = [], tokens.places
@@ -111,15 +114,18 @@ def fit_tagger(
     rows = docs.select(F.make_valid_utf8("text").alias("text"), (F.col(spans) if spans else F.lit(0)).alias("spans"))
     sample = _sample_texts(rows.where("text != ''"), max_docs, max_bytes)
     texts = sample["text"].combine_chunks()
-    tokens = _tokenize(texts)
+    tokens, every_token = _tokenize(texts), False
     if spans:
         listed = (filter(None, own or ()) for own in sample["spans"].to_pylist())
         given = [[Span(*map(span.get, Span._fields)) for span in own] for own in listed]
-        allowed = _allowed_labels(tokens, given)
+        all_tokens = _tokenize(texts, every_token=True)
+        allowed, all_allowed = _allowed_labels(tokens, given), _allowed_labels(all_tokens, given)
+        if all_allowed[1:].sum() > allowed[1:].sum():
+            tokens, allowed, every_token = all_tokens, all_allowed, True
     else:
         ruled = [introduced_names(text) + matches.valid for text, matches in zip(texts.to_pylist(), tokens.matches)]
         allowed = _shared_by_mentions(tokens, _allowed_labels(tokens, ruled))
-    return PersonalDataTagger(fit_field(tokens.graph, allowed, _FEATURES))
+    return PersonalDataTagger(fit_field(tokens.graph, allowed, _FEATURES), every_token=every_token)
 
 
 def redact(text: Column | str, spans: Column | str) -> Column:
@@ -177,7 +183,7 @@ def _shared_by_mentions(tokens: _Tokens, allowed: np.ndarray) -> np.ndarray:
     return np.where(allowed[0] & (source >= 0), allowed[:, source], allowed)
 
 
-def _tokenize(texts: pa.Array) -> _Tokens:
+def _tokenize(texts: pa.Array, every_token: bool = False) -> _Tokens:
     """A token is a run of letters and digits, with single joining marks inside it and a leading plus."""
     data, text_starts = line_bytes(texts)
     letters = _ALPHANUMERIC.take(data)
@@ -187,17 +193,20 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     joins = _JOINERS.take(data) & np.roll(letters, -1) & (np.roll(letters, 1) | (data == ord("+")))
     words = Words.marked(data, text_starts, letters | joins)
 
-    touched = words.ends.searchsorted(np.flatnonzero(_MAY_STAND_OUT.take(data) & (letters | joins)), "right")
-    touched = touched[run_starts(touched)]
-    strings = _subset(words, touched).strings().cast(pa.string())
-    stands_out = pc.match_substring_regex(strings, r"[\p{Lu}0-9@]")
-    nodes, strings = touched[stands_out.to_numpy(zero_copy_only=False)], strings.filter(stands_out)
+    keys = _mention_keys(words, joins | (letters & (data >= 0x80)))
+    nodes = np.arange(len(keys))
+    if not every_token:
+        touched = _holding(words, _MAY_STAND_OUT.take(data) & (letters | joins))
+        stands_out = pc.match_substring_regex(_strings(words, touched), r"[\p{Lu}0-9@]")
+        mentions_one = pc.is_in(pa.array(keys), pa.array(keys[touched]).filter(stands_out))
+        nodes = nodes[mentions_one.to_numpy(zero_copy_only=False)]
+    strings = _strings(words, nodes)
 
     row = words.offsets.searchsorted(nodes, "right") - 1
     starts, ends = words.starts[nodes], words.ends[nodes]
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
     start, end, origin = (at - continuations.searchsorted(at) for at in (starts, ends, text_starts[row]))
-    mention, skip = _mentions(strings, row)
+    mention, skip = _mentions(strings, row, keys[nodes])
     adjacent = (np.diff(nodes) == 1) & (np.diff(row) == 0) & (starts[1:] - ends[:-1] <= 2)
     unbroken = np.isin(data[ends[:-1]], list(b" )")) & np.isin(data[starts[1:] - 1], list(b" ()"))
     left = np.flatnonzero(adjacent & unbroken)
@@ -221,6 +230,27 @@ def _subset(words: Words, chosen: np.ndarray) -> Words:
     return Words(words.data, words.starts[chosen], words.ends[chosen], np.array([0, len(chosen)]))
 
 
+def _strings(words: Words, chosen: np.ndarray) -> pa.Array:
+    return _subset(words, chosen).strings().cast(pa.string())
+
+
+def _holding(words: Words, marked: np.ndarray) -> np.ndarray:
+    """The words that hold one of the ``marked`` bytes, all of which lie inside words."""
+    holders = words.ends.searchsorted(np.flatnonzero(marked), "right")
+    return holders[run_starts(holders)]
+
+
+def _mention_keys(words: Words, unusual: np.ndarray) -> np.ndarray:
+    """Hash each word's text number and its form without case and joining marks.
+
+    Only words with ``unusual`` bytes need more folding than that of A-Z.
+    """
+    keys = Words(lower_ascii(words.data), words.starts, words.ends, words.offsets).hashes()
+    rest = _holding(words, unusual)
+    keys[rest] = _hashes(pc.replace_substring_regex(pc.utf8_lower(_strings(words, rest)), "[@._%+-]", ""))
+    return keys + mix(words.owners())
+
+
 def _hashes(strings: pa.Array) -> np.ndarray:
     """Hash strings that are not empty and have no line break."""
     data, offsets = line_bytes(strings)
@@ -252,16 +282,14 @@ def _features(words: Words, nodes: np.ndarray, row: np.ndarray, strings: pa.Arra
     return (mix(mix(values) + np.arange(len(values), dtype=np.uint64)[:, None]) % _FEATURES).astype(np.intp)
 
 
-def _mentions(strings: pa.Array, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _mentions(strings: pa.Array, row: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the groups of similar tokens in each text, and tie each group of several to an entity by skip edges.
 
     An entity keeps all mentions equally close with as many edges as tokens, where all pairs would be their square.
     """
-    bare = pc.replace_substring_regex(pc.utf8_lower(strings), "[@._%+-]", "")
-    too_short = pc.utf8_length(bare).to_numpy() < _SHORTEST_SKIP
-    keys = _hashes(bare)
+    small_number = pc.match_substring_regex(strings, _SMALL_NUMBER).to_numpy(zero_copy_only=False)
     order = np.lexsort((keys, row))
-    leads = run_starts(keys[order]) | run_starts(row[order]) | too_short[order]
+    leads = run_starts(keys[order]) | run_starts(row[order]) | small_number[order]
     mention = np.empty(len(row), np.intp)
     mention[order] = np.cumsum(leads) - 1
     tied = ~(leads & np.roll(leads, -1))

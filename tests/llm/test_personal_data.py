@@ -109,6 +109,14 @@ def test_one_introduction_reaches_every_mention_however_many_there_are(spark):
     assert not never_introduced
 
 
+def test_an_introduction_reaches_mentions_in_any_case_and_those_of_short_names(spark):
+    tagger = fit_tagger(documents(spark, [letter(seed)[0] for seed in range(300)]))
+    spellings = [(name, name.lower(), name.upper(), name) for name in ("Kovac", "Šimić", "Li")]
+    texts = ["an Dr. {} he with {} on with {} re with {} at with bolmuk es".format(*forms) for forms in spellings]
+    expected = [[("name", form) for form in forms] for forms in spellings]
+    assert tagged(spark, tagger, [*texts, "he with kovac on"]) == [*expected, []]
+
+
 def test_messages_travel_as_far_as_they_matter():
     field = SkipChainField(np.array([[0.0, 0], [0, 9]]), np.array([12 * np.eye(2)] * 2))
     nodes = np.arange(300)
@@ -139,6 +147,17 @@ def test_annotations_teach_what_no_pattern_finds(spark):
     assert tagged(spark, fit_tagger(annotated, "gold"), ["“😀” call 555-0199 on day 321"]) == [[("phone", "555-0199")]]
 
 
+@pytest.mark.parametrize("alphabet", ["bcdfgklmouy", "אבגדהוזחטי"])
+def test_annotations_teach_names_without_capitals(spark, alphabet):
+    def signed(seed):
+        name, other = ("".join(random.Random(f"{seed}/{part}").choices(alphabet, k=6)) for part in range(2))
+        return f"signed by {name} near {other} today"
+
+    rows = [(signed(seed), [("name", 10, 16)]) for seed in range(60)]
+    annotated = spark.createDataFrame(rows, "text string, gold array<struct<kind:string,start:int,end:int>>")
+    assert tagged(spark, fit_tagger(annotated, "gold"), [signed(99)]) == [[("name", signed(99)[10:16])]]
+
+
 def test_odd_texts_keep_their_pattern_spans_even_without_training(spark):
     tagger = fit_tagger(documents(spark, []))
     texts = [None, "", "…", "Word " * 100_000 + "a@b.invalid", "é 1.2.3.4@b.invalid, +1 555 010 0199", "…"]

@@ -126,8 +126,9 @@ def read_archives(files: DataFrame, payloads: bool = True, max_unit_bytes: int =
     """Read each distinct ``path`` once, recovering all records that damage has spared.
 
     Plain and gzipped records may be mixed. Each is checked for its gzip CRC, version line, mandatory fields, length
-    and block digest. One that inflates beyond ``max_unit_bytes`` is logged as a gap instead of exhausting the task's
-    memory. Without ``payloads`` only their sizes and digests are kept. An empty file or list has no entries.
+    and block digest. One larger than ``max_unit_bytes`` is logged as a gap instead of exhausting the task's memory; a
+    gzip member of many records may have any size. Without ``payloads`` only their sizes and digests are kept. An empty
+    file or list has no entries.
     """
     schema = _ENTRY if payloads else _ENTRY.remove(_ENTRY.get_field_index("payload"))
 

@@ -2,14 +2,17 @@
 
 A *unit* is one gzip member or one uncompressed record. When a unit fails a check, the reader searches on from its
 second byte for the next gzip signature or version line at which a unit passes. The bytes in between are reported as a
-gap. The content of a sound gzip member is searched in the same way, so one bad record in it costs no other.
+gap. The content of a sound gzip member is searched in the same way, so one bad record in it costs no other. A large
+member is inflated once for its checksum and again as it is read, so the size limit applies to records, not to members.
 """
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +29,7 @@ _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length
 _BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 1 << 24
 _CHUNK_BYTES = 1 << 14
+_PART_BYTES = 1 << 16
 _BUFFER_BYTES = 1 << 20
 
 
@@ -71,14 +75,14 @@ def payload_of(record: Record) -> bytes:
 
 
 def salvage(file: pa.NativeFile, max_unit_bytes: int = MAX_UNIT_BYTES) -> Iterator[Record | Gap]:
-    """Read an archive's records and gaps in order. Together they cover every byte, and one unit is held at a time."""
+    """Read an archive's records and gaps in order. They cover every byte, and few are held at a time."""
     return _walk(_Source(file), _read_unit, max_unit_bytes)
 
 
 class _Source:
     """Buffered reads at any offset."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: "pa.NativeFile | _LargeMember"):
         self.size = file.size()
         self._file, self._start, self._buffer = file, 0, b""
 
@@ -89,7 +93,35 @@ class _Source:
         return self._buffer[offset - self._start : end - self._start] if offset < end else b""
 
 
-def _walk(source: _Source, read: Callable[..., list[Record | Gap]], limit: int) -> Iterator[Record | Gap]:
+class _LargeMember:
+    """The content of a sound gzip member, inflated as it is read.
+
+    The search after a bad record goes back to where that began. It resumes from a saved state of the inflater, and
+    enough of those are kept to span a record of ``limit`` bytes.
+    """
+
+    def __init__(self, source: _Source, offset: int, size: int, limit: int):
+        self._source, self._size = source, size
+        self._beginning = 0, offset, zlib.decompressobj(_GZIP_WINDOW)
+        self._states = deque([self._beginning], (limit + _MAX_HEADER_BYTES) // _BUFFER_BYTES + 4)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, start: int) -> bytes:
+        earlier = (state for state in reversed(self._states) if state[0] <= start)
+        position, offset, saved = next(earlier, self._beginning)
+        inflater, parts, end = saved.copy(), [], min(start + count, self._size)
+        while position < end:
+            part, offset = _inflate_part(inflater, self._source, offset)
+            parts.append(part[max(start - position, 0) : end - position])
+            position += len(part)
+            if position >= self._states[-1][0] + _BUFFER_BYTES:
+                self._states.append((position, offset, inflater.copy()))
+        return b"".join(parts)
+
+
+def _walk(source: _Source, read: Callable[..., Iterable[Record | Gap]], limit: int) -> Iterator[Record | Gap]:
     """Apply ``read`` to one unit after another, and report each stretch in which it fails as one gap."""
     offset, failure = 0, None
     while offset < source.size:
@@ -101,8 +133,9 @@ def _walk(source: _Source, read: Callable[..., list[Record | Gap]], limit: int)
             continue
         if failure:
             yield failure._replace(length=offset - failure.offset)
-        yield from entries
-        offset, failure = offset + entries[0].length, None
+        for entry in entries:
+            yield entry
+        offset, failure = offset + entry.length, None
     if failure:
         yield failure._replace(length=source.size - failure.offset)
 
@@ -115,15 +148,17 @@ def _next_start(source: _Source, offset: int) -> int:
     return source.size
 
 
-def _read_unit(source: _Source, offset: int, limit: int) -> list[Record | Gap]:
+def _read_unit(source: _Source, offset: int, limit: int) -> Iterable[Record | Gap]:
     """The entries of the unit at ``offset``, all with its byte range. At least one of them is a record."""
     if source.read(offset, len(_GZIP_SIGNATURE)) != _GZIP_SIGNATURE:
         return _read_record(source, offset, limit)
     content, end = _inflate(source, offset, limit)
-    inside = list(_walk(_Source(pa.BufferReader(content)), _read_record, limit))
-    if not any(isinstance(entry, Record) for entry in inside):
-        raise _Damage(inside[0].reason if inside else "no_version_line")
-    return [_in_member(entry, offset, end - offset) for entry in inside]
+    inside = _walk(content, _read_record, limit)
+    # No gap follows another, so the first record is among the first two entries.
+    head = list(islice(inside, 2))
+    if not any(isinstance(entry, Record) for entry in head):
+        raise _Damage(head[0].reason if head else "no_version_line")
+    return (_in_member(entry, offset, end - offset) for entry in chain(iter(head), inside))
 
 
 def _in_member(entry: Record | Gap, offset: int, length: int) -> Record | Gap:
@@ -132,20 +167,27 @@ def _in_member(entry: Record | Gap, offset: int, length: int) -> Record | Gap:
     return entry._replace(offset=offset, length=length)
 
 
-def _inflate(source: _Source, offset: int, limit: int) -> tuple[bytes, int]:
+def _inflate(source: _Source, offset: int, limit: int) -> tuple[_Source, int]:
     """The content of the gzip member at ``offset``, checked against its CRC and length, and where it ends."""
-    inflater, parts, size = zlib.decompressobj(_GZIP_WINDOW), [], 0
+    inflater, parts, size, end = zlib.decompressobj(_GZIP_WINDOW), [], 0, offset
     while not inflater.eof:
-        if not (chunk := source.read(offset, _CHUNK_BYTES)):
-            raise _Damage("truncated")
-        try:
-            parts.append(inflater.decompress(chunk))
-        except zlib.error:
-            raise _Damage("bad_gzip") from None
-        offset, size = offset + len(chunk), size + len(parts[-1])
-        if size > limit:
-            raise _Damage("too_large")
-    return b"".join(parts), offset - len(inflater.unused_data)
+        part, end = _inflate_part(inflater, source, end)
+        size += len(part)
+        if size <= _BUFFER_BYTES:
+            parts.append(part)
+    content = pa.BufferReader(b"".join(parts)) if size <= _BUFFER_BYTES else _LargeMember(source, offset, size, limit)
+    return _Source(content), end
+
+
+def _inflate_part(inflater: "zlib._Decompress", source: _Source, offset: int) -> tuple[bytes, int]:
+    """A bounded part of the content from ``offset`` on, and where the member goes on or ends."""
+    if not (chunk := source.read(offset, _CHUNK_BYTES)):
+        raise _Damage("truncated")
+    try:
+        part = inflater.decompress(chunk, _PART_BYTES)
+    except zlib.error:
+        raise _Damage("bad_gzip") from None
+    return part, offset + len(chunk) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
 
 
 def _read_record(source: _Source, offset: int, limit: int) -> list[Record]:

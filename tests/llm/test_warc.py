@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -89,6 +90,30 @@ def test_a_bad_record_in_a_member_of_several_costs_only_itself(spark, tmp_path):
     assert (archives.records.count(), bag(archives.gaps, *Gap._fields)) == (3, dict.fromkeys(gaps, 1))
 
 
+def test_the_size_limit_applies_to_each_record_of_a_member():
+    blocks = [random.Random(number).randbytes(150_000 if number == 7 else 50_000) for number in range(80)]
+    records = [unit(number, False, block) for number, block in enumerate(blocks)]
+    # Made-up damage: a length that reaches into the next record.
+    records[39] = records[39].replace(b"Length: 50000", b"Length: 99999")
+    found, gaps = read(gzip.compress(b"".join(records), 1) + unit(80, True, b"after"), max_unit_bytes=100_000)
+    assert found == [*blocks[:7], *blocks[8:39], *blocks[40:], b"after"]
+    assert [gap[2:] for gap in gaps] == [
+        (reason, sum(map(len, records[:at])), len(records[at])) for at, reason in ((7, "too_large"), (39, "bad_length"))
+    ]
+
+
+def test_a_large_member_is_searched_without_being_held():
+    record = unit(1, False, random.Random(1).randbytes(100_000))
+    # Made-up damage: a length that sends the reader megabytes ahead, from where it has to come back.
+    archive = gzip.compress(record * 200 + record.replace(b"Length: 100000", b"Length: 3000000") + record * 200, 0)
+    tracemalloc.start()
+    kinds = [type(entry) for entry in salvage(pa.BufferReader(archive))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [Record] * 200 + [Gap] + [Record] * 200
+    assert peak < len(archive) / 2
+
+
 def test_another_writers_record_with_folded_fields_and_a_base32_digest_is_read():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
     head = b"WARC/1.0\r\nwarc-type:resource\r\nWARC-Record-ID: <a>\r\nWARC-Date:\r\n 2024\r\nContent-Length: 3\r\n"

@@ -3,7 +3,8 @@
 How many pages a fetch has is known only once its last page is in, so pages are requested in waves: page 1 of every
 fetch, and then the further pages that its counts promise, but never more than it has so far. Whatever the counts say, a
 fetch thus sends fewer than twice the requests that it needs.
-Requests and answers are DataFrames throughout, which spreads even a single long fetch over many tasks.
+Requests and answers are DataFrames throughout, which spreads even a single long fetch over many tasks. Their joins are
+merge joins, since a broadcast would send the same table through the driver again in every wave.
 
 The service key is added to a request inside the task that sends it. It is in no DataFrame, plan or error message.
 """
@@ -115,7 +116,7 @@ class RecordedService:
         asked = requests.withColumns(
             {"bas_ym": F.expr("parameters[month_param]"), "page_no": F.expr("int(parameters['pageNo'])")}
         )
-        found = lookup(asked.select(*PAGE_KEY), self._recorded, PAGE_KEY)
+        found = lookup(asked.select(*PAGE_KEY), self._recorded.hint("merge"), PAGE_KEY)
         return found.withColumn("answered", F.expr("received_at IS NOT NULL"))
 
 
@@ -161,7 +162,7 @@ def page_through(service: Service, fetches: DataFrame) -> DataFrame:
             return _request_log(page_requests(union_all(settled), service.feeds, service.settings))
         waiting = traced.where("state = 'waiting'")
         unsettled, reach = [waiting.select(*_ANSWER_COLUMNS)], reach * 2
-        wanted = lookup(_next_pages(waiting), fetches, FETCH_KEY)
+        wanted = lookup(_next_pages(waiting), fetches.hint("merge"), FETCH_KEY)
 
 
 def _next_pages(waiting: DataFrame) -> DataFrame:

@@ -15,7 +15,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from filingmart.runtime.files import TemporaryFolder
-from filingmart.runtime.session import is_local
+from filingmart.runtime.session import is_local, session_defaults
+
+# A task buffers one row group for each file that it has open, so these two bound the memory of a write.
+_OPEN_FILES = 16
+_ROW_GROUP_BYTES = 16 << 20
 
 _staged_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -38,9 +42,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_unmarked(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet without a ``_SUCCESS`` file, for a folder that nobody learns of before the write has returned."""
+    """Write Parquet without a ``_SUCCESS`` file, for a folder that nobody learns of before the write has returned.
+
+    Rows go straight to the files of their folders. By default Spark would first sort, and so hold, all that a task
+    produces; here it does so only for the rest of a task that meets more folders than it may keep open.
+    """
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, mode="append", partitionBy=list(partition_by) or None)
+    if not partition_by:
+        writer.parquet(path, mode="append")
+        return
+    with session_defaults(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(path, mode="append")
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,9 @@
 """Spark session set-up."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_open_blocks_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session suited to the jobs. Without ``master``, the one given to spark-submit applies."""
@@ -34,12 +39,22 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those ``defaults`` for which the session has no value of its own."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Within the block, apply those ``defaults`` for which the session has no value of its own.
+
+    Blocks may overlap, in any threads. A default stays until the last block that asked for it has ended.
+    """
+    with _open_blocks_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        held = [key for key in defaults if key in unset or (spark, key) in _open_blocks]
+        _open_blocks.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _open_blocks_lock:
+            for key in held:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)

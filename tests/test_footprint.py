@@ -5,8 +5,11 @@ from contextlib import contextmanager
 
 from filingmart.model.feeds import LIFE_KPI
 from filingmart.model.tables import FEED_PAGES
+from filingmart.plans.refresh import calendar_extension_load
+from filingmart.runtime.scratch import materialize
+from filingmart.runtime.session import session_defaults
 from filingmart.sources.service import RecordedService, ServiceSettings, page_through
-from tests.support import bag, frame, kpi, page
+from tests.support import bag, frame, kpi, page, write_tables
 
 
 @contextmanager
@@ -50,3 +53,36 @@ def test_no_wave_of_requests_sends_a_table_through_the_driver(spark, tmp_path):
     assert bag(log, "page_no", "outcome") == {(1, "more"): 1, (2, "total_reached"): 1}
     assert plans_in(events)
     assert not any(steps(plans_in(events), "BroadcastExchange"))
+
+
+def run_without_sorting_items(spark, tmp_path, job, saved):
+    """Run a job on the ``saved`` pages, and check that no task holds the items that it parses in order to sort them."""
+    with logged_events(spark, tmp_path) as events:
+        result = job(spark, write_tables(tmp_path, feed_pages=saved))
+
+    def unnests_items(plans):
+        return any("posexplode(items" in step["simpleString"] for step in steps(plans, "Generate"))
+
+    assert [unnests_items(plans_in(events)), unnests_items(steps(plans_in(events), "Sort"))] == [True, False]
+    return result
+
+
+def test_a_calendar_extension_does_not_sort_the_parsed_items(spark, tmp_path):
+    saved = [page([kpi("a", "1")]), page([kpi("a", "2"), kpi("b", "3")], bas_ym="202403")]
+    outcomes = run_without_sorting_items(spark, tmp_path, calendar_extension_load, saved)
+    assert bag(outcomes, "bas_ym", "loaded_in_run", "measure_total") == {("202401", 1, 1): 1, ("202403", 2, 5): 1}
+
+
+def test_a_task_that_meets_more_folders_than_it_keeps_open_loses_no_row(spark):
+    rows = spark.range(200, numPartitions=1).selectExpr("id", "id % 20 AS folder")
+    assert bag(materialize(rows, ["folder"]), "id", "folder") == {(number, number % 20): 1 for number in range(200)}
+
+
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    first = session_defaults(spark, {key: "2"})
+    first.__enter__()
+    with session_defaults(spark, {key: "2"}):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key, None) == "2"
+    assert spark.conf.get(key, None) is None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from filingmart.functions.text import decode
 from filingmart.model.specs import QualityRule, TableSpec
 from filingmart.operators.joins import lookup, union_all
+from filingmart.runtime.scratch import materialize
 
 Checks = Mapping[QualityRule, DataFrame]
 
@@ -106,6 +107,16 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(*key).agg(F.expr("count(*) AS row_count"), *aggregates).where("row_count > 1")
 
 
+def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key has the same hash as that of another row. Only the hashes are shuffled to count them.
+
+    Every row of a repeated key is among them, so an exact check of these finds the same as one of all ``rows``.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    shared = materialize(repeated_keys(hashed, ["_key_hash"]).select("_key_hash"))
+    return hashed.join(shared, "_key_hash", "left_semi").drop("_key_hash")
+
+
 def lacks_required(rule: QualityRule) -> Column:
     """Whether any required column of a row is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in rule.required) or "false")

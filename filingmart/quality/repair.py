@@ -9,7 +9,15 @@ from filingmart.functions.dates import is_dated
 from filingmart.model.specs import QualityRule, TableSpec
 from filingmart.model.tables import SNAPSHOT_KEY
 from filingmart.operators.joins import lookup, union_all
-from filingmart.operators.rules import enforce, key_slots, lacks_required, null_column_names, quarantined, repeated_keys
+from filingmart.operators.rules import (
+    enforce,
+    key_slots,
+    lacks_required,
+    null_column_names,
+    possible_repeats,
+    quarantined,
+    repeated_keys,
+)
 from filingmart.runtime.parallel import for_each, together
 from filingmart.runtime.scratch import materialize
 from filingmart.sources.stored import Facts, read_tables
@@ -38,7 +46,8 @@ def publish_without_repeats(warehouse: Warehouse, facts: Facts) -> DataFrame:
     its rows reported different values.
     """
     spark = warehouse.spark
-    repeats = materialize(union_all(_rows_of_repeated_keys(*table) for table in facts.items()), ["table_name"])
+    suspects = for_each(spark, facts, lambda spec: materialize(possible_repeats(facts[spec], spec.key)))
+    repeats = materialize(union_all(_rows_of_repeated_keys(*table) for table in suspects.items()), ["table_name"])
     dropped = repeats.where("id != kept_id")
 
     def draft(spec: TableSpec) -> Table:
@@ -48,7 +57,8 @@ def publish_without_repeats(warehouse: Warehouse, facts: Facts) -> DataFrame:
     drafts, quarantine = together(
         spark, partial(for_each, spark, facts, draft), lambda: warehouse.table(DROPPED_REPEATS).draft(dropped)
     )
-    enforce({QualityRule(spec.name, key=spec.key): table.read() for spec, table in drafts.items()})
+    remaining = for_each(spark, drafts, lambda spec: possible_repeats(drafts[spec].read(), spec.key))
+    enforce({QualityRule(spec.name, key=spec.key): rows for spec, rows in remaining.items()})
     warehouse.publish([quarantine, *drafts.values()])
     group = ("table_name", "kept_id", "date_key", "first_id", "row_count")
     values = sorted({column.name for spec in facts for column in spec.content if column.name not in spec.key})

@@ -1,11 +1,14 @@
 """What jobs hold in a task, shuffle and send to the driver, as Spark's event log shows it."""
 
 import json
+import random
 from contextlib import contextmanager
 
 from filingmart.model.feeds import LIFE_KPI
 from filingmart.model.tables import FEED_PAGES
+from filingmart.operators.rules import possible_repeats
 from filingmart.plans.refresh import calendar_extension_load
+from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
 from filingmart.sources.service import RecordedService, ServiceSettings, page_through
@@ -86,3 +89,29 @@ def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(key, None) == "2"
     assert spark.conf.get(key, None) is None
+
+
+def shuffled_bytes(events):
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def noise(seed, length):
+    """Text, made up for these tests, that a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
+def test_a_repair_shuffles_rows_without_repeats_only_to_write_them(spark, warehouse, tmp_path):
+    stored = [{"date_key": "20240131", "company_name": noise(seed, 2_000)} for seed in (0, *range(500))]
+    with logged_events(spark, tmp_path) as events:
+        repeats = publish_without_repeats(warehouse, {LIFE_KPI.table: frame(spark, LIFE_KPI.table, stored)})
+    assert bag(repeats, "first_id", "kept_id", "row_count") == {(1, 2, 2): 1}
+    assert warehouse.read(LIFE_KPI.table).count() == 500
+    assert 0 < shuffled_bytes(events) < 1.5 * 500 * 2_000
+
+
+def test_different_keys_with_the_same_hash_are_no_repeats(spark, warehouse):
+    rows = frame(spark, LIFE_KPI.table, [{"company_name": "a"}, {"kpi_code": "a"}, {}, {}, {"kpi_code": "b"}])
+    assert bag(possible_repeats(rows, LIFE_KPI.table.key), "id") == {1: 1, 2: 1, 3: 1, 4: 1}
+    assert bag(publish_without_repeats(warehouse, {LIFE_KPI.table: rows}), "first_id", "kept_id") == {(3, 4): 1}
+    assert bag(warehouse.read(LIFE_KPI.table), "id") == {1: 1, 2: 1, 4: 1, 5: 1}

@@ -4,9 +4,10 @@ import json
 import random
 from contextlib import contextmanager
 
-from filingmart.model.feeds import LIFE_KPI
+from filingmart.model.feeds import LIFE_GENERAL, LIFE_KPI
 from filingmart.model.tables import FEED_PAGES
 from filingmart.operators.rules import possible_repeats
+from filingmart.plans.rebuild import refresh_all
 from filingmart.plans.refresh import calendar_extension_load
 from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.scratch import materialize
@@ -115,3 +116,9 @@ def test_different_keys_with_the_same_hash_are_no_repeats(spark, warehouse):
     assert bag(possible_repeats(rows, LIFE_KPI.table.key), "id") == {1: 1, 2: 1, 3: 1, 4: 1}
     assert bag(publish_without_repeats(warehouse, {LIFE_KPI.table: rows}), "first_id", "kept_id") == {(3, 4): 1}
     assert bag(warehouse.read(LIFE_KPI.table), "id") == {1: 1, 2: 1, 4: 1, 5: 1}
+
+
+def test_a_rebuild_does_not_sort_the_parsed_items(spark, tmp_path):
+    saved = [page([{"fncoNm": "a", "xcsmPlnpnCnt": "7"}], feed=LIFE_GENERAL), page([kpi("a", "1")])]
+    mart = run_without_sorting_items(spark, tmp_path, refresh_all, saved)
+    assert bag(mart, "company_name", "total_employee_cnt") == {("a", 7): 1}

@@ -8,7 +8,7 @@ from filingmart.model.feeds import LIFE_GENERAL, LIFE_KPI
 from filingmart.model.tables import FEED_PAGES
 from filingmart.operators.rules import possible_repeats
 from filingmart.plans.rebuild import refresh_all
-from filingmart.plans.refresh import calendar_extension_load
+from filingmart.plans.refresh import calendar_extension_load, refresh_months
 from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
@@ -122,3 +122,8 @@ def test_a_rebuild_does_not_sort_the_parsed_items(spark, tmp_path):
     saved = [page([{"fncoNm": "a", "xcsmPlnpnCnt": "7"}], feed=LIFE_GENERAL), page([kpi("a", "1")])]
     mart = run_without_sorting_items(spark, tmp_path, refresh_all, saved)
     assert bag(mart, "company_name", "total_employee_cnt") == {("a", 7): 1}
+
+
+def test_a_refresh_of_months_does_not_sort_the_parsed_items(spark, tmp_path):
+    report = run_without_sorting_items(spark, tmp_path, refresh_months, [page([kpi("a", "1"), kpi("b", "2")])])
+    assert bag(report, "action", "rows_after", "measure_total") == {("added", 2, 3): 1}

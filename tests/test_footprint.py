@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from filingmart.model.feeds import LIFE_GENERAL, LIFE_KPI
 from filingmart.model.tables import FEED_PAGES
 from filingmart.operators.rules import possible_repeats
+from filingmart.plans.ingest import bad_value_quarantine
 from filingmart.plans.rebuild import refresh_all
 from filingmart.plans.refresh import calendar_extension_load, refresh_months
 from filingmart.quality.repair import publish_without_repeats
@@ -127,3 +128,8 @@ def test_a_rebuild_does_not_sort_the_parsed_items(spark, tmp_path):
 def test_a_refresh_of_months_does_not_sort_the_parsed_items(spark, tmp_path):
     report = run_without_sorting_items(spark, tmp_path, refresh_months, [page([kpi("a", "1"), kpi("b", "2")])])
     assert bag(report, "action", "rows_after", "measure_total") == {("added", 2, 3): 1}
+
+
+def test_a_lenient_load_does_not_sort_the_parsed_items(spark, tmp_path):
+    bad = run_without_sorting_items(spark, tmp_path, bad_value_quarantine, [page([kpi("a", "1"), kpi("b", "?")])])
+    assert bag(bad, "item_no", "raw_value", "reason") == {(2, "?", "not_number"): 1}

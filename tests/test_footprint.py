@@ -10,6 +10,7 @@ from filingmart.operators.rules import possible_repeats
 from filingmart.plans.ingest import bad_value_quarantine
 from filingmart.plans.rebuild import refresh_all
 from filingmart.plans.refresh import calendar_extension_load, refresh_months
+from filingmart.quality.feeds import number_cleaning_report
 from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
@@ -133,3 +134,8 @@ def test_a_refresh_of_months_does_not_sort_the_parsed_items(spark, tmp_path):
 def test_a_lenient_load_does_not_sort_the_parsed_items(spark, tmp_path):
     bad = run_without_sorting_items(spark, tmp_path, bad_value_quarantine, [page([kpi("a", "1"), kpi("b", "?")])])
     assert bag(bad, "item_no", "raw_value", "reason") == {(2, "?", "not_number"): 1}
+
+
+def test_the_cleaning_report_does_not_sort_the_parsed_items(spark, tmp_path):
+    report = run_without_sorting_items(spark, tmp_path, number_cleaning_report, [page([kpi("a", "0"), kpi("b", "-")])])
+    assert bag(report, "item_count", "missing_count", "zero_count") == {(2, 1, 1): 1}

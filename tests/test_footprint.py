@@ -10,7 +10,7 @@ from filingmart.operators.rules import possible_repeats
 from filingmart.plans.ingest import bad_value_quarantine
 from filingmart.plans.rebuild import refresh_all
 from filingmart.plans.refresh import calendar_extension_load, refresh_months
-from filingmart.quality.feeds import number_cleaning_report
+from filingmart.quality.feeds import feed_schema_drift, number_cleaning_report
 from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
@@ -139,3 +139,8 @@ def test_a_lenient_load_does_not_sort_the_parsed_items(spark, tmp_path):
 def test_the_cleaning_report_does_not_sort_the_parsed_items(spark, tmp_path):
     report = run_without_sorting_items(spark, tmp_path, number_cleaning_report, [page([kpi("a", "0"), kpi("b", "-")])])
     assert bag(report, "item_count", "missing_count", "zero_count") == {(2, 1, 1): 1}
+
+
+def test_schema_drift_is_found_without_sorting_the_parsed_items(spark, tmp_path):
+    fields = run_without_sorting_items(spark, tmp_path, feed_schema_drift, [page([kpi("a", "1"), kpi("b", 2)])])
+    assert bag(fields.where("field = 'cpaqItemAmt'"), "json_type", "item_count") == {("string", 1): 1, ("number", 1): 1}

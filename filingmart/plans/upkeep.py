@@ -46,17 +46,21 @@ def compact_pages(warehouse: Warehouse, cutoff: datetime, feeds: Sequence[Feed]
 
     untidy = storage_months(inventory.where("leaves OR rows_before > 1"), "bas_ym")
     if months := {*untidy, *landing.scattered_months()}:
-        pages = landing.read(months).dropDuplicates(list(PAGE_KEY))
-        archive = insert_absent(archive, having_key(pages, leaving, FETCH_KEY), months)
-        landing = landing.replace(lacking_key(pages, leaving, FETCH_KEY), months)
+        # Written apart, these lists show their true size, and while they are short no payload moves to meet them.
+        moving = materialize(leaving.select(*FETCH_KEY).distinct())
+        copied = materialize(inventory.where("rows_before > 1").select(*PAGE_KEY))
+        pages = landing.read(months)
+        archive = insert_absent(archive, _without_copies(having_key(pages, moving, FETCH_KEY), copied), months)
+        landing = landing.replace(_without_copies(lacking_key(pages, moving, FETCH_KEY), copied), months)
         landing.free_own_folders()
 
     def counted(stored: DataFrame, fate: str) -> DataFrame:
-        return stored.selectExpr(*FEED_MONTH_KEY, f"1 AS pages_{fate}", f"octet_length(payload) AS bytes_{fate}")
+        return stored.selectExpr(*PAGE_KEY, f"1 AS pages_{fate}", f"octet_length(payload) AS bytes_{fate}")
 
+    # Spark would move a semi join ahead of the measuring, and shuffle the archived payloads instead of their lengths.
     sides = [
         inventory.selectExpr(*FEED_MONTH_KEY, "rows_before", "rows_before - 1 AS copies_removed"),
-        counted(having_key(archive.read(untidy), leaving, PAGE_KEY), "archived"),
+        lookup(counted(archive.read(untidy), "archived"), leaving.select(*PAGE_KEY), PAGE_KEY, "inner"),
         counted(landing.read(), "kept"),
     ]
     return union_all(sides).groupBy(*FEED_MONTH_KEY).agg(*(total(name).alias(name) for name in _COUNTS))
@@ -70,3 +74,9 @@ def compact_landed_pages(
     for turn in range(appends):
         warehouse.table(FEED_PAGES).append(pages.where(F.dayofyear("received_at") % appends == turn))
     return compact_pages(warehouse, cutoff)
+
+
+def _without_copies(pages: DataFrame, copied: DataFrame) -> DataFrame:
+    """One row per page. Only the payloads of the pages listed as ``copied`` are sorted and grouped for that."""
+    chosen = lookup(pages, copied, PAGE_KEY, "left_semi").dropDuplicates(list(PAGE_KEY))
+    return lookup(pages, copied, PAGE_KEY, "left_anti").unionByName(chosen)

@@ -3,6 +3,7 @@
 import json
 import random
 from contextlib import contextmanager
+from datetime import datetime
 
 from filingmart.model.feeds import LIFE_GENERAL, LIFE_KPI
 from filingmart.model.tables import FEED_PAGES
@@ -10,6 +11,7 @@ from filingmart.operators.rules import possible_repeats
 from filingmart.plans.ingest import bad_value_quarantine
 from filingmart.plans.rebuild import refresh_all
 from filingmart.plans.refresh import calendar_extension_load, refresh_months
+from filingmart.plans.upkeep import compact_pages
 from filingmart.quality.feeds import feed_schema_drift, number_cleaning_report
 from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.scratch import materialize
@@ -144,3 +146,16 @@ def test_the_cleaning_report_does_not_sort_the_parsed_items(spark, tmp_path):
 def test_schema_drift_is_found_without_sorting_the_parsed_items(spark, tmp_path):
     fields = run_without_sorting_items(spark, tmp_path, feed_schema_drift, [page([kpi("a", "1"), kpi("b", 2)])])
     assert bag(fields.where("field = 'cpaqItemAmt'"), "json_type", "item_count") == {("string", 1): 1, ("number", 1): 1}
+
+
+def test_compaction_shuffles_a_page_without_copies_only_to_parse_and_to_write_it(spark, warehouse, tmp_path):
+    saved = [
+        page([{"note": noise(f"{source_id}-{month}", 20_000)}], source_id=source_id, run_at=datetime(2024, month, 1))
+        for source_id in range(50)
+        for month in (4, 5)
+    ]
+    warehouse.table(FEED_PAGES).append(frame(spark, FEED_PAGES, saved + saved[:2]))
+    with logged_events(spark, tmp_path) as events:
+        counts = bag(compact_pages(warehouse, datetime(2024, 7, 1)), "copies_removed", "pages_archived", "pages_kept")
+    assert counts == {(0, 1, 1): 49, (2, 1, 1): 1}
+    assert 0 < shuffled_bytes(events) < 2.5 * 100 * 20_000

@@ -7,7 +7,7 @@ from filingmart.model.feeds import FEEDS
 from filingmart.model.specs import Feed
 from filingmart.model.tables import FEED_MONTH_KEY, FETCH_KEY, SNAPSHOT_KEY
 from filingmart.operators.joins import lookup, union_all
-from filingmart.operators.rules import key_slots, lacks_required, repeated_keys
+from filingmart.operators.rules import key_slots, lacks_required, possible_repeats, repeated_keys
 from filingmart.plans.counts import loaded_table_name
 from filingmart.runtime.scratch import materialize
 from filingmart.sources.fetches import Fetches, Standing, read_fetches, read_verdicts
@@ -74,8 +74,9 @@ def foreseen_faults(fetches: Fetches) -> DataFrame:
             F.expr("min(page_no) < max(page_no) AS straddles"),
         )
     )
+    shared = materialize(repeated_keys(possible_repeats(in_fetch, in_table), in_table))
     return (
-        lookup(in_fetch, repeated_keys(in_fetch, in_table).withColumnRenamed("row_count", "sources"), in_table)
+        lookup(in_fetch, shared.withColumnRenamed("row_count", "sources"), in_table)
         .groupBy(*FETCH_KEY)
         .agg(
             F.expr("sum(items) AS item_count"),

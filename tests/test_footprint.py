@@ -13,6 +13,7 @@ from filingmart.plans.rebuild import refresh_all
 from filingmart.plans.refresh import calendar_extension_load, refresh_months
 from filingmart.plans.upkeep import compact_pages
 from filingmart.quality.feeds import feed_schema_drift, number_cleaning_report
+from filingmart.quality.reconcile import preload_quality
 from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
@@ -122,6 +123,12 @@ def test_different_keys_with_the_same_hash_are_no_repeats(spark, warehouse):
     assert bag(warehouse.read(LIFE_KPI.table), "id") == {1: 1, 2: 1, 4: 1, 5: 1}
 
 
+def test_faults_are_foreseen_without_sorting_the_parsed_items(spark, tmp_path):
+    saved = [page([kpi("a", "1"), kpi("b", "2"), kpi("b", "3")]), page([kpi("a", "4"), kpi("c", "5")], source_id=2)]
+    faults = run_without_sorting_items(spark, tmp_path, preload_quality, saved)
+    assert bag(faults, "source_id", "duplicate_groups", "across_sources") == {(1, 2, 1): 1, (2, 1, 1): 1}
+
+
 def test_a_rebuild_does_not_sort_the_parsed_items(spark, tmp_path):
     saved = [page([{"fncoNm": "a", "xcsmPlnpnCnt": "7"}], feed=LIFE_GENERAL), page([kpi("a", "1")])]
     mart = run_without_sorting_items(spark, tmp_path, refresh_all, saved)

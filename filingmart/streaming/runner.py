@@ -15,7 +15,7 @@ from filingmart.model.specs import TableSpec
 from filingmart.operators.joins import union_all
 from filingmart.runtime.files import Folder, TemporaryFolder
 from filingmart.runtime.parallel import for_each
-from filingmart.runtime.scratch import scratch_scope, shared_root
+from filingmart.runtime.scratch import scratch_scope, shared_root, write_unmarked
 from filingmart.runtime.session import session_defaults
 from filingmart.sources.warehouse import Warehouse, no_rows
 
@@ -72,7 +72,7 @@ def replay(
     def hold(spec: TableSpec) -> Folder:
         Folder(spark, f"{folder.path}/inbox/{spec.name}").create()
         held = f"{folder.path}/held/{spec.name}"
-        tables[spec].withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held)
+        write_unmarked(tables[spec].withColumn("delivery", delivery), held, ["delivery"])
         return Folder(spark, held)
 
     holdings = for_each(spark, tables, hold)

@@ -25,13 +25,17 @@ from filingmart.plans.refresh import apply_snapshots
 from filingmart.plans.upkeep import ARCHIVED_PAGES
 from filingmart.runtime.parallel import spread, together
 from filingmart.runtime.scratch import materialize
+from filingmart.runtime.session import session_defaults
 from filingmart.sources.fetches import Fetches, Standing, read_fetches
 from filingmart.sources.stored import read_tables
-from filingmart.sources.warehouse import Table, Warehouse, materialize_with_months, storage_months
+from filingmart.sources.warehouse import Table, Warehouse, materialize_with_months
 from filingmart.streaming.runner import arrivals, drain, replay
 
 HELD_PAGES = replace(FEED_PAGES, name="held_pages", folder_column=None)
 
+# A split of the usual size is minutes of parsing, and every batch would leave most cores waiting for its last ones.
+_PAGE_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def apply_arriving_pages(warehouse: Warehouse, arrived: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
     """Take in one batch of pages, applying each fetch that it completes unless a later one has been applied.
@@ -40,8 +44,9 @@ def apply_arriving_pages(warehouse: Warehouse, arrived: DataFrame, feeds: Sequen
     its fetches unlogged and replaces the same snapshots again, or finds them logged and only releases their pages.
     """
     held, log = warehouse.table(HELD_PAGES), warehouse.table(FETCH_LOG)
-    months = storage_months(arrived, "bas_ym")
-    waiting, logged = having_key(held.read(months), arrived, FETCH_KEY), log.read(months)
+    # Every pass over a stream's batch reads all its columns, payloads included.
+    heard, months = materialize_with_months(arrived.select(*FETCH_KEY).distinct(), "bas_ym")
+    waiting, logged = lookup(held.read(months), heard, FETCH_KEY, "left_semi"), log.read(months)
     pages = spread(arrived).unionByName(waiting)
     fetches = _against_log(read_fetches(pages, feeds, admitted_months(warehouse)), logged)
     incomplete = fetches.pages.where("status = 'missing_page'")
@@ -63,7 +68,8 @@ def apply_arriving_pages(warehouse: Warehouse, arrived: DataFrame, feeds: Sequen
 def refresh_snapshots(warehouse: Warehouse, inbox: str) -> None:
     """Run :func:`apply_arriving_pages` on all pages that are new in the inbox."""
     pages = arrivals(warehouse.spark, inbox, FEED_PAGES)
-    drain(warehouse, "refresh_snapshots", pages, lambda batch, _: apply_arriving_pages(warehouse, batch))
+    with session_defaults(warehouse.spark, _PAGE_SPLITS):
+        drain(warehouse, "refresh_snapshots", pages, lambda batch, _: apply_arriving_pages(warehouse, batch))
 
 
 def abandon_stalled_fetches(warehouse: Warehouse, cutoff: datetime) -> DataFrame:

@@ -18,6 +18,7 @@ from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
 from filingmart.sources.service import RecordedService, ServiceSettings, page_through
+from filingmart.streaming.snapshots import apply_arriving_pages
 from tests.support import bag, frame, kpi, page, write_tables
 
 
@@ -155,6 +156,21 @@ def test_schema_drift_is_found_without_sorting_the_parsed_items(spark, tmp_path)
     assert bag(fields.where("field = 'cpaqItemAmt'"), "json_type", "item_count") == {("string", 1): 1, ("number", 1): 1}
 
 
+def test_a_batch_of_pages_is_read_only_for_its_keys_its_items_and_the_pages_to_hold(spark, warehouse):
+    first, second = (frame(spark, FEED_PAGES, [page([kpi("a", str(no))], 2, page_no=no)]) for no in (1, 2))
+    apply_arriving_pages(warehouse, first, [LIFE_KPI])
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    apply_arriving_pages(warehouse, second.mapInArrow(counted, second.schema), [LIFE_KPI])
+    assert bag(warehouse.read(LIFE_KPI.table), "kpi_amount") == {1: 1, 2: 1}
+    assert 0 < passes.value <= 3
+
+
 def test_compaction_shuffles_a_page_without_copies_only_to_parse_and_to_write_it(spark, warehouse, tmp_path):
     saved = [
         page([{"note": noise(f"{source_id}-{month}", 20_000)}], source_id=source_id, run_at=datetime(2024, month, 1))

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -182,3 +183,23 @@ def test_compaction_shuffles_a_page_without_copies_only_to_parse_and_to_write_it
         counts = bag(compact_pages(warehouse, datetime(2024, 7, 1)), "copies_removed", "pages_archived", "pages_kept")
     assert counts == {(0, 1, 1): 49, (2, 1, 1): 1}
     assert 0 < shuffled_bytes(events) < 2.5 * 100 * 20_000
+
+
+def run_with_many_pages(spark, tmp_path, job, saved, settings=None):
+    """Run a job as if a row per page were too much to broadcast, and check that no task sorts the staged items."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", **(settings or {})}
+    with session_defaults(spark, settings), logged_events(spark, tmp_path) as events:
+        result = materialize(job(spark, write_tables(tmp_path, feed_pages=saved)))
+
+    def pairs_items(*joins):
+        found = (step for join in joins for step in steps(plans_in(events), join))
+        return any(re.search(r"\b(copy_id|block)#", step["simpleString"]) for step in found)
+
+    assert [pairs_items("BroadcastHashJoin", "ShuffledHashJoin"), pairs_items("SortMergeJoin")] == [True, False]
+    return result, plans_in(events)
+
+
+def test_the_cleaning_report_pairs_items_with_many_pages_without_sorting_them(spark, tmp_path):
+    saved = [page([kpi("a", "0"), kpi("b", "-")], 2 if number % 3 else 5, source_id=number) for number in range(900)]
+    report, _ = run_with_many_pages(spark, tmp_path, number_cleaning_report, saved + saved[:100])
+    assert bag(report, "item_count", "missing_count", "zero_count") == {(1_200, 600, 600): 1}

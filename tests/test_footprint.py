@@ -18,6 +18,7 @@ from filingmart.quality.reconcile import preload_quality
 from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
+from filingmart.sources.fetches import BROADCAST_INDEX_BYTES_SETTING
 from filingmart.sources.service import RecordedService, ServiceSettings, page_through
 from filingmart.streaming.snapshots import apply_arriving_pages
 from tests.support import bag, frame, kpi, page, write_tables
@@ -203,3 +204,11 @@ def test_the_cleaning_report_pairs_items_with_many_pages_without_sorting_them(sp
     saved = [page([kpi("a", "0"), kpi("b", "-")], 2 if number % 3 else 5, source_id=number) for number in range(900)]
     report, _ = run_with_many_pages(spark, tmp_path, number_cleaning_report, saved + saved[:100])
     assert bag(report, "item_count", "missing_count", "zero_count") == {(1_200, 600, 600): 1}
+
+
+def test_schema_drift_splits_an_index_that_is_too_large_to_broadcast(spark, tmp_path):
+    saved = [page([kpi("a", "1"), kpi("b", 2)], 2 if number % 3 else 5, source_id=number) for number in range(900)]
+    fields, plans = run_with_many_pages(spark, tmp_path, feed_schema_drift, saved, {BROADCAST_INDEX_BYTES_SETTING: "0"})
+    amounts = bag(fields.where("field = 'cpaqItemAmt'"), "json_type", "item_count", "source_count")
+    assert amounts == {("string", 600, 600): 1, ("number", 600, 600): 1}
+    assert not any(steps(plans, "BroadcastExchange"))

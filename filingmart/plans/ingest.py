@@ -126,7 +126,8 @@ def load_leniently(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed]
     )
 
     def draft_good(feed: Feed) -> Table:
-        return warehouse.table(f"lenient_{feed.name}").draft(feed_columns(items.where("NOT is_bad"), feed, *item_key))
+        sound = fetches.items(Standing.COMPLETE, feed).where("NOT is_bad")
+        return warehouse.table(f"lenient_{feed.name}").draft(feed_columns(sound, feed, *item_key))
 
     good, bad, (items_read,) = together(
         spark,

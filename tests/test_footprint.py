@@ -212,3 +212,12 @@ def test_schema_drift_splits_an_index_that_is_too_large_to_broadcast(spark, tmp_
     amounts = bag(fields.where("field = 'cpaqItemAmt'"), "json_type", "item_count", "source_count")
     assert amounts == {("string", 600, 600): 1, ("number", 600, 600): 1}
     assert not any(steps(plans, "BroadcastExchange"))
+
+
+def test_a_lenient_load_numbers_the_items_of_many_pages_without_sorting_them(spark, tmp_path):
+    items = [kpi("a", f"?{number}" if number % 2 else "1") for number in range(1, 2_701)]
+    saved = [page(items[3 * no - 3 : 3 * no], len(items), page_no=no) for no in range(1, 901)]
+    saved += [*saved[::7], *(page([{"fncoNm": "a"}], feed=LIFE_GENERAL, source_id=number) for number in range(200))]
+    random.Random(0).shuffle(saved)
+    bad, _ = run_with_many_pages(spark, tmp_path, bad_value_quarantine, saved)
+    assert bag(bad, "item_no", "raw_value") == {(number, f"?{number}"): 1 for number in range(1, 2_701, 2)}

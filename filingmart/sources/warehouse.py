@@ -257,10 +257,11 @@ class Table:
         for key, scopes in scopes_by_key.items():
             paths = [f"{self._part_path(part)}/list=replaced" for part in scopes]
             keys = self._scan(paths, (self._schema()[name] for name in key), "part", "list")
-            scoped = keys.withColumn("_months", decode(F.col("part"), scopes, "array<string>"))
-            conditions = ["stored.part < later.part", "array_contains(later._months, stored.part_month)"]
-            conditions += [f"stored.`{name}` <=> later.`{name}`" for name in key]
-            rows = rows.alias("stored").join(scoped.alias("later"), F.expr(" AND ".join(conditions)), "left_anti")
+            # The months are looked up in the condition, because as a column tasks would hold them once for every key.
+            scope = decode(F.col("later.part"), scopes, "array<string>")
+            conditions = ["stored.part < later.part", *(f"stored.`{name}` <=> later.`{name}`" for name in key)]
+            replaces = F.expr(" AND ".join(conditions)) & F.array_contains(scope, F.col("stored.part_month"))
+            rows = rows.alias("stored").join(keys.alias("later"), replaces, "left_anti")
         return rows
 
     def _without_months(self, months: Collection[str] | None) -> Self:

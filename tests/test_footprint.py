@@ -8,6 +8,7 @@ from datetime import datetime
 
 from filingmart.model.feeds import LIFE_GENERAL, LIFE_KPI
 from filingmart.model.tables import FEED_PAGES
+from filingmart.operators.merge import replace_keys
 from filingmart.operators.rules import possible_repeats
 from filingmart.plans.ingest import bad_value_quarantine
 from filingmart.plans.rebuild import refresh_all
@@ -221,3 +222,21 @@ def test_a_lenient_load_numbers_the_items_of_many_pages_without_sorting_them(spa
     random.Random(0).shuffle(saved)
     bad, _ = run_with_many_pages(spark, tmp_path, bad_value_quarantine, saved)
     assert bag(bad, "item_no", "raw_value") == {(number, f"?{number}"): 1 for number in range(1, 2_701, 2)}
+
+
+def test_a_refresh_of_months_pairs_items_with_many_pages_without_sorting_them(spark, tmp_path):
+    saved = [page([kpi("a", "1"), kpi("b", "2")]), page([kpi("a", "9")], run_at=datetime(2024, 2, 1))]
+    report, _ = run_with_many_pages(spark, tmp_path, refresh_months, saved)
+    assert bag(report, "action", "rows_after", "measure_total") == {("added", 2, 3): 1}
+
+
+def test_readers_do_not_hold_a_list_of_months_for_every_replaced_key(spark, warehouse, tmp_path):
+    stored = [{"date_key": date_key, "kpi_amount": 1} for date_key in ("20240131", "20240229")]
+    table = warehouse.table(LIFE_KPI.table).replace(frame(spark, LIFE_KPI.table, stored))
+    restated = frame(spark, LIFE_KPI.table, [{"id": 3, "date_key": "20240131", "kpi_amount": 2}])
+    table = replace_keys(table, restated, ["source_id"], months=["202401"])
+    with logged_events(spark, tmp_path) as events:
+        assert bag(table.read(), "date_key", "kpi_amount") == {("20240131", 2): 1, ("20240229", 1): 1}
+    held = list(steps(plans_in(events), "BroadcastExchange"))
+    assert held
+    assert not any("[202401]" in step["simpleString"] for step in steps(held, "Project"))

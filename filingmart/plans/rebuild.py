@@ -16,7 +16,7 @@ from filingmart.plans.loads import log_fetches, rebuild_fact
 from filingmart.plans.mart import mart_figures, rebuild_mart
 from filingmart.quality.gate import findings_in, raise_findings
 from filingmart.runtime.files import Folder
-from filingmart.runtime.parallel import for_each
+from filingmart.runtime.parallel import for_each, sized_for_keys
 from filingmart.runtime.scratch import scratch_scope
 from filingmart.sources.fetches import read_fetches
 from filingmart.sources.stored import read_pages
@@ -80,12 +80,14 @@ def rebuild_warehouse(warehouse: Warehouse, pages: DataFrame, run_id: str, stric
 
     facts = warehouse.read_all(FACTS)
     checks = declared_checks(facts)
-    log.run(
-        {
-            NULL_REPORT: lambda: warehouse.table(NULL_REPORT).replace(null_counts(checks)),
-            DUPLICATE_REPORT: lambda: warehouse.table(DUPLICATE_REPORT).replace(duplicate_counts(checks)),
-        }
-    )
+    fact_count = sum(warehouse.table(spec).version.rows_written for spec in FACTS)
+    with sized_for_keys(warehouse.spark, fact_count):
+        log.run(
+            {
+                NULL_REPORT: lambda: warehouse.table(NULL_REPORT).replace(null_counts(checks)),
+                DUPLICATE_REPORT: lambda: warehouse.table(DUPLICATE_REPORT).replace(duplicate_counts(checks)),
+            }
+        )
     if strict:
         raise_findings(findings_in(list(checks), warehouse.read(NULL_REPORT), lambda: warehouse.read(DUPLICATE_REPORT)))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
@@ -9,6 +10,11 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from filingmart.runtime.session import session_defaults
+
+KEYS_PER_TASK_SETTING = "spark.filingmart.keysPerTask"
+DEFAULT_KEYS_PER_TASK = 500_000
+
 Subject = TypeVar("Subject")
 Result = TypeVar("Result")
 
@@ -39,3 +45,18 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of costly rows out to all cores if it has fewer splits than that. A larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def sized_for_keys(spark: SparkSession, key_count: int) -> AbstractContextManager[None]:
+    """A block in which grouping by up to ``key_count`` different keys takes more tasks instead of larger ones.
+
+    A task holds every key that it meets, both in its split of the files and in its part of the shuffle.
+    """
+    per_task = int(spark.conf.get(KEYS_PER_TASK_SETTING, str(DEFAULT_KEYS_PER_TASK)))
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), key_count // per_task + 1)
+    defaults = {
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    return session_defaults(spark, defaults)

@@ -17,6 +17,7 @@ from filingmart.plans.upkeep import compact_pages
 from filingmart.quality.feeds import feed_schema_drift, number_cleaning_report
 from filingmart.quality.reconcile import preload_quality
 from filingmart.quality.repair import publish_without_repeats
+from filingmart.runtime.parallel import KEYS_PER_TASK_SETTING
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
 from filingmart.sources.fetches import BROADCAST_INDEX_BYTES_SETTING
@@ -240,3 +241,12 @@ def test_readers_do_not_hold_a_list_of_months_for_every_replaced_key(spark, ware
     held = list(steps(plans_in(events), "BroadcastExchange"))
     assert held
     assert not any("[202401]" in step["simpleString"] for step in steps(held, "Project"))
+
+
+def test_a_rebuild_counts_more_keys_in_more_tasks(spark, tmp_path):
+    staff = [{"fncoNm": f"c{number % 49}", "xcsmPlnpnCnt": "7"} for number in range(50)]
+    saved = [page(staff, feed=LIFE_GENERAL)]
+    mart, plans = run_with_many_pages(spark, tmp_path, refresh_all, saved, {KEYS_PER_TASK_SETTING: "5"})
+    assert bag(mart, "total_employee_cnt") == {7: 48, 14: 1}
+    shuffles = [step["simpleString"] for step in steps(plans, "Exchange") if "key_0_" in step["simpleString"]]
+    assert {re.search(r"(\d+)\), ENSURE_REQUIREMENTS", shuffle)[1] for shuffle in shuffles} == {"11"}

@@ -10,6 +10,8 @@ from filingmart.model.feeds import FEEDS
 from filingmart.model.specs import Cleaning
 from filingmart.model.tables import FEED_PAGES, FETCH_KEY
 from filingmart.operators.joins import union_all
+from filingmart.runtime.parallel import sized_for_keys, sized_for_narrow_rows
+from filingmart.runtime.scratch import materialize
 from filingmart.sources.fetches import Standing, read_fetches, read_raw_fetches, read_verdicts
 from filingmart.sources.items import field_in_slot, slots_in_use
 from filingmart.sources.pages import TYPED_ITEM
@@ -82,19 +84,25 @@ def number_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in each feed's complete fetches, which expose new, renamed and vanished fields.
 
-    A mapped field that an item lacks has the type ``absent``. Items are first counted by shape, of which there are
-    few, and only the shapes are taken apart into fields.
+    A mapped field that an item lacks has the type ``absent``. Items are first counted by shape, and only the shapes
+    are taken apart into fields. There are usually few, but optional fields or a changing order of keys can give every
+    item its own, so tasks are sized by the number of items.
     """
 
     def with_shape(items: DataFrame) -> DataFrame:
         return items.withColumn("shape", F.to_json(F.transform_values("item", lambda _, value: json_type(value))))
 
-    fetches = read_raw_fetches(read_pages(spark, data_dir), FEEDS, with_shape, TYPED_ITEM)
+    with sized_for_narrow_rows(spark):
+        fetches = read_raw_fetches(read_pages(spark, data_dir), FEEDS, with_shape, TYPED_ITEM)
+        with sized_for_keys(spark, fetches.item_count):
+            return materialize(_count_fields(fetches.items(Standing.COMPLETE)))
+
+
+def _count_fields(items: DataFrame) -> DataFrame:
     mapped = {feed.name: sorted({column.field for column in feed.mapped}) for feed in FEEDS}
     absent = "transform(array_except(mapped, map_keys(types)), field -> struct(field AS key, 'absent' AS value))"
     return (
-        fetches.items(Standing.COMPLETE)
-        .groupBy("dataset", "source_id", "shape")
+        items.groupBy("dataset", "source_id", "shape")
         .agg(F.count("*").alias("items"), F.min("run_at").alias("first"), F.max("run_at").alias("last"))
         .withColumn("types", F.from_json("shape", "map<string,string>"))
         .withColumn("mapped", decode(F.col("dataset"), mapped, "array<string>"))

@@ -52,11 +52,28 @@ def sized_for_keys(spark: SparkSession, key_count: int) -> AbstractContextManage
 
     A task holds every key that it meets, both in its split of the files and in its part of the shuffle.
     """
-    per_task = int(spark.conf.get(KEYS_PER_TASK_SETTING, str(DEFAULT_KEYS_PER_TASK)))
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), key_count // per_task + 1)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), key_count // _keys_per_task(spark) + 1)
     defaults = {
         "spark.sql.files.maxPartitionBytes": "16m",
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     }
     return session_defaults(spark, defaults)
+
+
+def sized_for_narrow_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block to put around :func:`sized_for_keys` for rows that compress too well for its byte limits to bound a task.
+
+    Files written in it are cut by rows. Spark counts 4 MB for opening one, so a split has at most four. Parts of a
+    shuffle are merged only as far as keys of eight bytes would allow.
+    """
+    per_task = _keys_per_task(spark)
+    defaults = {
+        "spark.sql.files.maxRecordsPerFile": str(max(per_task // 4, 1)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(8 * per_task),
+    }
+    return session_defaults(spark, defaults)
+
+
+def _keys_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(KEYS_PER_TASK_SETTING, str(DEFAULT_KEYS_PER_TASK)))

@@ -20,10 +20,10 @@ from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.parallel import KEYS_PER_TASK_SETTING
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
-from filingmart.sources.fetches import BROADCAST_INDEX_BYTES_SETTING
+from filingmart.sources.fetches import BROADCAST_INDEX_BYTES_SETTING, read_fetches
 from filingmart.sources.service import RecordedService, ServiceSettings, page_through
 from filingmart.streaming.snapshots import apply_arriving_pages
-from tests.support import bag, frame, kpi, page, write_tables
+from tests.support import bag, frame, kpi, page, raw_page, write_tables
 
 
 @contextmanager
@@ -250,3 +250,48 @@ def test_a_rebuild_counts_more_keys_in_more_tasks(spark, tmp_path):
     assert bag(mart, "total_employee_cnt") == {7: 48, 14: 1}
     shuffles = [step["simpleString"] for step in steps(plans, "Exchange") if "key_0_" in step["simpleString"]]
     assert {re.search(r"(\d+)\), ENSURE_REQUIREMENTS", shuffle)[1] for shuffle in shuffles} == {"11"}
+
+
+def most_shuffled_rows(events):
+    """The most rows that one task writes to a shuffle, and the most that one reads from it."""
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return (
+        max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+    )
+
+
+def few_keys_per_task(spark, count, settings=None):
+    """Scale a task's share down, along with the size below which parts of a shuffle are always merged."""
+    scaled_down = {KEYS_PER_TASK_SETTING: str(count), "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    return session_defaults(spark, {**scaled_down, **(settings or {})})
+
+
+def test_schema_drift_counts_more_shapes_in_more_tasks(spark, tmp_path):
+    optional = [f"optional{bit}" for bit in range(13)]
+    items = [{field: 1 for bit, field in enumerate(optional) if number >> bit & 1} for number in range(8_192)]
+    data_dir = write_tables(tmp_path, feed_pages=[page(items)])
+    with few_keys_per_task(spark, 500), logged_events(spark, tmp_path) as events:
+        fields = bag(feed_schema_drift(spark, data_dir), "field", "json_type", "item_count", "source_count")
+    assert fields == {
+        **{(field, "number", 4_096, 1): 1 for field in optional},
+        **{(column.field, "absent", 8_192, 1): 1 for column in LIFE_KPI.mapped},
+    }
+    written, read = most_shuffled_rows(events)
+    assert 0 < written <= 500
+    assert 0 < read < 1.5 * 500
+
+
+def test_more_pages_are_judged_in_more_tasks(spark, tmp_path):
+    saved = [page([kpi("a", "1")], 1 if number % 3 else 5, source_id=number) for number in range(3_000)]
+    small_parts = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    with few_keys_per_task(spark, 200, small_parts), logged_events(spark, tmp_path) as events:
+        fetches = read_fetches(frame(spark, FEED_PAGES, saved), [LIFE_KPI])
+    assert bag(fetches.verdicts(), "status") == {"current": 2_000, "missing_page": 1_000}
+    _, read = most_shuffled_rows(events)
+    assert 0 < read < 1.5 * 200
+
+
+def test_schema_drift_is_empty_without_readable_pages(spark, tmp_path_factory):
+    for saved in ([], [raw_page(None)]):
+        assert feed_schema_drift(spark, write_tables(tmp_path_factory.mktemp("pages"), feed_pages=saved)).isEmpty()

@@ -46,18 +46,24 @@ def apply_arriving_pages(warehouse: Warehouse, arrived: DataFrame, feeds: Sequen
     held, log = warehouse.table(HELD_PAGES), warehouse.table(FETCH_LOG)
     # Every pass over a stream's batch reads all its columns, payloads included.
     heard, months = materialize_with_months(arrived.select(*FETCH_KEY).distinct(), "bas_ym")
-    waiting, logged = lookup(held.read(months), heard, FETCH_KEY, "left_semi"), log.read(months)
+    waiting, logged = held.read(months), log.read(months)
+    # Several steps need what is stored about the batch's fetches and their rivals, so it is looked up only once.
+    if not held.is_empty:
+        waiting = materialize(lookup(waiting, heard, FETCH_KEY, "left_semi"))
+    if not log.is_empty:
+        logged = materialize(having_key(logged, heard, FEED_MONTH_KEY))
     pages = spread(arrived).unionByName(waiting)
     fetches = _against_log(read_fetches(pages, feeds, admitted_months(warehouse)), logged)
-    incomplete = fetches.pages.where("status = 'missing_page'")
+    entries = materialize(_changed_entries(logged, fetches))
 
     def draft_log() -> Table:
-        entries = materialize(_changed_entries(logged, fetches))
         return log.draft_append(entries, entries.select(*FETCH_KEY), months)
 
     def draft_held() -> Table:
-        new = lacking_key(having_key(arrived, incomplete, FETCH_KEY), waiting, PAGE_KEY)
-        released = lacking_key(waiting.select(*FETCH_KEY).distinct(), incomplete, FETCH_KEY)
+        # Written apart, this list shows its true size, and while it is short no payload moves to meet it.
+        incomplete = materialize(entries.where("status = 'missing_page'").select(*FETCH_KEY))
+        new = lacking_key(lookup(arrived, incomplete, FETCH_KEY, "left_semi"), waiting, PAGE_KEY)
+        released = lookup(waiting.select(*FETCH_KEY).distinct(), incomplete, FETCH_KEY, "left_anti")
         return held.draft_append(new.dropDuplicates(list(PAGE_KEY)), released, months)
 
     _, *drafts = together(warehouse.spark, lambda: apply_snapshots(warehouse, fetches), draft_log, draft_held)
@@ -112,7 +118,9 @@ def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _against_log(fetches: Fetches, logged: DataFrame) -> Fetches:
     """Drop the fetches that were settled before, and supersede those older than the one that is applied."""
     unsettled = lacking_key(fetches.pages, logged.where("status != 'missing_page'"), FETCH_KEY)
-    return Fetches.of(fetches.feeds, fetches.staged, _superseded_by(unsettled, logged.where(Standing.CURRENT.value)))
+    judged = _superseded_by(unsettled, logged.where(Standing.CURRENT.value))
+    # Every fact table is written from its own feed's pages. In a folder per feed, it reads no others.
+    return Fetches.of(fetches.feeds, fetches.staged, judged.hint("rebalance", "dataset"), ["dataset"])
 
 
 def _changed_entries(logged: DataFrame, fetches: Fetches) -> DataFrame:

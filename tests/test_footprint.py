@@ -6,8 +6,8 @@ import re
 from contextlib import contextmanager
 from datetime import datetime
 
-from filingmart.model.feeds import LIFE_GENERAL, LIFE_KPI
-from filingmart.model.tables import FEED_PAGES
+from filingmart.model.feeds import FEEDS, LIFE_GENERAL, LIFE_KPI
+from filingmart.model.tables import FEED_PAGES, FETCH_LOG
 from filingmart.operators.merge import replace_keys
 from filingmart.operators.rules import possible_repeats
 from filingmart.plans.ingest import bad_value_quarantine
@@ -20,11 +20,13 @@ from filingmart.quality.repair import publish_without_repeats
 from filingmart.runtime.parallel import KEYS_PER_TASK_SETTING
 from filingmart.runtime.scratch import materialize
 from filingmart.runtime.session import session_defaults
-from filingmart.sources.fetches import BROADCAST_INDEX_BYTES_SETTING, read_fetches
+from filingmart.sources.fetches import BROADCAST_INDEX_BYTES_SETTING, Standing, read_fetches
 from filingmart.sources.service import RecordedService, ServiceSettings, page_through
-from filingmart.streaming.snapshots import apply_arriving_pages
+from filingmart.streaming.snapshots import HELD_PAGES, apply_arriving_pages
 from tests.support import bag, frame, kpi, page, raw_page, write_tables
 
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "2000"}
+
 
 @contextmanager
 def logged_events(spark, tmp_path):
@@ -295,3 +297,57 @@ def test_more_pages_are_judged_in_more_tasks(spark, tmp_path):
 def test_schema_drift_is_empty_without_readable_pages(spark, tmp_path_factory):
     for saved in ([], [raw_page(None)]):
         assert feed_schema_drift(spark, write_tables(tmp_path_factory.mktemp("pages"), feed_pages=saved)).isEmpty()
+
+
+def scans_of(events, path):
+    """The columns of every planned scan of Parquet files below a path. Plans must be logged with ``WHOLE_PATHS``."""
+    started = plans_in(event for event in events if event["Event"].endswith("SQLExecutionStart"))
+    scans = (step["metadata"] for step in steps(started, "Scan parquet "))
+    return [scan["ReadSchema"] for scan in scans if path in scan["Location"]]
+
+
+def rows_read(events):
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def test_fetches_are_judged_without_reading_their_sound_items(spark, tmp_path):
+    sound = [kpi("a", "1")] * 500
+    saved = [page(sound), page([*sound, kpi("b", "?")], source_id=2)]
+    with logged_events(spark, tmp_path) as events:
+        fetches = read_fetches(frame(spark, FEED_PAGES, saved), [LIFE_KPI])
+    assert bag(fetches.verdicts(), "status", "item_count") == {("current", 500): 1, ("bad_value", 501): 1}
+    assert 0 < rows_read(events) < 10
+
+
+def test_copies_null_keys_and_pages_without_sound_items_are_all_judged(spark):
+    opens_badly = page([kpi("a", "?"), kpi("b", "1")], source_id=None)
+    unneeded = page([kpi("d", "?")], page_no=2)
+    saved = [opens_badly, page([kpi("c", "1")]), unneeded, page([], source_id=2), raw_page(None, source_id=3)]
+    fetches = read_fetches(frame(spark, FEED_PAGES, saved * 2), [LIFE_KPI])
+    verdicts = bag(fetches.verdicts(), "source_id", "status", "page_copies")
+    assert verdicts == {(None, "bad_value", 1): 1, (1, "current", 2): 1, (2, "current", 1): 1, (3, "broken_page", 1): 1}
+    complete = fetches.rows(LIFE_KPI, Standing.COMPLETE)
+    assert bag(complete, "company_name", "item_no") == {("a", 1): 1, ("b", 2): 1, ("c", 1): 1}
+    assert bag(fetches.rows(LIFE_KPI), "company_name", "item_no") == {("c", 1): 1}
+
+
+def test_a_batch_does_not_read_all_its_pages_again_for_every_feed(spark, warehouse, tmp_path):
+    feeds = FEEDS[:6]
+    saved = [page([{}], feed=feed, source_id=number) for feed in feeds for number in range(50)]
+    with logged_events(spark, tmp_path) as events:
+        apply_arriving_pages(warehouse, frame(spark, FEED_PAGES, saved), feeds)
+    assert [warehouse.table(feed.table).version.rows_written for feed in feeds] == [50] * 6
+    assert 0 < rows_read(events) <= 10 * len(saved)
+
+
+def test_a_batch_reads_the_log_and_the_held_pages_once_and_matches_null_keys(spark, warehouse, tmp_path):
+    head, tail = (page([kpi("new", "1")], 2, source_id=None, page_no=no) for no in (1, 2))
+    old = page([kpi("old", "1")], source_id=None, run_at=datetime(2024, 2, 1))
+    apply_arriving_pages(warehouse, frame(spark, FEED_PAGES, [old, tail, page([kpi("other", "1")])]), [LIFE_KPI])
+    with logged_events(spark, tmp_path) as events, session_defaults(spark, WHOLE_PATHS):
+        apply_arriving_pages(warehouse, frame(spark, FEED_PAGES, [head, head]), [LIFE_KPI])
+    assert bag(warehouse.read(LIFE_KPI.table), "source_id", "company_name") == {(None, "new"): 2, (1, "other"): 1}
+    statuses = bag(warehouse.read(FETCH_LOG), "source_id", "status")
+    assert statuses == {(None, "superseded"): 1, (None, "current"): 1, (1, "current"): 1}
+    assert warehouse.read(HELD_PAGES).isEmpty()
+    assert [len(scans_of(events, warehouse.table(spec).path)) for spec in (FETCH_LOG, HELD_PAGES)] == [1, 1]

ingest_page_files: read the landing folder once

Symptom: The landing folder was read a second time, and every payload shuffled, only to set the few broken pages aside.
Evidence: At 10 times sf0.1, that step read 567 MB of text and shuffled 89 MB to keep 3,921 of 159,970 rows.
Fix: Keep the payloads of broken pages in the scan that parses them, and write the quarantine from those staged rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1687 -> 1614 s, shuffle 1.12 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 13.11 -> 7.41 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 7629 -> 7308 s, shuffle 12.07 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 78.86 -> 44.67 GB, longest task 42 -> 56 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 1617 -> 1674 s, shuffle 1.12 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 13.11 -> 7.42 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 440 -> 440 MB.

@@ -98,11 +98,15 @@ def fetch_from_mirror(
 def keep_raw_items(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Table:
     """Write the items of all complete fetches to ``raw_items`` with all their ``fields``, whatever their values.
 
-    Broken pages do not stop the job. They go to ``quarantine_broken_pages`` with their payloads.
+    Broken pages do not stop the job. They go to ``quarantine_broken_pages`` with their payloads, unless another copy of
+    the page can be read. Both tables come from a single scan of ``pages``.
     """
-    fetches = read_raw_fetches(pages, feeds, lambda items: items.withColumn("fields", all_fields(F.col("item"))))
+    fetches = read_raw_fetches(
+        pages, feeds, lambda items: items.withColumn("fields", all_fields(F.col("item"))), keep_broken=True
+    )
     items = fetches.items(Standing.COMPLETE).select(*FETCH_KEY, "item_no", "page_no", "fields")
-    broken = lookup(pages, fetches.pages.where("item_count IS NULL").select(*PAGE_KEY), PAGE_KEY, "left_semi")
+    unreadable = fetches.pages.where("item_count IS NULL").select(*PAGE_KEY)
+    broken = lookup(fetches.broken_copies(), unreadable, PAGE_KEY, "left_semi").select(*pages.columns)
     raw_items, _ = together(
         warehouse.spark,
         lambda: warehouse.table(RAW_ITEMS).replace(items),

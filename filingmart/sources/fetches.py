@@ -114,6 +114,10 @@ class Fetches:
         """A feed's items as rows of its fact table, along with the key of their page and their ``item_no``."""
         return feed_columns(self.items(standing, feed), feed, *PAGE_KEY, "item_no", "date_key")
 
+    def broken_copies(self) -> DataFrame:
+        """The saved rows whose payload is broken, unchanged. They are staged only with ``keep_broken``."""
+        return self.staged.where("kind = 'page' AND item_count IS NULL").select(*PAGE_KEY, "saved.*")
+
     def _index(self, pages: DataFrame) -> DataFrame:
         """Per ``block`` of ids, a bit in ``members`` for each page, and their ``items_before`` in the same order."""
         index = pages.groupBy(F.expr(f"{_BLOCK} AS block")).agg(
@@ -147,11 +151,25 @@ def read_verdicts(pages: DataFrame, feeds: Sequence[Feed], calendar: Collection[
 
 
 def read_raw_fetches(
-    pages: DataFrame, feeds: Sequence[Feed], describe: Callable[[DataFrame], DataFrame], item_type: str = TEXT_ITEM
+    pages: DataFrame,
+    feeds: Sequence[Feed],
+    describe: Callable[[DataFrame], DataFrame],
+    item_type: str = TEXT_ITEM,
+    keep_broken: bool = False,
 ) -> Fetches:
-    """Like :func:`read_fetches`, but values are not judged. ``describe`` adds the columns to keep of each ``item``."""
-    parsed = parse_pages(pages, feeds, item_type)
-    return _stage(feeds, parsed, lambda items: describe(items).drop("item").withColumn("is_bad", F.lit(False)))
+    """Like :func:`read_fetches`, but values are not judged. ``describe`` adds the columns to keep of each ``item``.
+
+    With ``keep_broken``, the same scan also stages the :meth:`Fetches.broken_copies`.
+    """
+
+    def unjudged(items: DataFrame) -> DataFrame:
+        return describe(items).drop("item").withColumn("is_bad", F.lit(False))
+
+    if not keep_broken:
+        return _stage(feeds, parse_pages(pages, feeds, item_type), unjudged)
+    parsed = parse_pages(pages.withColumn("saved", F.struct(*pages.drop(*PAGE_KEY).columns)), feeds, item_type)
+    if_broken = F.expr("if(item_count IS NULL, saved, NULL)")
+    return _stage(feeds, parsed.withColumn("saved", if_broken), unjudged, kept=["saved"])
 
 
 def _stage(
@@ -159,13 +177,15 @@ def _stage(
     parsed: DataFrame,
     describe: Callable[[DataFrame], DataFrame],
     calendar: Collection[str] | None = None,
+    kept: Sequence[str] = (),
 ) -> Fetches:
+    of_page = (*PAGE_KEY, *kept, "date_key", "copy_id", "item_count", "total_count")
     dated = parsed.withColumn("date_key", month_end_key(F.col("bas_ym")))
     # The null in front becomes the page's own row, and its items count from 1.
     listed = dated.withColumn("items", F.array_prepend("items", F.lit(None)))
     # No shuffle lies between drawing the ids and writing them, so they stay consistent when a task is retried.
     items = listed.withColumn("copy_id", F.monotonically_increasing_id()).selectExpr(
-        *PAGE_KEY, "date_key", "copy_id", "item_count", "total_count", "posexplode_outer(items) AS (position, item)"
+        *of_page, "posexplode_outer(items) AS (position, item)"
     )
     kind = "CASE WHEN coalesce(position, 0) = 0 THEN 'page' WHEN is_bad THEN 'bad' ELSE 'sound' END"
     described = (

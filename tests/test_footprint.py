@@ -10,7 +10,7 @@ from filingmart.model.feeds import FEEDS, LIFE_GENERAL, LIFE_KPI
 from filingmart.model.tables import FEED_PAGES, FETCH_LOG
 from filingmart.operators.merge import replace_keys
 from filingmart.operators.rules import possible_repeats
-from filingmart.plans.ingest import bad_value_quarantine
+from filingmart.plans.ingest import BROKEN_PAGES, bad_value_quarantine, keep_raw_items
 from filingmart.plans.rebuild import refresh_all
 from filingmart.plans.refresh import calendar_extension_load, refresh_months
 from filingmart.plans.upkeep import compact_pages
@@ -351,3 +351,27 @@ def test_a_batch_reads_the_log_and_the_held_pages_once_and_matches_null_keys(spa
     assert statuses == {(None, "superseded"): 1, (None, "current"): 1, (1, "current"): 1}
     assert warehouse.read(HELD_PAGES).isEmpty()
     assert [len(scans_of(events, warehouse.table(spec).path)) for spec in (FETCH_LOG, HELD_PAGES)] == [1, 1]
+
+
+def test_raw_items_and_broken_pages_come_from_one_scan_that_shuffles_no_sound_payload(spark, warehouse, tmp_path):
+    saved = [page([{"note": noise(number, 20_000)}], source_id=number) for number in range(50)]
+    data_dir = write_tables(tmp_path, feed_pages=[*saved, raw_page(None, source_id=50)])
+    settings = {**WHOLE_PATHS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with logged_events(spark, tmp_path) as events, session_defaults(spark, settings):
+        raw_items = keep_raw_items(warehouse, spark.read.parquet(f"{data_dir}/feed_pages.parquet"))
+    assert (raw_items.read().count(), bag(warehouse.read(BROKEN_PAGES), "source_id")) == (50, {50: 1})
+    assert len(scans_of(events, "feed_pages.parquet")) == 1
+    assert 0 < shuffled_bytes(events) < 0.1 * 50 * 20_000
+
+
+def test_every_copy_of_a_broken_page_is_set_aside_unchanged_unless_one_can_be_read(spark, warehouse):
+    # The damaged payloads are made up for this test.
+    cut_off = raw_page('{"item": [{"a": 1.50, "b": [true]}\n', source_id=None)
+    broken = [cut_off, cut_off, {**cut_off, "received_at": None}, raw_page(None, source_id=2), raw_page("", bas_ym="")]
+    others = [raw_page("<fault/>"), page([kpi("a", "1")]), page([], source_id=3), {**cut_off, "dataset": "unknown"}]
+    raw_items = keep_raw_items(warehouse, frame(spark, FEED_PAGES, broken + others))
+    expected, set_aside = frame(spark, FEED_PAGES, broken), warehouse.read(BROKEN_PAGES)
+    assert (set_aside.dtypes, bag(set_aside, *expected.columns)) == (expected.dtypes, bag(expected, *expected.columns))
+    assert raw_items.read().columns == ["source_id", "dataset", "bas_ym", "run_at", "item_no", "page_no", "fields"]
+    assert keep_raw_items(warehouse, frame(spark, FEED_PAGES, others[2:])).is_empty
+    assert warehouse.table(BROKEN_PAGES).is_empty

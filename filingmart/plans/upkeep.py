compact_landed_pages: read and parse fewer payloads

Symptom: Compaction parsed every fetch, scanned all payloads twice for each table it wrote, and read its whole page inventory five times.
Evidence: At 10 times sf0.1, 159,970 landed rows led to 5,178,796 rows read, and parsing took 56 of 94 CPU seconds.
Fix: Parse only fetches that follow one from before the cut-off, drop copies by their place in the stored files in one scan, and keep the inventory in a folder per fate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1476 -> 1022 s, shuffle 2.13 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.86 GB, longest task 85 -> 42 s, peak JVM execution memory of a task 122 -> 105 MB; at 6 GB of input CPU 6098 -> 3222 s, shuffle 23.14 -> 22.63 GB, spill 0.00 -> 0.00 GB, read 29.35 -> 28.74 GB, longest task 139 -> 47 s, peak JVM execution memory of a task 516 -> 516 MB; with hot keys, at 1 GB of input CPU 1537 -> 1118 s, shuffle 2.13 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.86 GB, longest task 121 -> 48 s, peak JVM execution memory of a task 122 -> 105 MB.

@@ -37,19 +37,27 @@ def compact_pages(warehouse: Warehouse, cutoff: datetime, feeds: Sequence[Feed]
     Returns the rows before, and the pages and payload bytes that were archived and kept, per feed month.
     """
     landing, archive = warehouse.table(FEED_PAGES), warehouse.table(ARCHIVED_PAGES)
-    verdicts = read_verdicts(spread(landing.read()), feeds, admitted_months(warehouse))
+    if landing.version.replacements:
+        # The joins that leave out rows replaced by key would hide which file a row comes from.
+        landing = landing.compact()
+        landing.free_own_folders()
+    verdicts = read_verdicts(_later_fetches(landing.read(), cutoff), feeds, admitted_months(warehouse))
     current = verdicts.where(Standing.CURRENT.value).selectExpr(*FEED_MONTH_KEY, "run_at AS current_run")
     is_replaced = (F.col("run_at") < F.col("current_run")) & (F.col("run_at") < timestamp(cutoff))
-    copies = landing.read().groupBy(*PAGE_KEY).agg(F.count("*").alias("rows_before"))
-    inventory = materialize(lookup(copies, current, FEED_MONTH_KEY).withColumn("leaves", is_replaced))
+    # Stored files have unique names and never change, so a row's place tells it from its copies in every scan.
+    place = F.lit(0) if landing.is_empty else F.struct("_metadata.file_name", "_metadata.row_index")
+    first_place = F.when(F.count("*") > 1, F.min(place)).alias("first_place")
+    copies = landing.read().groupBy(*PAGE_KEY).agg(F.count("*").alias("rows_before"), first_place)
+    fates = {"leaves": F.coalesce(is_replaced, F.lit(False)), "is_copied": F.col("rows_before") > 1}
+    inventory = materialize(lookup(copies, current, FEED_MONTH_KEY).withColumns(fates), list(fates))
     leaving = inventory.where("leaves")
 
-    untidy = storage_months(inventory.where("leaves OR rows_before > 1"), "bas_ym")
+    untidy = storage_months(inventory.where("leaves OR is_copied"), "bas_ym")
     if months := {*untidy, *landing.scattered_months()}:
         # Written apart, these lists show their true size, and while they are short no payload moves to meet them.
         moving = materialize(leaving.select(*FETCH_KEY).distinct())
-        copied = materialize(inventory.where("rows_before > 1").select(*PAGE_KEY))
-        pages = landing.read(months)
+        copied = materialize(inventory.where("is_copied").select(*PAGE_KEY, "first_place"))
+        pages = landing.read(months).withColumn("place", place)
         archive = insert_absent(archive, _without_copies(having_key(pages, moving, FETCH_KEY), copied), months)
         landing = landing.replace(_without_copies(lacking_key(pages, moving, FETCH_KEY), copied), months)
         landing.free_own_folders()
@@ -76,7 +84,15 @@ def compact_landed_pages(
     return compact_pages(warehouse, cutoff)
 
 
+def _later_fetches(pages: DataFrame, cutoff: datetime) -> DataFrame:
+    """The pages of the fetches that follow one from before ``cutoff``. No other verdict can send a fetch away."""
+    runs = pages.groupBy(*FEED_MONTH_KEY).agg(F.min("run_at").alias("first_run"), F.max("run_at").alias("last_run"))
+    repeated = runs.where((F.col("first_run") < F.col("last_run")) & (F.col("first_run") < timestamp(cutoff)))
+    paired = lookup(spread(pages), materialize(repeated.drop("last_run")), FEED_MONTH_KEY, "inner")
+    return paired.where("run_at > first_run").drop("first_run")
+
+
 def _without_copies(pages: DataFrame, copied: DataFrame) -> DataFrame:
-    """One row per page. Only the payloads of the pages listed as ``copied`` are sorted and grouped for that."""
-    chosen = lookup(pages, copied, PAGE_KEY, "left_semi").dropDuplicates(list(PAGE_KEY))
-    return lookup(pages, copied, PAGE_KEY, "left_anti").unionByName(chosen)
+    """One row per page: of those listed as ``copied``, the one in the ``first_place``. No payload is grouped for it."""
+    paired = lookup(pages, copied, PAGE_KEY)
+    return paired.where("first_place IS NULL OR place = first_place").drop("place", "first_place")

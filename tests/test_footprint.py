@@ -13,7 +13,7 @@ from filingmart.operators.rules import possible_repeats
 from filingmart.plans.ingest import BROKEN_PAGES, bad_value_quarantine, keep_raw_items
 from filingmart.plans.rebuild import refresh_all
 from filingmart.plans.refresh import calendar_extension_load, refresh_months
-from filingmart.plans.upkeep import compact_pages
+from filingmart.plans.upkeep import ARCHIVED_PAGES, compact_pages
 from filingmart.quality.feeds import feed_schema_drift, number_cleaning_report
 from filingmart.quality.reconcile import preload_quality
 from filingmart.quality.repair import publish_without_repeats
@@ -375,3 +375,47 @@ def test_every_copy_of_a_broken_page_is_set_aside_unchanged_unless_one_can_be_re
     assert raw_items.read().columns == ["source_id", "dataset", "bas_ym", "run_at", "item_no", "page_no", "fields"]
     assert keep_raw_items(warehouse, frame(spark, FEED_PAGES, others[2:])).is_empty
     assert warehouse.table(BROKEN_PAGES).is_empty
+
+
+def test_compaction_reads_payloads_once_per_step_and_parses_only_later_fetches(spark, warehouse, tmp_path):
+    many = [kpi("a", "1")] * 500
+    old, new = page(many, run_at=datetime(2024, 4, 1)), page([kpi("a", "2")], run_at=datetime(2024, 5, 1))
+    recent = [page(many, source_id=3, run_at=datetime(2024, month, 1)) for month in (7, 8)]
+    saved = [old, old, new, new, page(many, source_id=2), *recent]
+    landing = warehouse.table(FEED_PAGES).append(frame(spark, FEED_PAGES, saved))
+    with logged_events(spark, tmp_path) as events, session_defaults(spark, WHOLE_PATHS):
+        report = compact_pages(warehouse, datetime(2024, 7, 1))
+    assert bag(report, "copies_removed", "pages_archived", "pages_kept") == {(2, 1, 1): 1, (0, 0, 1): 1, (0, 0, 2): 1}
+    assert sum("payload" in columns for columns in scans_of(events, landing.path)) == 3
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    assert 0 < sum(task["Output Metrics"]["Records Written"] for task in tasks) < len(many)
+
+
+def test_compaction_copes_with_null_keys_rejected_fetches_and_no_pages(spark, warehouse):
+    def run(month, source_id, amount="1", **where):
+        return page([kpi("a", amount)], source_id=source_id, run_at=datetime(2024, month, 1), **where)
+
+    cutoff = datetime(2024, 7, 1)
+    assert compact_pages(warehouse, cutoff).isEmpty()
+    leaving = [run(4, None), {**run(4, 1), "payload": None}, run(5, 1), run(5, 1, page_no=9)]
+    staying = [run(5, None), run(7, 1), run(8, 1), {**run(3, 1), "run_at": None}, run(4, 2), run(5, 2, "?")]
+    staying += [{**run(month, 3), **odd} for month in (4, 5) for odd in ({"dataset": None}, {"bas_ym": "2024-1"})]
+    leaving.append(run(4, 4, bas_ym=None))
+    staying.append(run(5, 4, bas_ym=None))
+    for copies in (1, 2):
+        warehouse.table(FEED_PAGES).append(frame(spark, FEED_PAGES, (leaving + staying) * copies))
+    assert compact_pages(warehouse, cutoff).groupBy().sum("copies_removed").first()[0] == 2 * len(leaving + staying)
+    for spec, rows in ((ARCHIVED_PAGES, leaving), (FEED_PAGES, staying)):
+        expected = frame(spark, spec, rows)
+        assert bag(warehouse.read(spec), *expected.columns) == bag(expected, *expected.columns)
+
+
+def test_compaction_does_not_bring_back_pages_that_were_replaced_by_key(spark, warehouse):
+    saved = [page([], source_id=number) for number in (1, 2, 3, 3)]
+    landing = warehouse.table(FEED_PAGES).append(frame(spark, FEED_PAGES, saved))
+    for source_id, key in ((1, FEED_PAGES.key), (2, ["source_id"])):
+        landing = replace_keys(landing, frame(spark, FEED_PAGES, [raw_page(None, source_id=source_id)]), key)
+    counts = bag(compact_pages(warehouse, datetime(2024, 7, 1)), "source_id", "rows_before", "pages_kept")
+    assert counts == {(1, 1, 1): 1, (2, 1, 1): 1, (3, 2, 1): 1}
+    assert bag(warehouse.read(FEED_PAGES), "payload") == {None: 2, saved[2]["payload"]: 1}
+    assert not warehouse.table(FEED_PAGES).unused_folders()
